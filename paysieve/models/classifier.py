@@ -73,7 +73,11 @@ class FraudModel:
             regParam=_PRIOR_ROWS / max(rows, 1),
             standardization=False,
         )
-        return cls(PipelineModel([*preparation, regression.fit(preparation[1].transform(examples))]))
+        fitted = regression.fit(preparation[1].transform(examples))
+        # The training summary refers to the session, and would be shipped to every scoring task. In
+        # Spark 4.1 that fails once the session has used an Observation, as the sender does.
+        fitted._java_obj.setSummary(events.sparkSession._jvm.scala.Option.empty())
+        return cls(PipelineModel([*preparation, fitted]))
 
     @classmethod
     def load(cls, path: str) -> FraudModel:

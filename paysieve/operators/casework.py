@@ -15,12 +15,13 @@ from paysieve.functions.times import HOUR, micros, shifted, utc_date
 from paysieve.functions.values import present
 from paysieve.operators.alerts import SEVERITIES, alert_total, alerts_per_window, rule_matches
 from paysieve.operators.rules import HIGH, MEDIUM
-from paysieve.operators.running import Ties, highest, lowest, with_running
+from paysieve.operators.running import Ties, lowest, total, with_running
 from paysieve.operators.skew import lookup, split_large_groups
 from paysieve.operators.velocity import VELOCITY_RULE
 from paysieve.session import materialize
 
 _CHANNEL = ["user_id", "rule_name"]
+_SENT_COLUMNS = ["at", "transaction_id", "from_here_on"]
 
 
 def alert_cases(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, gap: timedelta = HOUR) -> DataFrame:
@@ -69,56 +70,60 @@ def notifications(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, pause: t
     """
     if pause <= timedelta(0):
         raise ValueError("the pause must be positive")
-    instants = (
-        rule_matches(events.where(present("user_id", "event_time")), rules)
-        .groupBy(*_CHANNEL, F.unix_micros("event_time").alias("at"))
-        .agg(F.min("transaction_id").alias("transaction_id"), F.count("*").alias("alerts"))
-    )
-    small, large = split_large_groups(instants, _CHANNEL)
-    covered = _cover_by_walking(small, micros(pause))
+    alerts = rule_matches(events.where(present("user_id", "event_time")), rules)
+    small, large = split_large_groups(alerts.select(*_CHANNEL, "event_time", "transaction_id"), _CHANNEL)
+    sent = _sent_by_walking(_instants(small), micros(pause))
     if large is not None:
-        covered = covered.unionByName(_cover_by_jumping(large, micros(pause)))
-    return (
-        covered.groupBy(*_CHANNEL, F.timestamp_micros("sent_at").alias("event_time"))
-        .agg(F.min_by("transaction_id", "at").alias("transaction_id"), (F.sum("alerts") - 1).alias("suppressed_count"))
+        sent = sent.unionByName(_sent_by_jumping(materialize(_instants(large)), micros(pause)))
+    # Sent alerts are at least a pause apart, so the calendar bounds how many one user has.
+    from_next_on = F.lead("from_here_on", default=0).over(Window.partitionBy(*_CHANNEL).orderBy("at"))
+    return sent.select(
+        *_CHANNEL,
+        F.timestamp_micros("at").alias("event_time"),
+        "transaction_id",
+        (F.col("from_here_on") - from_next_on - 1).alias("suppressed_count"),
     )
 
 
-def _cover_by_walking(instants: DataFrame, pause: int) -> DataFrame:
-    """Add ``sent_at``, the start of the pause that holds each instant, by walking through them."""
+def _instants(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*_CHANNEL, F.unix_micros("event_time").alias("at")).agg(
+        F.min("transaction_id").alias("transaction_id"), F.count("*").alias("alerts")
+    )
 
-    def step(sent: Column, at: Column) -> Column:
-        return F.when(at < F.try_element_at(sent, F.lit(-1)) + pause, sent).otherwise(F.array_append(sent, at))
 
-    walk = F.aggregate(F.sort_array(F.collect_list("at")), F.array().cast("array<long>"), step)
-    sent = instants.groupBy(*_CHANNEL).agg(walk.alias("times")).select(*_CHANNEL, F.explode("times").alias("at"))
-    return _cover(instants, sent)
+def _sent_by_walking(instants: DataFrame, pause: int) -> DataFrame:
+    """The instants that are sent, with the number of alerts ``from_here_on``, in one walk per user and rule."""
 
+    def step(sent: Column, instant: Column) -> Column:
+        paused = instant["at"] < F.try_element_at(sent, F.lit(-1))["at"] + pause
+        return F.when(paused, sent).otherwise(F.array_append(sent, instant))
 
-def _cover_by_jumping(instants: DataFrame, pause: int) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_SENT_COLUMNS)))
+    return (
+        instants.withColumn("from_here_on", F.sum("alerts").over(Window.partitionBy(*_CHANNEL).orderBy(F.desc("at"))))
+        .groupBy(*_CHANNEL)
+        .agg(in_order.alias("instants"))
+        .select(*_CHANNEL, F.inline(F.aggregate("instants", F.array(F.get("instants", 0)), step)))
+    )
+
+
+def _sent_by_jumping(instants: DataFrame, pause: int) -> DataFrame:
     """The same for users with too many alerts for one task, by pointer doubling.
 
     Each instant points to the first one a pause later, and the sent ones are the chain of pointers
     from the first. Every pass doubles the known part of the chain and the reach of the pointers.
     """
-    pause_ends = instants.select(*_CHANNEL, (F.col("at") + pause).alias("_position"), "at")
-    targets = instants.select(*_CHANNEL, F.col("at").alias("_position"), F.col("at").alias("_target"))
-    line = pause_ends.unionByName(targets, allowMissingColumns=True)
-    pointed = with_running(line, _CHANNEL, [-F.col("_position")], {"next": lowest(F.col("_target"))}, Ties.INCLUDE)
-    pointers = materialize(pointed.select(*_CHANNEL, "at", "next").dropna())
+    pause_ends = instants.select(*_CHANNEL, (F.col("at") + pause).alias("at"), F.col("at").alias("pause_start"))
+    folds = {"next": lowest(F.when(present("alerts"), F.col("at"))), "from_here_on": total(F.col("alerts"))}
+    line = instants.unionByName(pause_ends, allowMissingColumns=True)
+    swept = materialize(with_running(line, _CHANNEL, [-F.col("at")], folds, Ties.INCLUDE))
+    pointers = swept.where(present("pause_start", "next")).select(*_CHANNEL, F.col("pause_start").alias("at"), "next")
 
     sent = materialize(instants.groupBy(*_CHANNEL).agg(F.min("at").alias("at")))
     while True:
         reached = materialize(pointers.join(sent, [*_CHANNEL, "at"]).select(*_CHANNEL, F.col("next").alias("at")))
         if reached.isEmpty():
-            return _cover(instants, sent)
+            return swept.where(present("alerts")).join(sent, [*_CHANNEL, "at"]).select(*_CHANNEL, *_SENT_COLUMNS)
         sent = sent.unionByName(reached)
-        onward = pointers.toDF(*_CHANNEL, "next", "further")
-        doubled = lookup(pointers, onward, [*_CHANNEL, "next"], "inner")
+        doubled = lookup(pointers, pointers.toDF(*_CHANNEL, "next", "further"), [*_CHANNEL, "next"], "inner")
         pointers = materialize(doubled.select(*_CHANNEL, "at", F.col("further").alias("next")))
-
-
-def _cover(instants: DataFrame, sent: DataFrame) -> DataFrame:
-    line = instants.unionByName(sent.withColumn("_sent", F.col("at")), allowMissingColumns=True)
-    covered = with_running(line, _CHANNEL, [F.col("at")], {"sent_at": highest(F.col("_sent"))}, Ties.INCLUDE)
-    return covered.where(F.col("_sent").isNull()).drop("_sent")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.values import is_true, present
 from paysieve.operators.rules import is_flagged
-from paysieve.operators.skew import HotKeys, find_hot_keys, hot_key_rows, lookup
+from paysieve.operators.skew import HotKeys, hot_key_rows, lookup, repeated_lookup
 from paysieve.operators.velocity import window_start
 from paysieve.session import materialize
 
@@ -40,9 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges and shorten even long chains in few iterations.
     """
     edges = materialize(_downward(links, *links.columns).distinct())
+    # With so few edges no node can ever be hot, and looking for one in each step can be saved.
+    hot = HotKeys(["node"]) if edges.count() <= hot_key_rows(edges.sparkSession) else None
     while not _is_forest_of_stars(edges):
-        small = edges.count() <= hot_key_rows(edges.sparkSession)
-        hot = HotKeys(["node"]) if small else None
         edges = materialize(_small_star(_large_star(edges, hot), hot))
     centres = edges.select(F.col("neighbour").alias("node"), "neighbour").distinct()
     return edges.unionByName(centres).toDF("node", "component")
@@ -74,21 +74,22 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def propagate_risk(events: DataFrame, iterations: int = 10, seed_weight: float = 0.5) -> DataFrame:
-    """Spread risk from users with known fraud to those who share merchants with them."""
+    """Spread risk from users with known fraud to those who share merchants with them.
+
+    A user's seed, and first risk, is 1 with known fraud and otherwise 0. In each iteration a merchant
+    takes the mean risk of its users, and then a user a blend of their seed and their merchants' mean.
+    """
     edges = materialize(
         events.where(present("user_id", "merchant_id"))
         .groupBy("user_id", "merchant_id")
         .agg(F.bool_or(is_true(F.col("is_fraud"))).alias("fraud"))
     )
-    hot_users, hot_merchants = find_hot_keys(edges, ["user_id"]), find_hot_keys(edges, ["merchant_id"])
-    known_fraud = F.bool_or("fraud")
-    seed = known_fraud.cast("double")
-    users = edges.groupBy("user_id").agg(known_fraud.alias("known_fraud"), seed.alias("risk"))
-    for _ in range(iterations):
-        merchants = lookup(edges, users, ["user_id"], "inner", hot=hot_users).groupBy("merchant_id").agg(F.avg("risk").alias("risk"))
-        users = materialize(
-            lookup(edges, merchants, ["merchant_id"], "inner", hot=hot_merchants)
-            .groupBy("user_id")
-            .agg(known_fraud.alias("known_fraud"), (seed * seed_weight + F.avg("risk") * (1 - seed_weight)).alias("risk"))
-        )
+    known_fraud = F.bool_or("fraud").alias("known_fraud")
+    seed = F.bool_or("fraud").cast("double")
+    blend = seed * seed_weight + F.avg("risk") * (1 - seed_weight)
+    users = edges.groupBy("user_id").agg(known_fraud, seed.alias("risk"))
+    with repeated_lookup(edges, ["user_id"]) as of_users, repeated_lookup(edges, ["merchant_id"]) as of_merchants:
+        for _ in range(iterations):
+            merchants = of_users(users).groupBy("merchant_id").agg(F.avg("risk").alias("risk"))
+            users = materialize(of_merchants(merchants).groupBy("user_id").agg(known_fraud, blend.alias("risk")))
     return users

@@ -7,13 +7,14 @@ along a route of their own. The route never changes a result, only where the wor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.session import materialize
+from paysieve.session import cached, materialize
 
 # Session setting: a key with more rows than this is not left to a single task.
 HOT_KEY_ROWS = "spark.paysieve.hotKeyRows"
@@ -82,10 +83,22 @@ def lookup(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _join(rows, table, keys, how, match_nulls)
-    is_hot = hot.condition
-    return _join(rows.where(~is_hot), table, keys, how, match_nulls).unionByName(
-        _join(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how, match_nulls)
-    )
+    ordinary = _join(rows.where(~hot.condition), table, keys, how, match_nulls)
+    return ordinary.unionByName(_join_hot(rows, table, hot, how, match_nulls))
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup` of the same rows in one table after another; they are shuffled only once."""
+    hot = find_hot_keys(rows, keys)
+    with cached(rows.where(~hot.condition).repartition(*keys).sortWithinPartitions(*keys)) as ordinary:
+        ordinary.count()
+
+        def look_up(table: DataFrame) -> DataFrame:
+            joined = _join(ordinary, table, keys, "inner", False)
+            return joined.unionByName(_join_hot(rows, table, hot, "inner", False)) if hot else joined
+
+        yield look_up
 
 
 def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -94,7 +107,6 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     However many large groups there are, none is left in the first part. The second is ``None`` if
     there are none.
     """
-    rows = materialize(rows)
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows, None
@@ -105,6 +117,11 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return marked.where(~F.col("_large")).drop("_large"), marked.where("_large").drop("_large")
 
 
+def _join_hot(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, match_nulls: bool) -> DataFrame:
+    is_hot = hot.condition
+    return _join(rows.where(is_hot), F.broadcast(table.where(is_hot)), hot.columns, how, match_nulls)
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     twins = {key: f"_table_{key}" for key in keys}
     same_key = [

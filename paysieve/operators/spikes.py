@@ -73,15 +73,11 @@ def spike_free_averages(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) ->
     """
     if rules.amount_spike_multiplier < 1:
         raise ValueError("a multiplier below 1 would remove every amount")
-    histogram = (
-        events.where(present("user_id") & (F.col("amount") >= 0.01) & money("amount").isNotNull())
-        .groupBy("user_id", money("amount").alias("amount"))
-        .agg(F.count("*").alias("copies"))
-    )
-    small, large = split_large_groups(histogram, ["user_id"])
-    settled = _settle_in_one_walk(small, rules)
+    counted = events.where(present("user_id") & (F.col("amount") >= 0.01) & money("amount").isNotNull())
+    small, large = split_large_groups(counted.select("user_id", "amount"), ["user_id"])
+    settled = _settle_in_one_walk(_histogram(small), rules)
     if large is not None:
-        settled = settled.unionByName(_settle_pass_by_pass(large, rules))
+        settled = settled.unionByName(_settle_pass_by_pass(materialize(_histogram(large)), rules))
     return settled.select(
         "user_id",
         "kept_count",
@@ -95,6 +91,10 @@ def _is_usable() -> Column:
     return present("user_id", "event_time") & money("amount").isNotNull()
 
 
+def _histogram(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id", money("amount").alias("amount")).agg(F.count("*").alias("copies"))
+
+
 def _kept_totals(kept: Column) -> list[Column]:
     copies = F.when(kept, F.col("copies"))
     return [F.sum(copies).alias("kept_count"), F.sum(F.col("amount") * copies).alias("kept_sum")]

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,9 @@ from paysieve.session import cached
 from paysieve.sources.files import Folder
 from paysieve.sources.tables import Receipt
 from paysieve.sources.topics import EARLIEST, LATEST, Topic, topic_from_mapping
-from paysieve.streaming.runner import StreamRun, await_streams
+from paysieve.streaming.runner import StreamRun, await_streams, in_few_files
 
-# Name under which each micro-batch reports the messages it took, in the query's progress.
+# Name under which each micro-batch reports its newest message in the query's progress.
 ARRIVALS = "arrivals"
 
 _AVAILABLE_NOW = "available_now"
@@ -77,14 +77,26 @@ class Consumer:
         self.spark = spark
         self.config = config
         self.tables = {name: config.outputs.table(spark, name) for name in config.outputs.paths}
+        self._has_stored = False
+        accepted, closed = F.col("accepted"), F.col("closed_window").isNotNull()
+        feeds = {
+            TRANSACTIONS: accepted,
+            VELOCITY_ALERTS: closed,
+            UNIFIED_ALERTS: closed | (accepted & is_flagged(config.outputs.rules)),
+            DEAD_LETTERS: ~accepted,
+        }
+        names = {*self.tables, DEAD_LETTERS} if config.dead_letter_topic else set(self.tables)
+        # For each output in use, which findings give it rows.
+        self._feeds = {name: test for name, test in feeds.items() if name in names}
 
     def start(self) -> StreamingQuery:
         """Start consuming in the background."""
         config = self.config
         messages = config.source.stream(self.spark, config.start_position)
         if config.start_position == LATEST and not config.source.can_seek and not self._has_progress():
-            # An empty first run makes the checkpoint record the backlog as done.
-            await_streams(StreamRun(config.run.checkpoint).each_batch(self._findings(messages.where(F.lit(False))), self._store))
+            # A first run that finds nothing makes the checkpoint record the backlog as done.
+            nothing = self._findings(messages.where(F.lit(False)))
+            await_streams(replace(config.run, trigger=None).each_batch(nothing, self._store))
         return config.run.each_batch(self._findings(messages), self._store)
 
     def run(self) -> None:
@@ -95,45 +107,40 @@ class Consumer:
         return Folder(self.spark, self.config.run.checkpoint).last_name("commits/[0-9]*") is not None
 
     def _findings(self, messages: DataFrame) -> DataFrame:
-        """One stream of the decoded messages and the closed velocity windows that the outputs need."""
-        outputs = self.config.outputs
-        accepted = F.col("accepted")
-        wanted = [
-            test
-            for test, needed in (
-                (accepted, TRANSACTIONS in self.tables),
-                (accepted & is_flagged(outputs.rules), UNIFIED_ALERTS in self.tables),
-                (~accepted, DEAD_LETTERS in self.tables or self.config.dead_letter_topic),
-            )
-            if needed
-        ]
-        parts = []
-        if wanted:
-            observed = messages.observe(ARRIVALS, F.count("*").alias("messages"), F.unix_micros(F.max("broker_time")).alias("newest"))
-            decoded = decode_messages(observed, outputs.fields()).drop("msg_key", "msg_value")
-            parts.append(decoded.where(reduce(operator.or_, wanted)))
-        if self.tables.keys() & {VELOCITY_ALERTS, UNIFIED_ALERTS}:
-            windows = velocity_windows(accepted_transactions(messages, event_fields("user_id", "event_time")), outputs.rules)
-            parts.append(windows.select(F.struct("*").alias("closed_window")))
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        """One stream of those decoded messages and closed velocity windows that some output needs."""
+        outputs, parts = self.config.outputs, []
+        if self._feeds.keys() - {VELOCITY_ALERTS}:
+            observed = messages.observe(ARRIVALS, F.unix_micros(F.max("broker_time")).alias("newest"))
+            parts.append(decode_messages(observed, outputs.fields()).drop("msg_key", "msg_value"))
+        if self._feeds.keys() & {VELOCITY_ALERTS, UNIFIED_ALERTS}:
+            timed = accepted_transactions(messages, event_fields("user_id", "event_time"))
+            parts.append(velocity_windows(timed, outputs.rules).select(F.struct("*").alias("closed_window")))
+        findings = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return findings.where(reduce(operator.or_, self._feeds.values()))
 
     def _store(self, findings: DataFrame, receipt: Receipt) -> None:
         with cached(findings):
-            findings.count()
-            for name, table in self.tables.items():
-                if not table.has(receipt):
-                    table.append(self._rows_of(name, findings), receipt)
-            if self.config.dead_letter_topic:
-                letters = self._rows_of(DEAD_LETTERS, findings)
-                self.config.dead_letter_topic.publish(letters.select(F.lit(None).cast("string").alias("msg_key"), F.col("value").alias("msg_value")))
-
-    def _rows_of(self, name: str, findings: DataFrame) -> DataFrame:
+            counts = findings.agg(*(F.count_if(test).alias(name) for name, test in self._feeds.items())).first()
+            for name, count in counts.asDict().items():
+                # The first batch of a run is stored even if empty, to give readers the current schema.
+                if count or not self._has_stored:
+                    self._store_output(name, self._rows_of(name, findings, count), receipt)
+        self._has_stored = True
+
+    def _store_output(self, name: str, rows: DataFrame, receipt: Receipt) -> None:
+        if name in self.tables:
+            self.tables[name].append(rows, receipt)
+        if name == DEAD_LETTERS and self.config.dead_letter_topic:
+            no_key = F.lit(None).cast("string").alias("msg_key")
+            self.config.dead_letter_topic.publish(rows.select(no_key, F.col("value").alias("msg_value")))
+
+    def _rows_of(self, name: str, findings: DataFrame, count: int) -> DataFrame:
         outputs = self.config.outputs
         if name == TRANSACTIONS:
             return outputs.transactions(findings)
         if name == DEAD_LETTERS:
-            return outputs.dead_letters(findings)
+            return in_few_files(outputs.dead_letters(findings), count)
         windows = findings.where(F.col("closed_window").isNotNull()).select("closed_window.*")
         if name == VELOCITY_ALERTS:
-            return with_window_date(windows)
-        return outputs.unified_alerts(findings.where("accepted"), windows)
+            return in_few_files(with_window_date(windows), count)
+        return in_few_files(outputs.unified_alerts(findings.where("accepted"), windows), count)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -16,6 +17,7 @@ from paysieve.sources.files import Folder
 from paysieve.sources.tables import Receipt, Table
 
 _POLL_SECONDS = 1
+_ROWS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)
@@ -46,16 +48,22 @@ class StreamRun:
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def append_to(self, table: Table, rows: DataFrame) -> StreamingQuery:
-        """Start appending the stream to a table."""
+        """Start appending the findings of a stateful stream to a table."""
 
         def append(batch: DataFrame, receipt: Receipt) -> None:
             with cached(batch):
-                if batch.count() or not table.exists():
-                    table.append(batch, receipt)
+                count = batch.count()
+                if count or not table.exists():
+                    table.append(in_few_files(batch, count), receipt)
 
         return self.each_batch(rows, append)
 
 
+def in_few_files(rows: DataFrame, count: int) -> DataFrame:
+    """Gather about ``count`` rows that are scattered thinly, so that not every task writes a tiny file."""
+    return rows.repartition(math.ceil(count / _ROWS_PER_FILE)) if count else rows.where("false")
+
+
 def await_streams(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:
