@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def interval_text(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def dates_between(first: date, last: date) -> list[date]:
+    """All dates from ``first`` to ``last``, both included."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def shifted(time: str, duration: timedelta) -> Column:
     """The instant ``duration`` later; unlike adding days, unaffected by daylight saving."""
     return F.col(time) + F.make_interval(secs=F.lit(duration.total_seconds()))
@@ -42,6 +47,19 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
+def arrival_and_expiry(time: str, span: timedelta) -> Column:
+    """Repeats a row twice: with ``_step`` 1 at its time and -1 a ``span`` later, ``_at`` in microseconds.
+
+    A running sum over these steps is a sliding sum over the rows, at a cost that does not grow with
+    the span.
+    """
+    steps = [
+        F.struct((F.unix_micros(time) + delay).alias("_at"), F.lit(step).alias("_step"))
+        for delay, step in ((0, 1), (micros(span), -1))
+    ]
+    return F.inline(F.array(*steps))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds, with their fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Leaves twelve of Spark's 38 digits free, so an amount times a row count stays exact.
 MONEY = "decimal(26,2)"
+_MONEY_LIMIT = 1e24
 
 
 def finite(amount: Column | str) -> Column:
@@ -28,6 +29,11 @@ def money(amount: Column | str) -> Column:
     return finite(amount).try_cast(MONEY)
 
 
+def is_money(amount: Column | str) -> Column:
+    """Whether :func:`money` gives a value, without the cost of converting it; never null."""
+    return is_true(F.abs(amount) < _MONEY_LIMIT)
+
+
 def known_country(country: Column | str) -> Column:
     """The code trimmed of spaces and upper-cased, or null if nothing is left."""
     return F.nullif(F.upper(F.trim(country)), F.lit(""))

@@ -26,7 +26,11 @@ def merge_alerts(table: Table, events: DataFrame, rules: RuleConfig = DEFAULT_RU
     def combine(alerts: DataFrame) -> DataFrame:
         return (
             alerts.groupBy("rule_name", "transaction_id")
-            .agg(severity(), F.min("first_received_at").alias("first_received_at"), F.max("last_received_at").alias("last_received_at"))
+            .agg(
+                severity(),
+                F.min("first_received_at").alias("first_received_at"),
+                F.max("last_received_at").alias("last_received_at"),
+            )
             .select(stable_id("rule_name", "transaction_id").alias("alert_id"), "*")
         )
 
@@ -55,7 +59,8 @@ def repair_windows(table: Table, events: DataFrame, rules: RuleConfig = DEFAULT_
     """
 
     def combine(windows: DataFrame) -> DataFrame:
-        count, stored_count, earlier_repair = F.max("transaction_count"), F.max(F.when(F.col("_new").isNull(), F.col("transaction_count"))), F.max("repair")
+        count, earlier_repair = F.max("transaction_count"), F.max("repair")
+        stored_count = F.max(F.when(F.col("_new").isNull(), F.col("transaction_count")))
         repair = (
             F.when(stored_count.isNull() | (earlier_repair == "inserted"), "inserted")
             .when((count > stored_count) | (earlier_repair == "updated"), "updated")

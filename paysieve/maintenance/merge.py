@@ -22,7 +22,9 @@ def touched_partitions(table: Table, rows: DataFrame) -> list[Any] | None:
     return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
 
 
-def upsert(table: Table, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame], receipt: Receipt | None = None) -> None:
+def upsert(
+    table: Table, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame], receipt: Receipt | None = None
+) -> None:
     """Store ``combine(stored and incoming rows)``, which reduces the rows of each key to one.
 
     All rows of a key must belong to one partition. A ``combine`` that adds up needs a ``receipt``
@@ -35,7 +37,11 @@ def upsert(table: Table, incoming: DataFrame, combine: Callable[[DataFrame], Dat
         return
     if table.partition_by:
         incoming = materialize(incoming)
-    table.rewrite(lambda stored: sized_for(table, combine(stored.unionByName(incoming, allowMissingColumns=True))), touched_partitions(table, incoming), receipt)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return sized_for(table, combine(stored.unionByName(incoming, allowMissingColumns=True)))
+
+    table.rewrite(merge, touched_partitions(table, incoming), receipt)
 
 
 def insert_new(

@@ -77,12 +77,14 @@ class Outputs:
     def transactions(self, decoded: DataFrame) -> DataFrame:
         """Accepted messages with their flags, and when and where on the topic they arrived."""
         raw = ["raw_value"] if self.keep_raw else []
-        accepted = decoded.where("accepted").select(*self.fields().names, *raw, *POSITION, F.col("broker_time").alias("received_at"))
+        received_at = F.col("broker_time").alias("received_at")
+        accepted = decoded.where("accepted").select(*self.fields().names, *raw, *POSITION, received_at)
         return with_event_date(flag_transactions(accepted, self.rules))
 
     def dead_letters(self, decoded: DataFrame) -> DataFrame:
         """Rejected messages in their envelopes."""
-        return dead_letters(decoded, self.detailed_reasons).withColumn(DATE_COLUMNS[DEAD_LETTERS], utc_date("broker_time"))
+        letters = dead_letters(decoded, self.detailed_reasons)
+        return letters.withColumn(DATE_COLUMNS[DEAD_LETTERS], utc_date("broker_time"))
 
     def unified_alerts(self, transactions: DataFrame, windows: DataFrame) -> DataFrame:
         """The row alerts of accepted transactions together with the velocity windows."""

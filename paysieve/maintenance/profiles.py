@@ -26,7 +26,8 @@ def apply_changes(store: Table, changes: DataFrame) -> None:
 
 def current_profiles(store: Table) -> DataFrame:
     """The profiles that exist, each with the change that last set it."""
-    return store.read().where(~F.col("is_deleted")).select("user_id", "home_country", "avg_amount", "change_id", "changed_at")
+    existing = store.read().where(~F.col("is_deleted"))
+    return existing.select("user_id", "home_country", "avg_amount", "change_id", "changed_at")
 
 
 def add_load(averages: Table, events: DataFrame, load: int) -> None:
@@ -41,6 +42,9 @@ def add_load(averages: Table, events: DataFrame, load: int) -> None:
         )
 
     amounts = events.where(present("user_id") & finite("amount").isNotNull()).select(
-        "user_id", F.lit(1).cast("long").alias("amount_count"), F.col("amount").alias("amount_sum"), F.lit(load).alias("last_load")
+        "user_id",
+        F.lit(1).cast("long").alias("amount_count"),
+        F.col("amount").alias("amount_sum"),
+        F.lit(load).alias("last_load"),
     )
     upsert(averages, amounts, combine, Receipt(f"load-{load}"))

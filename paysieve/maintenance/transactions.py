@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import math
-from datetime import date, timedelta
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
-from paysieve.functions.times import utc_date
+from paysieve.functions.times import dates_between, utc_date
 from paysieve.maintenance.merge import touched_partitions
 from paysieve.operators.labels import latest_verdicts, relabel
 from paysieve.operators.publishing import split_valid
 from paysieve.operators.rules import flag_transactions
+from paysieve.operators.skew import find_hot_keys
 from paysieve.session import materialize
 from paysieve.sources.tables import ParquetTable, Table, sized_for
 
@@ -47,16 +48,16 @@ def rescore_dates(table: Table, first: date, last: date, rules: RuleConfig, rule
     """Recompute the flags from ``first`` to ``last``, both included. Other dates are not even read."""
     if table.partition_by != EVENT_DATE:
         raise ValueError(f"rescoring needs a table partitioned by {EVENT_DATE}")
-    dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    table.rewrite(lambda stored: _scored(stored, rules, rule_version), dates)
+    table.rewrite(lambda stored: _scored(stored, rules, rule_version), dates_between(first, last))
 
 
 def merge_verdicts(table: Table, reports: DataFrame) -> None:
     """Write the latest verdicts into the labels, rewriting only partitions in which one changes."""
     verdicts = materialize(latest_verdicts(reports))
-    partitions = touched_partitions(table, relabel(table.read(), verdicts).where("relabelled"))
+    hot = find_hot_keys(table.read(), ["transaction_id"])
+    partitions = touched_partitions(table, relabel(table.read(), verdicts, hot).where("relabelled"))
     if partitions != []:
-        table.rewrite(lambda stored: sized_for(table, relabel(stored, verdicts).drop("relabelled")), partitions)
+        table.rewrite(lambda stored: sized_for(table, relabel(stored, verdicts, hot).drop("relabelled")), partitions)
 
 
 def file_counts(table: ParquetTable) -> DataFrame:
@@ -70,28 +71,31 @@ def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
 
     The new files replace the old ones in one step, and rows appended meanwhile are kept.
     """
-    wanted = {}
-    for partition in file_counts(table).where(F.col("files") > F.ceil(F.col("bytes") / target_bytes)).collect():
-        wanted[partition[table.partition_by] if table.partition_by else None] = math.ceil(partition["bytes"] / target_bytes)
-    if not wanted:
+    wanted = F.ceil(F.col("bytes") / target_bytes).alias("wanted")
+    # One row per partition, so the calendar bounds what is collected.
+    fragmented = file_counts(table).select("*", wanted).where(F.col("files") > F.col("wanted")).collect()
+    if not fragmented:
         return
+    files = [partition["wanted"] for partition in fragmented]
     if not table.partition_by:
-        table.rewrite(lambda stored: stored.repartition(wanted[None]))
+        table.rewrite(lambda stored: stored.repartition(files[0]))
         return
+    partitions = [partition[table.partition_by] for partition in fragmented]
+    table.rewrite(lambda stored: _into_files(stored, table.partition_by, partitions, files), partitions)
 
-    def regroup(stored: DataFrame) -> DataFrame:
-        # Each partition owns a run of tasks, one per file. Hashing the origin of a row along with
-        # its content deals out copies as well, and gives the same result when a task is retried.
-        partition, first_task, runs = F.col(table.partition_by), 0, {}
-        for value, files in wanted.items():
-            runs[value] = F.struct(F.lit(first_task).alias("first"), F.lit(files).alias("files"))
-            first_task += files
-        named = [part for value, run in runs.items() if value is not None for part in (F.lit(value), run)]
-        run = F.when(partition.isNull(), runs.get(None)).otherwise(F.create_map(*named)[partition] if named else None)
-        task = run["first"] + F.pmod(F.hash(*stored.columns, "_origin"), run["files"])
-        return stored.withColumn("_origin", F.spark_partition_id()).repartitionById(first_task, task).drop("_origin")
-
-    table.rewrite(regroup, list(wanted))
+
+def _into_files(rows: DataFrame, column: str, partitions: list, files: list[int]) -> DataFrame:
+    """Give each partition a run of tasks of its own, one for each of its files.
+
+    Hashing the origin of a row along with its content deals out copies as well, and gives the same
+    result when a task is retried.
+    """
+    index = F.array_position(F.lit(partitions), F.col(column)) - 1
+    if None in partitions:
+        index = F.coalesce(index, F.lit(partitions.index(None)))
+    first_tasks = F.lit([0, *accumulate(files)])
+    task = first_tasks[index] + F.pmod(F.hash(*rows.columns, "_origin"), F.lit(files)[index])
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionById(sum(files), task).drop("_origin")
 
 
 def _scored(events: DataFrame, rules: RuleConfig, rule_version: int) -> DataFrame:

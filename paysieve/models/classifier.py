@@ -49,7 +49,9 @@ class FraudModel:
     stages: PipelineModel
 
     @classmethod
-    def fit(cls, events: DataFrame, label: str = "is_fraud", hash_size: int = 1 << 15, iterations: int = 20) -> FraudModel:
+    def fit(
+        cls, events: DataFrame, label: str = "is_fraud", hash_size: int = 1 << 15, iterations: int = 20
+    ) -> FraudModel:
         """Learn from the rows whose boolean ``label`` is set. Without both classes the score is constant."""
         preparation = [
             SQLTransformer(statement=f"SELECT *, {tokens_sql(_FEATURES)} AS _tokens FROM __THIS__"),
@@ -61,7 +63,8 @@ class FraudModel:
             examples = preparation[0].transform(labelled)
         else:
             # One featureless example of each class leaves every weight at zero.
-            examples = events.sparkSession.range(2).select(F.array().cast("array<string>").alias("_tokens"), F.col("id").alias("_label"))
+            no_tokens = F.array().cast("array<string>").alias("_tokens")
+            examples = events.sparkSession.range(2).select(no_tokens, F.col("id").alias("_label"))
         regression = LogisticRegression(
             featuresCol="_features",
             labelCol="_label",
@@ -117,7 +120,9 @@ def score_quality(scored: DataFrame, score: str = "fraud_score", label: str = "i
     )
 
 
-def triage_queue(events: DataFrame, reports: DataFrame, since: datetime, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def triage_queue(
+    events: DataFrame, reports: DataFrame, since: datetime, rules: RuleConfig = DEFAULT_RULES
+) -> DataFrame:
     """Give the flagged rows received from ``since`` on a ``priority``: how likely they are real fraud.
 
     The model learns only from verdicts that were known at that moment, never from the rows' labels.

@@ -22,7 +22,11 @@ def spending_habits(events: DataFrame) -> DataFrame:
     return (
         events.where(present("user_id") & (finite("amount") > 0))
         .groupBy("user_id")
-        .agg(F.ln(F.count("*")).alias("log_count"), F.avg(size).alias("log_mean"), (F.max(size) - F.min(size)).alias("log_range"))
+        .agg(
+            F.ln(F.count("*")).alias("log_count"),
+            F.avg(size).alias("log_mean"),
+            (F.max(size) - F.min(size)).alias("log_range"),
+        )
     )
 
 
@@ -30,7 +34,9 @@ def segment_users(events: DataFrame, segments: int = 6, seed: int = 0) -> DataFr
     """Each user's habits and ``segment``, by k-means over the standardised habits."""
     habits = materialize(spending_habits(events))
     moments = habits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in HABITS)).first()
-    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(HABITS, moments) if (spread or 0) > _LEAST_SPREAD]
+    scaled = [
+        (F.col(name) - mean) / spread for name, (mean, spread) in zip(HABITS, moments) if (spread or 0) > _LEAST_SPREAD
+    ]
     if not scaled:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("point", array_to_vector(F.array(*scaled)))

@@ -27,19 +27,21 @@ def offset_gaps(messages: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     Offsets are unique in their partition, so a block of them bounds the work of one task. Gaps that
     cross a block's edge are found among the first and last messages of the blocks.
     """
+    block = F.expr(f"msg_offset div {int(block_size)}").alias("block")
+    blocks = messages.select("topic_partition", block, "msg_offset", "broker_time")
     message = F.struct("msg_offset", "broker_time")
-    blocks = messages.select(
-        "topic_partition", F.expr(f"msg_offset div {int(block_size)}").alias("block"), message.alias("first"), message.alias("last")
-    )
-    edges = blocks.groupBy("topic_partition", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return _gaps(blocks, "topic_partition", "block").unionByName(_gaps(edges, "topic_partition"))
+    edges = blocks.groupBy("topic_partition", "block").agg(F.min(message).alias("first"), F.max(message).alias("last"))
+    inside_blocks = _gaps(blocks, message, "topic_partition", "block")
+    between_blocks = _gaps(edges.select("topic_partition", "first.*", "last"), F.col("last"), "topic_partition")
+    return inside_blocks.unionByName(between_blocks)
 
 
-def _gaps(spans: DataFrame, *within: str) -> DataFrame:
-    in_order = Window.partitionBy(*within).orderBy("first.msg_offset")
-    lower, higher = F.col("before.msg_offset"), F.col("first.msg_offset")
+def _gaps(spans: DataFrame, last_message: Column, *within: str) -> DataFrame:
+    """The gaps between each span's first message and the last message of the span before it."""
+    in_order = Window.partitionBy(*within).orderBy("msg_offset")
+    lower, higher = F.col("before.msg_offset"), F.col("msg_offset")
     return (
-        spans.withColumn("before", F.lag("last").over(in_order))
+        spans.withColumn("before", F.lag(last_message).over(in_order))
         .where(higher - lower > 1)
         .select(
             "topic_partition",
@@ -47,7 +49,7 @@ def _gaps(spans: DataFrame, *within: str) -> DataFrame:
             (higher - 1).alias("last_missing"),
             (higher - lower - 1).alias("missing_count"),
             F.col("before.broker_time").alias("time_before"),
-            F.col("first.broker_time").alias("time_after"),
+            F.col("broker_time").alias("time_after"),
         )
     )
 
@@ -74,7 +76,11 @@ def field_census(messages: DataFrame) -> DataFrame:
         messages.select("broker_time", F.inline_outer(field_types(utf8_text("msg_value"))))
         .where(present("field_name"))
         .groupBy("field_name", "json_type")
-        .agg(F.count("*").alias("message_count"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.min("broker_time").alias("first_seen"),
+            F.max("broker_time").alias("last_seen"),
+        )
         .withColumn("in_schema", F.col("field_name").isin([wire_name(name) for name in EVENT_FIELDS]))
     )
 

@@ -15,13 +15,12 @@ from paysieve.functions.times import HOUR, micros, shifted, utc_date
 from paysieve.functions.values import present
 from paysieve.operators.alerts import SEVERITIES, alert_total, alerts_per_window, rule_matches
 from paysieve.operators.rules import HIGH, MEDIUM
-from paysieve.operators.running import Ties, lowest, total, with_running
-from paysieve.operators.skew import lookup, split_large_groups
+from paysieve.operators.running import Ties, lowest, split_large_groups, total, with_running
+from paysieve.operators.skew import lookup
 from paysieve.operators.velocity import VELOCITY_RULE
 from paysieve.session import materialize
 
 _CHANNEL = ["user_id", "rule_name"]
-_SENT_COLUMNS = ["at", "transaction_id", "from_here_on"]
 
 
 def alert_cases(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, gap: timedelta = HOUR) -> DataFrame:
@@ -36,7 +35,8 @@ def alert_cases(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, gap: timed
     in_order = Window.partitionBy("user_id").orderBy("window_start")
     return (
         alerts_per_window(events, rules)
-        .withColumns({"first": F.least("first_flagged", velocity_time), "last": F.greatest("last_flagged", velocity_time)})
+        .withColumn("first", F.least("first_flagged", velocity_time))
+        .withColumn("last", F.greatest("last_flagged", velocity_time))
         .withColumn("opens_case", F.col("first") > F.lag(shifted("last", gap)).over(in_order))
         .withColumn("case_number", F.count_if("opens_case").over(in_order))
         .groupBy("user_id", "case_number")
@@ -71,10 +71,11 @@ def notifications(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, pause: t
     if pause <= timedelta(0):
         raise ValueError("the pause must be positive")
     alerts = rule_matches(events.where(present("user_id", "event_time")), rules)
-    small, large = split_large_groups(alerts.select(*_CHANNEL, "event_time", "transaction_id"), _CHANNEL)
-    sent = _sent_by_walking(_instants(small), micros(pause))
+    alerts = alerts.select(*_CHANNEL, F.unix_micros("event_time").alias("at"), "transaction_id")
+    small, large = split_large_groups(alerts, _CHANNEL)
+    sent = _sent_by_walking(small, micros(pause))
     if large is not None:
-        sent = sent.unionByName(_sent_by_jumping(materialize(_instants(large)), micros(pause)))
+        sent = sent.unionByName(_sent_by_jumping(large, micros(pause)))
     # Sent alerts are at least a pause apart, so the calendar bounds how many one user has.
     from_next_on = F.lead("from_here_on", default=0).over(Window.partitionBy(*_CHANNEL).orderBy("at"))
     return sent.select(
@@ -85,45 +86,47 @@ def notifications(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, pause: t
     )
 
 
-def _instants(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy(*_CHANNEL, F.unix_micros("event_time").alias("at")).agg(
-        F.min("transaction_id").alias("transaction_id"), F.count("*").alias("alerts")
-    )
-
+def _sent_by_walking(alerts: DataFrame, pause: int) -> DataFrame:
+    """The alerts that are sent, with the number of alerts ``from_here_on``, in one walk per user and rule."""
 
-def _sent_by_walking(instants: DataFrame, pause: int) -> DataFrame:
-    """The instants that are sent, with the number of alerts ``from_here_on``, in one walk per user and rule."""
+    def with_rest(alert: Column, index: Column) -> Column:
+        return alert.withField("from_here_on", (F.size("alerts") - index).cast("long"))
 
-    def step(sent: Column, instant: Column) -> Column:
-        paused = instant["at"] < F.try_element_at(sent, F.lit(-1))["at"] + pause
-        return F.when(paused, sent).otherwise(F.array_append(sent, instant))
+    def step(sent: Column, alert: Column) -> Column:
+        paused = alert["at"] < F.try_element_at(sent, F.lit(-1))["at"] + pause
+        return F.when(paused, sent).otherwise(F.array_append(sent, alert))
 
-    in_order = F.sort_array(F.collect_list(F.struct(*_SENT_COLUMNS)))
     return (
-        instants.withColumn("from_here_on", F.sum("alerts").over(Window.partitionBy(*_CHANNEL).orderBy(F.desc("at"))))
-        .groupBy(*_CHANNEL)
-        .agg(in_order.alias("instants"))
-        .select(*_CHANNEL, F.inline(F.aggregate("instants", F.array(F.get("instants", 0)), step)))
+        alerts.groupBy(*_CHANNEL)
+        .agg(F.sort_array(F.collect_list(F.struct("at", "transaction_id"))).alias("alerts"))
+        .withColumn("alerts", F.transform("alerts", with_rest))
+        .select(*_CHANNEL, F.inline(F.aggregate("alerts", F.array(F.get("alerts", 0)), step)))
     )
 
 
-def _sent_by_jumping(instants: DataFrame, pause: int) -> DataFrame:
+def _sent_by_jumping(alerts: DataFrame, pause: int) -> DataFrame:
     """The same for users with too many alerts for one task, by pointer doubling.
 
     Each instant points to the first one a pause later, and the sent ones are the chain of pointers
     from the first. Every pass doubles the known part of the chain and the reach of the pointers.
     """
+    instant = [*_CHANNEL, "at"]
+    instants = materialize(
+        alerts.groupBy(*instant).agg(F.min("transaction_id").alias("transaction_id"), F.count("*").alias("alerts"))
+    )
     pause_ends = instants.select(*_CHANNEL, (F.col("at") + pause).alias("at"), F.col("at").alias("pause_start"))
     folds = {"next": lowest(F.when(present("alerts"), F.col("at"))), "from_here_on": total(F.col("alerts"))}
     line = instants.unionByName(pause_ends, allowMissingColumns=True)
-    swept = materialize(with_running(line, _CHANNEL, [-F.col("at")], folds, Ties.INCLUDE))
+    swept = materialize(with_running(line, _CHANNEL, -F.col("at"), folds, Ties.INCLUDE))
     pointers = swept.where(present("pause_start", "next")).select(*_CHANNEL, F.col("pause_start").alias("at"), "next")
 
     sent = materialize(instants.groupBy(*_CHANNEL).agg(F.min("at").alias("at")))
+    known = sent.count()
     while True:
-        reached = materialize(pointers.join(sent, [*_CHANNEL, "at"]).select(*_CHANNEL, F.col("next").alias("at")))
-        if reached.isEmpty():
-            return swept.where(present("alerts")).join(sent, [*_CHANNEL, "at"]).select(*_CHANNEL, *_SENT_COLUMNS)
-        sent = sent.unionByName(reached)
+        reached = pointers.join(sent, instant).select(*_CHANNEL, F.col("next").alias("at"))
+        sent = materialize(sent.unionByName(reached).repartition(*instant))
+        known, known_before = sent.count(), known
+        if known == known_before:
+            return swept.where(present("alerts")).join(sent, instant).select(*instant, "transaction_id", "from_here_on")
         doubled = lookup(pointers, pointers.toDF(*_CHANNEL, "next", "further"), [*_CHANNEL, "next"], "inner")
-        pointers = materialize(doubled.select(*_CHANNEL, "at", F.col("further").alias("next")))
+        pointers = materialize(doubled.select(*instant, F.col("further").alias("next")))

@@ -26,7 +26,9 @@ def flag_rates(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFram
     flagged = is_flagged(rules)
     # The cube copies its input four times, so it gets the finest totals instead of the rows.
     finest = events.groupBy(*segment).agg(
-        F.count("*").alias("rows"), F.count_if(flagged).alias("flagged"), F.sum(F.when(flagged, finite("amount"))).alias("amount")
+        F.count("*").alias("rows"),
+        F.count_if(flagged).alias("flagged"),
+        F.sum(F.when(flagged, finite("amount"))).alias("amount"),
     )
     measures = {
         "txn_count": F.sum("rows"),
@@ -73,16 +75,16 @@ def amount_drift(events: DataFrame, bounds: Sequence[float] = AMOUNT_BIN_BOUNDS)
     """
     bins = range(len(bounds) + 1)
     amount_bin = sum((F.col("amount") > bound).cast("int") for bound in bounds)
-    weeks = (
-        events.where(F.col("event_time").isNotNull() & finite("amount").isNotNull())
-        .select("merchant_category", F.trunc(utc_date("event_time"), "week").alias("week_start"), amount_bin.alias("bin"))
-        .groupBy("merchant_category", "week_start")
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.array(*((F.count_if(F.col("bin") == index) + 1) / (F.count("*") + len(bins)) for index in bins)).alias("shares"),
-        )
-    )
+    week_start = F.trunc(utc_date("event_time"), "week")
+    shares = [(F.count_if(F.col("bin") == index) + 1) / (F.count("*") + len(bins)) for index in bins]
     baseline = F.first("shares").over(Window.partitionBy("merchant_category").orderBy("week_start"))
     terms = F.zip_with("shares", "baseline", lambda now, then: (now - then) * F.ln(now / then))
     drift = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
-    return weeks.withColumn("baseline", baseline).select("merchant_category", "week_start", "txn_count", drift.alias("drift"))
+    return (
+        events.where(present("event_time") & finite("amount").isNotNull())
+        .select("merchant_category", week_start.alias("week_start"), amount_bin.alias("bin"))
+        .groupBy("merchant_category", "week_start")
+        .agg(F.count("*").alias("txn_count"), F.array(*shares).alias("shares"))
+        .withColumn("baseline", baseline)
+        .select("merchant_category", "week_start", "txn_count", drift.alias("drift"))
+    )

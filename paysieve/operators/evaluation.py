@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
@@ -15,8 +16,8 @@ from paysieve.functions.times import floor_time, micros
 from paysieve.functions.values import finite, is_true, present
 from paysieve.operators.rules import ROW_RULES, is_flagged
 from paysieve.operators.running import Ties, highest, total, with_running
-from paysieve.operators.skew import lookup
-from paysieve.operators.velocity import VELOCITY_RULE, velocity_windows, window_start
+from paysieve.operators.velocity import VELOCITY_RULE, window_start
+from paysieve.session import materialize
 
 ANY_RULE = "any_rule"
 
@@ -26,17 +27,23 @@ _BACKTEST_SCHEMA = "setting_id long, rule_name string, alert_count long, fraud_c
 
 
 def rule_overlap(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Row counts per kind of fraud and combination of rules that fire, including none at all."""
+    """Row counts per kind of fraud and combination of rules that fire, including none at all.
+
+    Rows are counted per combination first, which leaves only a handful in even the fullest window.
+    """
     label = (
         F.when(F.col("is_fraud").isNull(), "unlabelled")
         .when(~F.col("is_fraud"), "honest")
         .otherwise(F.coalesce("fraud_type", F.lit("untyped")))
     )
-    rows = events.select("user_id", window_start(rules), label.alias("label"), *(rule.matches(rules).alias(rule.name) for rule in ROW_RULES))
+    row_rules = [rule.matches(rules).alias(rule.name) for rule in ROW_RULES]
+    window_rows = F.sum("rows").over(Window.partitionBy("user_id", "window_start"))
     return (
-        lookup(rows, velocity_windows(events, rules), ["user_id", "window_start"], match_nulls=True)
-        .groupBy("label", *(rule.name for rule in ROW_RULES), F.col("transaction_count").isNotNull().alias(VELOCITY_RULE))
-        .agg(F.count("*").alias("txn_count"))
+        events.groupBy("user_id", window_start(rules), label.alias("label"), *row_rules)
+        .agg(F.count("*").alias("rows"))
+        .withColumn(VELOCITY_RULE, present("window_start") & (window_rows > rules.velocity_threshold))
+        .groupBy("label", *(rule.name for rule in ROW_RULES), VELOCITY_RULE)
+        .agg(F.sum("rows").alias("txn_count"))
     )
 
 
@@ -45,12 +52,15 @@ def precision_recall(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> Da
 
     The velocity rule matches every row of an alerting window, so counting per window is enough.
     """
-    tests = {**{rule.name: rule.matches(rules) for rule in ROW_RULES}, "flagged": is_flagged(rules), "all": F.lit(True)}
+    tests = {rule.name: rule.matches(rules) for rule in ROW_RULES} | {"flagged": is_flagged(rules), "all": F.lit(True)}
     labels = {"fraud": F.col("is_fraud"), "honest": ~F.col("is_fraud")}
-    windows = events.groupBy("user_id", window_start(rules)).agg(
-        (F.count("event_time") > max(rules.velocity_threshold, 0)).alias("alerting"),
-        *(F.count_if(test & has_label).alias(f"{name}_{label}") for name, test in tests.items() for label, has_label in labels.items()),
-    )
+    counts = [
+        F.count_if(test & has_label).alias(f"{name}_{label}")
+        for name, test in tests.items()
+        for label, has_label in labels.items()
+    ]
+    alerting = F.count("event_time") > max(rules.velocity_threshold, 0)
+    windows = events.groupBy("user_id", window_start(rules)).agg(alerting.alias("alerting"), *counts)
 
     def matched(rule_name: str, label: str) -> Column:
         whole_window = F.when(F.col("alerting"), F.col(f"all_{label}"))
@@ -58,7 +68,11 @@ def precision_recall(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> Da
         return _sum_or_zero(special.get(rule_name, F.col(f"{rule_name}_{label}")))
 
     outcomes = [
-        F.struct(F.lit(name).alias("rule_name"), matched(name, "fraud").alias("true_positives"), matched(name, "honest").alias("false_positives"))
+        F.struct(
+            F.lit(name).alias("rule_name"),
+            matched(name, "fraud").alias("true_positives"),
+            matched(name, "honest").alias("false_positives"),
+        )
         for name in (*(rule.name for rule in ROW_RULES), VELOCITY_RULE, ANY_RULE)
     ]
     hits, frauds = F.col("true_positives"), F.col("frauds")
@@ -80,11 +94,13 @@ def threshold_curve(events: DataFrame) -> DataFrame:
     """Precision and recall of the high-amount rule with each labelled amount as its threshold."""
     # Adding zero turns a negative zero into zero.
     labelled = events.select((finite("amount") + 0.0).alias("threshold"), "is_fraud").dropna()
-    amounts = labelled.groupBy("threshold").agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds"))
+    amounts = materialize(
+        labelled.groupBy("threshold").agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds"))
+    )
     folds = {"alert_count": total(F.col("rows")), "fraud_count": total(F.col("frauds"))}
-    all_frauds = labelled.agg(F.count_if("is_fraud")).scalar()
+    all_frauds = amounts.agg(F.sum("frauds")).scalar()
     return (
-        with_running(amounts, [], [-F.col("threshold")], folds, Ties.IRRELEVANT)
+        with_running(amounts, [], -F.col("threshold"), folds, Ties.IRRELEVANT)
         .fillna(0, list(folds))
         .select(
             "threshold",
@@ -104,13 +120,13 @@ def lateness_tradeoff(
     rows received before it.
     """
     timed = events.where(present("event_time")).select("user_id", "event_time", "received_at")
-    # Rows received at the same instant must not make each other late. Taken in order of event time
-    # they cannot, since none of them reaches the end of a later one's window.
-    arrival = [F.col("received_at"), F.col("event_time")]
-    clocked = with_running(timed, [], arrival, {"clock": highest(F.col("event_time"))}, Ties.IRRELEVANT)
+    clock = {"clock": highest(F.col("event_time"))}
+    clocked = with_running(timed, [], F.unix_micros("received_at"), clock, Ties.EXCLUDE)
     overdue = F.unix_micros("clock") - F.unix_micros(window_start(rules)) - micros(rules.velocity_window)
     late_under = [F.count_if(overdue >= micros(timedelta(minutes=minutes))) for minutes in allowance_minutes]
-    windows = clocked.groupBy("user_id", window_start(rules)).agg(F.count("*").alias("rows"), F.array(*late_under).alias("late"))
+    windows = clocked.groupBy("user_id", window_start(rules)).agg(
+        F.count("*").alias("rows"), F.array(*late_under).alias("late")
+    )
 
     def outcome(index: int, minutes: int) -> Column:
         late = F.col("late")[index]
@@ -147,27 +163,43 @@ def backtest(events: DataFrame, candidates: Mapping[int, RuleConfig]) -> DataFra
     pending, reports = iter(candidates.items()), []
     while group := dict(islice(pending, _SETTINGS_PER_SCAN)):
         reports += [_backtest_row_rules(events, group), _backtest_velocity(events, group)]
-    return reduce(DataFrame.unionByName, reports) if reports else events.sparkSession.createDataFrame([], _BACKTEST_SCHEMA)
+    if not reports:
+        return events.sparkSession.createDataFrame([], _BACKTEST_SCHEMA)
+    return reduce(DataFrame.unionByName, reports)
 
 
 def _backtest_row_rules(events: DataFrame, candidates: Mapping[int, RuleConfig]) -> DataFrame:
-    return _tally(events, {(setting_id, rule.name): rule.test(rules) for setting_id, rules in candidates.items() for rule in ROW_RULES})
+    alerts = {
+        (setting_id, rule.name): rule.test(rules) for setting_id, rules in candidates.items() for rule in ROW_RULES
+    }
+    return _tally(events, alerts)
 
 
 def _backtest_velocity(events: DataFrame, candidates: Mapping[int, RuleConfig]) -> DataFrame:
+    """Count per user and tick, the longest span that divides all window lengths, and add up the ticks.
+
+    The calendar bounds a user's ticks, so they can be brought together before they are repeated for
+    each window length, and the repeats are never shuffled.
+    """
     widths = sorted({rules.velocity_window for rules in candidates.values()})
-    starts = F.array(*(floor_time("event_time", width) for width in widths))
+    tick = timedelta(microseconds=math.gcd(*map(micros, widths)))
+    starts = F.array(*(floor_time("tick", width) for width in widths))
+    any_fraud = F.bool_or("is_fraud").alias("is_fraud")
     windows = (
         events.where(present("event_time"))
-        .select("user_id", "is_fraud", F.posexplode(starts).alias("width", "start"))
-        .groupBy("width", "user_id", "start")
-        .agg(F.count("*").alias("rows"), F.bool_or("is_fraud").alias("is_fraud"))
+        .groupBy("user_id", floor_time("event_time", tick).alias("tick"))
+        .agg(F.count("*").alias("rows"), any_fraud)
+        .repartition("user_id")
+        .select("*", F.posexplode(starts).alias("width", "start"))
+        .groupBy("user_id", "width", "start")
+        .agg(F.sum("rows").alias("rows"), any_fraud)
+        .where(F.col("rows") > min(rules.velocity_threshold for rules in candidates.values()))
     )
-    alerts = {
-        (setting_id, VELOCITY_RULE): (F.col("width") == widths.index(rules.velocity_window)) & (F.col("rows") > rules.velocity_threshold)
-        for setting_id, rules in candidates.items()
-    }
-    return _tally(windows, alerts)
+
+    def is_alert(rules: RuleConfig) -> Column:
+        return (F.col("width") == widths.index(rules.velocity_window)) & (F.col("rows") > rules.velocity_threshold)
+
+    return _tally(windows, {(setting_id, VELOCITY_RULE): is_alert(rules) for setting_id, rules in candidates.items()})
 
 
 def _tally(rows: DataFrame, alerts: Mapping[tuple[int, str], Column]) -> DataFrame:
@@ -176,7 +208,8 @@ def _tally(rows: DataFrame, alerts: Mapping[tuple[int, str], Column]) -> DataFra
         F.struct(F.lit(setting_id).cast("long"), F.lit(rule_name), F.count_if(raised), F.count_if(raised & is_fraud))
         for (setting_id, rule_name), raised in alerts.items()
     ]
-    return rows.agg(F.array(*outcomes).cast(f"array<struct<{_BACKTEST_SCHEMA}>>").alias("outcomes")).select(F.inline("outcomes"))
+    report = F.array(*outcomes).cast(f"array<struct<{_BACKTEST_SCHEMA}>>")
+    return rows.agg(report.alias("outcomes")).select(F.inline("outcomes"))
 
 
 def _sum_or_zero(value: Column) -> Column:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.times import BEGINNING_OF_TIME, END_OF_TIME, HOUR, shifted
 from paysieve.functions.values import known_country, present
-from paysieve.operators.profiles import first_country
 from paysieve.operators.rules import GEO_ANOMALY
-from paysieve.operators.running import Ties, highest, with_running
+from paysieve.operators.running import Ties, highest, lowest, with_running, with_totals
 from paysieve.operators.skew import lookup
 
 # A watchlist of up to this many entries is broadcast, and searched entry by entry.
@@ -26,27 +25,29 @@ def located(events: DataFrame) -> DataFrame:
 def away_from_home(events: DataFrame) -> DataFrame:
     """Timed rows from another country than that of the user's first payment, ``home_country``."""
     counted = located(events).where(present("event_time"))
-    homes = counted.groupBy("user_id").agg(first_country().alias("home_country"))
-    return lookup(counted, homes, ["user_id"], "inner").where(F.col("country") != F.col("home_country"))
+    placed = with_totals(counted, ["user_id"], {"_first": lowest(F.struct("event_time", "country"))})
+    home_country = F.col("_first.country")
+    return placed.where(F.col("country") != home_country).select(*events.columns, home_country.alias("home_country"))
 
 
 def country_hops(events: DataFrame, within: timedelta = HOUR) -> DataFrame:
     """Payments that follow the same user's previous one from another country ``within`` that time."""
-    visit = ["event_time", "transaction_id", "country"]
-    counted = located(events).where(present("event_time")).select("user_id", *visit)
-    # Of several copies of a row the first one follows the previous payment and the rest follow their
-    # own twin, so a hop is found once without a separate step to drop copies.
-    followed = with_running(counted, ["user_id"], [F.col(name) for name in visit], {"previous": highest(F.struct(*visit))}, Ties.IRRELEVANT)
-    return followed.where(
-        (F.col("previous.country") != F.col("country")) & (F.col("event_time") <= shifted("previous.event_time", within))
-    ).select(
-        "user_id",
-        "transaction_id",
-        "event_time",
-        "country",
-        F.col("previous.transaction_id").alias("previous_transaction_id"),
-        F.col("previous.event_time").alias("previous_time"),
-        F.col("previous.country").alias("previous_country"),
+    visit = F.struct("event_time", "transaction_id", "country")
+    visits = located(events).where(present("event_time")).select("user_id", visit.alias("visit"))
+    followed = with_running(visits, ["user_id"], F.col("visit"), {"previous": highest(F.col("visit"))}, Ties.IRRELEVANT)
+    return (
+        followed.where(F.col("visit.country") != F.col("previous.country"))
+        .where(F.col("visit.event_time") <= shifted("previous.event_time", within))
+        .select(
+            "user_id",
+            "visit.transaction_id",
+            "visit.event_time",
+            "visit.country",
+            F.col("previous.transaction_id").alias("previous_transaction_id"),
+            F.col("previous.event_time").alias("previous_time"),
+            F.col("previous.country").alias("previous_country"),
+        )
+        .distinct()
     )
 
 
@@ -79,7 +80,7 @@ def _match_along_time(events: DataFrame, periods: DataFrame) -> DataFrame:
     listings = _listing_changes(periods).select("country", "_at", F.struct("_at", "entry_id").alias("_listing"))
     payments = events.withColumn("_at", F.coalesce(F.unix_micros("event_time"), F.lit(BEGINNING_OF_TIME - 1)))
     line = payments.unionByName(listings, allowMissingColumns=True)
-    swept = with_running(line, ["country"], [F.col("_at")], {"_in_force": highest(F.col("_listing"))}, Ties.INCLUDE)
+    swept = with_running(line, ["country"], F.col("_at"), {"_in_force": highest(F.col("_listing"))}, Ties.INCLUDE)
     return swept.where(F.col("_listing").isNull()).select(*events.columns, "_in_force.entry_id")
 
 

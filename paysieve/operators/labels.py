@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.values import present
-from paysieve.operators.skew import lookup
+from paysieve.operators.skew import HotKeys, lookup
 
 # In the order in which they rank reports, followed by what a report says.
 VERDICT_COLUMNS = ("reported_at", "report_id", "is_fraud", "fraud_type")
@@ -23,22 +23,26 @@ def latest_verdicts(reports: DataFrame) -> DataFrame:
 
 def with_verdict(events: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``verdict``: whether the latest decided report calls the row fraud; null without one."""
-    return lookup(events, latest_verdicts(reports).withColumn("verdict", F.col("verdict.is_fraud")), ["transaction_id"])
+    verdicts = latest_verdicts(reports).withColumn("verdict", F.col("verdict.is_fraud"))
+    return lookup(events, verdicts, ["transaction_id"])
 
 
 def with_report_columns(events: DataFrame) -> DataFrame:
     """Add ``report_id`` and ``reported_at`` as nulls to rows that have never been relabelled."""
     types = {"report_id": "long", "reported_at": "timestamp"}
-    return events.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in types.items() if name not in events.columns))
+    missing = [F.lit(None).cast(kind).alias(name) for name, kind in types.items() if name not in events.columns]
+    return events.select("*", *missing)
 
 
-def relabel(events: DataFrame, verdicts: DataFrame) -> DataFrame:
+def relabel(events: DataFrame, verdicts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Give rows the labels of their verdict, unless they already carry those of a later one.
 
     Rows keep ``report_id`` and ``reported_at`` of the verdict they carry, and ``relabelled`` tells
     whether this call changed that.
     """
     verdict = F.col("verdict")
-    is_newer = verdict.isNotNull() & (verdict.dropFields("is_fraud", "fraud_type") > F.struct("reported_at", "report_id"))
+    carried = F.struct("reported_at", "report_id")
+    is_newer = verdict.isNotNull() & (verdict.dropFields("is_fraud", "fraud_type") > carried)
     labels = {name: F.when(is_newer, verdict[name]).otherwise(F.col(name)) for name in VERDICT_COLUMNS}
-    return lookup(with_report_columns(events), verdicts, ["transaction_id"]).withColumns({**labels, "relabelled": is_newer}).drop("verdict")
+    matched = lookup(with_report_columns(events), verdicts, ["transaction_id"], hot=hot)
+    return matched.withColumns({**labels, "relabelled": is_newer}).drop("verdict")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.values import is_true, present
 from paysieve.operators.rules import is_flagged
-from paysieve.operators.skew import HotKeys, hot_key_rows, lookup, repeated_lookup
+from paysieve.operators.running import lowest, total, with_totals
+from paysieve.operators.skew import HotKeys, hot_key_rows, repeated_lookup
 from paysieve.operators.velocity import window_start
 from paysieve.session import materialize
 
@@ -25,11 +26,9 @@ def fraud_rings(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFra
         .where(is_flagged(rules))
         .select("user_id", "merchant_id", window_start(rules))
     )
-    hosts = visits.groupBy(*meeting).agg(F.min("user_id").alias("host"))
-    links = lookup(visits, hosts, meeting, "inner").select("user_id", "host")
+    links = with_totals(visits, meeting, {"host": lowest(F.col("user_id"))}).select("user_id", "host")
     members = connected_components(links).toDF("user_id", "ring_id")
-    sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    return lookup(members, sizes, ["ring_id"], "inner")
+    return with_totals(members, ["ring_id"], {"ring_size": total(F.lit(1))})
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,27 +48,33 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _downward(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    return pairs.where(F.col(one) != F.col(other)).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour"))
+    """The pairs as edges from the greater ``node`` to the smaller ``neighbour``, without loops."""
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour")
+    return pairs.where(F.col(one) != F.col(other)).select(*ends)
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select("neighbour", "node"))
 
 
 def _with_least_neighbour(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
-    least = edges.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("least"))
-    return lookup(edges, least, ["node"], "inner", hot=hot)
+    return with_totals(edges, ["node"], {"least": lowest(F.least("node", "neighbour"))}, hot)
 
 
 def _large_star(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
-    both_ways = edges.union(edges.select("neighbour", "node"))
-    return _downward(_with_least_neighbour(both_ways, hot).where(F.col("neighbour") > F.col("node")), "neighbour", "least")
+    """Hand each node's greater neighbours over to the least node next to it."""
+    upward = _with_least_neighbour(_both_ways(edges), hot).where(F.col("neighbour") > F.col("node"))
+    return _downward(upward, "neighbour", "least")
 
 
 def _small_star(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Join each node and its smaller neighbours to the least of them."""
     ends = _with_least_neighbour(edges, hot).select(F.explode(F.array("node", "neighbour")).alias("end"), "least")
     return _downward(ends, "end", "least").distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
-    both_ways = edges.union(edges.select("neighbour", "node"))
-    nodes = both_ways.groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
+    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
     return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 

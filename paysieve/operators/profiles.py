@@ -13,23 +13,24 @@ from paysieve.operators.running import Ties, highest, lowest, with_running
 from paysieve.operators.skew import lookup
 from paysieve.schemas import PROFILE_CHANGE
 
-
-def first_country() -> Column:
-    """Aggregate: the known country of the earliest timed row; ties go to the smallest code."""
-    country = known_country("country")
-    placed = F.when(F.col("event_time").isNotNull() & country.isNotNull(), F.struct("event_time", country.alias("country")))
-    return F.min(placed)["country"]
+# In the order in which they rank a user's changes, followed by what a change says.
+_CHANGE_BY_RANK = ("changed_at", "change_id", "is_deleted", "home_country", "avg_amount")
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
-    """Each known user's activity, mean finite amount and home country, from their payments."""
+    """Each known user's activity, mean finite amount and home country, from their payments.
+
+    Home is the known country of the earliest timed row; ties go to the smallest code.
+    """
+    visit = F.when(present("event_time", "country"), F.struct("event_time", "country"))
     return (
         events.where(present("user_id"))
+        .withColumn("country", known_country("country"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("txn_count"),
             F.avg(finite("amount")).alias("avg_amount"),
-            first_country().alias("home_country"),
+            F.min(visit)["country"].alias("home_country"),
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
         )
@@ -46,14 +47,15 @@ def as_changes(profiles: DataFrame) -> DataFrame:
 def latest_changes(changes: DataFrame, *per: str) -> DataFrame:
     """The change with the latest time, then the greatest id, for each user and ``per`` columns."""
     keys = ["user_id", *per]
-    ranked = [name for name in ("changed_at", "change_id", "is_deleted", "home_country", "avg_amount") if name not in keys]
+    ranked = [name for name in _CHANGE_BY_RANK if name not in keys]
     return changes.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("latest")).select(*keys, "latest.*")
 
 
 def profile_versions(profiles: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each profile with its period of validity; a null bound is open."""
     effective = latest_changes(changes, "changed_at").unionByName(as_changes(profiles))
-    closed = with_running(effective, ["user_id"], [-_effective_from()], {"valid_until": lowest(F.col("changed_at"))}, Ties.IRRELEVANT)
+    next_change = {"valid_until": lowest(F.col("changed_at"))}
+    closed = with_running(effective, ["user_id"], -_effective_from(), next_change, Ties.EXCLUDE)
     return closed.where(~F.col("is_deleted")).select(
         "user_id", F.col("changed_at").alias("valid_from"), "valid_until", "change_id", "home_country", "avg_amount"
     )
@@ -65,13 +67,16 @@ def with_profile_as_of(events: DataFrame, profiles: DataFrame, changes: DataFram
     Payments and changes are put on one time line per user, along which the latest change is carried
     forward, so a payment is never paired with more than one change.
     """
-    version = F.struct("changed_at", "change_id", F.when(~F.col("is_deleted"), F.col("avg_amount")).alias("avg_amount"))
-    versions = changes.unionByName(as_changes(profiles)).select("user_id", _effective_from().alias("_at"), version.alias("_version"))
+    avg_amount = F.when(~F.col("is_deleted"), F.col("avg_amount")).alias("avg_amount")
+    versions = changes.unionByName(as_changes(profiles)).select(
+        "user_id", _effective_from().alias("_at"), F.struct("changed_at", "change_id", avg_amount).alias("_version")
+    )
     # A payment without a time goes before even the snapshot, where no profile is in force.
     payments = events.withColumn("_at", F.coalesce(F.unix_micros("event_time"), F.lit(BEGINNING_OF_TIME - 1)))
     line = payments.unionByName(versions, allowMissingColumns=True)
-    swept = with_running(line, ["user_id"], [F.col("_at")], {"_in_force": highest(F.col("_version"))}, Ties.INCLUDE)
-    return swept.where(F.col("_version").isNull()).select(*events.columns, "_in_force.change_id", "_in_force.avg_amount")
+    swept = with_running(line, ["user_id"], F.col("_at"), {"_in_force": highest(F.col("_version"))}, Ties.INCLUDE)
+    judged = swept.where(F.col("_version").isNull())
+    return judged.select(*events.columns, "_in_force.change_id", "_in_force.avg_amount")
 
 
 def check_against_profiles(events: DataFrame, profiles: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:

@@ -85,7 +85,10 @@ def flag_transactions(
     events: DataFrame, rules: RuleConfig = DEFAULT_RULES, only: tuple[RowRule, ...] = ROW_RULES
 ) -> DataFrame:
     """Add, or recompute, the flag and reason of each rule in a single projection."""
-    return events.withColumns({name: value for rule in only for name, value in rule.columns(rule.matches(rules)).items()})
+    columns: dict[str, Column] = {}
+    for rule in only:
+        columns |= rule.columns(rule.matches(rules))
+    return events.withColumns(columns)
 
 
 def flag_high_amount(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Running aggregates that never put a hot key, or a whole table, into one task.
+"""Window aggregates that never put a hot key, or a whole table, into one task.
 
-Ordinary keys get a plain window. The rows of hot keys are cut into even slices along the sort
-order; each slice is scanned by itself and starts from the totals of the slices before it.
+Ordinary keys get a plain window. The rows of a hot key are split into pieces, and each piece gets
+one extra row, its carry, which holds the aggregate of what the piece cannot see for itself. Carries
+come from an aggregation with a map-side step, so the rows are still shuffled only once. They are
+read again for it, and so must be the same on every evaluation.
 """
 
 from __future__ import annotations
@@ -10,131 +12,174 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paysieve.operators.skew import HotKeys, find_hot_keys
-from paysieve.session import materialize
+from paysieve.operators import skew
+from paysieve.operators.skew import SALT, HotKeys
+from paysieve.session import cached, materialize
 
 
 class Ties(Enum):
-    """Whether a row's aggregate takes in the rows at its own position, itself among them."""
+    """Whether a row's running aggregate takes in the rows at its own position, itself among them."""
 
     INCLUDE = auto()
-    # Needs a single, integer order column.
+    # Needs an integer position.
     EXCLUDE = auto()
     # A row never sees itself, and may or may not see the others.
     IRRELEVANT = auto()
 
+    def frame(self, window: WindowSpec) -> WindowSpec:
+        """The ordered window, ending where this choice says."""
+        if self is Ties.IRRELEVANT:
+            return window.rowsBetween(Window.unboundedPreceding, -1)
+        return window.rangeBetween(Window.unboundedPreceding, 0 if self is Ties.INCLUDE else -1)
+
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of ``value`` that ignores nulls, and how to merge two of its partial results."""
+    """An aggregate of ``value`` that ignores nulls and can be applied again to its own results."""
 
     value: Column
-    aggregate: Callable[[Column | str], Column]
-    merge: Callable[[Column, Column], Column]
+    aggregate: Callable[[str], Column]
 
 
 def total(value: Column) -> Fold:
-    """The sum of the values so far; null if there is none."""
-    return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+    """The sum of the values; null if there is none."""
+    return Fold(value, F.sum)
 
 
 def highest(value: Column) -> Fold:
-    """The greatest value so far. For a struct that begins with the position, the latest one."""
-    return Fold(value, F.max, F.greatest)
+    """The greatest value. For a struct that begins with the position, the latest one."""
+    return Fold(value, F.max)
 
 
 def lowest(value: Column) -> Fold:
-    """The least value so far."""
-    return Fold(value, F.min, F.least)
+    """The least value."""
+    return Fold(value, F.min)
+
+
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], hot: HotKeys | None = None
+) -> DataFrame:
+    """Add one column per fold: its aggregate over all rows of the same key.
+
+    Null is a key like any other. Pass ``hot`` if it is known already.
+    """
+    hot = skew.find_hot_keys(rows, keys) if hot is None else hot
+    valued = _with_values(rows, folds)
+    if not hot:
+        return _fold_over(valued, folds, Window.partitionBy(*keys))
+    split = valued.withColumn("_salts", F.when(hot.condition, hot.salts))
+    carries = _subtotals(split.where(hot.condition), [*keys, "_salts"], folds)
+    return _fold_pieces(split, carries, folds, Window.partitionBy(*keys, SALT)).select(*valued.columns)
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    folds: Mapping[str, Fold],
-    ties: Ties,
-    hot: HotKeys | None = None,
+    rows: DataFrame, keys: Sequence[str], position: Column, folds: Mapping[str, Fold], ties: Ties
 ) -> DataFrame:
-    """Add one column per fold: its aggregate over the earlier rows of the same key.
+    """Add one column per fold: its aggregate over the rows of the same key at lower positions.
 
-    ``order`` is ascending and never null. Null is a key like any other. Without keys, the whole
-    table is one sliced sequence. Pass ``hot`` if a cheaper table reveals the same hot keys.
+    ``position`` is never null, and may be a struct. Null is a key like any other. Without keys, the
+    whole table is one sequence.
     """
-    positions = {f"_order_{index}": column for index, column in enumerate(order)}
-    values = {_value(name): fold.value for name, fold in folds.items()}
-    scan = _Scan(list(keys), list(positions), folds, ties)
-    prepared = rows.withColumns({**positions, **values})
     columns = [*rows.columns, *folds]
-    if not keys:
-        return scan.in_slices(prepared).select(*columns)
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    valued = _with_values(rows.withColumn("_position", position), folds)
+    with cached(skew.thin_sample(valued.select(*keys, "_position"))) as sample:
+        hot = skew.hot_keys_in_sample(sample, keys)
+        if keys and not hot:
+            window = ties.frame(Window.partitionBy(*keys).orderBy("_position"))
+            return _fold_over(valued, folds, window).select(*columns)
+        sliced = _with_slices(valued, _draw_cuts(sample, hot), hot)
+    carries = _slice_carries(sliced.where(hot.condition), keys, folds, ties)
+    window = ties.frame(Window.partitionBy(*keys, "_slice", SALT).orderBy(F.asc_nulls_first("_position")))
+    return _fold_pieces(sliced, carries, folds, window).select(*columns)
+
+
+def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Split into the groups that are small enough to be folded as one array, and the others.
+
+    However many large groups there are, none is left in the first part. The second is ``None`` if
+    there are none.
+    """
+    hot = skew.find_hot_keys(rows, keys)
     if not hot:
-        return scan.in_one_window(prepared).select(*columns)
-    ordinary = scan.in_one_window(prepared.where(~hot.condition)).select(*columns)
-    return ordinary.unionByName(scan.in_slices(prepared.where(hot.condition)).select(*columns))
+        return rows, None
+    if len(hot.hits) < skew.MAX_HOT_KEYS:
+        return rows.where(~hot.condition), rows.where(hot.condition)
+    sized = materialize(with_totals(rows, keys, {"_size": total(F.lit(1))}, hot))
+    is_large = F.col("_size") > skew.hot_key_rows(rows.sparkSession)
+    return sized.where(~is_large).drop("_size"), sized.where(is_large).drop("_size")
 
 
-def _value(name: str) -> str:
-    return f"_value_{name}"
+def _with_values(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    return rows.withColumns({name: fold.value for name, fold in folds.items()})
 
 
-@dataclass(frozen=True)
-class _Scan:
-    keys: list[str]
-    order: list[str]
-    folds: Mapping[str, Fold]
-    ties: Ties
-
-    def in_one_window(self, rows: DataFrame) -> DataFrame:
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        if self.ties is Ties.IRRELEVANT:
-            window = window.rowsBetween(Window.unboundedPreceding, -1)
-        else:
-            window = window.rangeBetween(Window.unboundedPreceding, 0 if self.ties is Ties.INCLUDE else -1)
-        return rows.withColumns({name: fold.aggregate(_value(name)).over(window) for name, fold in self.folds.items()})
-
-    def in_slices(self, rows: DataFrame) -> DataFrame:
-        order = self.order
-        if self.ties is not Ties.IRRELEVANT:
-            rows, order = self._without_ties(rows), [*order, "_turn"]
-        # Range boundaries are drawn afresh on each evaluation, so the slices are stored before they
-        # are read twice. The origin of a row lets even copies of one row spread over slices.
-        sliced = materialize(
-            rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(*self.keys, *order, "_origin")
-            .withColumn("_slice", F.spark_partition_id())
-        )
-        earlier = Window.partitionBy("_slice", *self.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        scanned = sliced.withColumns({name: fold.aggregate(_value(name)).over(earlier) for name, fold in self.folds.items()})
-        # Slices are ranges of the key order, so there are fewer carries than hot keys plus slices.
-        same_slice = F.struct("_slice", *self.keys) == F.col("_carry_to")
-        merged = scanned.join(F.broadcast(self._carries(sliced)), same_slice, "left").withColumns(
-            {name: fold.merge(F.col(f"_carry_{name}"), F.col(name)) for name, fold in self.folds.items()}
-        )
-        return merged if self.ties is Ties.IRRELEVANT else merged.where(F.col("_turn") == 0)
-
-    def _without_ties(self, rows: DataFrame) -> DataFrame:
-        """Move the values of each position to one extra row, just before or after the real rows.
-
-        The real rows then add nothing themselves, so a slice may end anywhere among them.
-        """
-        turn = -1 if self.ties is Ties.INCLUDE else 1
-        values = rows.groupBy(*self.keys, *self.order).agg(*self._subtotals()).withColumn("_turn", F.lit(turn))
-        readers = rows.drop(*map(_value, self.folds)).withColumn("_turn", F.lit(0))
-        return readers.unionByName(values, allowMissingColumns=True)
-
-    def _carries(self, sliced: DataFrame) -> DataFrame:
-        """For each key and slice, the folds over that key's earlier slices."""
-        subtotals = sliced.groupBy("_slice", *self.keys).agg(*self._subtotals())
-        earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        return subtotals.select(
-            F.struct("_slice", *self.keys).alias("_carry_to"),
-            *(fold.aggregate(_value(name)).over(earlier).alias(f"_carry_{name}") for name, fold in self.folds.items()),
-        )
-
-    def _subtotals(self) -> list[Column]:
-        return [fold.aggregate(_value(name)).alias(_value(name)) for name, fold in self.folds.items()]
+def _fold_over(rows: DataFrame, folds: Mapping[str, Fold], window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: fold.aggregate(name).over(window) for name, fold in folds.items()})
+
+
+def _subtotals(rows: DataFrame, group: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    return rows.groupBy(*group).agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+
+
+def _fold_pieces(rows: DataFrame, carries: DataFrame, folds: Mapping[str, Fold], window: WindowSpec) -> DataFrame:
+    """Fold each piece together with its carry.
+
+    Rows with ``_salts`` are dealt out to that many pieces. Their carry already is their whole
+    result, so they add no values of their own.
+    """
+    salts = F.coalesce("_salts", F.lit(1))
+    own_values = {name: F.when(F.col("_salts").isNull(), F.col(name)) for name in folds}
+    dealt = rows.withColumns({**own_values, SALT: skew.one_salt(salts), "_is_carry": F.lit(False)})
+    repeated = carries.withColumns({SALT: skew.every_salt(salts), "_is_carry": F.lit(True)})
+    return _fold_over(dealt.unionByName(repeated, allowMissingColumns=True), folds, window).where(~F.col("_is_carry"))
+
+
+def _place(hot: HotKeys) -> Column:
+    """Where a hot row lies when the hot keys are laid end to end; null for other rows."""
+    return F.when(hot.condition, F.struct(skew.key_hash(hot.columns).alias("key"), "_position"))
+
+
+def _draw_cuts(sample: DataFrame, hot: HotKeys) -> Column:
+    """A sorted array of at most ``hot.pieces`` random places, each with how often it was drawn."""
+    fraction = hot.pieces / max(hot.pieces, sum(hot.hits.values()))
+    drawn = sample.where(hot.condition).sample(fraction=fraction, seed=1).limit(hot.pieces)
+    cuts = drawn.groupBy(_place(hot).alias("place")).agg(F.count("*").cast("int").alias("draws"))
+    # Stored, so that rows and carries are cut alike, also when lost tasks are run again.
+    return materialize(cuts.agg(F.sort_array(F.collect_list(F.struct("place", "draws"))))).scalar()
+
+
+def _with_slices(rows: DataFrame, cuts: Column, hot: HotKeys) -> DataFrame:
+    """Add ``_slice``, which rises with the position within a hot key and is 0 for other keys.
+
+    The rows exactly at a cut form a slice of their own, with one salt for each time that the cut
+    was drawn. So even a flood of rows at a single position is spread in proportion to its size.
+    """
+    place, below = F.col("_place"), F.col("_cuts_below")
+    rows = rows.withColumns({"_place": _place(hot), "_cuts_below": F.lit(0)})
+    # A binary search, one bit of the number of lower cuts at a time.
+    for bit in reversed(range(hot.pieces.bit_length())):
+        further = below + (1 << bit)
+        is_past = place > F.get(cuts, further - 1)["place"]
+        rows = rows.withColumn("_cuts_below", F.when(is_past, further).otherwise(below))
+    next_cut = F.get(cuts, below)
+    return (
+        rows.withColumn("_salts", F.when(place == next_cut["place"], next_cut["draws"]))
+        .withColumn("_slice", below * 2 + F.col("_salts").isNotNull().cast("int"))
+        .drop("_place", "_cuts_below")
+    )
+
+
+def _slice_carries(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], ties: Ties) -> DataFrame:
+    """For each key and slice, the folds over the earlier slices, and over the ties if they count."""
+    in_order = Window.partitionBy(*keys).orderBy("_slice")
+    with_own, without_own = Ties.INCLUDE.frame(in_order), Ties.EXCLUDE.frame(in_order)
+    sees_own_slice = F.col("_salts").isNotNull() & F.lit(ties is Ties.INCLUDE)
+
+    def carry(aggregate: Column) -> Column:
+        return F.when(sees_own_slice, aggregate.over(with_own)).otherwise(aggregate.over(without_own))
+
+    subtotals = _subtotals(sliced, [*keys, "_slice", "_salts"], folds)
+    return subtotals.withColumns({name: carry(fold.aggregate(name)) for name, fold in folds.items()})

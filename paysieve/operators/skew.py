@@ -1,47 +1,84 @@
-"""Finding hot keys, and joining and grouping in spite of them.
+"""Finding hot keys, and joining in spite of them.
 
 One account, merchant or flood of copies can hold a large part of all rows. Aggregations absorb that
-in their map-side step; joins and ordered scans do not. The helpers here send the rows of hot keys
-along a route of their own. The route never changes a result, only where the work is done.
+in their map-side step; joins and windows do not, so there the rows of hot keys are salted. Which
+keys count as hot never changes a result, only where the work is done.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.session import cached, materialize
+from paysieve.session import cached
 
 # Session setting: a key with more rows than this is not left to a single task.
 HOT_KEY_ROWS = "spark.paysieve.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Bounds what is collected and broadcast. Any further key holds under a 4096th of the rows, which
-# the ordinary shuffle takes in its stride.
+# Bounds what is collected. Any further key holds under a 4096th of the rows, which the ordinary
+# shuffle takes in its stride.
 MAX_HOT_KEYS = 4096
 
 # Key sizes are estimated from a sample in which a key at the threshold shows up this often.
 _HITS_AT_THRESHOLD = 100
 
+# Hot rows are split into several pieces per shuffle partition, so that hashing deals them evenly.
+_PIECES_PER_PARTITION = 16
+_MAX_PIECES = 50_000
+
+SALT = "_salt"
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of some key columns, as 64-bit hashes. False if there are none."""
+    """The heaviest values of some key columns. False if there are none."""
 
     columns: Sequence[str]
-    hashes: Sequence[int] = ()
+    # How often each key, by its hash, showed up in the sample; the heaviest comes first.
+    hits: Mapping[int, int] = field(default_factory=dict)
+    # Into how many pieces the rows of all these keys together are split.
+    pieces: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.hits)
 
     @property
     def condition(self) -> Column:
         """Whether a row has one of these keys; never null."""
-        return F.xxhash64(*self.columns).isin(list(self.hashes))
+        return key_hash(self.columns).isin(list(self.hits))
+
+    @property
+    def salts(self) -> Column:
+        """The number of pieces for the row's key: its share of all pieces, or 1 if it is not hot."""
+        pieces_per_hit = self.pieces / sum(self.hits.values())
+        shares = [math.ceil(hits * pieces_per_hit) for hits in self.hits.values()]
+        by_hash = F.map_from_arrays(F.lit(list(self.hits)).cast("array<long>"), F.lit(shares))
+        return F.when(self.condition, by_hash[key_hash(self.columns)]).otherwise(1)
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the key columns; the same for all rows if there are none."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def one_salt(salts: Column | int) -> Column:
+    """A salt below ``salts`` from the task that read the row.
+
+    Unlike a hash of the row it spreads exact copies too, and unlike a random number it comes out
+    the same when a lost task is run again.
+    """
+    return F.spark_partition_id() % salts
+
+
+def every_salt(salts: Column | int) -> Column:
+    """Repeats a row once for each salt below ``salts``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(salts) - 1))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -49,82 +86,63 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate which keys are hot, in one job that reads only the key columns."""
-    threshold = hot_key_rows(rows.sparkSession)
-    share = min(1.0, _HITS_AT_THRESHOLD / threshold)
+def thin_sample(rows: DataFrame) -> DataFrame:
+    """A sample just large enough to reveal the hot keys."""
+    return rows.sample(fraction=min(1.0, _HITS_AT_THRESHOLD / hot_key_rows(rows.sparkSession)), seed=0)
+
+
+def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys that a :func:`thin_sample` reveals. Without keys, the table is one hot key."""
+    spark = sample.sparkSession
+    least_hits = min(_HITS_AT_THRESHOLD, hot_key_rows(spark)) if keys else 0
     heaviest = (
-        rows.select(*keys)
-        .sample(fraction=share, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hash"))
+        sample.groupBy(key_hash(keys).alias("hash"))
         .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") > threshold * share)
+        .where(F.col("hits") > least_hits)
         .orderBy(F.desc("hits"))
         .take(MAX_HOT_KEYS)
     )
-    return HotKeys(tuple(keys), tuple(row["hash"] for row in heaviest))
+    pieces = min(_MAX_PIECES, _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return HotKeys(tuple(keys), {row["hash"]: row["hits"] for row in heaviest}, pieces)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Estimate which keys are hot, in one job that reads only the key columns."""
+    return hot_keys_in_sample(thin_sample(rows.select(*keys)), keys)
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    match_nulls: bool = False,
-    hot: HotKeys | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of any size that has at most one row per key.
 
-    Rows with a hot key stay where they are and meet their table row by broadcast, which is at most
-    ``MAX_HOT_KEYS`` rows; all others take an ordinary join. ``how`` is ``"left"`` or ``"inner"``.
-    The key columns must have the same types on both sides. Pass ``hot`` if it is known already.
+    Rows with a hot key are salted, and their table row is repeated for each salt. ``how`` is
+    ``"left"`` or ``"inner"``. The key columns must have the same types on both sides, and null
+    matches nothing. Pass ``hot`` if it is known already.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
-        return _join(rows, table, keys, how, match_nulls)
-    ordinary = _join(rows.where(~hot.condition), table, keys, how, match_nulls)
-    return ordinary.unionByName(_join_hot(rows, table, hot, how, match_nulls))
+        return _join(rows, table, keys, how)
+    salts = hot.salts
+    return _join(rows.withColumn(SALT, one_salt(salts)), table.withColumn(SALT, every_salt(salts)), [*keys, SALT], how)
 
 
 @contextmanager
 def repeated_lookup(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner :func:`lookup` of the same rows in one table after another; they are shuffled only once."""
     hot = find_hot_keys(rows, keys)
-    with cached(rows.where(~hot.condition).repartition(*keys).sortWithinPartitions(*keys)) as ordinary:
-        ordinary.count()
+    if hot:
+        salts = hot.salts
+        rows, keys = rows.withColumn(SALT, one_salt(salts)), [*keys, SALT]
+    with cached(rows.repartition(*keys).sortWithinPartitions(*keys)) as arranged:
+        arranged.count()
 
         def look_up(table: DataFrame) -> DataFrame:
-            joined = _join(ordinary, table, keys, "inner", False)
-            return joined.unionByName(_join_hot(rows, table, hot, "inner", False)) if hot else joined
+            return _join(arranged, table.withColumn(SALT, every_salt(salts)) if hot else table, keys, "inner")
 
         yield look_up
 
 
-def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Split into the groups that are small enough to be folded as one array, and the others.
-
-    However many large groups there are, none is left in the first part. The second is ``None`` if
-    there are none.
-    """
-    hot = find_hot_keys(rows, keys)
-    if not hot:
-        return rows, None
-    if len(hot.hashes) < MAX_HOT_KEYS:
-        return rows.where(~hot.condition), rows.where(hot.condition)
-    sizes = rows.groupBy(*keys).agg((F.count("*") > hot_key_rows(rows.sparkSession)).alias("_large"))
-    marked = materialize(lookup(rows, sizes, keys, match_nulls=True, hot=hot))
-    return marked.where(~F.col("_large")).drop("_large"), marked.where("_large").drop("_large")
-
-
-def _join_hot(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, match_nulls: bool) -> DataFrame:
-    is_hot = hot.condition
-    return _join(rows.where(is_hot), F.broadcast(table.where(is_hot)), hot.columns, how, match_nulls)
-
-
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
-    twins = {key: f"_table_{key}" for key in keys}
-    same_key = [
-        F.col(key).eqNullSafe(F.col(twin)) if match_nulls else F.col(key) == F.col(twin) for key, twin in twins.items()
-    ]
-    return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    added = [name for name in table.columns if name not in keys]
+    return rows.join(table, list(keys), how).select(*rows.columns, *added).drop(SALT)

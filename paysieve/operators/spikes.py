@@ -7,22 +7,25 @@ compared, so an amount at exactly the allowed multiple is never flagged by a rou
 from __future__ import annotations
 
 from datetime import timedelta
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
-from paysieve.functions.times import WEEK, shifted
-from paysieve.functions.values import is_true, money, present
-from paysieve.operators.running import Ties, total, with_running
-from paysieve.operators.skew import find_hot_keys, lookup, split_large_groups
+from paysieve.functions.times import WEEK, arrival_and_expiry
+from paysieve.functions.values import is_money, is_true, money, present
+from paysieve.operators.running import Ties, split_large_groups, total, with_running
+from paysieve.operators.skew import find_hot_keys, lookup
 from paysieve.session import materialize
 
+_KEPT_TOTALS = "struct<kept_count: long, kept_sum: decimal(38,2)>"
+
 
 def exceeds_mean(amount: Column, amount_sum: Column, count: Column, rules: RuleConfig = DEFAULT_RULES) -> Column:
     """Whether a decimal amount is above the allowed multiple of ``amount_sum / count``; never null."""
-    return is_true(amount * count > amount_sum * F.lit(Decimal(str(rules.amount_spike_multiplier))))
+    multiplier = Fraction(str(rules.amount_spike_multiplier))
+    return is_true(amount * count * multiplier.denominator > amount_sum * multiplier.numerator)
 
 
 def mean_of(amount_sum: Column, count: Column) -> Column:
@@ -37,7 +40,7 @@ def with_prior_average(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) ->
     """
     usable = _is_usable()
     folds = {"prior_count": total(F.lit(1)), "_sum": total(money("amount"))}
-    judged = with_running(events.where(usable), ["user_id"], [F.unix_micros("event_time")], folds, Ties.EXCLUDE)
+    judged = with_running(events.where(usable), ["user_id"], F.unix_micros("event_time"), folds, Ties.EXCLUDE)
     count, amount_sum = F.col("prior_count"), F.col("_sum")
     return judged.unionByName(events.where(~usable), allowMissingColumns=True).select(
         *events.columns,
@@ -53,14 +56,12 @@ def trailing_spikes(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, span:
     Adds ``trailing_count`` and ``trailing_avg``. A sliding frame would sum each row's span anew;
     here every payment is taken back out when it expires, so one running sum serves all rows.
     """
-    usable = events.where(_is_usable())
-    expiries = usable.select("user_id", shifted("event_time", span).alias("event_time"), "amount", F.lit(-1).alias("_step"))
-    line = usable.withColumn("_step", F.lit(1)).unionByName(expiries, allowMissingColumns=True)
+    line = events.where(_is_usable()).select("*", arrival_and_expiry("event_time", span))
     arrives, amount = F.col("_step") == 1, money("amount")
     folds = {"trailing_count": total(F.col("_step")), "_sum": total(F.when(arrives, amount).otherwise(-amount))}
     count, amount_sum = F.col("trailing_count"), F.col("_sum")
     return (
-        with_running(line, ["user_id"], [F.unix_micros("event_time")], folds, Ties.EXCLUDE)
+        with_running(line, ["user_id"], F.col("_at"), folds, Ties.EXCLUDE)
         .where(arrives & exceeds_mean(amount, amount_sum, count, rules))
         .select(*events.columns, count, mean_of(amount_sum, count).alias("trailing_avg"))
     )
@@ -69,15 +70,15 @@ def trailing_spikes(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, span:
 def spike_free_averages(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Each user's mean after removing all spikes against it, again and again until none is left.
 
-    Works on the count of each distinct amount. ``rounds`` is how many passes removed something.
+    Amounts under a cent are left out. ``rounds`` is how many passes removed something.
     """
     if rules.amount_spike_multiplier < 1:
         raise ValueError("a multiplier below 1 would remove every amount")
-    counted = events.where(present("user_id") & (F.col("amount") >= 0.01) & money("amount").isNotNull())
-    small, large = split_large_groups(counted.select("user_id", "amount"), ["user_id"])
-    settled = _settle_in_one_walk(_histogram(small), rules)
+    counted = events.where(present("user_id") & (F.col("amount") >= 0.01) & is_money("amount"))
+    small, large = split_large_groups(counted.select("user_id", money("amount").alias("amount")), ["user_id"])
+    settled = _settle_in_one_walk(small, rules)
     if large is not None:
-        settled = settled.unionByName(_settle_pass_by_pass(materialize(_histogram(large)), rules))
+        settled = settled.unionByName(_settle_pass_by_pass(large, rules))
     return settled.select(
         "user_id",
         "kept_count",
@@ -88,59 +89,62 @@ def spike_free_averages(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) ->
 
 
 def _is_usable() -> Column:
-    return present("user_id", "event_time") & money("amount").isNotNull()
-
-
-def _histogram(events: DataFrame) -> DataFrame:
-    return events.groupBy("user_id", money("amount").alias("amount")).agg(F.count("*").alias("copies"))
-
+    return present("user_id", "event_time") & is_money("amount")
 
-def _kept_totals(kept: Column) -> list[Column]:
-    copies = F.when(kept, F.col("copies"))
-    return [F.sum(copies).alias("kept_count"), F.sum(F.col("amount") * copies).alias("kept_sum")]
 
-
-def _settle_in_one_walk(histogram: DataFrame, rules: RuleConfig) -> DataFrame:
+def _settle_in_one_walk(amounts: DataFrame, rules: RuleConfig) -> DataFrame:
     """Walk down from the greatest amount: removing a spike only ever lowers the bar for the next.
 
     A new pass begins wherever an amount falls that survived the totals at the last pass's start.
     """
 
+    def totals(count: Column, amount_sum: Column) -> Column:
+        return F.struct(count.alias("kept_count"), amount_sum.alias("kept_sum"))
+
     def state(kept: Column, pass_start: Column, rounds: Column) -> Column:
+        kept, pass_start = kept.cast(_KEPT_TOTALS), pass_start.cast(_KEPT_TOTALS)
         return F.struct(kept.alias("kept"), pass_start.alias("pass_start"), rounds.alias("rounds"))
 
-    def step(before: Column, bar: Column) -> Column:
-        kept, start = before["kept"], before["pass_start"]
-        without = F.struct(
-            (kept["kept_count"] - bar["copies"]).alias("kept_count"),
-            (kept["kept_sum"] - bar["amount"] * bar["copies"]).alias("kept_sum"),
-        )
+    def falls(amount: Column, against: Column) -> Column:
+        return exceeds_mean(amount, against["kept_sum"], against["kept_count"], rules)
+
+    def step(before: Column, amount: Column) -> Column:
+        kept, pass_start, rounds = before["kept"], before["pass_start"], before["rounds"]
+        without = totals(kept["kept_count"] - 1, kept["kept_sum"] - amount)
         return (
-            F.when(~exceeds_mean(bar["amount"], kept["kept_sum"], kept["kept_count"], rules), before)
-            .when(exceeds_mean(bar["amount"], start["kept_sum"], start["kept_count"], rules), state(without, start, before["rounds"]))
-            .otherwise(state(without, kept, before["rounds"] + 1))
+            F.when(~falls(amount, kept), before)
+            .when(falls(amount, pass_start), state(without, pass_start, rounds))
+            .otherwise(state(without, kept, rounds + 1))
         )
 
-    users = histogram.groupBy("user_id").agg(
-        F.struct(*_kept_totals(F.lit(True))).alias("all"),
-        F.sort_array(F.collect_list(F.struct("amount", "copies")), asc=False).alias("bars"),
+    users = amounts.groupBy("user_id").agg(
+        totals(F.count("*"), F.sum("amount")).alias("all"),
+        F.sort_array(F.collect_list("amount"), asc=False).alias("amounts"),
     )
-    no_pass_yet = F.lit(None).cast(users.schema["all"].dataType)
-    walked = users.withColumn("end", F.aggregate("bars", state(F.col("all"), no_pass_yet, F.lit(0)), step))
+    walked = users.withColumn("end", F.aggregate("amounts", state(F.col("all"), F.lit(None), F.lit(0)), step))
     return walked.select("user_id", F.col("all.kept_count").alias("all_count"), "end.kept.*", "end.rounds")
 
 
-def _settle_pass_by_pass(histogram: DataFrame, rules: RuleConfig) -> DataFrame:
-    """For users with too many distinct amounts for one task: one aggregation per pass."""
+def _settle_pass_by_pass(amounts: DataFrame, rules: RuleConfig) -> DataFrame:
+    """For users with too many amounts for one task: one aggregation of their histograms per pass."""
+
+    def totals(kept: Column) -> list[Column]:
+        copies = F.when(kept, F.col("copies"))
+        return [F.sum(copies).alias("kept_count"), F.sum(F.col("amount") * copies).alias("kept_sum")]
+
+    histogram = materialize(amounts.groupBy("user_id", "amount").agg(F.count("*").alias("copies")))
     hot = find_hot_keys(histogram, ["user_id"])
-    users = histogram.groupBy("user_id").agg(F.sum("copies").alias("all_count"), *_kept_totals(F.lit(True)), F.lit(0).alias("rounds"))
+    users = histogram.groupBy("user_id").agg(
+        F.sum("copies").alias("all_count"), *totals(F.lit(True)), F.lit(0).alias("rounds")
+    )
     survives = ~exceeds_mean(F.col("amount"), F.col("kept_sum"), F.col("kept_count"), rules)
+    removed_more = F.sum(F.when(survives, F.col("copies"))) < F.max("kept_count")
     passes = 0
     while True:
         users = materialize(
-            lookup(histogram, users, ["user_id"], "inner", hot=hot)
+            lookup(histogram, users, ["user_id"], "inner", hot)
             .groupBy("user_id", "all_count")
-            .agg(*_kept_totals(survives), F.max(F.col("rounds") + (~survives).cast("int")).alias("rounds"))
+            .agg(*totals(survives), (F.max("rounds") + removed_more.cast("int")).alias("rounds"))
         )
         passes += 1
         if users.where(F.col("rounds") == passes).isEmpty():

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
-from paysieve.functions.times import floor_time, interval_text, shifted
+from paysieve.functions.times import arrival_and_expiry, floor_time, interval_text, shifted
 from paysieve.functions.values import finite, money, present
 from paysieve.operators.rules import HIGH
-from paysieve.operators.running import Ties, total, with_running
-from paysieve.operators.skew import find_hot_keys, lookup
+from paysieve.operators.running import Ties, total, with_running, with_totals
+from paysieve.session import materialize
 
 VELOCITY_RULE = "velocity_fraud"
 VELOCITY_SEVERITY = HIGH
@@ -71,12 +71,12 @@ def recount_windows(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> Dat
 
     A row is in time if it was received before its window's end plus the watermark delay.
     """
-    deadline = shifted("window_start", rules.velocity_window + rules.velocity_watermark)
+    on_time = F.col("received_at") < shifted("window_start", rules.velocity_window + rules.velocity_watermark)
     return (
         events.where(present("event_time"))
         .select("user_id", "received_at", window_start(rules))
         .groupBy("user_id", "window_start")
-        .agg(F.count("*").alias("transaction_count"), F.count_if(F.col("received_at") < deadline).alias("on_time_count"))
+        .agg(F.count("*").alias("transaction_count"), F.count_if(on_time).alias("on_time_count"))
         .where(F.col("transaction_count") > rules.velocity_threshold)
         .withColumn("window_end", shifted("window_start", rules.velocity_window))
         .select(*VELOCITY_COLUMNS, "on_time_count")
@@ -86,8 +86,8 @@ def recount_windows(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> Dat
 def alert_transactions(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """The rows inside velocity alerts, each with its alert's ``window_start`` and count."""
     rows = events.where(present("event_time")).select("*", window_start(rules))
-    alerts = velocity_windows(events, rules).drop("window_end")
-    return lookup(rows, alerts, ["user_id", "window_start"], "inner", match_nulls=True)
+    counted = with_totals(rows, ["user_id", "window_start"], {"transaction_count": total(F.lit(1))})
+    return counted.where(F.col("transaction_count") > rules.velocity_threshold)
 
 
 def trailing_velocity(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -98,24 +98,15 @@ def trailing_velocity(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> D
     and takes it back a window length later, and an alerting window is opened and closed likewise.
     """
     timed = events.where(present("event_time"))
-    arrivals = timed.withColumn("_step", F.lit(1))
-    expiries = timed.select("user_id", shifted("event_time", rules.velocity_window).alias("event_time"), F.lit(-1).alias("_step"))
-    edges = F.array(
-        F.struct(F.col("window_start").alias("event_time"), F.lit(1).alias("_opens")),
-        F.struct(F.col("window_end").alias("event_time"), F.lit(-1).alias("_opens")),
-    )
-    alert_edges = velocity_windows(timed, rules).select("user_id", F.inline(edges))
-    line = arrivals.unionByName(expiries, allowMissingColumns=True).unionByName(alert_edges, allowMissingColumns=True)
-    swept = with_running(
-        line,
-        ["user_id"],
-        [F.unix_micros("event_time")],
-        {"trailing_count": total(F.col("_step")), "_open_alerts": total(F.coalesce("_opens", F.lit(0)))},
-        Ties.INCLUDE,
-        hot=find_hot_keys(timed, ["user_id"]),
-    )
-    return swept.where((F.col("_step") == 1) & (F.col("trailing_count") > rules.velocity_threshold)).select(
-        *events.columns, "trailing_count", (F.col("_open_alerts") == 0).alias("missed_by_fixed_window")
+    payments = timed.select("*", arrival_and_expiry("event_time", rules.velocity_window))
+    alerts = materialize(velocity_windows(timed, rules).select("user_id", "window_start"))
+    alert_edges = alerts.select("user_id", arrival_and_expiry("window_start", rules.velocity_window))
+    line = payments.unionByName(alert_edges.withColumnRenamed("_step", "_opens"), allowMissingColumns=True)
+    folds = {"trailing_count": total(F.col("_step")), "_open_alerts": total(F.coalesce("_opens", F.lit(0)))}
+    return (
+        with_running(line, ["user_id"], F.col("_at"), folds, Ties.INCLUDE)
+        .where((F.col("_step") == 1) & (F.col("trailing_count") > rules.velocity_threshold))
+        .select(*events.columns, "trailing_count", (F.col("_open_alerts") == 0).alias("missed_by_fixed_window"))
     )
 
 

@@ -1,6 +1,9 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-A query that stores something does so in a fresh :class:`~paysieve.sources.workspace.Workspace` and
-returns what it reads back from there. A constant ending in ``_SQL`` states the result of the query
-before it in plain DuckDB SQL, for the default rules; the tests hold the two against each other.
+A query that stores something keeps its tables and checkpoint in ``work_dir`` and returns what it
+reads back from there. Called again with the same ``work_dir``, it takes up where it stopped; without
+one, it starts afresh in a new folder. Each query needs a ``work_dir`` of its own.
+
+A constant ending in ``_SQL`` states the result of the query before it in plain DuckDB SQL, for the
+default rules; the tests hold the two against each other.
 """

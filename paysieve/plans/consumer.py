@@ -27,7 +27,8 @@ from paysieve.operators.rules import FLAG_AND_REASON_COLUMNS, FLAG_COLUMNS
 from paysieve.operators.velocity import VELOCITY_COLUMNS
 from paysieve.plans import sql_parts as sql
 from paysieve.schemas import EVENT_FIELDS
-from paysieve.sources.datasets import EVENTS, MESSAGES
+from paysieve.sources.datasets import EVENTS, archived_topic
+from paysieve.sources.files import on_idle_cores
 from paysieve.sources.topics import EARLIEST, ArchiveTopic, JsonLinesTopic, Topic
 from paysieve.sources.workspace import Workspace
 from paysieve.streaming.consumer import Consumer, ConsumerConfig
@@ -35,27 +36,24 @@ from paysieve.streaming.runner import StreamRun
 from paysieve.streaming.sender import send_events
 
 
-def _consume_all(spark: SparkSession, source: Topic, rules: RuleConfig, *names: str) -> dict[str, DataFrame]:
-    """Consume everything on the topic into the named outputs, and read those back."""
-    workspace = Workspace(spark, "consumer")
+def _consume(workspace: Workspace, source: Topic, rules: RuleConfig, *names: str) -> dict[str, DataFrame]:
+    """Consume what is new on the topic into the named outputs, and read those back."""
     outputs = Outputs.under(workspace.root, names, rules=rules)
-    consumer = Consumer(spark, ConsumerConfig(source, outputs, StreamRun(workspace.checkpoint), EARLIEST))
+    consumer = Consumer(workspace.spark, ConsumerConfig(source, outputs, StreamRun(workspace.checkpoint), EARLIEST))
     consumer.run()
     return {name: table.read() for name, table in consumer.tables.items()}
 
 
-def _consume_archive(spark: SparkSession, data_dir: str, rules: RuleConfig, name: str) -> DataFrame:
-    return _consume_all(spark, ArchiveTopic(MESSAGES.path(data_dir)), rules, name)[name]
-
-
 def _row_counts(outputs: dict[str, DataFrame]) -> DataFrame:
-    named = reduce(DataFrame.union, (rows.select(F.lit(name).alias("output_name"), "*") for name, rows in outputs.items()))
-    return named.groupBy(*named.columns).agg(F.count("*").alias("row_count"))
+    named = [rows.select(F.lit(name).alias("output_name"), "*") for name, rows in outputs.items()]
+    return reduce(DataFrame.union, named).groupBy(*named[0].columns).agg(F.count("*").alias("row_count"))
 
 
-def consume_transactions_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def consume_transactions_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Run the whole consumer, and count the rows of each user in each of its four outputs."""
-    written = _consume_all(spark, ArchiveTopic(MESSAGES.path(data_dir)), rules, *OUTPUT_NAMES)
+    written = _consume(Workspace(spark, work_dir), archived_topic(data_dir), rules, *OUTPUT_NAMES)
     written[DEAD_LETTERS] = written[DEAD_LETTERS].withColumn("user_id", F.lit(None).cast("string"))
     return _row_counts({name: rows.select("user_id") for name, rows in written.items()})
 
@@ -69,46 +67,62 @@ SELECT output_name, user_id, count(*) AS row_count FROM (
 GROUP BY ALL"""
 
 
-def flagged_transactions_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def flagged_transactions_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Stream the topic into the table of accepted transactions with raw text, flags and reasons."""
-    return _consume_archive(spark, data_dir, rules, TRANSACTIONS).select(*EVENT_FIELDS, "raw_value", *FLAG_AND_REASON_COLUMNS)
+    written = _consume(Workspace(spark, work_dir), archived_topic(data_dir), rules, TRANSACTIONS)
+    return written[TRANSACTIONS].select(*EVENT_FIELDS, "raw_value", *FLAG_AND_REASON_COLUMNS)
 
 
-FLAGGED_MESSAGES_SQL = f"{sql.WITH_MESSAGES} SELECT {sql.EVENT_FIELDS}, raw_value, {sql.FLAGS_AND_REASONS} FROM accepted"
+FLAGGED_MESSAGES_SQL = f"""{sql.WITH_MESSAGES}
+SELECT {sql.EVENT_FIELDS}, raw_value, {sql.FLAGS_AND_REASONS} FROM accepted"""
 
 
-def velocity_alerts_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def velocity_alerts_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Stream the topic into the table of closed windows with too many transactions."""
-    return _consume_archive(spark, data_dir, rules, VELOCITY_ALERTS).select(*VELOCITY_COLUMNS)
+    written = _consume(Workspace(spark, work_dir), archived_topic(data_dir), rules, VELOCITY_ALERTS)
+    return written[VELOCITY_ALERTS].select(*VELOCITY_COLUMNS)
 
 
 CLOSED_WINDOWS_SQL = f"{sql.WITH_MESSAGES} SELECT * FROM {sql.closed_windows('accepted')}"
 
 
-def unified_alerts_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def unified_alerts_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Stream the topic into one table of the alerts of all four rules."""
-    return _consume_archive(spark, data_dir, rules, UNIFIED_ALERTS).select(*ALERT_COLUMNS)
+    written = _consume(Workspace(spark, work_dir), archived_topic(data_dir), rules, UNIFIED_ALERTS)
+    return written[UNIFIED_ALERTS].select(*ALERT_COLUMNS)
 
 
-STREAMED_ALERT_CONTENTS_SQL = f"{sql.WITH_MESSAGES} SELECT * FROM {sql.alerts('accepted', sql.closed_windows('accepted'))}"
+STREAMED_ALERT_CONTENTS_SQL = f"""{sql.WITH_MESSAGES}
+SELECT * FROM {sql.alerts("accepted", sql.closed_windows("accepted"))}"""
 
 
-def dead_letters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letters_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the messages without a readable transaction id into dead letters, and open those."""
-    return _consume_archive(spark, data_dir, DEFAULT_RULES, DEAD_LETTERS).select(open_envelope("value").alias("letter")).select("letter.*")
+    written = _consume(Workspace(spark, work_dir), archived_topic(data_dir), DEFAULT_RULES, DEAD_LETTERS)
+    return written[DEAD_LETTERS].select(open_envelope("value").alias("letter")).select("letter.*")
 
 
 DEAD_LETTER_CONTENTS_SQL = f"""{sql.WITH_MESSAGES}
 SELECT raw_value AS raw_message, 'parse_failed' AS reason FROM decoded WHERE transaction_id IS NULL"""
 
 
-def backfill_from_archive(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def backfill_from_archive(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Rebuild all four outputs from the archive in one batch, and count their rows per date."""
-    outputs = Outputs.under(Workspace(spark, "backfill").root, rules=rules)
-    backfill(outputs, MESSAGES.read(spark, data_dir))
-    return _row_counts(
-        {name: outputs.table(spark, name).read().select(F.col(column).alias("output_date")) for name, column in DATE_COLUMNS.items()}
-    )
+    outputs = Outputs.under(Workspace(spark, work_dir).root, rules=rules)
+    backfill(outputs, archived_topic(data_dir).read(spark))
+    dates = {
+        name: outputs.table(spark, name).read().select(F.col(column).alias("output_date"))
+        for name, column in DATE_COLUMNS.items()
+    }
+    return _row_counts(dates)
 
 
 OUTPUT_ROWS_PER_DATE_SQL = f"""{sql.WITH_MESSAGES}, windows AS {sql.velocity_windows("accepted")}
@@ -121,19 +135,22 @@ SELECT output_name, {sql.utc_date("moment")} AS output_date, count(*) AS row_cou
 GROUP BY ALL"""
 
 
-def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the valid stored payments as JSON messages keyed by user, and read the topic back."""
-    topic = ArchiveTopic(Workspace(spark, "sender").path("topic"))
-    send_events(topic, EVENTS.read(spark, data_dir))
+    topic = ArchiveTopic(Workspace(spark, work_dir).path("topic"))
+    send_events(topic, on_idle_cores(EVENTS.read(spark, data_dir)))
     published = decode_messages(topic.read(spark), event_fields())
-    return published.select("transaction_id", utf8_text("msg_key").alias("msg_key"), F.col("raw_value").alias("msg_value"))
+    return published.select("transaction_id", *(utf8_text(name).alias(name) for name in ("msg_key", "msg_value")))
 
 
-def publish_consume_round_trip(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def publish_consume_round_trip(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Export all stored payments as JSON lines and consume those; every field comes back the same."""
-    topic = JsonLinesTopic(Workspace(spark, "export").path("lines"))
-    topic.publish(encode_messages(EVENTS.read(spark, data_dir)))
-    return _consume_all(spark, topic, rules, TRANSACTIONS)[TRANSACTIONS].select(*EVENT_FIELDS, *FLAG_COLUMNS)
+    workspace = Workspace(spark, work_dir)
+    topic = JsonLinesTopic(workspace.path("lines"))
+    topic.publish(encode_messages(on_idle_cores(EVENTS.read(spark, data_dir))))
+    return _consume(workspace, topic, rules, TRANSACTIONS)[TRANSACTIONS].select(*EVENT_FIELDS, *FLAG_COLUMNS)
 
 
 FLAGGED_EVENTS_SQL = f"SELECT {sql.EVENT_FIELDS}, {sql.FLAGS} FROM txn_events"

@@ -125,7 +125,8 @@ GROUP BY ALL HAVING total_amount > 1000"""
 
 def home_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments made outside the country of the user's first payment."""
-    return geography.away_from_home(EVENTS.read(spark, data_dir).select("transaction_id", "user_id", "event_time", "country"))
+    events = EVENTS.read(spark, data_dir).select("transaction_id", "user_id", "event_time", "country")
+    return geography.away_from_home(events)
 
 
 _LOCATED = f"""(

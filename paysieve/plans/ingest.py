@@ -12,13 +12,14 @@ from paysieve.operators.dead_letters import explain_rejections
 from paysieve.operators.rules import FLAG_COLUMNS
 from paysieve.plans import sql_parts as sql
 from paysieve.schemas import EVENT_FIELDS, POSITION
-from paysieve.sources.datasets import DEAD_LETTER_LOG, EVENTS, MESSAGES
+from paysieve.sources.datasets import DEAD_LETTER_LOG, EVENTS, MESSAGES, archived_topic
 from paysieve.sources.workspace import Workspace
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived message as typed fields; a bad payload gives nulls, never an error."""
-    return decode.decode_messages(MESSAGES.read(spark, data_dir)).select(*POSITION, *EVENT_FIELDS, "raw_value", "accepted")
+    decoded = decode.decode_messages(archived_topic(data_dir).read(spark))
+    return decoded.select(*POSITION, *EVENT_FIELDS, "raw_value", "accepted")
 
 
 DECODED_MESSAGES_SQL = f"""{sql.WITH_MESSAGES}
@@ -26,9 +27,9 @@ SELECT topic_partition, msg_offset, {sql.EVENT_FIELDS}, raw_value, transaction_i
 FROM decoded"""
 
 
-def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store valid and incomplete payments apart, and list what the incomplete ones lack."""
-    workspace = Workspace(spark, "validation")
+    workspace = Workspace(spark, work_dir)
     quarantine = workspace.table("quarantine")
     store_validated(workspace.table("valid_events"), quarantine, EVENTS.read(spark, data_dir))
     return quarantine.read().select("transaction_id", "received_at", "missing_fields")
@@ -46,7 +47,7 @@ FROM txn_events WHERE missing_fields <> ''"""
 
 def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each rejected message failed, who sent it and how large it was."""
-    return explain_rejections(MESSAGES.read(spark, data_dir))
+    return explain_rejections(archived_topic(data_dir).read(spark))
 
 
 REJECTION_REASONS_SQL = rf"""{sql.WITH_MESSAGES}
@@ -57,9 +58,11 @@ SELECT topic_partition, msg_offset, decode(msg_key) AS sender,
 FROM decoded WHERE transaction_id IS NULL"""
 
 
-def replay_dead_letters(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Recover and flag the transactions in dead letters that were merely wrapped wrongly."""
-    workspace = Workspace(spark, "replay")
+    workspace = Workspace(spark, work_dir)
     recovered = workspace.table("recovered")
     replay_letters(recovered, workspace.table("quarantine"), DEAD_LETTER_LOG.read(spark, data_dir), rules)
     return recovered.read().select("transaction_id", "letter_id", "user_id", "amount", "event_time", *FLAG_COLUMNS)
@@ -93,7 +96,7 @@ FROM txn_messages WINDOW log AS (PARTITION BY topic_partition ORDER BY msg_offse
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every message per partition and hour."""
-    return audit.reconcile_ingest(MESSAGES.read(spark, data_dir))
+    return audit.reconcile_ingest(archived_topic(data_dir).read(spark))
 
 
 INGEST_RECONCILIATION_SQL = f"""{sql.WITH_MESSAGES}
@@ -110,7 +113,7 @@ FROM decoded GROUP BY ALL"""
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON types that senders really use, to notice schema drift."""
-    return audit.field_census(MESSAGES.read(spark, data_dir))
+    return audit.field_census(archived_topic(data_dir).read(spark))
 
 
 FIELD_CENSUS_SQL = f"""{sql.WITH_MESSAGES}

@@ -17,9 +17,9 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return EVENTS.read(spark, data_dir).select("transaction_id", "user_id", "event_time", "amount")
 
 
-def build_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_user_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store each user's average amount and home country, as their own payments show them."""
-    table = Workspace(spark, "profiles").table("user_profiles")
+    table = Workspace(spark, work_dir).table("user_profiles")
     table.overwrite(profiles.user_profiles(EVENTS.read(spark, data_dir)))
     return table.read()
 
@@ -31,9 +31,9 @@ SELECT user_id, count(*) AS txn_count, avg(amount) FILTER (isfinite(amount)) AS
 FROM (SELECT *, {sql.known_country()} AS place FROM txn_events WHERE user_id IS NOT NULL) GROUP BY ALL"""
 
 
-def merge_profile_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_profile_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the feed of inserts, updates and deletes to the profile store."""
-    store = Workspace(spark, "profiles").table("profile_store")
+    store = Workspace(spark, work_dir).table("profile_store")
     load_profiles(store, PROFILES.read(spark, data_dir))
     apply_changes(store, PROFILE_CHANGES.read(spark, data_dir))
     return current_profiles(store)
@@ -46,9 +46,9 @@ UNION ALL
 SELECT user_id, home_country, avg_amount, NULL, NULL FROM user_profiles ANTI JOIN profile_updates USING (user_id)"""
 
 
-def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every version of each profile with its period of validity."""
-    table = Workspace(spark, "profiles").table("profile_versions")
+    table = Workspace(spark, work_dir).table("profile_versions")
     table.overwrite(profiles.profile_versions(PROFILES.read(spark, data_dir), PROFILE_CHANGES.read(spark, data_dir)))
     return table.read()
 
@@ -64,7 +64,8 @@ FROM (FROM kept UNION ALL BY NAME SELECT *, false AS is_deleted FROM user_profil
 
 def spike_vs_profile_as_of(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Judge each payment by the stored average that was in force when it was made."""
-    judged = profiles.with_profile_as_of(_payments(spark, data_dir), PROFILES.read(spark, data_dir), PROFILE_CHANGES.read(spark, data_dir))
+    snapshot, changes = PROFILES.read(spark, data_dir), PROFILE_CHANGES.read(spark, data_dir)
+    judged = profiles.with_profile_as_of(_payments(spark, data_dir), snapshot, changes)
     return judged.withColumn("spike_flag", is_spike("avg_amount", rules)).drop("amount")
 
 

@@ -12,33 +12,40 @@ from pyspark.sql.streaming import StreamingQuery
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.maintenance.transactions import EVENT_DATE
 from paysieve.plans import sql_parts as sql
-from paysieve.sources.datasets import EVENTS, FRAUD_REPORTS, MESSAGES, PROFILES
+from paysieve.sources.datasets import EVENTS, FRAUD_REPORTS, PROFILES, archived_topic
 from paysieve.sources.tables import Table
 from paysieve.sources.workspace import Workspace
 from paysieve.streaming import bursts, correlation, merging, user_checks
 from paysieve.streaming.runner import StreamRun, await_streams
 
 
-def _run_to_end(spark: SparkSession, name: str, start: Callable[[Table, StreamRun], StreamingQuery], partition_by: str | None = None) -> DataFrame:
-    """Let a stream fill a new table with all that is available, and read that table."""
-    workspace = Workspace(spark, name)
+def _run_to_end(
+    workspace: Workspace,
+    name: str,
+    start: Callable[[Table, StreamRun], StreamingQuery],
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Let a stream add all that is new to the named table, and read that table."""
     table = workspace.table(name, partition_by)
     await_streams(start(table, StreamRun(workspace.checkpoint)))
     return table.read().drop(partition_by) if partition_by else table.read()
 
 
-def dedupe_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_transactions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store each event once, dropping the copies that sender retries cause."""
-    return _run_to_end(spark, "distinct_events", partial(merging.start_deduplication, EVENTS.stream(spark, data_dir)), EVENT_DATE)
+    start = partial(merging.start_deduplication, EVENTS.stream(spark, data_dir))
+    return _run_to_end(Workspace(spark, work_dir), "distinct_events", start, EVENT_DATE)
 
 
 DISTINCT_EVENTS_SQL = f"SELECT DISTINCT {sql.EVENT_FIELDS} FROM txn_events"
 
 
-def hourly_alert_counts_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def hourly_alert_counts_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Keep the alert counts per hour and rule current, also for hours long past."""
     start = partial(merging.start_hourly_alert_counts, EVENTS.stream(spark, data_dir), rules=rules)
-    return _run_to_end(spark, "hourly_alerts", start, merging.MONTH_START)
+    return _run_to_end(Workspace(spark, work_dir), "hourly_alerts", start, merging.MONTH_START)
 
 
 HOURLY_ALERT_COUNTS_SQL = f"""
@@ -47,10 +54,13 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, rule_name, {sql.S
 FROM {sql.rule_matches("txn_events")} WHERE event_time IS NOT NULL GROUP BY ALL"""
 
 
-def velocity_sliding_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def velocity_sliding_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """The velocity rule on windows that start every minute, which no burst can straddle."""
-    start = partial(bursts.start_velocity_alerts, EVENTS.stream(spark, data_dir), rules=rules, slide=timedelta(minutes=1))
-    return _run_to_end(spark, "sliding_velocity_alerts", start)
+    events = EVENTS.stream(spark, data_dir)
+    start = partial(bursts.start_velocity_alerts, events, rules=rules, slide=timedelta(minutes=1))
+    return _run_to_end(Workspace(spark, work_dir), "sliding_velocity_alerts", start)
 
 
 SLIDING_WINDOWS_SQL = f"""
@@ -62,9 +72,12 @@ WHERE window_start + INTERVAL 5 MINUTE <= {sql.watermark("txn_events")}
 GROUP BY ALL HAVING transaction_count > 5"""
 
 
-def burst_sessions_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def burst_sessions_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Each unbroken run of too many payments, once, however many windows it spans."""
-    return _run_to_end(spark, "burst_sessions", partial(bursts.start_burst_sessions, EVENTS.stream(spark, data_dir), rules=rules))
+    start = partial(bursts.start_burst_sessions, EVENTS.stream(spark, data_dir), rules=rules)
+    return _run_to_end(Workspace(spark, work_dir), "burst_sessions", start)
 
 
 BURST_SESSIONS_SQL = f"""
@@ -77,10 +90,12 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) + INTERVAL 5 M
 FROM numbered GROUP BY user_id, run HAVING transaction_count > 5 AND session_end <= {sql.watermark("txn_events")}"""
 
 
-def geo_then_high_amount_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def geo_then_high_amount_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Escalate when a payment from a high-risk country is followed by a high amount within an hour."""
     pairs = correlation.escalations(EVENTS.stream(spark, data_dir), rules)
-    return _run_to_end(spark, "escalations", lambda table, run: run.append_to(table, pairs))
+    return _run_to_end(Workspace(spark, work_dir), "escalations", lambda table, run: run.append_to(table, pairs))
 
 
 ESCALATIONS_SQL = f"""
@@ -91,10 +106,12 @@ WHERE geo.transaction_id <> high.transaction_id
     AND high.event_time > geo.event_time AND high.event_time <= geo.event_time + INTERVAL 1 HOUR"""
 
 
-def confirmed_alerts_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def confirmed_alerts_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """The row alerts that a fraud report confirms within a week."""
     pairs = correlation.confirmed_alerts(EVENTS.stream(spark, data_dir), FRAUD_REPORTS.stream(spark, data_dir), rules)
-    return _run_to_end(spark, "confirmed_alerts", lambda table, run: run.append_to(table, pairs))
+    return _run_to_end(Workspace(spark, work_dir), "confirmed_alerts", lambda table, run: run.append_to(table, pairs))
 
 
 CONFIRMED_ALERTS_SQL = f"""
@@ -103,11 +120,13 @@ FROM {sql.rule_matches("txn_events")} JOIN fraud_reports USING (transaction_id)
 WHERE fraud_reports.is_fraud AND reported_at BETWEEN event_time AND event_time + INTERVAL 168 HOUR"""
 
 
-def profile_checks_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def profile_checks_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Check messages against the profile store for spikes and payments away from home."""
-    read_profiles = partial(PROFILES.read, spark, data_dir)
-    start = partial(user_checks.start_profile_checks, MESSAGES.stream(spark, data_dir), read_profiles, rules=rules)
-    return _run_to_end(spark, "profile_checks", start)
+    messages, read_profiles = archived_topic(data_dir).stream(spark), partial(PROFILES.read, spark, data_dir)
+    start = partial(user_checks.start_profile_checks, messages, read_profiles, rules=rules)
+    return _run_to_end(Workspace(spark, work_dir), "profile_checks", start)
 
 
 PROFILE_CHECKS_SQL = f"""{sql.WITH_MESSAGES}
@@ -117,9 +136,10 @@ SELECT topic_partition, msg_offset, transaction_id, user_id, user_profiles.user_
 FROM accepted LEFT JOIN user_profiles USING (user_id)"""
 
 
-def home_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_country_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn each user's home from their first message, and alert on payments from elsewhere."""
-    return _run_to_end(spark, "away_alerts", partial(user_checks.start_home_country_alerts, MESSAGES.stream(spark, data_dir)))
+    start = partial(user_checks.start_home_country_alerts, archived_topic(data_dir).stream(spark))
+    return _run_to_end(Workspace(spark, work_dir), "away_alerts", start)
 
 
 AWAY_MESSAGES_SQL = f"""{sql.WITH_MESSAGES}
@@ -129,10 +149,12 @@ FROM (SELECT * REPLACE ({sql.known_country()} AS country) FROM accepted)
 WHERE user_id IS NOT NULL AND country IS NOT NULL QUALIFY country <> home_country"""
 
 
-def spike_vs_running_average_stream(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def spike_vs_running_average_stream(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Alert on spikes against an average that the stream itself keeps for each user."""
     start = partial(user_checks.start_running_average_alerts, EVENTS.stream(spark, data_dir), rules=rules)
-    return _run_to_end(spark, "spike_alerts", start)
+    return _run_to_end(Workspace(spark, work_dir), "spike_alerts", start)
 
 
 SPIKES_VS_RUNNING_AVERAGE_SQL = f"""

@@ -19,9 +19,11 @@ from paysieve.sources.workspace import Workspace
 STRICTER_RULES = RuleConfig(high_amount_threshold=750.0, amount_spike_multiplier=2.5)
 
 
-def partition_flagged_transactions(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def partition_flagged_transactions(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Store flagged history by event date, and count the rows and flags of each date."""
-    table = Workspace(spark, "history").table("transactions", EVENT_DATE)
+    table = Workspace(spark, work_dir).table("transactions", EVENT_DATE)
     store_flagged(table, EVENTS.read(spark, data_dir), rules)
     return table.read().groupBy(EVENT_DATE).agg(
         F.count("*").alias("row_count"),
@@ -44,9 +46,10 @@ def rescore_date_range(
     rules: RuleConfig = STRICTER_RULES,
     first: date = date(2025, 3, 10),
     last: date = date(2025, 3, 16),
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Store history under the default rules, then recompute a range of dates under other ones."""
-    table = Workspace(spark, "rescoring").table("transactions", EVENT_DATE)
+    table = Workspace(spark, work_dir).table("transactions", EVENT_DATE)
     store_flagged(table, EVENTS.read(spark, data_dir), DEFAULT_RULES, rule_version=1)
     rescore_dates(table, first, last, rules, rule_version=2)
     return table.read().select("transaction_id", EVENT_DATE, *FLAG_COLUMNS, "rule_version")
@@ -62,12 +65,13 @@ FROM (
     FROM txn_events)"""
 
 
-def merge_fraud_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_fraud_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store history, then write the analysts' later verdicts into its fraud labels."""
-    table = Workspace(spark, "relabelling").table("transactions", EVENT_DATE)
+    table = Workspace(spark, work_dir).table("transactions", EVENT_DATE)
     store_events(table, EVENTS.read(spark, data_dir))
     merge_verdicts(table, FRAUD_REPORTS.read(spark, data_dir))
-    return with_report_columns(table.read()).select("transaction_id", "received_at", "is_fraud", "fraud_type", "report_id")
+    stored = with_report_columns(table.read())
+    return stored.select("transaction_id", "received_at", "is_fraud", "fraud_type", "report_id")
 
 
 RELABELLED_EVENTS_SQL = """
@@ -79,9 +83,11 @@ SELECT transaction_id, received_at, coalesce(v.is_fraud, e.is_fraud) AS is_fraud
 FROM txn_events e LEFT JOIN verdicts v USING (transaction_id)"""
 
 
-def repair_velocity_alerts(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def repair_velocity_alerts(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
     """Store the velocity alerts of punctual rows, then correct them with the rows that came late."""
-    table = Workspace(spark, "repair").table("velocity_alerts", WINDOW_DATE)
+    table = Workspace(spark, work_dir).table("velocity_alerts", WINDOW_DATE)
     events = EVENTS.read(spark, data_dir)
     store_on_time_windows(table, events, rules)
     repair_windows(table, events, rules)

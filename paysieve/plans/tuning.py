@@ -35,7 +35,8 @@ def rule_precision_recall(spark: SparkSession, data_dir: str, rules: RuleConfig
 PRECISION_RECALL_SQL = f"""
 WITH hits AS (SELECT *, high_amount OR geo_anomaly OR amount_spike OR velocity_fraud AS any_rule FROM {_HITS})
 SELECT rule_name, count(*) FILTER (hit AND is_fraud) AS true_positives,
-    count(*) FILTER (hit AND NOT is_fraud) AS false_positives, count(*) FILTER (NOT hit AND is_fraud) AS false_negatives,
+    count(*) FILTER (hit AND NOT is_fraud) AS false_positives,
+    count(*) FILTER (NOT hit AND is_fraud) AS false_negatives,
     true_positives / nullif(true_positives + false_positives, 0) AS rule_precision,
     true_positives / nullif(true_positives + false_negatives, 0) AS rule_recall
 FROM hits UNPIVOT (hit FOR rule_name IN (high_amount, geo_anomaly, amount_spike, velocity_fraud, any_rule))

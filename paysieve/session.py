@@ -24,6 +24,11 @@ def build_session(app_name: str = "paysieve", conf: Mapping[str, Any] | None = N
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -33,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="paysieve-")
     if context.getCheckpointDir() is None:

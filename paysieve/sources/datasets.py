@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paysieve import schemas
-
-
-def stream_pattern(path: str) -> str:
-    """A glob that matches just ``path``. A file stream takes a single file only in this form."""
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+from paysieve.sources.files import stream_pattern
+from paysieve.sources.topics import ArchiveTopic
 
 
 @dataclass(frozen=True)
@@ -46,3 +42,8 @@ WATCHLIST = Dataset("country_watchlist", schemas.WATCHLIST_ENTRY)
 RULE_SETTINGS = Dataset("rule_settings", schemas.RULE_SETTING)
 
 DATASETS = (EVENTS, MESSAGES, DEAD_LETTER_LOG, PROFILES, PROFILE_CHANGES, FRAUD_REPORTS, WATCHLIST, RULE_SETTINGS)
+
+
+def archived_topic(data_dir: str) -> ArchiveTopic:
+    """The table of raw messages as a topic."""
+    return ArchiveTopic(MESSAGES.path(data_dir))

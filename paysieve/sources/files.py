@@ -1,10 +1,31 @@
-"""Small files and folder listings on any file system that Spark can reach."""
+"""Small files, small inputs and folder listings, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from paysieve.session import is_local
+
+# A task's worth of rows is dealt out to at most this many tasks, so that none ends up with crumbs.
+_MAX_FAN_OUT = 8
+
+
+def stream_pattern(path: str) -> str:
+    """A glob that matches just ``path``. A file stream takes a single file only in this form."""
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
+def on_idle_cores(rows: DataFrame, splits: int | None = None) -> DataFrame:
+    """Deal out rows whose files would keep at most half of the cores busy, ahead of costly work.
+
+    Larger inputs stay where they are read. For a stream, pass its expected number of file ``splits``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = max(1, rows.rdd.getNumPartitions() if splits is None else splits)
+    return rows.repartition(min(cores, splits * _MAX_FAN_OUT)) if splits * 2 <= cores else rows
 
 
 class Folder:
@@ -14,6 +35,12 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark = spark
+
+    @property
+    def is_on_this_machine(self) -> bool:
+        """Whether the folder is on the disk of a local session."""
+        return is_local(self._spark) and self._files.getUri().getScheme() == "file"
 
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""

@@ -241,13 +241,13 @@ class DeltaTable(Table):
         receipt: Receipt | None = None,
     ) -> None:
         scope = {} if partitions is None else {"replaceWhere": self.predicate(partitions)}
-        self._writer(change(self.read(partitions)), receipt).save(self.path, mode="overwrite", mergeSchema=True, **scope)
+        changed = change(self.read(partitions))
+        self._writer(changed, receipt).save(self.path, mode="overwrite", mergeSchema=True, **scope)
 
     def predicate(self, partitions: Collection[Any]) -> str:
         """SQL condition that selects exactly these partitions."""
-        texts = sorted(str(value).replace("\\", "\\\\").replace("'", "\\'") for value in partitions if value is not None)
-        listed = ", ".join(f"'{text}'" for text in texts)
-        tests = [f"`{self.partition_by}` IN ({listed})"] if texts else []
+        listed = ", ".join(sorted(_sql_text(value) for value in partitions if value is not None))
+        tests = [f"`{self.partition_by}` IN ({listed})"] if listed else []
         if None in partitions:
             tests.append(f"`{self.partition_by}` IS NULL")
         return " OR ".join(tests) or "false"
@@ -265,6 +265,11 @@ def sized_for(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
 
 
+def _sql_text(value: Any) -> str:
+    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 

@@ -11,12 +11,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from paysieve.schemas import MESSAGE
-from paysieve.sources.datasets import stream_pattern
-from paysieve.sources.files import Folder
+from paysieve.sources.files import Folder, on_idle_cores, stream_pattern
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -24,6 +24,10 @@ LATEST = "latest"
 # The low 33 bits of monotonically_increasing_id number the rows of one task.
 _ROWS_PER_TASK = 1 << 33
 
+# Expired offsets do not stop a reader, and a busy partition is read by several tasks.
+_KAFKA_READ_OPTIONS = {"failOnDataLoss": "false", "maxRecordsPerPartition": "500000"}
+_KAFKA_WRITE_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
+
 
 class Topic(ABC):
     """A log of keyed messages."""
@@ -55,15 +59,15 @@ class KafkaTopic(Topic):
     can_seek: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        options = self._options({"subscribe": self.topic, "failOnDataLoss": "false"})
+        options = self._options({"subscribe": self.topic, **_KAFKA_READ_OPTIONS})
         return self._as_messages(spark.read.format("kafka").options(**options).load())
 
     def stream(self, spark: SparkSession, start_position: str = EARLIEST) -> DataFrame:
-        options = self._options({"subscribe": self.topic, "startingOffsets": start_position, "failOnDataLoss": "false"})
+        options = self._options({"subscribe": self.topic, "startingOffsets": start_position, **_KAFKA_READ_OPTIONS})
         return self._as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
-        options = self._options({"topic": self.topic, "kafka.acks": "all", "kafka.retries": "3"})
+        options = self._options({"topic": self.topic, **_KAFKA_WRITE_OPTIONS})
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**options).mode("append").save()
 
@@ -82,18 +86,32 @@ class KafkaTopic(Topic):
 
 
 @dataclass(frozen=True)
-class ArchiveTopic(Topic):
-    """Parquet files of messages with their positions, such as a topic's archive."""
+class _FileTopic(Topic):
+    """A file or folder that stands in for a topic. ``options`` go to Spark's file source."""
 
     path: str
     options: Mapping[str, Any] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE).options(**self.options).parquet(self.path)
+        return on_idle_cores(self._load(spark.read.options(**self.options), self.path))
 
     def stream(self, spark: SparkSession, start_position: str = EARLIEST) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", True).options(**self.options)
-        return reader.parquet(stream_pattern(self.path))
+        reader = spark.readStream.option("ignoreMissingFiles", True).options(**self.options)
+        return on_idle_cores(self._load(reader, stream_pattern(self.path)), self._splits(spark))
+
+    def _splits(self, spark: SparkSession) -> int:
+        return self._load(spark.read, self.path).rdd.getNumPartitions() if Folder(spark, self.path).last_name("") else 0
+
+    @abstractmethod
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        """The messages in the files at ``path``."""
+
+
+class ArchiveTopic(_FileTopic):
+    """Parquet files of messages with their positions, such as a topic's archive."""
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        return reader.schema(MESSAGE).parquet(path)
 
     def publish(self, messages: DataFrame) -> None:
         """Each task fills a partition of its own, from above the highest offset in the folder."""
@@ -110,26 +128,11 @@ class ArchiveTopic(Topic):
         ).write.parquet(self.path, mode="append")
 
 
-@dataclass(frozen=True)
-class JsonLinesTopic(Topic):
+class JsonLinesTopic(_FileTopic):
     """Text files with one payload per line. They keep neither keys nor positions."""
 
-    path: str
-    options: Mapping[str, Any] = field(default_factory=dict)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(spark.read.options(**self.options).text(self.path))
-
-    def stream(self, spark: SparkSession, start_position: str = EARLIEST) -> DataFrame:
-        reader = spark.readStream.option("ignoreMissingFiles", True).options(**self.options)
-        return self._as_messages(reader.text(stream_pattern(self.path)))
-
-    def publish(self, messages: DataFrame) -> None:
-        messages.select(F.col("msg_value").cast("string")).write.mode("append").text(self.path)
-
-    @staticmethod
-    def _as_messages(lines: DataFrame) -> DataFrame:
-        return lines.select(
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        return reader.text(path).select(
             F.lit(None).cast("long").alias("topic_partition"),
             F.lit(None).cast("long").alias("msg_offset"),
             F.lit(None).cast("binary").alias("msg_key"),
@@ -137,6 +140,9 @@ class JsonLinesTopic(Topic):
             F.col("_metadata.file_modification_time").alias("broker_time"),
         )
 
+    def publish(self, messages: DataFrame) -> None:
+        messages.select(F.col("msg_value").cast("string")).write.mode("append").text(self.path)
+
 
 _KINDS: dict[str, type[Topic]] = {"kafka": KafkaTopic, "archive": ArchiveTopic, "json_lines": JsonLinesTopic}
 

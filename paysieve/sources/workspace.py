@@ -1,4 +1,4 @@
-"""A fresh folder for the tables and checkpoints of one run."""
+"""The folder that holds the tables and the checkpoint of one job."""
 
 from __future__ import annotations
 
@@ -11,17 +11,24 @@ from paysieve.sources.tables import ParquetTable
 
 
 class Workspace:
-    """A folder under the session's shared folder that no other run uses."""
+    """The folder ``root``, where a job finds what its earlier runs left.
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
+    Without a ``root``, it is a new folder under the session's shared folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = f"{shared_folder(spark).rstrip('/')}/paysieve/{purpose}-{uuid.uuid4().hex}"
+        self.root = str(root or f"{shared_folder(spark).rstrip('/')}/paysieve/{uuid.uuid4().hex}").rstrip("/")
         self.checkpoint = self.path("checkpoint")
 
     def path(self, name: str) -> str:
         """A path inside the workspace."""
         return f"{self.root}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A path inside the workspace that no earlier run has used."""
+        return self.path(f"{name}-{uuid.uuid4().hex}")
+
     def table(self, name: str, partition_by: str | None = None) -> ParquetTable:
         """A table inside the workspace."""
         return ParquetTable(self.spark, self.path(name), partition_by)

@@ -24,7 +24,9 @@ def start_velocity_alerts(
     return run.append_to(table, velocity_windows(events, rules, slide))
 
 
-def start_burst_sessions(events: DataFrame, table: Table, run: StreamRun, rules: RuleConfig = DEFAULT_RULES) -> StreamingQuery:
+def start_burst_sessions(
+    events: DataFrame, table: Table, run: StreamRun, rules: RuleConfig = DEFAULT_RULES
+) -> StreamingQuery:
     """Append each unbroken run over the threshold once, after it has ended."""
     with scoped_conf(events.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
         return run.append_to(table, burst_sessions(events, rules))

@@ -9,12 +9,15 @@ The row rules judge a message however late it is; only the velocity rule ignores
 
 from __future__ import annotations
 
+import logging
 import operator
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,11 +34,16 @@ from paysieve.sources.tables import Receipt
 from paysieve.sources.topics import EARLIEST, LATEST, Topic, topic_from_mapping
 from paysieve.streaming.runner import StreamRun, await_streams, in_few_files
 
+logger = logging.getLogger(__name__)
+
 # Name under which each micro-batch reports its newest message in the query's progress.
 ARRIVALS = "arrivals"
 
 _AVAILABLE_NOW = "available_now"
 
+# File in the checkpoint that marks the start position as taken, even if no message has come yet.
+_STARTED = "started"
+
 
 @dataclass(frozen=True)
 class ConsumerConfig:
@@ -93,18 +101,24 @@ class Consumer:
         """Start consuming in the background."""
         config = self.config
         messages = config.source.stream(self.spark, config.start_position)
-        if config.start_position == LATEST and not config.source.can_seek and not self._has_progress():
-            # A first run that finds nothing makes the checkpoint record the backlog as done.
-            nothing = self._findings(messages.where(F.lit(False)))
-            await_streams(replace(config.run, trigger=None).each_batch(nothing, self._store))
+        if not config.source.can_seek:
+            self._take_start_position(messages)
         return config.run.each_batch(self._findings(messages), self._store)
 
     def run(self) -> None:
         """Consume until the stream ends, raising the error of any output that fails."""
         await_streams(self.start())
 
-    def _has_progress(self) -> bool:
-        return Folder(self.spark, self.config.run.checkpoint).last_name("commits/[0-9]*") is not None
+    def _take_start_position(self, messages: DataFrame) -> None:
+        config = self.config
+        checkpoint = Folder(self.spark, config.run.checkpoint)
+        if checkpoint.exists(_STARTED):
+            return
+        if config.start_position == LATEST:
+            # A run that finds nothing makes the checkpoint record the backlog as done, unread.
+            nothing = self._findings(messages.where(F.lit(False)))
+            await_streams(replace(config.run, trigger=None).each_batch(nothing, self._store))
+        checkpoint.create_text(_STARTED, config.start_position)
 
     def _findings(self, messages: DataFrame) -> DataFrame:
         """One stream of those decoded messages and closed velocity windows that some output needs."""
@@ -119,20 +133,30 @@ class Consumer:
         return findings.where(reduce(operator.or_, self._feeds.values()))
 
     def _store(self, findings: DataFrame, receipt: Receipt) -> None:
-        with cached(findings):
-            counts = findings.agg(*(F.count_if(test).alias(name) for name, test in self._feeds.items())).first()
-            for name, count in counts.asDict().items():
-                # The first batch of a run is stored even if empty, to give readers the current schema.
-                if count or not self._has_stored:
-                    self._store_output(name, self._rows_of(name, findings, count), receipt)
+        """Write the outputs side by side, so that the small ones do not wait for the large one."""
+        with cached(findings), ThreadPoolExecutor(len(self._feeds)) as threads:
+            tallies = [F.count_if(test).alias(name) for name, test in self._feeds.items()]
+            counts = findings.agg(*tallies).first().asDict()
+            store_output = inheritable_thread_target(self.spark)(self._store_output)
+            # The first batch of a run is stored even if empty, to give readers the current schema.
+            writes = [
+                threads.submit(store_output, name, self._rows_of(name, findings, count), receipt)
+                for name, count in counts.items()
+                if count or not self._has_stored
+            ]
+            for write in writes:
+                write.result()
         self._has_stored = True
+        logger.info("stored micro-batch %d: %s", receipt.number, counts)
 
     def _store_output(self, name: str, rows: DataFrame, receipt: Receipt) -> None:
-        if name in self.tables:
-            self.tables[name].append(rows, receipt)
-        if name == DEAD_LETTERS and self.config.dead_letter_topic:
-            no_key = F.lit(None).cast("string").alias("msg_key")
-            self.config.dead_letter_topic.publish(rows.select(no_key, F.col("value").alias("msg_value")))
+        table, topic = self.tables.get(name), self.config.dead_letter_topic
+        if table and table.has(receipt):
+            return
+        if name == DEAD_LETTERS and topic:
+            topic.publish(rows.select(F.lit(None).cast("string").alias("msg_key"), F.col("value").alias("msg_value")))
+        if table:
+            table.append(rows, receipt)
 
     def _rows_of(self, name: str, findings: DataFrame, count: int) -> DataFrame:
         outputs = self.config.outputs

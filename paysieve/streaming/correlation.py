@@ -12,13 +12,18 @@ from paysieve.functions.times import HOUR, WEEK, interval_text, micros, shifted
 from paysieve.functions.values import present
 from paysieve.operators.alerts import rule_matches
 from paysieve.operators.rules import GEO_ANOMALY, HIGH_AMOUNT
+from paysieve.operators.skew import every_salt, one_salt
 
 # Over how many tasks the copies of one row are spread. Part of the state: a checkpoint fixes it.
 SALTS = 16
 
 
 def escalations(
-    events: DataFrame, rules: RuleConfig = DEFAULT_RULES, within: timedelta = HOUR, lateness: timedelta = WEEK, salts: int = SALTS
+    events: DataFrame,
+    rules: RuleConfig = DEFAULT_RULES,
+    within: timedelta = HOUR,
+    lateness: timedelta = WEEK,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Each payment from a high-risk country with each high amount of its user soon after it.
 
@@ -29,7 +34,9 @@ def escalations(
     def side(name: str, test: Column) -> DataFrame:
         time = f"{name}_time"
         rows = events.where(present("user_id", "event_time") & test).select(
-            F.col("user_id").alias(f"{name}_user"), F.col("transaction_id").alias(f"{name}_transaction_id"), F.col("event_time").alias(time)
+            F.col("user_id").alias(f"{name}_user"),
+            F.col("transaction_id").alias(f"{name}_transaction_id"),
+            F.col("event_time").alias(time),
         )
         return _distinct(rows.withWatermark(time, interval_text(lateness)), salts)
 
@@ -50,7 +57,9 @@ def escalations(
             F.col("high_time") <= shifted("geo_time", within),
         ],
     )
-    return pairs.select(F.col("geo_user").alias("user_id"), "geo_transaction_id", "geo_time", "high_transaction_id", "high_time")
+    return pairs.select(
+        F.col("geo_user").alias("user_id"), "geo_transaction_id", "geo_time", "high_transaction_id", "high_time"
+    )
 
 
 def confirmed_alerts(
@@ -68,13 +77,14 @@ def confirmed_alerts(
     """
     alerts = (
         rule_matches(events.where(present("transaction_id", "event_time")), rules)
-        .select("rule_name", "transaction_id", "user_id", "event_time", _salt(salts))
+        .select("rule_name", "transaction_id", "user_id", "event_time", one_salt(salts).alias("salt"))
         .withWatermark("event_time", interval_text(lateness))
     )
     confirmations = (
         reports.where(present("transaction_id", "reported_at") & F.col("is_fraud"))
         .withWatermark("reported_at", interval_text(lateness))
-        .select(F.col("transaction_id").alias("reported_id"), "report_id", "reported_at", F.explode(F.lit(list(range(salts)))).alias("any_salt"))
+        .select(F.col("transaction_id").alias("reported_id"), "report_id", "reported_at")
+        .withColumn("any_salt", every_salt(salts))
     )
     matches = [
         F.col("transaction_id") == F.col("reported_id"),
@@ -85,10 +95,6 @@ def confirmed_alerts(
     return alerts.join(confirmations, matches).drop("reported_id", "salt", "any_salt")
 
 
-def _salt(salts: int) -> Column:
-    return (F.spark_partition_id() % salts).alias("salt")
-
-
 def _distinct(rows: DataFrame, salts: int) -> DataFrame:
     """Drop copies in two steps, since a stream has no map-side step to thin them out."""
-    return rows.select("*", _salt(salts)).dropDuplicates().drop("salt").dropDuplicates()
+    return rows.withColumn("salt", one_salt(salts)).dropDuplicates().drop("salt").dropDuplicates()

@@ -31,7 +31,9 @@ def start_deduplication(events: DataFrame, table: Table, run: StreamRun) -> Stre
     return run.each_batch(events.select(*EVENT_FIELDS), store)
 
 
-def start_hourly_alert_counts(events: DataFrame, table: Table, run: StreamRun, rules: RuleConfig = DEFAULT_RULES) -> StreamingQuery:
+def start_hourly_alert_counts(
+    events: DataFrame, table: Table, run: StreamRun, rules: RuleConfig = DEFAULT_RULES
+) -> StreamingQuery:
     """Add each micro-batch to the counts per hour and rule. Partition the table by ``month_start``."""
 
     def combine(counts: DataFrame) -> DataFrame:

@@ -37,7 +37,11 @@ def alert_delays(transactions: DataFrame, alerts: DataFrame, rules: RuleConfig)
     return (
         alerts.unionByName(causes.withColumnRenamed("triggered_at", "arrived_at"), allowMissingColumns=True)
         .groupBy("alert_id", "rule_name")
-        .agg(F.count("triggered_at").alias("rows"), F.min("arrived_at").alias("arrived_at"), F.min("triggered_at").alias("raised_at"))
+        .agg(
+            F.count("triggered_at").alias("rows"),
+            F.min("arrived_at").alias("arrived_at"),
+            F.min("triggered_at").alias("raised_at"),
+        )
         .where(F.col("rows") > 0)
     )
 
@@ -54,7 +58,8 @@ def consumer_status(consumer: Consumer, query: StreamingQuery, dates: Collection
         raise ValueError(f"the monitor also needs the outputs {sorted(missing)}")
     stored = {name: table.read(dates) for name, table in consumer.tables.items()}
     delays = alert_delays(stored[TRANSACTIONS], stored[UNIFIED_ALERTS], consumer.config.outputs.rules)
-    alert_outputs = F.when(F.col("rule_name") == VELOCITY_RULE, F.lit([UNIFIED_ALERTS, VELOCITY_ALERTS])).otherwise(F.lit([UNIFIED_ALERTS]))
+    is_window = F.col("rule_name") == VELOCITY_RULE
+    alert_outputs = F.when(is_window, F.lit([UNIFIED_ALERTS, VELOCITY_ALERTS])).otherwise(F.lit([UNIFIED_ALERTS]))
     timings = [
         delays.select(F.explode(alert_outputs).alias("output_name"), "rows", "arrived_at", "raised_at"),
         stored[TRANSACTIONS].select(F.lit(TRANSACTIONS), F.lit(1), "received_at", F.lit(None)),
@@ -82,6 +87,7 @@ def _progress_columns(query: StreamingQuery) -> dict[str, Column]:
     last = batches[-1]
     arrivals = [batch.observedMetrics[ARRIVALS]["newest"] for batch in batches if ARRIVALS in batch.observedMetrics]
     newest = F.timestamp_micros(F.lit(max(filter(None, arrivals), default=None)).cast("long"))
+    late_windows = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
     stateful = F.col("output_name").isin(VELOCITY_ALERTS, UNIFIED_ALERTS)
 
     def of_state(amount: int) -> Column:
@@ -95,5 +101,5 @@ def _progress_columns(query: StreamingQuery) -> dict[str, Column]:
         "watermark": F.when(stateful, F.lit(last.eventTime.get("watermark")).cast("timestamp")),
         "state_rows": of_state(sum(state.numRowsTotal for state in last.stateOperators)),
         "state_bytes": of_state(sum(state.memoryUsedBytes for state in last.stateOperators)),
-        "late_windows": of_state(sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)),
+        "late_windows": of_state(late_windows),
     }

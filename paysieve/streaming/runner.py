@@ -8,17 +8,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.times import interval_text
-from paysieve.session import cached
+from paysieve.session import cached, scoped_conf
 from paysieve.sources.files import Folder
 from paysieve.sources.tables import Receipt, Table
 
 _POLL_SECONDS = 1
 _ROWS_PER_FILE = 500_000
 
+StoreBatch = Callable[[DataFrame, Receipt], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -31,13 +33,14 @@ class StreamRun:
     checkpoint: str
     trigger: timedelta | None = None
 
-    def each_batch(self, rows: DataFrame, store: Callable[[DataFrame, Receipt], None], mode: str = "append") -> StreamingQuery:
+    def each_batch(self, rows: DataFrame, store: StoreBatch, mode: str = "append") -> StreamingQuery:
         """Start calling ``store`` with each micro-batch and the receipt under which to write it.
 
         After a failure the last micro-batch comes again with the same receipt. If the stream is
         stateful, ``store`` must read all of the batch, because that is what saves the state.
         """
-        checkpoint = Folder(rows.sparkSession, self.checkpoint)
+        spark = rows.sparkSession
+        checkpoint = Folder(spark, self.checkpoint)
 
         def with_receipt(batch: DataFrame, batch_id: int) -> None:
             # Batch ids begin anew with a new checkpoint, and so does the stream id kept in it.
@@ -45,7 +48,8 @@ class StreamRun:
 
         timing = {"availableNow": True} if self.trigger is None else {"processingTime": interval_text(self.trigger)}
         writer = rows.writeStream.foreachBatch(with_receipt).outputMode(mode).trigger(**timing)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        with scoped_conf(spark, _single_machine_settings(spark) if checkpoint.is_on_this_machine else {}):
+            return writer.option("checkpointLocation", checkpoint.path).start()
 
     def append_to(self, table: Table, rows: DataFrame) -> StreamingQuery:
         """Start appending the findings of a stateful stream to a table."""
@@ -73,3 +77,19 @@ def await_streams(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a checkpoint on the local disk, for whatever the session has not set itself.
+
+    There, Spark's usual file manager starts several processes for each state file, Hadoop keeps
+    checksums already, and more state partitions than cores only mean more files.
+    """
+    defaults = {
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

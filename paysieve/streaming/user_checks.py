@@ -16,12 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.times import END_OF_TIME
-from paysieve.functions.values import money, present
+from paysieve.functions.values import is_money, money, present
 from paysieve.operators.decode import accepted_transactions, event_fields
 from paysieve.operators.geography import located
 from paysieve.operators.profiles import check_against_profiles
-from paysieve.operators.running import Ties, total, with_running
-from paysieve.operators.skew import lookup
+from paysieve.operators.running import Ties, highest, total, with_running, with_totals
 from paysieve.operators.spikes import exceeds_mean, mean_of
 from paysieve.schemas import POSITION
 from paysieve.session import cached
@@ -30,7 +29,11 @@ from paysieve.streaming.runner import StreamRun
 
 
 def start_profile_checks(
-    messages: DataFrame, read_profiles: Callable[[], DataFrame], table: Table, run: StreamRun, rules: RuleConfig = DEFAULT_RULES
+    messages: DataFrame,
+    read_profiles: Callable[[], DataFrame],
+    table: Table,
+    run: StreamRun,
+    rules: RuleConfig = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Check each accepted message against the profile store, read afresh for every micro-batch."""
     identity = [*POSITION, "transaction_id", "user_id"]
@@ -50,18 +53,20 @@ def start_home_country_alerts(messages: DataFrame, table: Table, run: StreamRun)
     def store(batch: DataFrame, receipt: Receipt) -> None:
         with cached(batch):
             batch.count()
-            homes = batch.where(present("home_country")).select("user_id", "home_country")
-            payments = lookup(batch.where(present("country")).select(*columns), homes, ["user_id"], "inner")
-            table.append(payments.where(F.col("country") != F.col("home_country")), receipt)
+            with_home = with_totals(batch, ["user_id"], {"home_country": highest(F.col("home_country"))})
+            table.append(with_home.where(F.col("country") != F.col("home_country")), receipt)
 
     counted = located(accepted_transactions(messages, event_fields("user_id", "country")))
     # The micro-batch's time leads, so that a straggler from a slow partition cannot move a home.
     arrival = F.struct(F.current_timestamp().alias("batch_time"), "broker_time", *POSITION, "country")
-    homes = counted.withColumn("arrival", arrival).groupBy("user_id").agg(F.min("arrival")["country"].alias("home_country"))
+    home_country = F.min("arrival")["country"].alias("home_country")
+    homes = counted.withColumn("arrival", arrival).groupBy("user_id").agg(home_country)
     return run.each_batch(counted.select(*columns).unionByName(homes, allowMissingColumns=True), store, mode="update")
 
 
-def start_running_average_alerts(events: DataFrame, table: Table, run: StreamRun, rules: RuleConfig = DEFAULT_RULES) -> StreamingQuery:
+def start_running_average_alerts(
+    events: DataFrame, table: Table, run: StreamRun, rules: RuleConfig = DEFAULT_RULES
+) -> StreamingQuery:
     """Alert on spikes against the mean of the user's rows with an earlier ``received_at``.
 
     The stream must deliver rows in that order, and rows of the same instant together.
@@ -71,7 +76,7 @@ def start_running_average_alerts(events: DataFrame, table: Table, run: StreamRun
     def store(batch: DataFrame, receipt: Receipt) -> None:
         # The state already includes this batch. Going back in time from it and taking out each
         # payment on the way leaves exactly the history of that payment.
-        backwards = [-F.coalesce(F.unix_micros("received_at"), F.lit(END_OF_TIME))]
+        backwards = -F.coalesce(F.unix_micros("received_at"), F.lit(END_OF_TIME))
         folds = {
             "prior_count": total(F.coalesce("total_count", F.lit(-1))),
             "prior_sum": total(F.coalesce("total_sum", -money("amount"))),
@@ -84,6 +89,8 @@ def start_running_average_alerts(events: DataFrame, table: Table, run: StreamRun
             )
             table.append(spikes.select(*columns, count, mean_of(amount_sum, count).alias("prior_avg")), receipt)
 
-    counted = events.where(present("user_id") & money("amount").isNotNull()).select(*columns)
-    totals = counted.groupBy("user_id").agg(F.count("*").alias("total_count"), F.sum(money("amount")).alias("total_sum"))
+    counted = events.where(present("user_id") & is_money("amount")).select(*columns)
+    totals = counted.groupBy("user_id").agg(
+        F.count("*").alias("total_count"), F.sum(money("amount")).alias("total_sum")
+    )
     return run.each_batch(counted.unionByName(totals, allowMissingColumns=True), store, mode="update")

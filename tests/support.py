@@ -73,7 +73,9 @@ def arrow_table(rows: Sequence[Mapping[str, Any]], schema: StructType) -> pa.Tab
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType = schemas.STORED_EVENT) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType = schemas.STORED_EVENT
+) -> DataFrame:
     """Rows as a DataFrame; absent fields are null."""
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
