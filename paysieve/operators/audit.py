@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import HOUR, floor_time
@@ -85,6 +85,26 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Per topic partition: its load, and how much of that comes from its busiest sender.
+
+    A load that one key causes cannot be relieved by adding partitions. Ties go to the smallest key.
+    """
+    keyed = present("sender")
+    busiest = F.min(F.when(keyed, F.struct(-F.col("messages"), "sender")))
+    return (
+        messages.groupBy("topic_partition", utf8_text("msg_key").alias("sender"))
+        .agg(F.count("*").alias("messages"))
+        .groupBy("topic_partition")
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.count("sender").alias("sender_count"),
+            busiest["sender"].alias("busiest_sender"),
+            (F.max(F.when(keyed, F.col("messages"))) / F.sum("messages")).alias("busiest_share"),
+        )
+    )
+
+
 def duplicate_ids(events: DataFrame) -> DataFrame:
     """Transaction ids stored more than once. A ``version_count`` of 1 means plain resends."""
     return (

@@ -1,16 +1,17 @@
-"""Exact summaries of flagged traffic. Repeated rows count each time."""
+"""Exact summaries of flagged traffic. Repeated rows count each time, except where money is lost."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.times import HOUR, floor_time, utc_date
-from paysieve.functions.values import finite, present
+from paysieve.functions.values import finite, is_money, money, present
 from paysieve.operators.alerts import rule_matches, severity
+from paysieve.operators.labels import with_verdict
 from paysieve.operators.rules import is_flagged
 
 # Upper bounds of all amount bins but the last.
@@ -59,6 +60,33 @@ def merchant_risk(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataF
     )
 
 
+def fraud_losses(events: DataFrame, reports: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Per date and currency: the fraud that the row rules caught and missed, and the honest money held up.
+
+    Only positive amounts count, and a resent payment counts once. The latest verdict goes before the
+    row's own label, and a row with neither is taken as honest.
+    """
+    payments = events.where(is_money("amount") & (F.col("amount") > 0)).select(
+        "transaction_id", "event_time", "currency", "amount", "is_fraud", is_flagged(rules).alias("flagged")
+    )
+    fraud, flagged = F.coalesce("verdict", "is_fraud", F.lit(False)), F.col("flagged")
+
+    def amount_of(kind: Column) -> Column:
+        return F.sum(F.when(kind, money("amount")).otherwise(0)).cast("double")
+
+    return (
+        with_verdict(payments, reports)
+        .where(fraud | flagged)
+        .distinct()
+        .groupBy(utc_date("event_time").alias("event_date"), "currency")
+        .agg(
+            amount_of(fraud & flagged).alias("caught_amount"),
+            amount_of(fraud & ~flagged).alias("missed_amount"),
+            amount_of(~fraud).alias("held_up_amount"),
+        )
+    )
+
+
 def hourly_alert_counts(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Row alerts and their greatest finite amount per UTC hour of event time and rule."""
     return (

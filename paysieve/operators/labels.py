@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.times import DAY, seconds_between
 from paysieve.functions.values import present
 from paysieve.operators.skew import HotKeys, lookup
 
@@ -27,6 +28,31 @@ def with_verdict(events: DataFrame, reports: DataFrame) -> DataFrame:
     return lookup(events, verdicts, ["transaction_id"])
 
 
+def verdict_delays(events: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per whole day of waiting for the first verdict: the transactions, and how many verdicts were reversed.
+
+    Shows how old history must be before its labels can be trusted. A report that is dated before
+    its payment counts as made at once.
+    """
+    verdict = F.struct("reported_at", "report_id", "is_fraud")
+    verdicts = (
+        reports.where(present("transaction_id", "is_fraud"))
+        .groupBy("transaction_id")
+        .agg(F.min(verdict).alias("first"), F.max(verdict).alias("last"))
+    )
+    arrivals = events.groupBy("transaction_id").agg(F.min("received_at").alias("received_at"))
+    days = F.floor(seconds_between("received_at", "first.reported_at") / DAY.total_seconds())
+    return (
+        arrivals.join(verdicts, "transaction_id")
+        .groupBy(F.greatest(days, F.lit(0)).alias("days_waited"))
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.count_if("last.is_fraud").alias("fraud_count"),
+            F.count_if(F.col("first.is_fraud") != F.col("last.is_fraud")).alias("reversed_count"),
+        )
+    )
+
+
 def with_report_columns(events: DataFrame) -> DataFrame:
     """Add ``report_id`` and ``reported_at`` as nulls to rows that have never been relabelled."""
     types = {"report_id": "long", "reported_at": "timestamp"}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
-from paysieve.functions.times import arrival_and_expiry, floor_time, interval_text, shifted
+from paysieve.functions.times import HOUR, arrival_and_expiry, floor_time, interval_text, shifted
 from paysieve.functions.values import finite, money, present
 from paysieve.operators.rules import HIGH
 from paysieve.operators.running import Ties, total, with_running, with_totals
@@ -126,3 +126,22 @@ def split_payments(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> Data
         .agg(F.count("*").alias("payment_count"), F.sum(money("amount")).cast("double").alias("total_amount"))
         .where(F.col("total_amount") > rules.high_amount_threshold)
     )
+
+
+def card_tests(
+    events: DataFrame, small_amount: float = 10.0, least_merchants: int = 3, window: timedelta = HOUR
+) -> DataFrame:
+    """Windows in which a user pays little at many merchants, as a thief does to try out a card.
+
+    A merchant is probed if none of the user's positive amounts there is above ``small_amount``. Most
+    of the window's merchants must be probed, so an account that is merely busy does not match.
+    """
+    probed = F.col("largest") <= small_amount
+    return (
+        events.where(present("user_id", "merchant_id", "event_time") & (F.col("amount") > 0))
+        .groupBy("user_id", floor_time("event_time", window).alias("window_start"), "merchant_id")
+        .agg(F.max("amount").alias("largest"))
+        .groupBy("user_id", "window_start")
+        .agg(F.count("*").alias("merchant_count"), F.count_if(probed).alias("probed_count"))
+        .where((F.col("probed_count") >= least_merchants) & (F.col("probed_count") * 2 > F.col("merchant_count")))
+    )

@@ -123,6 +123,18 @@ FROM (
 GROUP BY ALL HAVING total_amount > 1000"""
 
 
+def card_testing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a user mostly makes tiny payments at different merchants, which no amount rule sees."""
+    return velocity.card_tests(EVENTS.read(spark, data_dir))
+
+
+CARD_TESTS_SQL = f"""
+SELECT user_id, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, count(DISTINCT merchant_id) AS merchant_count,
+    merchant_count - count(DISTINCT merchant_id) FILTER (amount > 10) AS probed_count
+FROM {sql.TIMED_EVENTS} WHERE amount > 0
+GROUP BY user_id, window_start HAVING probed_count >= 3 AND probed_count > merchant_count / 2"""
+
+
 def home_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments made outside the country of the user's first payment."""
     events = EVENTS.read(spark, data_dir).select("transaction_id", "user_id", "event_time", "country")

@@ -126,6 +126,19 @@ SELECT key AS field_name,
 FROM decoded, json_each(payload) GROUP BY ALL"""
 
 
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly keying by user loads the topic's partitions, and who dominates each of them."""
+    return audit.partition_balance(MESSAGES.read(spark, data_dir))
+
+
+PARTITION_BALANCE_SQL = """
+SELECT topic_partition, count(*) AS message_count, count(DISTINCT msg_key) AS sender_count,
+    decode(first(msg_key ORDER BY sent DESC, msg_key)) AS busiest_sender,
+    nullif(max(sent), 0) / count(*) AS busiest_share
+FROM (SELECT *, count(msg_key) OVER (PARTITION BY topic_partition, msg_key) AS sent FROM txn_messages)
+GROUP BY ALL"""
+
+
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids stored more than once, telling resends from ids reused for other content."""
     return audit.duplicate_ids(EVENTS.read(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.operators import casework, dashboard, sketches
 from paysieve.plans import sql_parts as sql
-from paysieve.sources.datasets import EVENTS
+from paysieve.sources.datasets import EVENTS, FRAUD_REPORTS
 
 
 def alert_cases(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -92,6 +92,27 @@ SELECT merchant_id, count(*) AS txn_count, count(*) FILTER (flagged) AS flagged_
 FROM payments GROUP BY merchant_id"""
 
 
+def fraud_losses_daily(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """What the row rules are worth in money: fraud caught and missed, and honest payments held up."""
+    return dashboard.fraud_losses(EVENTS.read(spark, data_dir), FRAUD_REPORTS.read(spark, data_dir), rules)
+
+
+FRAUD_LOSSES_SQL = f"""
+WITH payments AS (
+    SELECT DISTINCT transaction_id, event_time, currency, amount, is_fraud, {sql.FLAGGED} AS flagged
+    FROM txn_events WHERE isfinite(amount) AND amount > 0),
+verdicts AS (
+    SELECT transaction_id, last(is_fraud ORDER BY reported_at, report_id) AS verdict
+    FROM fraud_reports WHERE is_fraud IS NOT NULL GROUP BY ALL)
+SELECT {sql.utc_date("event_time")} AS event_date, currency,
+    sum(if(fraud AND flagged, cents, 0)) / 100 AS caught_amount,
+    sum(if(fraud AND NOT flagged, cents, 0)) / 100 AS missed_amount, sum(if(fraud, 0, cents)) / 100 AS held_up_amount
+FROM (
+    SELECT *, {sql.CENTS} AS cents, coalesce(verdict, is_fraud, false) AS fraud
+    FROM payments LEFT JOIN verdicts USING (transaction_id))
+WHERE fraud OR flagged GROUP BY ALL"""
+
+
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each category's weekly amounts have moved, to see when thresholds go stale."""
     return dashboard.amount_drift(EVENTS.read(spark, data_dir))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
-from paysieve.operators import evaluation
+from paysieve.operators import evaluation, labels
 from paysieve.plans import sql_parts as sql
-from paysieve.sources.datasets import EVENTS, RULE_SETTINGS
+from paysieve.sources.datasets import EVENTS, FRAUD_REPORTS, RULE_SETTINGS
 
 
 def rule_overlap(spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -100,3 +100,18 @@ windows AS (
 SELECT allowance_minutes, sum(late)::BIGINT AS late_rows, count(*) FILTER (total - late > 5) AS alerts_kept,
     count(*) FILTER (total > 5 AND total - late <= 5) AS alerts_lost
 FROM windows GROUP BY ALL"""
+
+
+def verdict_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long verdicts take and how often they are reversed, to know when labels are fit for tuning."""
+    return labels.verdict_delays(EVENTS.read(spark, data_dir), FRAUD_REPORTS.read(spark, data_dir))
+
+
+VERDICT_DELAYS_SQL = """
+SELECT days_waited, count(*) AS transaction_count, count(*) FILTER (verdicts[-1]) AS fraud_count,
+    count(*) FILTER (verdicts[1] <> verdicts[-1]) AS reversed_count
+FROM (
+    SELECT greatest(epoch_us(min(reported_at)) - epoch_us(min(received_at)), 0) // 86400000000 AS days_waited,
+        list(r.is_fraud ORDER BY reported_at, report_id) AS verdicts
+    FROM txn_events JOIN fraud_reports r USING (transaction_id) WHERE r.is_fraud IS NOT NULL GROUP BY transaction_id)
+GROUP BY ALL"""

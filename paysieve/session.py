@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _DEFAULTS = {
+    "spark.app.name": "paysieve",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "paysieve", conf: Mapping[str, Any] | None = None) -> SparkSession:
+def build_session(conf: Mapping[str, Any] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's size come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

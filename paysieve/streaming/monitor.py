@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from paysieve.config import RuleConfig
 from paysieve.functions.times import seconds_between, shifted
@@ -80,8 +81,13 @@ def consumer_status(consumer: Consumer, query: StreamingQuery, dates: Collection
     )
 
 
+def recent_batches(query: StreamingQuery) -> list[StreamingQueryProgress]:
+    """The progress of the micro-batches that the query has run lately, without its idle reports."""
+    return [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
+
+
 def _progress_columns(query: StreamingQuery) -> dict[str, Column]:
-    batches = [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
+    batches = recent_batches(query)
     if not batches:
         raise ValueError("the consumer has not finished a micro-batch lately")
     last = batches[-1]
