@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -36,7 +37,12 @@ def is_money(amount: Column | str) -> Column:
 
 def known_country(country: Column | str) -> Column:
     """The code trimmed of spaces and upper-cased, or null if nothing is left."""
-    return F.nullif(F.upper(F.trim(country)), F.lit(""))
+    return F.upper(F.nullif(F.trim(country), F.lit("")))
+
+
+def translated(text: Column, translations: Mapping[str, str]) -> Column:
+    """What a small, fixed table has for the text; null if it has nothing."""
+    return F.map_from_arrays(F.lit(list(translations)), F.lit(list(translations.values())))[text]
 
 
 def is_true(condition: Column) -> Column:

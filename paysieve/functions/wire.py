@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from paysieve.functions.values import translated
 from paysieve.schemas import EVENT_FIELDS, wire_name
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "timeZone": "UTC"}
@@ -21,6 +22,12 @@ _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 
+# JSON type by the first three letters of the SQL type of a variant; all others are numbers.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
+
+# A value of the same type, by the first character of a marked value; all others are numbers.
+_EXAMPLES = {_STRING_MARK: '""', "t": "true", "f": "false", "{": "{}", "[": "[]"}
+
 
 def utf8_text(payload: str) -> Column:
     """A binary column as text; bytes that are not UTF-8 become U+FFFD."""
@@ -54,27 +61,18 @@ def is_json_object(text: Column | str) -> Column:
     return parse_json(text, "map<string,string>").isNotNull()
 
 
-def field_types(text: Column | str) -> Column:
-    """The top-level fields of a JSON object, as an array of ``(field_name, json_type)``.
+def field_examples(text: Column | str) -> Column:
+    """A map from each top-level name of a JSON object to a variant of the same type as its value.
 
     Of a repeated name the last counts. Null unless the text is a complete object.
     """
+    return F.coalesce(F.try_parse_json(text).try_cast("map<string,variant>"), _examples_from_marked_text(text))
 
-    def describe(fields: Column) -> Column:
-        names = F.map_keys(fields)
-        entries = F.map_entries(fields)
-        last_of_each = F.filter(
-            entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
-        )
-        return F.transform(
-            F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each),
-            lambda entry: F.struct(
-                F.substr(entry["key"], F.lit(2)).alias("field_name"), _marked_type(entry["value"]).alias("json_type")
-            ),
-        )
 
-    # The one-element array binds the parsed object, so it is parsed once however often it is used.
-    return F.transform(F.array(parse_json(_mark_strings(text), "map<string,string>")), describe)[0]
+def json_type(variant: Column | str) -> Column:
+    """The JSON type of a variant: string, number, boolean, object, array or null."""
+    sql_type = F.substring(F.schema_of_variant(variant), 1, 3)
+    return F.coalesce(translated(sql_type, _JSON_TYPES), F.lit("number"))
 
 
 def wrapped_objects(text: Column) -> Column:
@@ -101,12 +99,21 @@ def _mark_strings(text: Column | str) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
 
 
-def _marked_type(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_STRING_MARK), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+def _examples_from_marked_text(text: Column | str) -> Column:
+    """The slow way, for the few objects that are no variants: those with a repeated name or a bare NaN."""
+
+    def as_example(entry: Column) -> Column:
+        example = F.coalesce(translated(F.substring(entry["value"], 1, 1), _EXAMPLES), F.lit("0"))
+        name = F.substr(entry["key"], F.lit(len(_STRING_MARK) + 1))
+        return F.struct(name, F.parse_json(F.when(entry["value"].isNull(), "null").otherwise(example)))
+
+    def examples(fields: Column) -> Column:
+        names = F.map_keys(fields)
+
+        def is_last_of_its_name(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+        return F.map_from_entries(F.transform(F.filter(F.map_entries(fields), is_last_of_its_name), as_example))
+
+    # The one-element array binds the parsed object, so it is parsed once however often it is used.
+    return F.transform(F.array(parse_json(_mark_strings(text), "map<string,string>")), examples)[0]

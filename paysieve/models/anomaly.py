@@ -21,7 +21,7 @@ _CELLS = 1 << 20
 
 
 def _cell(aspect: tuple[str, ...]) -> Column:
-    return F.pmod(F.xxhash64(F.expr(token_sql(aspect))), F.lit(_CELLS))
+    return F.pmod(F.expr(token_sql(aspect)), F.lit(_CELLS))
 
 
 @dataclass(frozen=True)

@@ -53,21 +53,22 @@ class FraudModel:
         cls, events: DataFrame, label: str = "is_fraud", hash_size: int = 1 << 15, iterations: int = 20
     ) -> FraudModel:
         """Learn from the rows whose boolean ``label`` is set. Without both classes the score is constant."""
-        preparation = [
-            SQLTransformer(statement=f"SELECT *, {tokens_sql(_FEATURES)} AS _tokens FROM __THIS__"),
-            HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=hash_size),
-        ]
+        tokenizer = SQLTransformer(statement=f"SELECT *, {tokens_sql(_FEATURES)} AS _tokens FROM __THIS__")
+        hasher = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=hash_size)
         labelled = events.where(present(label)).select(*TRAIT_FIELDS, F.col(label).cast("double").alias("_label"))
         rows, frauds = labelled.agg(F.count("*"), F.count_if(F.col("_label") == 1)).first()
         if 0 < frauds < rows:
-            examples = preparation[0].transform(labelled)
+            examples = tokenizer.transform(labelled)
         else:
             # One featureless example of each class leaves every weight at zero.
-            no_tokens = F.array().cast("array<string>").alias("_tokens")
+            no_tokens = F.array().cast("array<int>").alias("_tokens")
             examples = events.sparkSession.range(2).select(no_tokens, F.col("id").alias("_label"))
+        # Traits are coarse, so history repeats itself: the iterations see each kind of row only once.
+        weighted = examples.groupBy("_tokens", "_label").agg(F.count("*").alias("_weight"))
         regression = LogisticRegression(
             featuresCol="_features",
             labelCol="_label",
+            weightCol="_weight",
             probabilityCol="_probability",
             predictionCol="",
             rawPredictionCol="",
@@ -76,11 +77,11 @@ class FraudModel:
             regParam=_PRIOR_ROWS / max(rows, 1),
             standardization=False,
         )
-        fitted = regression.fit(preparation[1].transform(examples))
+        fitted = regression.fit(hasher.transform(weighted))
         # The training summary refers to the session, and would be shipped to every scoring task. In
         # Spark 4.1 that fails once the session has used an Observation, as the sender does.
         fitted._java_obj.setSummary(events.sparkSession._jvm.scala.Option.empty())
-        return cls(PipelineModel([*preparation, fitted]))
+        return cls(PipelineModel([tokenizer, hasher, fitted]))
 
     @classmethod
     def load(cls, path: str) -> FraudModel:

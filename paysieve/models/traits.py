@@ -1,6 +1,6 @@
 """What the models see of a payment: a few coarse traits, as SQL so that they are saved with a model.
 
-Every trait is text and never null, so missing, odd and unseen values need no special handling. Ids
+Traits reach a model only as hashes, so missing, odd and unseen values need no special handling. Ids
 of transactions and the label columns are deliberately absent.
 """
 
@@ -28,9 +28,8 @@ TRAIT_FIELDS = ("amount", "user_avg_amount", "merchant_category", "merchant_id",
 
 
 def token_sql(traits: Sequence[str]) -> str:
-    """SQL for one text that names these traits together with their values."""
-    values = ", ".join(f"coalesce(CAST({_TRAITS[trait]} AS STRING), '')" for trait in traits)
-    return f"concat_ws('|', '{'*'.join(traits)}', {values})"
+    """SQL for one integer that stands for these traits together with their values; never null."""
+    return "hash({})".format(", ".join(f"'{trait}', {_TRAITS[trait]}" for trait in traits))
 
 
 def tokens_sql(combinations: Iterable[Sequence[str]]) -> str:

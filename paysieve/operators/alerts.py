@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.times import utc_date
-from paysieve.functions.values import present
+from paysieve.functions.values import present, translated
 from paysieve.operators.rules import ROW_RULES, is_flagged
 from paysieve.operators.velocity import VELOCITY_RULE, VELOCITY_SEVERITY, velocity_windows, window_start
 
@@ -40,8 +40,7 @@ def stable_id(*parts: Column | str) -> Column:
 
 def severity() -> Column:
     """The ``severity`` that belongs to the row's ``rule_name``."""
-    by_rule = F.create_map(*(F.lit(text) for pair in SEVERITIES.items() for text in pair))
-    return by_rule[F.col("rule_name")].alias("severity")
+    return translated(F.col("rule_name"), SEVERITIES).alias("severity")
 
 
 def rule_matches(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:

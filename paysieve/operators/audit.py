@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.times import HOUR, floor_time
 from paysieve.functions.values import present
-from paysieve.functions.wire import field_types, utf8_text
+from paysieve.functions.wire import field_examples, json_type, utf8_text
 from paysieve.operators.decode import decode_messages, event_fields
 from paysieve.schemas import EVENT_FIELDS, wire_name
 
@@ -72,10 +72,11 @@ def reconcile_ingest(messages: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type that senders use, with how often and since when."""
+    fields = F.explode_outer(field_examples(utf8_text("msg_value")))
     return (
-        messages.select("broker_time", F.inline_outer(field_types(utf8_text("msg_value"))))
+        messages.select("broker_time", fields.alias("field_name", "example"))
         .where(present("field_name"))
-        .groupBy("field_name", "json_type")
+        .groupBy("field_name", json_type("example").alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("broker_time").alias("first_seen"),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType, TimestampType, VariantType
 
 from paysieve.functions.wire import parse_json, parse_time, utf8_text
 from paysieve.schemas import EVENT, wire_name
 
-_DAMAGED = "_damaged"
+# The two readings of a payload, and the field in which the first keeps the text if it had trouble.
+_TYPED, _UNTYPED, _DAMAGED = "_typed", "_untyped", "_damaged"
 
 # What the JSON text of a value must look like to be readable as each type.
 _READABLE = {DoubleType(): r'^(-?\d|"(NaN|-?Infinity)"$)', BooleanType(): r"^(true|false)$"}
@@ -26,32 +27,10 @@ def decode_payloads(rows: DataFrame, text: str, fields: StructType = EVENT) -> D
     A field that is absent or unreadable is null and spoils no other; of a repeated name the last
     counts. Text that is not one complete JSON object gives only nulls.
     """
-    on_wire = StructType()
-    for field in fields:
-        on_wire.add(wire_name(field.name), StringType() if field.dataType == TimestampType() else field.dataType)
-    parsed = parse_json(text, on_wire.add(_DAMAGED, StringType()), columnNameOfCorruptRecord=_DAMAGED)
     # Filters are not pushed through a generator. Through a projection they would be, and would
     # parse the payload once more for every field that they mention.
-    decoded = rows.withColumn("_payload", F.explode_outer(F.array(parsed)))
-    payload = F.col("_payload")
-
-    # When a repeated name ends with an unreadable value, the parser keeps the earlier one. The few
-    # payloads with any unreadable value get a second look, untyped, to find what really came last.
-    typed = [StructField(wire_name(field.name), VariantType()) for field in fields if field.dataType in _READABLE]
-    damaged = payload[_DAMAGED]
-    if typed:
-        decoded = decoded.withColumn("_last", parse_json(damaged, StructType(typed)))
-
-    columns = {}
-    for field in fields:
-        value = payload[wire_name(field.name)]
-        if field.dataType == TimestampType():
-            value = parse_time(value)
-        elif field.dataType in _READABLE:
-            last = F.to_json(F.col("_last")[wire_name(field.name)])
-            value = F.when(damaged.isNull() | last.rlike(_READABLE[field.dataType]), value)
-        columns[field.name] = value
-    return decoded.withColumns(columns).drop("_payload", "_last")
+    parsed = rows.select("*", F.inline_outer(_readings(text, fields)))
+    return parsed.withColumns({field.name: _value_of(field) for field in fields}).drop(_TYPED, _UNTYPED)
 
 
 def decode_messages(messages: DataFrame, fields: StructType = EVENT) -> DataFrame:
@@ -63,3 +42,31 @@ def decode_messages(messages: DataFrame, fields: StructType = EVENT) -> DataFram
 def accepted_transactions(messages: DataFrame, fields: StructType = EVENT) -> DataFrame:
     """The decoded messages that have a transaction id."""
     return decode_messages(messages, fields).where("accepted").drop("accepted", "msg_key", "msg_value")
+
+
+def _readings(text: str, fields: StructType) -> Column:
+    """An array of one struct: the payload read with the fields' types, and if need be without.
+
+    When a repeated name ends with an unreadable value, the parser keeps the earlier one. So the few
+    payloads with any unreadable value get a second look, untyped, to find what really came last.
+    """
+    typed, untyped = StructType(), StructType()
+    for field in fields:
+        typed.add(wire_name(field.name), StringType() if field.dataType == TimestampType() else field.dataType)
+        untyped.add(wire_name(field.name), VariantType() if field.dataType in _READABLE else StringType())
+
+    def with_second_look(payload: Column) -> Column:
+        return F.struct(payload.alias(_TYPED), parse_json(payload[_DAMAGED], untyped).alias(_UNTYPED))
+
+    first_look = parse_json(text, typed.add(_DAMAGED, StringType()), columnNameOfCorruptRecord=_DAMAGED)
+    return F.transform(F.array(first_look), with_second_look)
+
+
+def _value_of(field: StructField) -> Column:
+    name, payload = wire_name(field.name), F.col(_TYPED)
+    if field.dataType == TimestampType():
+        return parse_time(payload[name])
+    if field.dataType in _READABLE:
+        last_is_readable = F.to_json(F.col(_UNTYPED)[name]).rlike(_READABLE[field.dataType])
+        return F.when(payload[_DAMAGED].isNull() | last_is_readable, payload[name])
+    return payload[name]

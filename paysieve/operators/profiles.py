@@ -20,20 +20,28 @@ _CHANGE_BY_RANK = ("changed_at", "change_id", "is_deleted", "home_country", "avg
 def user_profiles(events: DataFrame) -> DataFrame:
     """Each known user's activity, mean finite amount and home country, from their payments.
 
-    Home is the known country of the earliest timed row; ties go to the smallest code.
+    Home is the known country of the earliest timed row; ties go to the smallest code. Picking it
+    takes a sort, so the payments are first summed up per country, which takes none.
     """
-    visit = F.when(present("event_time", "country"), F.struct("event_time", "country"))
+    first_visit = F.when(present("first_seen", "country"), F.struct("first_seen", "country"))
     return (
         events.where(present("user_id"))
-        .withColumn("country", known_country("country"))
-        .groupBy("user_id")
+        .groupBy("user_id", known_country("country").alias("country"))
         .agg(
-            F.count("*").alias("txn_count"),
-            F.avg(finite("amount")).alias("avg_amount"),
-            F.min(visit)["country"].alias("home_country"),
+            F.count("*").alias("rows"),
+            F.count(finite("amount")).alias("amount_count"),
+            F.sum(finite("amount")).alias("amount_sum"),
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
         )
+        .groupBy("user_id")
+        .agg(
+            F.sum("rows").alias("txn_count"),
+            F.try_divide(F.sum("amount_sum"), F.sum("amount_count")).alias("avg_amount"),
+            F.min(first_visit)["country"].alias("home_country"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 

@@ -13,6 +13,7 @@ from paysieve.operators.rules import FLAG_COLUMNS
 from paysieve.plans import sql_parts as sql
 from paysieve.schemas import EVENT_FIELDS, POSITION
 from paysieve.sources.datasets import DEAD_LETTER_LOG, EVENTS, MESSAGES, archived_topic
+from paysieve.sources.files import on_idle_cores
 from paysieve.sources.workspace import Workspace
 
 
@@ -64,7 +65,8 @@ def replay_dead_letters(
     """Recover and flag the transactions in dead letters that were merely wrapped wrongly."""
     workspace = Workspace(spark, work_dir)
     recovered = workspace.table("recovered")
-    replay_letters(recovered, workspace.table("quarantine"), DEAD_LETTER_LOG.read(spark, data_dir), rules)
+    letters = on_idle_cores(DEAD_LETTER_LOG.read(spark, data_dir))
+    replay_letters(recovered, workspace.table("quarantine"), letters, rules)
     return recovered.read().select("transaction_id", "letter_id", "user_id", "amount", "event_time", *FLAG_COLUMNS)
 
 

@@ -14,7 +14,6 @@ from paysieve.models.classifier import FraudModel, score_quality, triage_queue
 from paysieve.models.segments import segment_users
 from paysieve.operators.labels import with_verdict
 from paysieve.sources.datasets import EVENTS, FRAUD_REPORTS, archived_topic
-from paysieve.sources.files import on_idle_cores
 from paysieve.sources.workspace import Workspace
 from paysieve.streaming.runner import StreamRun, await_streams
 from paysieve.streaming.scoring import start_scoring
@@ -32,20 +31,21 @@ def train_fraud_classifier(
     workspace = Workspace(spark, work_dir)
     events = EVENTS.read(spark, data_dir)
     held_out = F.col("received_at") >= holdout_start
-    model, model_path = FraudModel.fit(on_idle_cores(events.where(~held_out))), workspace.new_path("model")
+    model, model_path = FraudModel.fit(events.where(~held_out)), workspace.new_path("model")
     model.save(model_path)
-    scored = model.score(events.where(held_out)).select("transaction_id", "received_at", "is_fraud", "fraud_score")
-    quality = workspace.table("quality")
-    quality.overwrite(score_quality(scored))
-    logger.info("model at %s on later rows: %s", model_path, quality.read().first().asDict())
-    return scored
+    scores, quality = workspace.table("scores"), workspace.table("quality")
+    scored = model.score(events.where(held_out))
+    scores.overwrite(scored.select("transaction_id", "received_at", "is_fraud", "fraud_score"))
+    quality.overwrite(score_quality(scores.read()).withColumn("model_path", F.lit(model_path)))
+    logger.info("quality on later rows: %s", quality.read().first().asDict())
+    return scores.read()
 
 
 def score_messages_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train on all labelled history, save the model, and score the topic's messages with it."""
     workspace = Workspace(spark, work_dir)
     model_path, scores = workspace.new_path("model"), workspace.table("scores")
-    FraudModel.fit(on_idle_cores(EVENTS.read(spark, data_dir))).save(model_path)
+    FraudModel.fit(EVENTS.read(spark, data_dir)).save(model_path)
     messages = archived_topic(data_dir).stream(spark)
     await_streams(start_scoring(messages, model_path, scores, StreamRun(workspace.checkpoint)))
     return scores.read()

@@ -24,7 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.config import RuleConfig, parse_duration
 from paysieve.maintenance.alerts import with_window_date
-from paysieve.maintenance.outputs import DEAD_LETTERS, TRANSACTIONS, UNIFIED_ALERTS, VELOCITY_ALERTS, Outputs
+from paysieve.maintenance.outputs import (
+    DATE_COLUMNS,
+    DEAD_LETTERS,
+    TRANSACTIONS,
+    UNIFIED_ALERTS,
+    VELOCITY_ALERTS,
+    Outputs,
+)
 from paysieve.operators.decode import accepted_transactions, decode_messages, event_fields
 from paysieve.operators.rules import is_flagged
 from paysieve.operators.velocity import velocity_windows
@@ -32,7 +39,7 @@ from paysieve.session import cached
 from paysieve.sources.files import Folder
 from paysieve.sources.tables import Receipt
 from paysieve.sources.topics import EARLIEST, LATEST, Topic, topic_from_mapping
-from paysieve.streaming.runner import StreamRun, await_streams, in_few_files
+from paysieve.streaming.runner import ROWS_PER_FILE, StreamRun, await_streams, in_few_files
 
 logger = logging.getLogger(__name__)
 
@@ -140,7 +147,7 @@ class Consumer:
             store_output = inheritable_thread_target(self.spark)(self._store_output)
             # The first batch of a run is stored even if empty, to give readers the current schema.
             writes = [
-                threads.submit(store_output, name, self._rows_of(name, findings, count), receipt)
+                threads.submit(store_output, name, findings, count, receipt)
                 for name, count in counts.items()
                 if count or not self._has_stored
             ]
@@ -149,22 +156,26 @@ class Consumer:
         self._has_stored = True
         logger.info("stored micro-batch %d: %s", receipt.number, counts)
 
-    def _store_output(self, name: str, rows: DataFrame, receipt: Receipt) -> None:
+    def _store_output(self, name: str, findings: DataFrame, count: int, receipt: Receipt) -> None:
         table, topic = self.tables.get(name), self.config.dead_letter_topic
         if table and table.has(receipt):
             return
+        rows = self._rows_of(name, findings)
+        # Nearly every message is a transaction, so a large batch of them is written where it was read.
+        if name != TRANSACTIONS or count <= ROWS_PER_FILE:
+            rows = in_few_files(rows, count, DATE_COLUMNS[name])
         if name == DEAD_LETTERS and topic:
             topic.publish(rows.select(F.lit(None).cast("string").alias("msg_key"), F.col("value").alias("msg_value")))
         if table:
             table.append(rows, receipt)
 
-    def _rows_of(self, name: str, findings: DataFrame, count: int) -> DataFrame:
+    def _rows_of(self, name: str, findings: DataFrame) -> DataFrame:
         outputs = self.config.outputs
         if name == TRANSACTIONS:
             return outputs.transactions(findings)
         if name == DEAD_LETTERS:
-            return in_few_files(outputs.dead_letters(findings), count)
+            return outputs.dead_letters(findings)
         windows = findings.where(F.col("closed_window").isNotNull()).select("closed_window.*")
         if name == VELOCITY_ALERTS:
-            return in_few_files(with_window_date(windows), count)
-        return in_few_files(outputs.unified_alerts(findings.where("accepted"), windows), count)
+            return with_window_date(windows)
+        return outputs.unified_alerts(findings.where("accepted"), windows)

@@ -14,16 +14,19 @@ from paysieve.operators.alerts import rule_matches
 from paysieve.operators.rules import GEO_ANOMALY, HIGH_AMOUNT
 from paysieve.operators.skew import every_salt, one_salt
 
-# Over how many tasks the copies of one row are spread. Part of the state: a checkpoint fixes it.
+# Over how many tasks the alerts of one transaction id are spread. Every report is kept once per salt,
+# so this trades state against balance. It must stay the same for the life of a checkpoint.
 SALTS = 16
 
+# Dropping copies repeats nothing, so there a flood can be spread much further.
+_DISTINCT_SALTS = 4096
+
 
 def escalations(
     events: DataFrame,
     rules: RuleConfig = DEFAULT_RULES,
     within: timedelta = HOUR,
     lateness: timedelta = WEEK,
-    salts: int = SALTS,
 ) -> DataFrame:
     """Each payment from a high-risk country with each high amount of its user soon after it.
 
@@ -38,7 +41,7 @@ def escalations(
             F.col("transaction_id").alias(f"{name}_transaction_id"),
             F.col("event_time").alias(time),
         )
-        return _distinct(rows.withWatermark(time, interval_text(lateness)), salts)
+        return _distinct(rows.withWatermark(time, interval_text(lateness)))
 
     def period(time: str) -> Column:
         instant = F.unix_micros(time)
@@ -95,6 +98,6 @@ def confirmed_alerts(
     return alerts.join(confirmations, matches).drop("reported_id", "salt", "any_salt")
 
 
-def _distinct(rows: DataFrame, salts: int) -> DataFrame:
+def _distinct(rows: DataFrame) -> DataFrame:
     """Drop copies in two steps, since a stream has no map-side step to thin them out."""
-    return rows.withColumn("salt", one_salt(salts)).dropDuplicates().drop("salt").dropDuplicates()
+    return rows.withColumn("salt", one_salt(_DISTINCT_SALTS)).dropDuplicates().drop("salt").dropDuplicates()

@@ -16,8 +16,10 @@ from paysieve.session import cached, scoped_conf
 from paysieve.sources.files import Folder
 from paysieve.sources.tables import Receipt, Table
 
+ROWS_PER_FILE = 500_000
+_WRITERS_OF_SMALL_BATCH = 8
 _POLL_SECONDS = 1
-_ROWS_PER_FILE = 500_000
+_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 StoreBatch = Callable[[DataFrame, Receipt], None]
 
@@ -48,7 +50,7 @@ class StreamRun:
 
         timing = {"availableNow": True} if self.trigger is None else {"processingTime": interval_text(self.trigger)}
         writer = rows.writeStream.foreachBatch(with_receipt).outputMode(mode).trigger(**timing)
-        with scoped_conf(spark, _single_machine_settings(spark) if checkpoint.is_on_this_machine else {}):
+        with scoped_conf(spark, _stream_settings(spark, checkpoint)):
             return writer.option("checkpointLocation", checkpoint.path).start()
 
     def append_to(self, table: Table, rows: DataFrame) -> StreamingQuery:
@@ -58,14 +60,18 @@ class StreamRun:
             with cached(batch):
                 count = batch.count()
                 if count or not table.exists():
-                    table.append(in_few_files(batch, count), receipt)
+                    table.append(in_few_files(batch, count, table.partition_by), receipt)
 
         return self.each_batch(rows, append)
 
 
-def in_few_files(rows: DataFrame, count: int) -> DataFrame:
+def in_few_files(rows: DataFrame, count: int, partition_by: str | None = None) -> DataFrame:
     """Gather about ``count`` rows that are scattered thinly, so that not every task writes a tiny file."""
-    return rows.repartition(math.ceil(count / _ROWS_PER_FILE)) if count else rows.where("false")
+    if not count:
+        return rows.where("false")
+    if partition_by and count <= ROWS_PER_FILE:
+        return rows.repartition(_WRITERS_OF_SMALL_BATCH, partition_by)
+    return rows.repartition(math.ceil(count / ROWS_PER_FILE))
 
 
 def await_streams(*queries: StreamingQuery) -> None:
@@ -79,17 +85,16 @@ def await_streams(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for a checkpoint on the local disk, for whatever the session has not set itself.
-
-    There, Spark's usual file manager starts several processes for each state file, Hadoop keeps
-    checksums already, and more state partitions than cores only mean more files.
-    """
-    defaults = {
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+def _stream_settings(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
+    """Defaults for a stream, for whatever the session has not set itself."""
+    # A cached micro-batch lives for seconds, too short to repay compressing it.
+    defaults = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    if checkpoint.is_on_this_machine:
+        # On a local disk the usual file manager starts several processes for each state file, Hadoop
+        # keeps checksums already, and more state partitions than cores only mean more files.
+        defaults |= {
+            "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_FILE_MANAGER,
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        }
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
