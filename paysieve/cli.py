@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.config import RuleConfig, parse_duration
 from paysieve.functions.times import dates_between
-from paysieve.maintenance.alerts import repair_windows
-from paysieve.maintenance.outputs import OUTPUT_NAMES, TRANSACTIONS, VELOCITY_ALERTS, backfill
+from paysieve.maintenance.outputs import OUTPUT_NAMES, TRANSACTIONS, backfill, repair_late_windows
 from paysieve.maintenance.transactions import compact, merge_verdicts, rescore_dates
 from paysieve.plans import consumer, detection, ingest, learning, networks, profiles, reporting, streams, tables, tuning
 from paysieve.schemas import EVENT, FRAUD_REPORT
 from paysieve.session import build_session
+from paysieve.sources.files import stream_pattern
 from paysieve.sources.tables import ParquetTable
 from paysieve.sources.topics import ArchiveTopic
 from paysieve.streaming.consumer import Consumer, ConsumerConfig
 from paysieve.streaming.monitor import consumer_status, recent_batches
-from paysieve.streaming.sender import send_events
+from paysieve.streaming.runner import StreamRun, await_streams
+from paysieve.streaming.sender import send_events, start_sending
 
 logger = logging.getLogger("paysieve")
 
@@ -70,7 +71,11 @@ def _consume(arguments: Namespace) -> None:
 def _send(arguments: Namespace) -> None:
     """Publish stored events to the topic that the consumer reads."""
     spark, config = _open(arguments)
-    send_events(config.source, spark.read.schema(EVENT).parquet(arguments.events))
+    if not arguments.checkpoint:
+        send_events(config.source, spark.read.schema(EVENT).parquet(arguments.events))
+        return
+    events = spark.readStream.schema(EVENT).parquet(stream_pattern(arguments.events))
+    await_streams(start_sending(config.source, events, StreamRun(arguments.checkpoint, config.run.trigger)))
 
 
 def _backfill(arguments: Namespace) -> None:
@@ -89,8 +94,7 @@ def _rescore(arguments: Namespace) -> None:
 def _repair(arguments: Namespace) -> None:
     """Correct the velocity alerts of past dates with the rows that came too late for the stream."""
     spark, config = _open(arguments)
-    events = config.outputs.table(spark, TRANSACTIONS).read(dates_between(arguments.first, arguments.last))
-    repair_windows(config.outputs.table(spark, VELOCITY_ALERTS), events, config.outputs.rules)
+    repair_late_windows(spark, config.outputs, dates_between(arguments.first, arguments.last))
 
 
 def _relabel(arguments: Namespace) -> None:
@@ -174,7 +178,9 @@ def _parser() -> ArgumentParser:
 
     consume = command("consume", _consume)
     consume.add_argument("--status-every", type=parse_duration, help="log lag, state and latency, e.g. '10 minutes'")
-    command("send", _send).add_argument("events", help="Parquet file or folder of events")
+    send = command("send", _send)
+    send.add_argument("events", help="Parquet file or folder of events")
+    send.add_argument("--checkpoint", help="follow the folder on the configured trigger, keeping progress here")
     command("backfill", _backfill).add_argument("archive", help="Parquet file or folder of raw messages")
     rescore = with_dates(command("rescore", _rescore))
     rescore.add_argument("--rule-version", type=int, required=True, help="noted on every rescored row")

@@ -1,12 +1,13 @@
-"""The four outputs that raw messages turn into, and rebuilding them from an archive.
+"""The four outputs that raw messages turn into, and rebuilding and repairing them in batch.
 
 The consumer and the backfill share these definitions, so they write the same tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.times import utc_date
-from paysieve.maintenance.alerts import WINDOW_DATE, with_window_date
+from paysieve.maintenance.alerts import WINDOW_DATE, repair_windows, with_window_date
+from paysieve.maintenance.merge import insert_new
 from paysieve.maintenance.transactions import EVENT_DATE, with_event_date
 from paysieve.operators.alerts import row_alerts, window_alerts
 from paysieve.operators.dead_letters import dead_letters
@@ -67,6 +69,8 @@ class Outputs:
 
     def table(self, spark: SparkSession, name: str) -> Table:
         """The table of one output."""
+        if name not in self.paths:
+            raise ValueError(f"no path is configured for the output {name}")
         return TABLE_FORMATS[self.table_format](spark, self.paths[name], DATE_COLUMNS[name])
 
     def fields(self) -> StructType:
@@ -109,3 +113,13 @@ def backfill(outputs: Outputs, messages: DataFrame) -> None:
     windows = replace(VELOCITY_ALERTS, with_window_date(velocity_windows(transactions, outputs.rules)))
     replace(UNIFIED_ALERTS, outputs.unified_alerts(transactions, windows))
     replace(DEAD_LETTERS, outputs.dead_letters(decode_messages(messages, event_fields())))
+
+
+def repair_late_windows(spark: SparkSession, outputs: Outputs, dates: Collection[date]) -> None:
+    """Recount past dates from the stored transactions, and correct both alert tables.
+
+    The consumer must have closed all windows of these dates, or it would report them once more.
+    """
+    windows, alerts = outputs.table(spark, VELOCITY_ALERTS), outputs.table(spark, UNIFIED_ALERTS)
+    repair_windows(windows, outputs.table(spark, TRANSACTIONS).read(dates), outputs.rules)
+    insert_new(alerts, window_alerts(windows.read(dates)), ["alert_id"])

@@ -1,6 +1,6 @@
 """A supervised fraud score: logistic regression over hashed traits and their pairs.
 
-Hashing keeps the model at a fixed size with no vocabulary to collect, and scoring needs nothing but
+Hashing bounds the size of the model and leaves no vocabulary to collect. Scoring needs nothing but
 the row itself, so the same saved model serves batches and streams.
 """
 
@@ -35,7 +35,12 @@ _FEATURES = (
     ("whole_amount", "amount"),
 )
 
-# Weight of the ridge penalty, in rows: it steadies rare traits and fades as history grows.
+# The model grows with the history that can support it, up to a size that is cheap to send to every task.
+_ROWS_PER_WEIGHT = 16
+_LEAST_WEIGHTS = 1 << 12
+_MOST_WEIGHTS = 1 << 19
+
+# Strength of the ridge penalty, in rows: it steadies rare traits and fades as history grows.
 _PRIOR_ROWS = 5.0
 
 # Scores are ranked in this many steps, which bounds the rows that the quality report puts in order.
@@ -49,14 +54,13 @@ class FraudModel:
     stages: PipelineModel
 
     @classmethod
-    def fit(
-        cls, events: DataFrame, label: str = "is_fraud", hash_size: int = 1 << 15, iterations: int = 20
-    ) -> FraudModel:
+    def fit(cls, events: DataFrame, label: str = "is_fraud", iterations: int = 20) -> FraudModel:
         """Learn from the rows whose boolean ``label`` is set. Without both classes the score is constant."""
-        tokenizer = SQLTransformer(statement=f"SELECT *, {tokens_sql(_FEATURES)} AS _tokens FROM __THIS__")
-        hasher = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=hash_size)
         labelled = events.where(present(label)).select(*TRAIT_FIELDS, F.col(label).cast("double").alias("_label"))
         rows, frauds = labelled.agg(F.count("*"), F.count_if(F.col("_label") == 1)).first()
+        weights = min(max(rows // _ROWS_PER_WEIGHT, _LEAST_WEIGHTS), _MOST_WEIGHTS)
+        tokenizer = SQLTransformer(statement=f"SELECT *, {tokens_sql(_FEATURES)} AS _tokens FROM __THIS__")
+        hasher = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=weights)
         if 0 < frauds < rows:
             examples = tokenizer.transform(labelled)
         else:
@@ -64,11 +68,11 @@ class FraudModel:
             no_tokens = F.array().cast("array<int>").alias("_tokens")
             examples = events.sparkSession.range(2).select(no_tokens, F.col("id").alias("_label"))
         # Traits are coarse, so history repeats itself: the iterations see each kind of row only once.
-        weighted = examples.groupBy("_tokens", "_label").agg(F.count("*").alias("_weight"))
+        kinds = examples.groupBy("_tokens", "_label").agg(F.count("*").alias("_copies"))
         regression = LogisticRegression(
             featuresCol="_features",
             labelCol="_label",
-            weightCol="_weight",
+            weightCol="_copies",
             probabilityCol="_probability",
             predictionCol="",
             rawPredictionCol="",
@@ -77,7 +81,7 @@ class FraudModel:
             regParam=_PRIOR_ROWS / max(rows, 1),
             standardization=False,
         )
-        fitted = regression.fit(hasher.transform(weighted))
+        fitted = regression.fit(hasher.transform(kinds))
         # The training summary refers to the session, and would be shipped to every scoring task. In
         # Spark 4.1 that fails once the session has used an Observation, as the sender does.
         fitted._java_obj.setSummary(events.sparkSession._jvm.scala.Option.empty())

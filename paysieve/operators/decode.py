@@ -53,7 +53,8 @@ def _readings(text: str, fields: StructType) -> Column:
     typed, untyped = StructType(), StructType()
     for field in fields:
         typed.add(wire_name(field.name), StringType() if field.dataType == TimestampType() else field.dataType)
-        untyped.add(wire_name(field.name), VariantType() if field.dataType in _READABLE else StringType())
+        if field.dataType in _READABLE:
+            untyped.add(wire_name(field.name), VariantType())
 
     def with_second_look(payload: Column) -> Column:
         return F.struct(payload.alias(_TYPED), parse_json(payload[_DAMAGED], untyped).alias(_UNTYPED))

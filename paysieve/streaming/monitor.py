@@ -53,7 +53,7 @@ def consumer_status(consumer: Consumer, query: StreamingQuery, dates: Collection
     ``consumer_lag_seconds`` is the age of the newest consumed message, and ``output_lag_seconds``
     that of the newest one with a row in the output. Windows that end after ``watermark`` are still
     open and make up the state. Latencies run from the arrival of the first message behind an alert
-    or dead letter to the start of the micro-batch that wrote it, which takes ``batch_seconds`` more.
+    or dead letter to the start of its write, which ends at most ``batch_seconds`` or so later.
     """
     if missing := set(OUTPUT_NAMES) - consumer.tables.keys():
         raise ValueError(f"the monitor also needs the outputs {sorted(missing)}")

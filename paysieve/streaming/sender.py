@@ -1,4 +1,4 @@
-"""Publishing stored events to a topic."""
+"""Publishing events to a topic, all at once or as they arrive."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.operators.publishing import encode_messages, is_valid, with_defaults
 from paysieve.sources.topics import Topic
+from paysieve.streaming.runner import StreamRun
 
 logger = logging.getLogger(__name__)
 
@@ -29,3 +31,8 @@ def send_events(topic: Topic, events: DataFrame) -> SendReport:
     report = SendReport(**counts.get)
     logger.log(logging.WARNING if report.refused else logging.INFO, "sent %d events, refused %d", *report)
     return report
+
+
+def start_sending(topic: Topic, events: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Publish a stream of events. After a failure, those of the last micro-batch may be sent again."""
+    return run.each_batch(events, lambda batch, receipt: send_events(topic, batch))

@@ -38,13 +38,16 @@ def test_the_life_of_a_deployment(spark, tmp_path, configure, capsys):
 
     config = configure(velocity_threshold=1)
     on_time = [event(transaction_id="a"), event(transaction_id="b"), event(transaction_id="c", event_time=at(days=1))]
-    for events in (on_time, [event(transaction_id="late"), event(transaction_id="refused", amount=None)]):
-        run("send", config, drop_file(tmp_path / "events", events, schemas.EVENT))
+    late = [event(transaction_id="late", user_id=user) for user in ("ann", "bob", "bob")]
+    for events in (on_time, late):
+        drop_file(tmp_path / "events", events, schemas.EVENT)
+        run("send", config, tmp_path / "events", "--checkpoint", tmp_path / "sent")
         run("consume", config)
     assert column_of(stored(VELOCITY_ALERTS), "transaction_count") == [2]
 
     run("repair", config, "2025-03-03", "2025-03-03")
-    assert column_of(stored(VELOCITY_ALERTS), "transaction_count") == [3]
+    assert column_of(stored(VELOCITY_ALERTS), "transaction_count") == [2, 3]
+    assert column_of(stored(UNIFIED_ALERTS), "user_id") == ["ann", "bob"]
 
     run("compact", config)
     assert len(stored(TRANSACTIONS).inputFiles()) == 2
@@ -52,15 +55,20 @@ def test_the_life_of_a_deployment(spark, tmp_path, configure, capsys):
 
     report = {"report_id": 1, "transaction_id": "b", "is_fraud": True, "reported_at": at(days=2)}
     run("relabel", config, drop_file(tmp_path / "reports", [report], schemas.FRAUD_REPORT))
-    config = configure(high_amount_threshold=10)
+    config = configure(high_amount_threshold=10, velocity_threshold=2)
     run("rescore", config, "2025-03-04", "2025-03-09", "--rule-version", 2)
     run("export", config, TRANSACTIONS, tmp_path / "export")
     exported = rows_of(spark.read.parquet(str(tmp_path / "export")), "transaction_id", "is_fraud", "fraud_flag")
-    assert exported == [("a", False, False), ("b", True, False), ("c", False, True), ("late", False, False)]
+    assert exported == [("a", False, False), ("b", True, False), ("c", False, True), *[("late", False, False)] * 3]
 
     run("backfill", config, tmp_path / "topic")
-    assert (stored(TRANSACTIONS).count(), stored(VELOCITY_ALERTS).count()) == (4, 0)
-    assert column_of(stored(UNIFIED_ALERTS), "rule_name") == ["high_amount"] * 4
+    assert (stored(TRANSACTIONS).count(), stored(VELOCITY_ALERTS).count()) == (6, 1)
+    assert column_of(stored(UNIFIED_ALERTS), "rule_name") == ["high_amount"] * 6 + ["velocity_fraud"]
+
+
+def test_sending_a_file_publishes_its_valid_events(spark, tmp_path, configure):
+    run("send", configure(), drop_file(tmp_path / "events", [event(), event(amount=None)], schemas.EVENT))
+    assert column_of(spark.read.parquet(str(tmp_path / "topic")), "msg_key") == [b"ann"]
 
 
 def test_a_query_takes_its_rules_from_the_configuration(spark, tmp_path, configure):
