@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -12,6 +13,7 @@ from typing import Any
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.config import RuleConfig, parse_duration
 from paysieve.functions.times import dates_between
@@ -25,12 +27,13 @@ from paysieve.sources.tables import ParquetTable
 from paysieve.sources.topics import ArchiveTopic
 from paysieve.streaming.consumer import Consumer, ConsumerConfig
 from paysieve.streaming.monitor import consumer_status, recent_batches
-from paysieve.streaming.runner import StreamRun, await_streams
+from paysieve.streaming.runner import StreamRun
 from paysieve.streaming.sender import send_events, start_sending
 
 logger = logging.getLogger("paysieve")
 
 _QUERY_MODULES = (consumer, detection, ingest, profiles, streams, tables, reporting, tuning, networks, learning)
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -55,17 +58,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _consume(arguments: Namespace) -> None:
     """Turn the topic's messages into flagged transactions, alerts and dead letters."""
     job = Consumer(*_open(arguments))
-    if not arguments.status_every:
-        job.run()
-        return
     query = job.start()
-    try:
-        while not query.awaitTermination(arguments.status_every.total_seconds()):
-            if recent_batches(query):
-                for output in consumer_status(job, query, [datetime.now(timezone.utc).date()]).collect():
-                    logger.info("status: %s", output.asDict())
-    finally:
-        query.stop()
+    reported_at = datetime.now(timezone.utc)
+
+    def report_when_due() -> None:
+        nonlocal reported_at
+        now = datetime.now(timezone.utc)
+        if arguments.status_every and now - reported_at >= arguments.status_every and recent_batches(query):
+            for output in consumer_status(job, query, [now.date()]).toJSON().collect():
+                logger.info("status of today's rows: %s", output)
+            reported_at = now
+
+    _supervise(query, report_when_due)
 
 
 def _send(arguments: Namespace) -> None:
@@ -75,7 +79,7 @@ def _send(arguments: Namespace) -> None:
         send_events(config.source, spark.read.schema(EVENT).parquet(arguments.events))
         return
     events = spark.readStream.schema(EVENT).parquet(stream_pattern(arguments.events))
-    await_streams(start_sending(config.source, events, StreamRun(arguments.checkpoint, config.run.trigger)))
+    _supervise(start_sending(config.source, events, StreamRun(arguments.checkpoint, config.run.trigger)))
 
 
 def _backfill(arguments: Namespace) -> None:
@@ -142,6 +146,19 @@ def _queries(arguments: Namespace) -> None:
         print(f"{name:<33}{_summary(query)}")
 
 
+def _supervise(query: StreamingQuery, every_second: Callable[[], None] = lambda: None) -> None:
+    """Wait until a stream ends or fails. An interrupt or a request to terminate stops it in good order."""
+    received = []
+    usual = {number: signal.signal(number, lambda number, _: received.append(number)) for number in _STOP_SIGNALS}
+    try:
+        while not received and not query.awaitTermination(1):
+            every_second()
+    finally:
+        for number, handler in usual.items():
+            signal.signal(number, handler)
+        query.stop()
+
+
 def _settings(arguments: Namespace) -> dict[str, Any]:
     return yaml.safe_load(Path(arguments.config).read_text(encoding="utf-8")) if arguments.config else {}
 

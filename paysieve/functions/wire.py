@@ -57,8 +57,12 @@ def event_json() -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """Whether the text is one complete JSON object."""
-    return parse_json(text, "map<string,string>").isNotNull()
+    """Whether the text is one complete JSON object; never null.
+
+    The parser forgives a syntax error inside a field that it was asked for, so it is asked for none.
+    """
+    complaint = parse_json(text, "_complaint string", columnNameOfCorruptRecord="_complaint")
+    return complaint.eqNullSafe(F.struct(F.lit(None).cast("string").alias("_complaint")))
 
 
 def field_examples(text: Column | str) -> Column:
@@ -66,7 +70,8 @@ def field_examples(text: Column | str) -> Column:
 
     Of a repeated name the last counts. Null unless the text is a complete object.
     """
-    return F.coalesce(F.try_parse_json(text).try_cast("map<string,variant>"), _examples_from_marked_text(text))
+    values = F.try_parse_json(text).try_cast("map<string,variant>")
+    return F.coalesce(values, F.when(is_json_object(text), _examples_from_marked_text(text)))
 
 
 def json_type(variant: Column | str) -> Column:
@@ -87,8 +92,9 @@ def wrapped_objects(text: Column) -> Column:
         lambda element, marked: F.when(marked.startswith("{"), element),
     )
     unquoted = parse_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    is_complete = is_json_object(F.concat(F.lit('{"payload":'), text, F.lit("}")))
     return (
-        F.when(text.rlike(r"^\s*\["), F.array_compact(elements))
+        F.when(text.rlike(r"^\s*\[") & is_complete, F.array_compact(elements))
         .when(text.rlike(rf"^\s*{_STRING_LITERAL}\s*\z"), unquoted)
         .otherwise(F.array(text))
     )

@@ -43,10 +43,15 @@ def severity() -> Column:
     return translated(F.col("rule_name"), SEVERITIES).alias("severity")
 
 
+def broken_rules(rules: RuleConfig = DEFAULT_RULES) -> Column:
+    """An array with one place for each row rule: its name if the row breaks it, and otherwise null."""
+    return F.array(*(F.when(rule.matches(rules), rule.name) for rule in ROW_RULES))
+
+
 def rule_matches(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Each row once per row rule that it breaks, with that ``rule_name``, in a single pass."""
-    names = F.array(*(F.when(rule.matches(rules), rule.name) for rule in ROW_RULES))
-    return events.where(is_flagged(rules)).withColumn("rule_name", F.explode(names)).where(present("rule_name"))
+    flagged = events.where(is_flagged(rules))
+    return flagged.withColumn("rule_name", F.explode(broken_rules(rules))).where(present("rule_name"))
 
 
 def row_alerts(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, triggered_at: Column | None = None) -> DataFrame:

@@ -64,7 +64,8 @@ def unwrap_letters(letters: DataFrame) -> DataFrame:
     Gives ``letter_id``, ``position`` within the letter and the event fields. A letter without any
     event still gives a row, with a null ``transaction_id``; ``envelope`` is on its first row only.
     """
-    objects = letters.withColumn("_text", open_envelope("envelope")["raw_message"]).select(
+    text = F.when(is_json_object("envelope"), open_envelope("envelope")["raw_message"])
+    objects = letters.withColumn("_text", text).select(
         "letter_id", "envelope", F.posexplode_outer(wrapped_objects(F.col("_text"))).alias("position", "_object")
     )
     envelope = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("envelope"))

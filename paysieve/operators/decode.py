@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType, TimestampType, VariantType
 
-from paysieve.functions.wire import parse_json, parse_time, utf8_text
+from paysieve.functions.wire import is_json_object, parse_json, parse_time, utf8_text
 from paysieve.schemas import EVENT, wire_name
 
 # The two readings of a payload, and the field in which the first keeps the text if it had trouble.
@@ -47,8 +47,9 @@ def accepted_transactions(messages: DataFrame, fields: StructType = EVENT) -> Da
 def _readings(text: str, fields: StructType) -> Column:
     """An array of one struct: the payload read with the fields' types, and if need be without.
 
-    When a repeated name ends with an unreadable value, the parser keeps the earlier one. So the few
-    payloads with any unreadable value get a second look, untyped, to find what really came last.
+    The few payloads that give the parser trouble get a second look, for two reasons. It takes a syntax
+    error inside a value for a mere wrong type. And when a repeated name ends with an unreadable value,
+    it keeps the earlier one; only an untyped reading shows what really came last.
     """
     typed, untyped = StructType(), StructType()
     for field in fields:
@@ -57,7 +58,9 @@ def _readings(text: str, fields: StructType) -> Column:
             untyped.add(wire_name(field.name), VariantType())
 
     def with_second_look(payload: Column) -> Column:
-        return F.struct(payload.alias(_TYPED), parse_json(payload[_DAMAGED], untyped).alias(_UNTYPED))
+        damaged = payload[_DAMAGED]
+        if_complete = F.when(damaged.isNull() | is_json_object(damaged), payload)
+        return F.struct(if_complete.alias(_TYPED), parse_json(damaged, untyped).alias(_UNTYPED))
 
     first_look = parse_json(text, typed.add(_DAMAGED, StringType()), columnNameOfCorruptRecord=_DAMAGED)
     return F.transform(F.array(first_look), with_second_look)

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,12 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hits)
 
-    @property
+    @cached_property
     def condition(self) -> Column:
         """Whether a row has one of these keys; never null."""
         return key_hash(self.columns).isin(list(self.hits))
 
-    @property
+    @cached_property
     def salts(self) -> Column:
         """The number of pieces for the row's key: its share of all pieces, or 1 if it is not hot."""
         pieces_per_hit = self.pieces / sum(self.hits.values())

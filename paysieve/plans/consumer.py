@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from paysieve.sources.files import on_idle_cores
 from paysieve.sources.topics import EARLIEST, ArchiveTopic, JsonLinesTopic, Topic
 from paysieve.sources.workspace import Workspace
 from paysieve.streaming.consumer import Consumer, ConsumerConfig
-from paysieve.streaming.runner import StreamRun
+from paysieve.streaming.runner import StreamRun, running
 from paysieve.streaming.sender import send_events
 
 
@@ -67,6 +68,38 @@ SELECT output_name, user_id, count(*) AS row_count FROM (
 GROUP BY ALL"""
 
 
+def consume_live_topic(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
+    """Rehearse a deployment: run the endless consumer until it is idle, and count what each output got.
+
+    Dead letters go to a topic. Folders stand in for both topics; against a broker, the same consumer
+    is run by ``paysieve consume``.
+    """
+    workspace = Workspace(spark, work_dir)
+    config = ConsumerConfig(
+        source=archived_topic(data_dir),
+        outputs=Outputs.under(workspace.root, (TRANSACTIONS, VELOCITY_ALERTS, UNIFIED_ALERTS), rules=rules),
+        run=StreamRun(workspace.checkpoint, trigger=timedelta(0)),
+        start_position=EARLIEST,
+        dead_letter_topic=ArchiveTopic(workspace.path("dead_letter_topic")),
+    )
+    consumer = Consumer(spark, config)
+    with running(consumer.start()) as query:
+        query.processAllAvailable()
+    written = {name: table.read() for name, table in consumer.tables.items()}
+    written[DEAD_LETTERS] = config.dead_letter_topic.read(spark)
+    return _row_counts({name: rows.select() for name, rows in written.items()})
+
+
+OUTPUT_ROWS_SQL = f"""{sql.WITH_MESSAGES}, closed AS {sql.closed_windows("accepted")}
+SELECT output_name, count(*) AS row_count FROM (
+    SELECT if(transaction_id IS NULL, 'dead_letters', 'transactions') AS output_name FROM decoded
+    UNION ALL SELECT 'velocity_alerts' FROM closed
+    UNION ALL SELECT 'unified_alerts' FROM {sql.alerts("accepted", "closed")})
+GROUP BY ALL"""
+
+
 def flagged_transactions_stream(
     spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:

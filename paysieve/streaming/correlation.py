@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.times import HOUR, WEEK, interval_text, micros, shifted
 from paysieve.functions.values import present
-from paysieve.operators.alerts import rule_matches
-from paysieve.operators.rules import GEO_ANOMALY, HIGH_AMOUNT
+from paysieve.operators.alerts import broken_rules
+from paysieve.operators.rules import GEO_ANOMALY, HIGH_AMOUNT, is_flagged
 from paysieve.operators.skew import every_salt, one_salt
 
-# Over how many tasks the alerts of one transaction id are spread. Every report is kept once per salt,
+# Over how many tasks the rows of one transaction id are spread. Every report is kept once per salt,
 # so this trades state against balance. It must stay the same for the life of a checkpoint.
 SALTS = 16
 
@@ -75,12 +75,14 @@ def confirmed_alerts(
 ) -> DataFrame:
     """Each row alert with each report that calls its transaction fraud ``within`` that time.
 
-    Alerts are salted, and the far fewer reports repeated for each salt, so that a flood of resends
-    of one transaction does not pile up in one task's state.
+    Flagged rows are salted, and the fewer reports repeated for each salt, so that a flood of resends
+    of one transaction does not pile up in one task's state. A row that breaks several rules is kept
+    once, and becomes several alerts only after the join.
     """
-    alerts = (
-        rule_matches(events.where(present("transaction_id", "event_time")), rules)
-        .select("rule_name", "transaction_id", "user_id", "event_time", one_salt(salts).alias("salt"))
+    flagged = (
+        events.where(present("transaction_id", "event_time") & is_flagged(rules))
+        .select(broken_rules(rules).alias("rule_names"), "transaction_id", "user_id", "event_time")
+        .withColumn("salt", one_salt(salts))
         .withWatermark("event_time", interval_text(lateness))
     )
     confirmations = (
@@ -95,7 +97,9 @@ def confirmed_alerts(
         F.col("reported_at") >= F.col("event_time"),
         F.col("reported_at") <= shifted("event_time", within),
     ]
-    return alerts.join(confirmations, matches).drop("reported_id", "salt", "any_salt")
+    rule_name = F.explode(F.array_compact("rule_names")).alias("rule_name")
+    confirmed = flagged.join(confirmations, matches)
+    return confirmed.select(rule_name, "transaction_id", "user_id", "event_time", "report_id", "reported_at")
 
 
 def _distinct(rows: DataFrame) -> DataFrame:

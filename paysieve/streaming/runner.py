@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -74,6 +75,15 @@ def in_few_files(rows: DataFrame, count: int, partition_by: str | None = None) -
     return rows.repartition(math.ceil(count / ROWS_PER_FILE))
 
 
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop the stream when the block ends, however it ends."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def await_streams(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:

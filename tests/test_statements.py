@@ -7,6 +7,7 @@ from tests.support import assert_matches_sql
 
 STATEMENTS = {
     consumer.consume_transactions_stream: consumer.OUTPUT_ROWS_PER_USER_SQL,
+    consumer.consume_live_topic: consumer.OUTPUT_ROWS_SQL,
     consumer.flagged_transactions_stream: consumer.FLAGGED_MESSAGES_SQL,
     consumer.velocity_alerts_stream: consumer.CLOSED_WINDOWS_SQL,
     consumer.unified_alerts_stream: consumer.STREAMED_ALERT_CONTENTS_SQL,
