@@ -87,9 +87,9 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
 def await_streams(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        active = list(queries)
+        while active:
+            active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()

@@ -15,11 +15,12 @@ from paysieve.maintenance.outputs import (
     VELOCITY_ALERTS,
     Outputs,
 )
+from paysieve.operators.audit import field_census
 from paysieve.schemas import MESSAGE
 from paysieve.sources.topics import EARLIEST, LATEST, ArchiveTopic
 from paysieve.streaming.consumer import Consumer, ConsumerConfig
 from paysieve.streaming.monitor import consumer_status
-from paysieve.streaming.runner import StreamRun
+from paysieve.streaming.runner import StreamRun, running
 from tests.support import at, column_of, drop_file, messages, payload, rows_of
 
 
@@ -98,17 +99,37 @@ def test_a_restart_can_add_a_payload_field_but_not_change_its_type(spark, tmp_pa
     assert rows_of(job.read(TRANSACTIONS), "msg_offset", "channel") == [(0, None), (1, "app")]
 
 
+def test_no_payload_stops_the_stream_or_the_census(spark, tmp_path):
+    def with_field(name, text):
+        return f'{{"transaction_id": "t", "is_fraud": NaN, "{name}": {text}}}'
+
+    readable = [
+        with_field("amount", "[" * 900 + "]" * 900),
+        with_field("amount", '{"a": 1, "a": 2}'),
+        with_field("amount", "1e999999"),
+        with_field("city", '"' + r"\"" * 50_000 + '"'),
+        with_field("user_id", r'"\ud800\u0000"'),
+        with_field("timestamp", '"0001-01-01 00:00:00"'),
+        with_field("timestamp", '"9999-12-31T23:59:59-05:00"'),
+        with_field("timestamp", '"2025-03-03T10:00:00+99:99"'),
+    ]
+    unreadable = ["[" * 100_000, '{"a":' * 100_000, bytes(range(256))]
+    job = Deployment(spark, tmp_path)
+    job.deliver(*readable, *unreadable)
+    job.consume()
+    assert (job.read(TRANSACTIONS).count(), job.read(DEAD_LETTERS).count()) == (len(readable), len(unreadable))
+    census = rows_of(field_census(job.config.source.read(spark)), "field_name", "message_count")
+    assert ("transaction_id", len(readable)) in census
+
+
 def test_an_endless_consumer_feeds_a_dead_letter_topic_and_can_be_monitored(spark, tmp_path):
     letters = ArchiveTopic(str(tmp_path / "letters"))
     job = Deployment(spark, tmp_path, dead_letter_topic=letters)
     consumer = Consumer(spark, replace(job.config, run=replace(job.config.run, trigger=timedelta(milliseconds=100))))
-    query = consumer.start()
-    try:
+    with running(consumer.start()) as query:
         job.deliver(*[payload()] * 6, payload(country="IR", event_time=at(15)), "garbage")
         query.processAllAvailable()
         status = {row["output_name"]: row for row in consumer_status(consumer, query).toArrow().to_pylist()}
-    finally:
-        query.stop()
     assert [json.loads(value)["raw_message"] for value in column_of(letters.read(spark), "msg_value")] == ["garbage"]
     assert {name: row["row_count"] for name, row in status.items()} == job.row_counts()
     windows = status[VELOCITY_ALERTS]
