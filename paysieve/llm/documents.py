@@ -27,6 +27,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def row_columns(original: DataFrame, **results: Column) -> list[Column]:
+    """The columns of the ``original`` table out of ``row``, with ``results`` added or in place of their namesakes."""
+    names = (name.lower() if name.lower() in results else name for name in original.columns)
+    return [column.alias(name) for name, column in ({name: F.col("row")[name] for name in names} | results).items()]
+
+
 def for_joining(table: DataFrame) -> DataFrame:
     """The table, stored and measured: to be broadcast if it is small, and shuffled otherwise.
 

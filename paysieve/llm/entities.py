@@ -46,7 +46,8 @@ _IDENTIFIER = regex.compile(
           | (?P<iban> [A-Z]{{2}}\d\d (?:\ ?[A-Z0-9]{{4}}) (?:\ ?\d[A-Z0-9]{{3}}){{2,6}} (?:\ ?\d{{1,3}})? )
           | (?P<card> \d{{4}} (?:[ -]?\d{{4}}){{3}} | \d{{4}} [ -]?\d{{6}} [ -]?\d{{5}} )
           | (?P<ssn> \d{{3}}-\d\d-\d{{4}} )
-          | \+ (?: \d{{1,3}}[ .-] | [17] | \d\d ) (?P<phone> (?=(?:[ ().-]*\d){{7}}) (?:\(\d{{1,4}}\)\ ?)? \d{{1,12}} (?:[ .-]\d{{2,8}}){{0,4}} )
+          | \+ (?: \d{{1,3}}[ .-] | [17] | \d\d ) (?=(?:[ ().-]*\d){{7}})
+            (?P<phone> (?:\(\d{{1,4}}\)\ ?)? \d{{1,12}} (?:[ .-]\d{{2,8}}){{0,4}} )
           | (?:1-)? (?P<phone> (?:\(\d{{3}}\)\ ?|\d{{3}}[.-]) \d{{3}}[.-]\d{{4}} )
         ) (?!\w|[.,-]\d)""".replace(r"\d", "[0-9]")
 )
@@ -79,7 +80,8 @@ def _names(text: str) -> Iterator[tuple[int, int, str, str]]:
     for cue in _CAPITALISED.finditer(text):
         word = cue[0].lower()
         is_title = word in _KIND_AFTER_TITLE
-        further = cue[0] in _NAME_CUES and _FURTHER_NAMES.match(text, cue.end() + (is_title and text.startswith(".", cue.end())))
+        after = cue.end() + (is_title and text.startswith(".", cue.end()))
+        further = cue[0] in _NAME_CUES and _FURTHER_NAMES.match(text, after)
         if further:
             names = [name for name in map(str.lower, [word, *further.captures(1)]) if name not in _KIND_AFTER_TITLE]
             usual = _KIND_AFTER_TITLE[word] if is_title else _KIND_OF_NAME[word]

@@ -43,7 +43,8 @@ def learn_dictionaries(examples: DataFrame, dictionary_bytes: int = 128 << 10) -
     ``dictionary_bytes`` bounds the sample: one excerpt each from as many different texts as fill it,
     drawn by the texts' hashes from the whole table. Copies of a text therefore count once.
     """
-    usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", text_hash())
+    labelled = examples.select("lang", "text", text_hash()).where(F.col("lang").isNotNull())
+    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text_hash")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the examples have more than {MAX_LANGUAGES} languages")

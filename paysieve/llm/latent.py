@@ -84,7 +84,8 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield seen, counts[seen]
 
-    summed = map_columns(texts.select("text"), count, "term int, passages long").groupBy("term").sum("passages").toArrow()
+    per_task = map_columns(texts.select("text"), count, "term int, passages long")
+    summed = per_task.groupBy("term").sum("passages").toArrow()
     counts = np.zeros(TERMS + 1)
     counts[summed[0].to_numpy()] = summed[1].to_numpy()
     idf = np.log((counts[PADDING] + 1) / (counts + 0.5))
@@ -106,7 +107,7 @@ def passage_table(texts: DataFrame, one_per_text: bool = False) -> DataFrame:
 
 
 def vocabulary_rows(vocabulary: np.ndarray) -> np.ndarray:
-    """Each term's row in a table over the sorted ``vocabulary``, whose last entry, the padding, stands for all others."""
+    """Each term's place in the sorted ``vocabulary``, whose last entry, the padding, stands for all other terms."""
     rows = np.full(TERMS + 1, len(vocabulary) - 1, np.int32)
     rows[vocabulary] = np.arange(len(vocabulary))
     return rows
@@ -130,7 +131,8 @@ def randomised_svd(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray,
 
 def _gram_product(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """``A.T @ A @ basis``: every task multiplies its own rows, and the columns are summed in a shuffle."""
-    shared = passages.sparkSession.sparkContext.broadcast((vocabulary_rows(vocabulary), idf, basis * idf[vocabulary, None]))
+    factors = vocabulary_rows(vocabulary), idf, basis * idf[vocabulary, None]
+    shared = passages.sparkSession.sparkContext.broadcast(factors)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         row_of, weights, table = shared.value

@@ -36,7 +36,8 @@ _FURNITURE_HINT = regex.compile(
     r"""(?ix) \b (?:class|id|role) \s*=\s* (?: "[^"]*? | '[^']*? | [\w-]*? ) (?<![a-z]|has-|no-|with-)
         (?: ads? | advert\w* | banner | breadcrumbs? | comments? | complementary | consent | contentinfo | cookies?
           | dialog | footer | masthead | menu | modal | nav(?:bar|igation)? | newsletter | notice | pagination | popup
-          | promo | related | repl(?:y|ies) | share | side(?:bar)? | social | sponsor\w* | subscribe | widget ) (?![a-z])
+          | promo | related | repl(?:y|ies) | share | side(?:bar)? | social | sponsor\w* | subscribe | widget
+        ) (?![a-z])
       | \s hidden (?: \s*= | \s*/?$ | \s+[\w-]+= ) | display \s*:\s* none"""
 )
 _ARTICLE_HINT = regex.compile(r"""(?i)\b(?:role\s*=\s*["']?(?:main|article)\b|itemprop\s*=\s*["']?articleBody\b)""")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.llm.documents import whole_row
+from paysieve.llm.documents import row_columns, whole_row
 from paysieve.llm.tasks import decoded, map_columns, numbered, slices
 from paysieve.llm.tokens import ID_TYPE, Encoder
 from paysieve.session import materialize
@@ -76,17 +76,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     seat = F.col("rank") - F.col("first_rank")
     sequence = F.col("first_sequence") + F.call_function("div", seat, F.col("per_sequence"))
     offset = F.col("first_offset") + seat % F.col("per_sequence") * F.col("length")
-    kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return (
-        _ranked_within_length(stored, histogram)
-        .join(F.broadcast(seating), "length")
-        .where((seat >= 0) & (F.col("rank") < F.col("end_rank")))
-        .select(*(F.col("row")[name].alias(name) for name in kept), sequence.alias("sequence_id"), offset.alias("offset"))
-    )
+    seated = _ranked_within_length(stored, histogram).join(F.broadcast(seating), "length")
+    seated = seated.where((seat >= 0) & (F.col("rank") < F.col("end_rank")))
+    return seated.select(*row_columns(pieces, sequence_id=sequence, offset=offset))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per ``sequence_id``: its ``ids`` joined, and its pieces' ``doc_ids`` and ``offsets`` for attention masks."""
+    """A row per ``sequence_id``: its ``ids`` joined, and its pieces' ``doc_ids`` and ``offsets`` for masking."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
@@ -159,7 +155,8 @@ def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> Da
     """Add ``rank``, from 0 within each length. Broadcasts at most ``_LANES`` rows and one more per length."""
     lane_pieces = max(_MIN_LANE_PIECES, math.ceil(sum(histogram.values()) / _LANES))
     counts = np.array(list(histogram.items()), np.int64).reshape(-1, 2)
-    lanes = pieces.sparkSession.createDataFrame(pa.table({"length": counts[:, 0], "lanes": -(-counts[:, 1] // lane_pieces)}))
+    lane_counts = pa.table({"length": counts[:, 0], "lanes": -(-counts[:, 1] // lane_pieces)})
+    lanes = pieces.sparkSession.createDataFrame(lane_counts)
     laned = pieces.join(F.broadcast(lanes), "length").withColumn("lane", F.pmod("lot", "lanes"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("lane_start"))

@@ -100,7 +100,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether benchmark items have leaked into it, how many, and the clearest case."""
     docs = DOCUMENTS.read(spark, data_dir)
     clearest = F.max(F.struct("overlap", "cosine", "answer_found", "item_id", "start", "end")).alias("clearest")
-    leaks = find_leaks(docs, BENCHMARK.read(spark, data_dir)).groupBy("doc_id").agg(F.count("*").alias("items"), clearest)
+    leaks = find_leaks(docs, BENCHMARK.read(spark, data_dir))
+    leaks = leaks.groupBy("doc_id").agg(F.count("*").alias("items"), clearest)
     items = F.coalesce("items", F.lit(0))
     verdicts = docs.select("doc_id").join(leaks, "doc_id", "left")
     return verdicts.select("doc_id", (items > 0).alias("contaminated"), items.alias("n_items"), "clearest.*")
@@ -146,6 +147,6 @@ def held_out() -> Column:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The documents' pieces with ``ids_crc32``. The vocabulary is by default the byte-level one in ``TOKENIZER_DIR``."""
+    """The documents' pieces with ``ids_crc32``, by default in the byte-level vocabulary of ``TOKENIZER_DIR``."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.llm.documents import whole_row
+from paysieve.llm.documents import row_columns, whole_row
 from paysieve.operators.skew import hot_key_rows
 from paysieve.session import materialize
 
@@ -55,9 +55,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     position, rows = F.col("start") + F.col("place"), F.lit(max(1, total_rows)).cast("long")
     shard = _quotient(position * shards, rows)
     slot = position - _quotient(shard * rows + (shards - 1), F.lit(shards))
-    kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
-    columns = [F.col("records.row")[name].alias(name) for name in kept]
-    return shuffled.select(*columns, shard.cast("int").alias("shard"), slot.alias("slot"))
+    return shuffled.select("*", "records.row").select(*row_columns(docs, shard=shard.cast("int"), slot=slot))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -104,7 +102,11 @@ def fisher_yates(size: Column, seed: Column) -> Column:
         doublings = F.sequence(F.lit(0), F.log2(size).cast("int"))
         chain_ends = F.aggregate(doublings, hops, lambda ends, _: F.transform(ends, lambda end: ends[end]))
         first_stays = F.sort_array(F.filter(stays, lambda stay: stay["place"] == target(stay["step"])))
-        return _let(chain_ends, lambda ends: F.transform(first_stays, lambda s: F.coalesce(ends[s["until"]], s["place"])))
+
+        def last_places(ends: Column) -> Column:
+            return F.transform(first_stays, lambda stay: F.coalesce(ends[stay["until"]], stay["place"]))
+
+        return _let(chain_ends, last_places)
 
     return _let(_let(all_visits, with_next_visitors), final_places)
 

@@ -105,7 +105,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, crowded_bucket: int
 def _block_masks(max_distance: int) -> list[int]:
     count = max_distance + _AGREEING_BLOCKS
     blocks = [sum(1 << bit for bit in range(block, 64, count)) for block in range(count)]
-    return np.array([sum(chosen) for chosen in combinations(blocks, _AGREEING_BLOCKS)], np.uint64).view(np.int64).tolist()
+    masks = [sum(chosen) for chosen in combinations(blocks, _AGREEING_BLOCKS)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def _dealt_bits(bits: Column, hands: int) -> Column:

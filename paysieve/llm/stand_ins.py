@@ -20,7 +20,7 @@ _SOUNDS = {
 }
 # How invented names end, by script and kind.
 _ENDINGS = {
-    "LATIN": {"female_name": "ina ella ette", "male_name": "ert an io", "given_name": "in ey", "surname": "erson ier ez ington"},
+    "LATIN": {"female_name": "ina ette", "male_name": "ert io", "given_name": "in ey", "surname": "erson ier ez ing"},
     "CYRILLIC": {"female_name": "ина ия", "male_name": "ий ан", "given_name": "я", "surname": "енко ич"},
     "GREEK": {"female_name": "ία ίνα", "male_name": "ος ης", "given_name": "ι", "surname": "όγλου"},
 }

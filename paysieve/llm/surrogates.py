@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.documents import beside, text_hash
+from paysieve.llm.documents import beside, row_columns, text_hash
 from paysieve.llm.entities import find_mentions
 from paysieve.llm.stand_ins import draw, spell
 from paysieve.llm.tasks import decoded, map_columns, per_text
@@ -40,12 +40,11 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate"))).alias("edits"))
     )
     is_edited = F.col("edits").isNotNull()
+    apply_edits = F.arrow_udf(_apply_edits, f"struct<text: string, spans: {_SPANS}>")
     # Only the texts that change are handed to Python.
-    edited = F.arrow_udf(_apply_edits, f"struct<text: string, spans: {_SPANS}>")(F.when(is_edited, F.col("row.text")), "edits")
-    columns = {name: F.col("row")[name] for name in docs.columns if name.lower() != "surrogates"}
-    columns["text"] = F.when(is_edited, F.col("edited.text")).otherwise(F.col("row.text"))
-    columns["surrogates"] = F.col("edited.spans")
-    return beside(docs, edits).withColumn("edited", edited).select(*(value.alias(name) for name, value in columns.items()))
+    edited = beside(docs, edits).withColumn("edited", apply_edits(F.when(is_edited, F.col("row.text")), "edits"))
+    text = F.when(is_edited, F.col("edited.text")).otherwise(F.col("row.text"))
+    return edited.select(*row_columns(docs, text=text, surrogates=F.col("edited.spans")))
 
 
 def assign_surrogates(mentions: DataFrame, secret: bytes) -> DataFrame:

@@ -195,8 +195,8 @@ def _lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
         words.where(is_toxic)
         .unionByName(cleared)
         .unionByName(stems, allowMissingColumns=True)
-        .select("fold", F.coalesce("word", "stem").alias("term"), "toxic", "harmless", F.col("word").isNull().alias("is_stem"))
-        .withColumn("is_toxic", is_toxic)
+        .withColumns({"term": F.coalesce("word", "stem"), "is_stem": F.col("word").isNull(), "is_toxic": is_toxic})
+        .drop("word", "stem")
         .orderBy(F.desc(F.col("toxic") + F.col("harmless")), "term", "fold")
         .limit(max_terms * len(totals))
         .toArrow()

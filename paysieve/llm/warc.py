@@ -119,14 +119,15 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def _sort_key() -> Column:
     """Bytes that sort like the beginning of the URL, and then like the page id."""
     ordered_id = F.unhex(F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0"))
-    return F.concat(F.substring("url", 1, _SORTED_URL_BYTES), F.lit(b"\0"), F.coalesce(ordered_id, F.lit(b""))).alias("key")
+    url_start = F.substring("url", 1, _SORTED_URL_BYTES)
+    return F.concat(url_start, F.lit(b"\0"), F.coalesce(ordered_id, F.lit(b""))).alias("key")
 
 
 def _originals(index: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """For each payload that is revisited, the id and URL of the page that stores it."""
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "url")).alias("original")
-    copies = index.where(F.col("length") >= min_revisit_bytes).groupBy("digest").agg(first, F.count("*").alias("copies"))
-    return copies.where("copies > 1").select(
+    payloads = index.where(F.col("length") >= min_revisit_bytes).groupBy("digest")
+    return payloads.agg(first, F.count("*").alias("copies")).where("copies > 1").select(
         "digest", F.col("original.page_id").alias("original_id"), F.col("original.url").alias("original_url")
     )
 
