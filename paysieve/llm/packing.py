@@ -117,19 +117,20 @@ def _fill_one(left: np.ndarray, capacity: int) -> list[int]:
         left[longest] -= uses
         gap -= longest * uses
     if gap and len(chosen) > 1:
-        pair = _tightest_pair(left, gap + chosen[-1])
+        pair = _tightest_pair(left, gap + chosen[-1], capacity)
         if sum(pair) > chosen[-1]:
             chosen[-1:] = pair
     return chosen
 
 
-def _tightest_pair(left: np.ndarray, room: int) -> list[int]:
+def _tightest_pair(left: np.ndarray, room: int, capacity: int) -> list[int]:
     """The two unpacked lengths with the greatest sum up to ``room``, or none.
 
-    Of equal sums the most even pair wins, which saves the shortest pieces for later gaps.
+    Of equal sums the most even pair wins. As in the published method, both are at least a sixth of
+    the capacity, which saves the short pieces for the gaps that only they can fill.
     """
     lengths = np.flatnonzero(left[:room])
-    shorter = lengths[lengths * 2 <= room]
+    shorter = lengths[(lengths * 2 <= room) & (lengths * 6 >= capacity)]
     longer = lengths[np.searchsorted(lengths, room - shorter, side="right") - 1]
     sums = np.where((shorter < longer) | (left[shorter] > 1), shorter + longer, 0)
     if not sums.any():
