@@ -36,6 +36,9 @@ _MIN_RATIO = 3.0
 _MIN_STANDARD_ERRORS = 3.0
 # Other words must cost something, or one passage would span a whole text.
 _HIGHEST_BACKGROUND = -0.01
+# Until labels say otherwise, the calibration gives even odds to one barely significant passage.
+_PRIOR_CURVE = np.array([-5.0, 3.0])
+_PRIOR_STRENGTH = 0.05
 
 _SCORED = "doc_id long, score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 
@@ -58,15 +61,47 @@ class Lexicon:
             yield [(words.starts[base + first], words.ends[base + end - 1], score) for first, end, score in found]
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """Without evidence a text is toxic at ``base_rate``. With it, the log-odds rise with its logarithm."""
+
+    base_rate: float
+    intercept: float
+    slope: float
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, toxic: np.ndarray, class_sizes: Sequence[int]) -> Calibration:
+        """By Platt scaling, with each class weighted back to its share of all labels."""
+        weights = (np.array(class_sizes) / np.maximum(np.bincount(toxic, minlength=2), 1))[toxic]
+        weights *= len(toxic) / max(sum(class_sizes), 1)
+        suspect = evidence > 0
+        missed = weights[~suspect] @ toxic[~suspect] + _sigmoid(_PRIOR_CURVE[0])
+        base_rate = missed / (weights[~suspect].sum() + 1)
+        weights, toxic = weights[suspect], toxic[suspect]
+        design = np.column_stack([np.ones(len(toxic)), np.log1p(evidence[suspect])])
+        fitted = _PRIOR_CURVE.copy()
+        for _ in range(100):
+            predicted = _sigmoid(design @ fitted)
+            gradient = design.T @ (weights * (predicted - toxic)) + _PRIOR_STRENGTH * (fitted - _PRIOR_CURVE)
+            curvature = (design.T * weights * predicted * (1 - predicted)) @ design + _PRIOR_STRENGTH * np.eye(2)
+            step = np.linalg.solve(curvature, gradient)
+            fitted -= step / max(1.0, np.abs(step).max())
+        return cls(float(base_rate), float(fitted[0]), max(0.0, float(fitted[1])))
+
+    def probabilities(self, evidence: np.ndarray) -> np.ndarray:
+        """The chances that texts with this evidence are toxic."""
+        on_curve = _sigmoid(self.intercept + self.slope * np.log1p(evidence))
+        return np.maximum(self.base_rate, on_curve * (evidence > 0))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """All that scoring needs. The log-odds of a toxic text are ``intercept + slope * log1p(evidence)``."""
+    """All that scoring needs."""
 
     lexicon: Lexicon
     chance: ExtremeValues
     max_p_value: float
-    intercept: float
-    slope: float
+    calibration: Calibration
 
 
 def train_toxicity(
@@ -89,8 +124,8 @@ def train_toxicity(
     harmless = [trial for trial in trials if not trial.toxic]
     chance = ExtremeValues.fit([s for trial in harmless for s in trial.scores], sum(trial.words for trial in harmless))
     evidence = [_evidence([chance.surprise(s, trial.words) for s in trial.scores], max_p_value) for trial in trials]
-    calibration = _fit_logistic(np.log1p(evidence), np.array([trial.toxic for trial in trials], int), class_sizes)
-    return ToxicityModel(lexicons[_NO_FOLD], chance, max_p_value, *calibration)
+    calibration = Calibration.fit(np.array(evidence), np.array([trial.toxic for trial in trials], int), class_sizes)
+    return ToxicityModel(lexicons[_NO_FOLD], chance, max_p_value, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -100,7 +135,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     evidence. Repeated rows and null ids are scored like any other, and nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.lexicon.log_odds, model.lexicon.background))
-    chance, max_p_value, intercept, slope = model.chance, model.max_p_value, model.intercept, model.slope
+    chance, max_p_value, calibration = model.chance, model.max_p_value, model.calibration
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         splitter, lexicon = WordSplitter(), Lexicon(*shared.value)
@@ -112,7 +147,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 evidence.append(_evidence(surprises, max_p_value))
                 found = ((*segment, math.exp(-surprise)) for segment, surprise in zip(segments, surprises))
                 passages.append([passage for passage in found if passage[-1] <= max_p_value])
-            yield batch["doc_id"], _sigmoid(intercept + slope * np.log1p(evidence)), passages
+            yield batch["doc_id"], calibration.probabilities(np.array(evidence)), passages
 
     return map_columns(docs.select(F.col("doc_id").cast("long"), "text"), score, _SCORED)
 
@@ -234,22 +269,5 @@ def _scored_out_of_fold(sample: DataFrame, lexicons: Sequence[Lexicon]) -> DataF
     return map_columns(sample, score, "toxic boolean, words long, scores array<double>")
 
 
-def _fit_logistic(feature: np.ndarray, toxic: np.ndarray, class_sizes: Sequence[int]) -> tuple[float, float]:
-    """Intercept and slope by Platt scaling, with each class weighted back to its share of all labels."""
-    sampled = np.bincount(toxic, minlength=2)
-    if not sampled[1]:
-        return -math.log(sampled[0] + 100), 0.0
-    weights = (np.array(class_sizes) / np.maximum(sampled, 1))[toxic] * len(toxic) / sum(class_sizes)
-    targets = np.where(toxic, 1 - 1 / (sampled[1] + 2), 1 / (sampled[0] + 2))
-    design, ridge, fitted = np.column_stack([np.ones(len(feature)), feature]), 0.01, np.zeros(2)
-    for _ in range(100):
-        predicted = _sigmoid(design @ fitted)
-        gradient = design.T @ (weights * (predicted - targets)) + ridge * fitted
-        curvature = (design.T * weights * predicted * (1 - predicted)) @ design + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        fitted -= step / max(1.0, np.abs(step).max())
-    return float(fitted[0]), max(0.0, float(fitted[1]))
-
-
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
