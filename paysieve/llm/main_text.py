@@ -33,7 +33,7 @@ _FRAME = frozenset("body html main".split())
 
 # Words in a class, id or role that announce page furniture, and attributes that hide an element.
 _FURNITURE_HINT = regex.compile(
-    r"""(?ix) \b (?:class|id|role) \s*=\s* (?: "[^"]*? | '[^']*? | [\w-]*? ) (?<![a-z]|has-|no-|with-)
+    r"""(?ix) \b (?:class|id|role) \s*=\s* (?: "[^"]*? | '[^']*? | [\w-]*? ) (?<![a-z]|(?:category|has|no|tag|with)-)
         (?: ads? | advert\w* | banner | breadcrumbs? | comments? | complementary | consent | contentinfo | cookies?
           | dialog | footer | masthead | menu | modal | nav(?:bar|igation)? | newsletter | notice | pagination | popup
           | promo | related | repl(?:y|ies) | share | side(?:bar)? | social | sponsor\w* | subscribe | widget
@@ -163,7 +163,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
 def _open(name: str, attributes: str, parent: _Element, line: int) -> _Element:
     is_main = name == "main" or attributes and _ARTICLE_HINT.search(attributes)
     is_furniture = (
-        parent.is_furniture
+        (parent.is_furniture and not is_main)
         or name in _FURNITURE
         or (name == "header" and not parent.standing)
         or bool(attributes and name not in _FRAME and _FURNITURE_HINT.search(attributes))
