@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
@@ -36,6 +37,25 @@ def shifted(time: str, duration: timedelta) -> Column:
     return F.col(time) + F.make_interval(secs=F.lit(duration.total_seconds()))
 
 
+def moved(time: str, microseconds: int) -> Column:
+    """The instant that many microseconds later."""
+    return F.timestamp_micros(F.unix_micros(time) + microseconds) if microseconds else F.col(time)
+
+
+def watermark_lead(step: timedelta = DAY) -> int:
+    """Some three thousand years in microseconds, as a whole number of steps, so that windows stay aligned."""
+    whole_step = math.lcm(micros(step), 1000)
+    return -(-micros(3000 * 365 * DAY) // whole_step) * whole_step
+
+
+def with_watermark(rows: DataFrame, time: str, delay: timedelta, lead: int) -> DataFrame:
+    """Watermark ``time``, moved on by ``lead``; results must be moved back.
+
+    Spark's first watermark is the epoch, so it would drop a row from 1970 or before although it is not late.
+    """
+    return rows.withColumn(time, moved(time, lead)).withWatermark(time, interval_text(delay))
+
+
 def floor_time(time: Column | str, width: timedelta) -> Column:
     """Start of the epoch-aligned window that holds ``time``. Unlike ``window``, keeps null times."""
     instant = F.unix_micros(time)

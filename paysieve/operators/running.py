@@ -14,10 +14,13 @@ from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from paysieve.operators import skew
 from paysieve.operators.skew import SALT, HotKeys
-from paysieve.session import cached, materialize
+from paysieve.session import cached
+
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class Ties(Enum):
@@ -103,13 +106,7 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     there are none.
     """
     hot = skew.find_hot_keys(rows, keys)
-    if not hot:
-        return rows, None
-    if len(hot.hits) < skew.MAX_HOT_KEYS:
-        return rows.where(~hot.condition), rows.where(hot.condition)
-    sized = materialize(with_totals(rows, keys, {"_size": total(F.lit(1))}, hot))
-    is_large = F.col("_size") > skew.hot_key_rows(rows.sparkSession)
-    return sized.where(~is_large).drop("_size"), sized.where(is_large).drop("_size")
+    return (rows.where(~hot.condition), rows.where(hot.condition)) if hot else (rows, None)
 
 
 def _with_values(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
@@ -132,7 +129,8 @@ def _fold_pieces(rows: DataFrame, carries: DataFrame, folds: Mapping[str, Fold],
     """
     salts = F.coalesce("_salts", F.lit(1))
     own_values = {name: F.when(F.col("_salts").isNull(), F.col(name)) for name in folds}
-    dealt = rows.withColumns({**own_values, SALT: skew.one_salt(salts), "_is_carry": F.lit(False)})
+    salt = skew.one_salt(rows.drop(*folds), salts)
+    dealt = rows.withColumns({**own_values, SALT: salt, "_is_carry": F.lit(False)})
     repeated = carries.withColumns({SALT: skew.every_salt(salts), "_is_carry": F.lit(True)})
     return _fold_over(dealt.unionByName(repeated, allowMissingColumns=True), folds, window).where(~F.col("_is_carry"))
 
@@ -147,8 +145,9 @@ def _draw_cuts(sample: DataFrame, hot: HotKeys) -> Column:
     fraction = hot.pieces / max(hot.pieces, sum(hot.hits.values()))
     drawn = sample.where(hot.condition).sample(fraction=fraction, seed=1).limit(hot.pieces)
     cuts = drawn.groupBy(_place(hot).alias("place")).agg(F.count("*").cast("int").alias("draws"))
-    # Stored, so that rows and carries are cut alike, also when lost tasks are run again.
-    return materialize(cuts.agg(F.sort_array(F.collect_list(F.struct("place", "draws"))))).scalar()
+    # As a constant, the array cuts rows and carries alike, also when lost tasks are run again.
+    as_json = cuts.agg(F.to_json(F.collect_list(F.struct("place", "draws")), _EXACT_TIMES)).first()[0]
+    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(cuts.schema), _EXACT_TIMES))
 
 
 def _with_slices(rows: DataFrame, cuts: Column, hot: HotKeys) -> DataFrame:
@@ -157,18 +156,21 @@ def _with_slices(rows: DataFrame, cuts: Column, hot: HotKeys) -> DataFrame:
     The rows exactly at a cut form a slice of their own, with one salt for each time that the cut
     was drawn. So even a flood of rows at a single position is spread in proportion to its size.
     """
-    place, below = F.col("_place"), F.col("_cuts_below")
-    rows = rows.withColumns({"_place": _place(hot), "_cuts_below": F.lit(0)})
+    place, below, next_cut = F.col("_place"), F.col("_cuts_below"), F.col("_next_cut")
+
+    def search(lower: Column, stride: Column) -> Column:
+        return F.when(place > F.get(cuts, lower + stride - 1)["place"], lower + stride).otherwise(lower)
+
     # A binary search, one bit of the number of lower cuts at a time.
-    for bit in reversed(range(hot.pieces.bit_length())):
-        further = below + (1 << bit)
-        is_past = place > F.get(cuts, further - 1)["place"]
-        rows = rows.withColumn("_cuts_below", F.when(is_past, further).otherwise(below))
-    next_cut = F.get(cuts, below)
+    strides = F.lit([1 << bit for bit in reversed(range(hot.pieces.bit_length()))])
+    # Behind a generator, Spark folds the cuts to a constant before it searches them, also for a local table.
     return (
-        rows.withColumn("_salts", F.when(place == next_cut["place"], next_cut["draws"]))
+        rows.withColumn("_place", F.explode(F.array(_place(hot))))
+        .withColumn("_cuts_below", F.when(place.isNull(), 0).otherwise(F.aggregate(strides, F.lit(0), search)))
+        .withColumn("_next_cut", F.get(cuts, below))
+        .withColumn("_salts", F.when(place == next_cut["place"], next_cut["draws"]))
         .withColumn("_slice", below * 2 + F.col("_salts").isNotNull().cast("int"))
-        .drop("_place", "_cuts_below")
+        .drop("_place", "_cuts_below", "_next_cut")
     )
 
 

@@ -8,13 +8,15 @@ keys count as hot never changes a result, only where the work is done.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from paysieve.session import cached
 
@@ -22,9 +24,9 @@ from paysieve.session import cached
 HOT_KEY_ROWS = "spark.paysieve.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Bounds what is collected. Any further key holds under a 4096th of the rows, which the ordinary
-# shuffle takes in its stride.
-MAX_HOT_KEYS = 4096
+# Hot keys are known by a hash below this, so what is collected is bounded however many there are.
+# An ordinary key that shares the slot of a hot one is split along with it, which does no harm.
+KEY_SLOTS = 1 << 20
 
 # Key sizes are estimated from a sample in which a key at the threshold shows up this often.
 _HITS_AT_THRESHOLD = 100
@@ -38,10 +40,10 @@ SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of some key columns. False if there are none."""
+    """The values of some key columns that have too many rows. False if there are none."""
 
     columns: Sequence[str]
-    # How often each key, by its hash, showed up in the sample; the heaviest comes first.
+    # How often the hot keys of each slot showed up in the sample.
     hits: Mapping[int, int] = field(default_factory=dict)
     # Into how many pieces the rows of all these keys together are split.
     pieces: int = 1
@@ -52,15 +54,19 @@ class HotKeys:
     @cached_property
     def condition(self) -> Column:
         """Whether a row has one of these keys; never null."""
-        return key_hash(self.columns).isin(list(self.hits))
+        return self._among(self.hits)
 
     @cached_property
     def salts(self) -> Column:
-        """The number of pieces for the row's key: its share of all pieces, or 1 if it is not hot."""
-        pieces_per_hit = self.pieces / sum(self.hits.values())
-        shares = [math.ceil(hits * pieces_per_hit) for hits in self.hits.values()]
-        by_hash = F.map_from_arrays(F.lit(list(self.hits)).cast("array<long>"), F.lit(shares))
-        return F.when(self.condition, by_hash[key_hash(self.columns)]).otherwise(1)
+        """The number of pieces for the row's key: 1 unless it is hot, and then its share as a power of two."""
+        pieces_per_hit, slots_by_share = self.pieces / sum(self.hits.values()), defaultdict(list)
+        for slot, hits in self.hits.items():
+            slots_by_share[1 << max(1, math.ceil(math.log2(hits * pieces_per_hit)))].append(slot)
+        return F.coalesce(*(F.when(self._among(slots), share) for share, slots in slots_by_share.items()), F.lit(1))
+
+    def _among(self, slots: Iterable[int]) -> Column:
+        # As SQL text, a long list reaches the JVM in one call.
+        return F.expr(f"{_slot_sql(self.columns)} IN ({', '.join(map(str, [-1, *slots]))})")
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -68,13 +74,18 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def one_salt(salts: Column | int) -> Column:
-    """A salt below ``salts`` from the task that read the row.
+def one_salt(rows: DataFrame, salts: Column | int) -> Column:
+    """A salt below ``salts`` from the row's times and numbers, or else its texts, and the task that read it.
 
-    Unlike a hash of the row it spreads exact copies too, and unlike a random number it comes out
-    the same when a lost task is run again.
+    The values spread a key that arrives in one task, and the task spreads exact copies. Unlike a
+    random number, it comes out the same when a lost task is run again.
     """
-    return F.spark_partition_id() % salts
+
+    def of_type(*types: type) -> list[str]:
+        return [column.name for column in rows.schema if isinstance(column.dataType, types)]
+
+    varying = of_type(TimestampType, LongType, DoubleType) or of_type(StringType)
+    return F.pmod(F.hash(F.spark_partition_id(), *varying), F.lit(salts))
 
 
 def every_salt(salts: Column | int) -> Column:
@@ -96,15 +107,15 @@ def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The hot keys that a :func:`thin_sample` reveals. Without keys, the table is one hot key."""
     spark = sample.sparkSession
     least_hits = min(_HITS_AT_THRESHOLD, hot_key_rows(spark)) if keys else 0
-    heaviest = (
-        sample.groupBy(key_hash(keys).alias("hash"))
+    slots = (
+        sample.groupBy(key_hash(keys), F.expr(_slot_sql(keys)).alias("slot"))
         .agg(F.count("*").alias("hits"))
         .where(F.col("hits") > least_hits)
-        .orderBy(F.desc("hits"))
-        .take(MAX_HOT_KEYS)
+        .groupBy("slot")
+        .sum("hits")
     )
     pieces = min(_MAX_PIECES, _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return HotKeys(tuple(keys), {row["hash"]: row["hits"] for row in heaviest}, pieces)
+    return HotKeys(tuple(keys), dict(slots.collect()), pieces)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -124,8 +135,8 @@ def lookup(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _join(rows, table, keys, how)
-    salts = hot.salts
-    return _join(rows.withColumn(SALT, one_salt(salts)), table.withColumn(SALT, every_salt(salts)), [*keys, SALT], how)
+    salted, repeated = rows.withColumn(SALT, one_salt(rows, hot.salts)), table.withColumn(SALT, every_salt(hot.salts))
+    return _join(salted, repeated, [*keys, SALT], how)
 
 
 @contextmanager
@@ -134,7 +145,7 @@ def repeated_lookup(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[
     hot = find_hot_keys(rows, keys)
     if hot:
         salts = hot.salts
-        rows, keys = rows.withColumn(SALT, one_salt(salts)), [*keys, SALT]
+        rows, keys = rows.withColumn(SALT, one_salt(rows, salts)), [*keys, SALT]
     with cached(rows.repartition(*keys).sortWithinPartitions(*keys)) as arranged:
         arranged.count()
 
@@ -144,6 +155,10 @@ def repeated_lookup(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[
         yield look_up
 
 
+def _slot_sql(keys: Sequence[str]) -> str:
+    return f"pmod(xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])}), {KEY_SLOTS})"
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     added = [name for name in table.columns if name not in keys]
     return rows.join(table, list(keys), how).select(*rows.columns, *added).drop(SALT)

@@ -1,4 +1,10 @@
-"""Joins of two streams. Their time bounds let Spark forget rows that can no longer match."""
+"""Joins of two streams. Their time bounds let Spark forget rows that can no longer match.
+
+A row that arrives more than ``lateness`` behind the newest one is ignored; awaiting the stream
+reports how many are. ``salts`` is over how many tasks one busy key is spread. The other side's rows
+are kept once per salt, so it trades state against balance. It must stay the same for the life of a
+checkpoint.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
-from paysieve.functions.times import HOUR, WEEK, interval_text, micros, shifted
+from paysieve.functions.times import HOUR, WEEK, micros, moved, shifted, watermark_lead, with_watermark
 from paysieve.functions.values import present
 from paysieve.operators.alerts import broken_rules
 from paysieve.operators.rules import GEO_ANOMALY, HIGH_AMOUNT, is_flagged
 from paysieve.operators.skew import every_salt, one_salt
 
-# Over how many tasks the rows of one transaction id are spread. Every report is kept once per salt,
-# so this trades state against balance. It must stay the same for the life of a checkpoint.
-SALTS = 16
+SALTS = 4
+LATENESS = WEEK
 
 # Dropping copies repeats nothing, so there a flood can be spread much further.
 _DISTINCT_SALTS = 4096
@@ -26,13 +31,16 @@ def escalations(
     events: DataFrame,
     rules: RuleConfig = DEFAULT_RULES,
     within: timedelta = HOUR,
-    lateness: timedelta = WEEK,
+    lateness: timedelta = LATENESS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Each payment from a high-risk country with each high amount of its user soon after it.
 
-    Resends are dropped before the join, so they add no pairs. The join key holds the period of time
-    as well as the user: a busy user is spread over tasks, and only nearby rows are compared.
+    Resends are dropped before the join, so they add no pairs. Besides the user, the join key holds
+    the period of time, so that only nearby rows are compared, and a hash of the high amount's id,
+    which spreads even one period of a busy user over tasks.
     """
+    lead = watermark_lead()
 
     def side(name: str, test: Column) -> DataFrame:
         time = f"{name}_time"
@@ -41,7 +49,7 @@ def escalations(
             F.col("transaction_id").alias(f"{name}_transaction_id"),
             F.col("event_time").alias(time),
         )
-        return _distinct(rows.withWatermark(time, interval_text(lateness)))
+        return _distinct(with_watermark(rows, time, lateness, lead))
 
     def period(time: str) -> Column:
         instant = F.unix_micros(time)
@@ -50,17 +58,18 @@ def escalations(
     reachable = F.array(period("geo_time"), period("geo_time") + micros(within))
     geo = side("geo", GEO_ANOMALY.matches(rules)).withColumn("geo_period", F.explode(reachable))
     high = side("high", HIGH_AMOUNT.matches(rules)).withColumn("high_period", period("high_time"))
-    pairs = geo.join(
-        high,
+    pairs = geo.withColumn("any_salt", every_salt(salts)).join(
+        high.withColumn("salt", F.pmod(F.hash("high_transaction_id"), F.lit(salts))),
         [
             F.col("geo_user") == F.col("high_user"),
             F.col("geo_period") == F.col("high_period"),
+            F.col("any_salt") == F.col("salt"),
             F.col("geo_transaction_id") != F.col("high_transaction_id"),
             F.col("high_time") > F.col("geo_time"),
             F.col("high_time") <= shifted("geo_time", within),
         ],
     )
-    return pairs.select(
+    return _moved_back(pairs, lead, "geo_time", "high_time").select(
         F.col("geo_user").alias("user_id"), "geo_transaction_id", "geo_time", "high_transaction_id", "high_time"
     )
 
@@ -70,7 +79,7 @@ def confirmed_alerts(
     reports: DataFrame,
     rules: RuleConfig = DEFAULT_RULES,
     within: timedelta = WEEK,
-    lateness: timedelta = WEEK,
+    lateness: timedelta = LATENESS,
     salts: int = SALTS,
 ) -> DataFrame:
     """Each row alert with each report that calls its transaction fraud ``within`` that time.
@@ -79,18 +88,19 @@ def confirmed_alerts(
     of one transaction does not pile up in one task's state. A row that breaks several rules is kept
     once, and becomes several alerts only after the join.
     """
-    flagged = (
-        events.where(present("transaction_id", "event_time") & is_flagged(rules))
-        .select(broken_rules(rules).alias("rule_names"), "transaction_id", "user_id", "event_time")
-        .withColumn("salt", one_salt(salts))
-        .withWatermark("event_time", interval_text(lateness))
+    lead = watermark_lead()
+    flagged = events.where(present("transaction_id", "event_time") & is_flagged(rules)).select(
+        broken_rules(rules).alias("rule_names"),
+        "transaction_id",
+        "user_id",
+        "event_time",
+        one_salt(events, salts).alias("salt"),
     )
-    confirmations = (
-        reports.where(present("transaction_id", "reported_at") & F.col("is_fraud"))
-        .withWatermark("reported_at", interval_text(lateness))
-        .select(F.col("transaction_id").alias("reported_id"), "report_id", "reported_at")
-        .withColumn("any_salt", every_salt(salts))
+    confirmations = reports.where(present("transaction_id", "reported_at") & F.col("is_fraud")).select(
+        F.col("transaction_id").alias("reported_id"), "report_id", "reported_at", every_salt(salts).alias("any_salt")
     )
+    flagged = with_watermark(flagged, "event_time", lateness, lead)
+    confirmations = with_watermark(confirmations, "reported_at", lateness, lead)
     matches = [
         F.col("transaction_id") == F.col("reported_id"),
         F.col("salt") == F.col("any_salt"),
@@ -98,10 +108,15 @@ def confirmed_alerts(
         F.col("reported_at") <= shifted("event_time", within),
     ]
     rule_name = F.explode(F.array_compact("rule_names")).alias("rule_name")
-    confirmed = flagged.join(confirmations, matches)
+    confirmed = _moved_back(flagged.join(confirmations, matches), lead, "event_time", "reported_at")
     return confirmed.select(rule_name, "transaction_id", "user_id", "event_time", "report_id", "reported_at")
 
 
+def _moved_back(rows: DataFrame, lead: int, *times: str) -> DataFrame:
+    return rows.withColumns({time: moved(time, -lead) for time in times})
+
+
 def _distinct(rows: DataFrame) -> DataFrame:
     """Drop copies in two steps, since a stream has no map-side step to thin them out."""
-    return rows.withColumn("salt", one_salt(_DISTINCT_SALTS)).dropDuplicates().drop("salt").dropDuplicates()
+    salted = rows.withColumn("salt", F.spark_partition_id() % _DISTINCT_SALTS)
+    return salted.dropDuplicates().drop("salt").dropDuplicates()

@@ -65,13 +65,14 @@ def test_lookup(spark, rows, table, how):
 
 
 @pytest.mark.usefixtures("eager_salting")
-def test_no_large_group_is_overlooked_when_there_are_more_than_can_be_listed(table, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    small, large = split_large_groups(table, ["key"])
-    assert set(column_of(large, "key")) == {"hot", None}
-    assert small.count() + large.count() == table.count()
+def test_no_hot_key_is_overlooked_however_many_there_are(spark):
+    rows = spark.range(6000 * 51 + 1).select((F.col("id") / 51).cast("long").alias("key"))
+    small, large = split_large_groups(rows, ["key"])
+    assert (column_of(small, "key"), large.count()) == ([6000], 6000 * 51)
+    assert large.agg(F.min(skew.find_hot_keys(rows, ["key"]).salts)).first()[0] > 1
 
 
+@pytest.mark.parametrize("tasks", [32, 2], ids=["scattered", "read by one task"])
 @pytest.mark.parametrize(
     "operation",
     [
@@ -83,10 +84,10 @@ def test_no_large_group_is_overlooked_when_there_are_more_than_can_be_listed(tab
     ],
     ids=["running", "running with ties", "running without keys", "totals", "lookup"],
 )
-def test_a_key_with_half_of_the_rows_is_spread_over_tasks(spark, operation):
+def test_a_key_with_half_of_the_rows_is_spread_over_tasks(spark, operation, tasks):
     size = 40_000
-    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    lopsided = spark.range(0, size, 1, 32).select(key.alias("key"), F.col("id").alias("value"))
+    key = F.when(F.col("id") % 2 == 0 if tasks > 2 else F.spark_partition_id() == 0, 0).otherwise(F.col("id"))
+    lopsided = spark.range(0, size, 1, tasks).select(key.alias("key"), F.col("id").alias("value"))
     plain_shuffles = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with scoped_conf(spark, {skew.HOT_KEY_ROWS: "1000", **plain_shuffles}):
         loads = operation(lopsided).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("sum")).collect()
