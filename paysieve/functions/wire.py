@@ -22,6 +22,9 @@ _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 
+# Outside of strings: a spelling of infinity that Spark's parser knows, but the wire format does not.
+_FOREIGN_INFINITY = r'^(?:[^"+I]++|"(?:[^"\\]++|\\.)*+"|\+(?!I)|I(?!NF))*+[+I]'
+
 # JSON type by the first three letters of the SQL type of a variant; all others are numbers.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "null"}
 
@@ -39,6 +42,12 @@ def parse_json(text: Column | str, schema: DataType | str, **options: str) -> Co
     return F.from_json(text, schema, {**_READ_OPTIONS, **options})
 
 
+def in_wire_format(text: Column | str) -> Column:
+    """The text, or null if it holds a bare ``+INF``, ``-INF`` or ``+Infinity``."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(~((text.contains("INF") | text.contains("+I")) & text.rlike(_FOREIGN_INFINITY)), text)
+
+
 def parse_time(text: Column) -> Column:
     """Read a full date and time, in UTC unless it names an offset; anything else is null.
 
@@ -61,7 +70,7 @@ def is_json_object(text: Column | str) -> Column:
 
     The parser forgives a syntax error inside a field that it was asked for, so it is asked for none.
     """
-    complaint = parse_json(text, "_complaint string", columnNameOfCorruptRecord="_complaint")
+    complaint = parse_json(in_wire_format(text), "_complaint string", columnNameOfCorruptRecord="_complaint")
     return complaint.eqNullSafe(F.struct(F.lit(None).cast("string").alias("_complaint")))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType, TimestampType, VariantType
 
-from paysieve.functions.wire import is_json_object, parse_json, parse_time, utf8_text
+from paysieve.functions.wire import in_wire_format, is_json_object, parse_json, parse_time, utf8_text
 from paysieve.schemas import EVENT, wire_name
 
 # The two readings of a payload, and the field in which the first keeps the text if it had trouble.
@@ -49,20 +51,23 @@ def _readings(text: str, fields: StructType) -> Column:
 
     The few payloads that give the parser trouble get a second look, for two reasons. It takes a syntax
     error inside a value for a mere wrong type. And when a repeated name ends with an unreadable value,
-    it keeps the earlier one; only an untyped reading shows what really came last.
+    it keeps the earlier one; only an untyped reading shows what really came last. So do those with an
+    infinite value, because the parser takes more quoted spellings of it than the wire format has.
     """
     typed, untyped = StructType(), StructType()
     for field in fields:
         typed.add(wire_name(field.name), StringType() if field.dataType == TimestampType() else field.dataType)
         if field.dataType in _READABLE:
             untyped.add(wire_name(field.name), VariantType())
+    numbers = [wire_name(field.name) for field in fields if field.dataType == DoubleType()]
 
     def with_second_look(payload: Column) -> Column:
         damaged = payload[_DAMAGED]
         if_complete = F.when(damaged.isNull() | is_json_object(damaged), payload)
-        return F.struct(if_complete.alias(_TYPED), parse_json(damaged, untyped).alias(_UNTYPED))
+        doubtful = F.coalesce(damaged, *(F.when(F.abs(payload[name]) == math.inf, F.col(text)) for name in numbers))
+        return F.struct(if_complete.alias(_TYPED), parse_json(doubtful, untyped).alias(_UNTYPED))
 
-    first_look = parse_json(text, typed.add(_DAMAGED, StringType()), columnNameOfCorruptRecord=_DAMAGED)
+    first_look = parse_json(in_wire_format(text), typed.add(_DAMAGED, StringType()), columnNameOfCorruptRecord=_DAMAGED)
     return F.transform(F.array(first_look), with_second_look)
 
 
@@ -72,5 +77,5 @@ def _value_of(field: StructField) -> Column:
         return parse_time(payload[name])
     if field.dataType in _READABLE:
         last_is_readable = F.to_json(F.col(_UNTYPED)[name]).rlike(_READABLE[field.dataType])
-        return F.when(payload[_DAMAGED].isNull() | last_is_readable, payload[name])
+        return F.when(F.col(_UNTYPED).isNull() | last_is_readable, payload[name])
     return payload[name]

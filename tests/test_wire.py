@@ -23,6 +23,10 @@ DECODINGS = {
         ('"NaN"', NAN),
         ("-Infinity", -math.inf),
         ('"Infinity"', math.inf),
+        ('"+INF"', None),
+        ('"-INF"', None),
+        ('"+Infinity"', None),
+        ("1e+2", 100.0),
         ('"12.5"', None),
         ("true", None),
         ("[1, 2]", None),
@@ -65,6 +69,13 @@ def test_a_field_decodes_by_its_type_and_spoils_no_other(spark, field):
     assert_same_rows(decoded, [(offset, value, True, "c") for offset, (_, value) in enumerate(DECODINGS[field])])
 
 
+def test_only_the_wire_formats_infinities_may_stand_bare(spark):
+    values = ["+INF", "-INF", "+Infinity", "[1, +INF]", "Infinity", r'"a \" +INF"', '"INF", "n": -Infinity']
+    texts = [f'{{"transaction_id": "t", "{name}": {value}}}' for value in values for name in ("amount", "note")]
+    decoded = rows_of(decode_messages(frame(spark, messages(texts), MESSAGE)), "msg_offset", "accepted")
+    assert [accepted for _, accepted in decoded] == [False] * 8 + [True] * 6
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     decoded = decode_messages(frame(spark, messages([b'{"transaction_id": "a\xffb"}']), MESSAGE))
     assert rows_of(decoded, "transaction_id", "raw_value") == [("a�b", '{"transaction_id": "a�b"}')]
