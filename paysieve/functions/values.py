@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+import sys
 from collections.abc import Mapping
 from functools import reduce
 
@@ -25,14 +26,21 @@ def money(amount: Column | str) -> Column:
     """The amount as an exact decimal, rounded to cents with halves away from zero.
 
     Sums of these do not depend on the order of rows, so a comparison at a threshold comes out the
-    same on every run. Null for NaN, infinities and magnitudes from 1e24 on.
+    same on every run. Null for NaN, infinities and :func:`is_oversized` amounts.
     """
     return finite(amount).try_cast(MONEY)
 
 
-def is_money(amount: Column | str) -> Column:
-    """Whether :func:`money` gives a value, without the cost of converting it; never null."""
-    return is_true(F.abs(amount) < _MONEY_LIMIT)
+def is_oversized(amount: Column | str) -> Column:
+    """Whether the amount is finite, but too large for :func:`money`. As a filter, it reaches the scan."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return amount.between(_MONEY_LIMIT, sys.float_info.max) | amount.between(-sys.float_info.max, -_MONEY_LIMIT)
+
+
+def money_total(amount: Column) -> Column:
+    """The sum of the finite amounts as a double, 0 without any; exact to the cent unless one is oversized."""
+    ordinary, oversized = F.sum(money(amount)).cast("double"), F.sum(F.when(is_oversized(amount), amount))
+    return F.coalesce(ordinary, F.lit(0.0)) + F.coalesce(oversized, F.lit(0.0))
 
 
 def known_country(country: Column | str) -> Column:

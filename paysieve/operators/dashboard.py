@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
-from paysieve.functions.times import HOUR, floor_time, utc_date
-from paysieve.functions.values import finite, is_money, money, present
+from paysieve.functions.times import DAY, HOUR, floor_time, micros, utc_date
+from paysieve.functions.values import finite, money_total, present
 from paysieve.operators.alerts import rule_matches, severity
 from paysieve.operators.labels import with_verdict
-from paysieve.operators.rules import is_flagged
+from paysieve.operators.rules import FLAG_COLUMNS, is_flagged
 
 # Upper bounds of all amount bins but the last.
 AMOUNT_BIN_BOUNDS = (10, 50, 100, 250, 500, 1000)
@@ -60,19 +60,30 @@ def merchant_risk(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataF
     )
 
 
+def weekly_pattern(flagged: DataFrame) -> DataFrame:
+    """Traffic and flags per UTC hour of the week, from Monday as day 1, for a batch or stream of flagged rows."""
+    day_of_week = F.weekday(utc_date("event_time")) + 1
+    hour_of_day = F.floor(F.pmod(F.unix_micros("event_time"), F.lit(micros(DAY))) / micros(HOUR)).cast("int")
+    return (
+        flagged.groupBy(day_of_week.alias("day_of_week"), hour_of_day.alias("hour_of_day"))
+        .agg(F.count("*").alias("txn_count"), F.count_if(F.greatest(*FLAG_COLUMNS)).alias("flagged_count"))
+        .withColumn("flag_rate", F.col("flagged_count") / F.col("txn_count"))
+    )
+
+
 def fraud_losses(events: DataFrame, reports: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per date and currency: the fraud that the row rules caught and missed, and the honest money held up.
 
     Only positive amounts count, and a resent payment counts once. The latest verdict goes before the
     row's own label, and a row with neither is taken as honest.
     """
-    payments = events.where(is_money("amount") & (F.col("amount") > 0)).select(
+    payments = events.where(finite("amount") > 0).select(
         "transaction_id", "event_time", "currency", "amount", "is_fraud", is_flagged(rules).alias("flagged")
     )
     fraud, flagged = F.coalesce("verdict", "is_fraud", F.lit(False)), F.col("flagged")
 
     def amount_of(kind: Column) -> Column:
-        return F.sum(F.when(kind, money("amount")).otherwise(0)).cast("double")
+        return money_total(F.when(kind, F.col("amount")))
 
     return (
         with_verdict(payments, reports)

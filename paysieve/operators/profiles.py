@@ -10,7 +10,7 @@ from paysieve.functions.times import BEGINNING_OF_TIME
 from paysieve.functions.values import finite, is_true, known_country, present
 from paysieve.operators.rules import is_spike
 from paysieve.operators.running import Ties, highest, lowest, with_running
-from paysieve.operators.skew import lookup
+from paysieve.operators.skew import HotKeys, lookup
 from paysieve.schemas import PROFILE_CHANGE
 
 # In the order in which they rank a user's changes, followed by what a change says.
@@ -87,10 +87,12 @@ def with_profile_as_of(events: DataFrame, profiles: DataFrame, changes: DataFram
     return judged.select(*events.columns, "_in_force.change_id", "_in_force.avg_amount")
 
 
-def check_against_profiles(events: DataFrame, profiles: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def check_against_profiles(
+    events: DataFrame, profiles: DataFrame, rules: RuleConfig = DEFAULT_RULES, hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``has_profile``, its ``avg_amount``, ``spike_flag`` against that, and ``away_flag``."""
     stored = profiles.select("user_id", "avg_amount", "home_country", F.lit(True).alias("has_profile"))
-    return lookup(events, stored, ["user_id"]).select(
+    return lookup(events, stored, ["user_id"], hot=hot).select(
         *events.columns,
         is_true(F.col("has_profile")).alias("has_profile"),
         "avg_amount",

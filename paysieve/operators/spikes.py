@@ -1,52 +1,40 @@
 """The spike rule against averages that come from history instead of from the client.
 
 Amounts are rounded to cents and summed as decimals, and a mean is never divided out before it is
-compared, so an amount at exactly the allowed multiple is never flagged by a rounding error.
+compared, so an amount at exactly the allowed multiple is never flagged by a rounding error. Every
+finite amount counts, however large it is.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
+from paysieve.functions.sums import AmountSums
 from paysieve.functions.times import WEEK, arrival_and_expiry
-from paysieve.functions.values import is_money, is_true, money, present
+from paysieve.functions.values import finite, present
 from paysieve.operators.running import Ties, split_large_groups, total, with_running
 from paysieve.operators.skew import find_hot_keys, lookup
 from paysieve.session import materialize
 
-_KEPT_TOTALS = "struct<kept_count: long, kept_sum: decimal(38,2)>"
-
-
-def exceeds_mean(amount: Column, amount_sum: Column, count: Column, rules: RuleConfig = DEFAULT_RULES) -> Column:
-    """Whether a decimal amount is above the allowed multiple of ``amount_sum / count``; never null."""
-    multiplier = Fraction(str(rules.amount_spike_multiplier))
-    return is_true(amount * count * multiplier.denominator > amount_sum * multiplier.numerator)
-
-
-def mean_of(amount_sum: Column, count: Column) -> Column:
-    """The mean as a double; null if nothing was counted."""
-    return F.try_divide(amount_sum.cast("double"), count)
-
 
 def with_prior_average(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Add ``prior_count``, ``prior_avg`` and ``spike_flag`` from the user's strictly earlier rows.
 
     Rows without a user, a time or a finite amount have no history and are in nobody's history.
     """
-    usable = _is_usable()
-    folds = {"prior_count": total(F.lit(1)), "_sum": total(money("amount"))}
+    usable, sums = _is_usable(), AmountSums.for_amounts_in(events)
+    amount, count = F.col("amount"), F.col("prior_count")
+    folds = {name: total(value) for name, value in {"prior_count": F.lit(1), **sums.parts(amount)}.items()}
     judged = with_running(events.where(usable), ["user_id"], F.unix_micros("event_time"), folds, Ties.EXCLUDE)
-    count, amount_sum = F.col("prior_count"), F.col("_sum")
     return judged.unionByName(events.where(~usable), allowMissingColumns=True).select(
         *events.columns,
         F.coalesce(count, F.lit(0)).alias("prior_count"),
-        mean_of(amount_sum, count).alias("prior_avg"),
-        exceeds_mean(money("amount"), amount_sum, count, rules).alias("spike_flag"),
+        sums.mean(count).alias("prior_avg"),
+        sums.is_exceeded(amount, rules.amount_spike_multiplier, count).alias("spike_flag"),
     )
 
 
@@ -57,13 +45,13 @@ def trailing_spikes(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, span:
     here every payment is taken back out when it expires, so one running sum serves all rows.
     """
     line = events.where(_is_usable()).select("*", arrival_and_expiry("event_time", span))
-    arrives, amount = F.col("_step") == 1, money("amount")
-    folds = {"trailing_count": total(F.col("_step")), "_sum": total(F.when(arrives, amount).otherwise(-amount))}
-    count, amount_sum = F.col("trailing_count"), F.col("_sum")
+    sums, amount, count = AmountSums.for_amounts_in(events), F.col("amount"), F.col("trailing_count")
+    step = F.col("_step")
+    folds = {name: total(value) for name, value in {"trailing_count": step, **sums.parts(amount * step)}.items()}
     return (
         with_running(line, ["user_id"], F.col("_at"), folds, Ties.EXCLUDE)
-        .where(arrives & exceeds_mean(amount, amount_sum, count, rules))
-        .select(*events.columns, count, mean_of(amount_sum, count).alias("trailing_avg"))
+        .where((step == 1) & sums.is_exceeded(amount, rules.amount_spike_multiplier, count))
+        .select(*events.columns, count, sums.mean(count).alias("trailing_avg"))
     )
 
 
@@ -74,43 +62,45 @@ def spike_free_averages(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) ->
     """
     if rules.amount_spike_multiplier < 1:
         raise ValueError("a multiplier below 1 would remove every amount")
-    counted = events.where(present("user_id") & (F.col("amount") >= 0.01) & is_money("amount"))
-    small, large = split_large_groups(counted.select("user_id", money("amount").alias("amount")), ["user_id"])
-    settled = _settle_in_one_walk(small, rules)
+    counted = events.where(present("user_id") & (finite("amount") >= 0.01)).select("user_id", "amount")
+    sums = AmountSums.for_amounts_in(counted)
+    small, large = split_large_groups(counted, ["user_id"])
+    settled = _settle_in_one_walk(small, sums, rules.amount_spike_multiplier)
     if large is not None:
-        settled = settled.unionByName(_settle_pass_by_pass(large, rules))
+        settled = settled.unionByName(_settle_pass_by_pass(large, sums, rules.amount_spike_multiplier))
     return settled.select(
         "user_id",
         "kept_count",
         (F.col("all_count") - F.col("kept_count")).alias("removed_count"),
-        mean_of(F.col("kept_sum"), F.col("kept_count")).alias("clean_avg"),
+        sums.mean(F.col("kept_count")).alias("clean_avg"),
         "rounds",
     )
 
 
 def _is_usable() -> Column:
-    return present("user_id", "event_time") & is_money("amount")
+    return present("user_id", "event_time") & finite("amount").isNotNull()
 
 
-def _settle_in_one_walk(amounts: DataFrame, rules: RuleConfig) -> DataFrame:
+def _settle_in_one_walk(amounts: DataFrame, sums: AmountSums, multiplier: float) -> DataFrame:
     """Walk down from the greatest amount: removing a spike only ever lowers the bar for the next.
 
     A new pass begins wherever an amount falls that survived the totals at the last pass's start.
     """
+    totals_type = f"struct<kept_count: long, {', '.join(f'{name}: decimal(38,2)' for name in sums.names)}>"
 
-    def totals(count: Column, amount_sum: Column) -> Column:
-        return F.struct(count.alias("kept_count"), amount_sum.alias("kept_sum"))
+    def totals(*fields: Column) -> Column:
+        return F.struct(*fields).cast(totals_type)
 
     def state(kept: Column, pass_start: Column, rounds: Column) -> Column:
-        kept, pass_start = kept.cast(_KEPT_TOTALS), pass_start.cast(_KEPT_TOTALS)
-        return F.struct(kept.alias("kept"), pass_start.alias("pass_start"), rounds.alias("rounds"))
+        return F.struct(kept.alias("kept"), pass_start.cast(totals_type).alias("pass_start"), rounds.alias("rounds"))
 
     def falls(amount: Column, against: Column) -> Column:
-        return exceeds_mean(amount, against["kept_sum"], against["kept_count"], rules)
+        return sums.is_exceeded(amount, multiplier, against["kept_count"], against)
 
     def step(before: Column, amount: Column) -> Column:
         kept, pass_start, rounds = before["kept"], before["pass_start"], before["rounds"]
-        without = totals(kept["kept_count"] - 1, kept["kept_sum"] - amount)
+        less = (kept[name] - F.coalesce(part, F.lit(0)) for name, part in sums.parts(amount).items())
+        without = totals(kept["kept_count"] - 1, *less)
         return (
             F.when(~falls(amount, kept), before)
             .when(falls(amount, pass_start), state(without, pass_start, rounds))
@@ -118,26 +108,27 @@ def _settle_in_one_walk(amounts: DataFrame, rules: RuleConfig) -> DataFrame:
         )
 
     users = amounts.groupBy("user_id").agg(
-        totals(F.count("*"), F.sum("amount")).alias("all"),
+        totals(F.count("*"), *map(F.sum, sums.parts(F.col("amount")).values())).alias("all"),
         F.sort_array(F.collect_list("amount"), asc=False).alias("amounts"),
     )
     walked = users.withColumn("end", F.aggregate("amounts", state(F.col("all"), F.lit(None), F.lit(0)), step))
     return walked.select("user_id", F.col("all.kept_count").alias("all_count"), "end.kept.*", "end.rounds")
 
 
-def _settle_pass_by_pass(amounts: DataFrame, rules: RuleConfig) -> DataFrame:
+def _settle_pass_by_pass(amounts: DataFrame, sums: AmountSums, multiplier: float) -> DataFrame:
     """For users with too many amounts for one task: one aggregation of their histograms per pass."""
 
     def totals(kept: Column) -> list[Column]:
         copies = F.when(kept, F.col("copies"))
-        return [F.sum(copies).alias("kept_count"), F.sum(F.col("amount") * copies).alias("kept_sum")]
+        parts = sums.parts(F.col("amount")).items()
+        return [F.sum(copies).alias("kept_count"), *(F.sum(part * copies).alias(name) for name, part in parts)]
 
     histogram = materialize(amounts.groupBy("user_id", "amount").agg(F.count("*").alias("copies")))
     hot = find_hot_keys(histogram, ["user_id"])
     users = histogram.groupBy("user_id").agg(
         F.sum("copies").alias("all_count"), *totals(F.lit(True)), F.lit(0).alias("rounds")
     )
-    survives = ~exceeds_mean(F.col("amount"), F.col("kept_sum"), F.col("kept_count"), rules)
+    survives = ~sums.is_exceeded(F.col("amount"), multiplier, F.col("kept_count"))
     removed_more = F.sum(F.when(survives, F.col("copies"))) < F.max("kept_count")
     passes = 0
     while True:

@@ -12,8 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
-from paysieve.functions.times import HOUR, arrival_and_expiry, floor_time, interval_text, shifted
-from paysieve.functions.values import finite, money, present
+from paysieve.functions.times import (
+    HOUR,
+    arrival_and_expiry,
+    floor_time,
+    interval_text,
+    moved,
+    shifted,
+    watermark_lead,
+    with_watermark,
+)
+from paysieve.functions.values import finite, money_total, present
 from paysieve.operators.rules import HIGH
 from paysieve.operators.running import Ties, total, with_running, with_totals
 from paysieve.session import materialize
@@ -28,20 +37,23 @@ def window_start(rules: RuleConfig = DEFAULT_RULES) -> Column:
     return floor_time("event_time", rules.velocity_window).alias("window_start")
 
 
-def velocity_windows(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, slide: timedelta | None = None) -> DataFrame:
-    """Every user and window with more transactions than the threshold.
+def velocity_windows(
+    events: DataFrame, rules: RuleConfig = DEFAULT_RULES, slide: timedelta | None = None, **aggregates: Column
+) -> DataFrame:
+    """Every user and window with more transactions than the threshold, and any further ``aggregates`` of these.
 
     With ``slide``, a window starts that often and windows overlap. On a stream, a window is emitted
     and forgotten once the watermark has passed its end; rows that arrive for it later are ignored.
     """
-    window = F.window("event_time", interval_text(rules.velocity_window), interval_text(slide or rules.velocity_window))
+    step = slide or rules.velocity_window
+    lead = watermark_lead(step) if events.isStreaming else 0
     return (
-        events.withWatermark("event_time", interval_text(rules.velocity_watermark))
-        .groupBy("user_id", window.alias("span"))
-        .agg(F.count("*").alias("transaction_count"))
+        with_watermark(events, "event_time", rules.velocity_watermark, lead)
+        .groupBy("user_id", F.window("event_time", interval_text(rules.velocity_window), interval_text(step)))
+        .agg(F.count("*").alias("transaction_count"), *(column.alias(name) for name, column in aggregates.items()))
         .where(F.col("transaction_count") > rules.velocity_threshold)
-        .select("user_id", "transaction_count", "span.*")
-        .toDF(*VELOCITY_COLUMNS)
+        .withColumns({"window_start": moved("window.start", -lead), "window_end": moved("window.end", -lead)})
+        .select(*VELOCITY_COLUMNS, *aggregates)
     )
 
 
@@ -51,15 +63,16 @@ def burst_sessions(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> Data
     A run goes on while a user's payments are at most one window length apart, and ends that long
     after the last of them.
     """
+    lead = watermark_lead() if events.isStreaming else 0
     return (
-        events.withWatermark("event_time", interval_text(rules.velocity_watermark))
+        with_watermark(events, "event_time", rules.velocity_watermark, lead)
         .groupBy("user_id", F.session_window("event_time", interval_text(rules.velocity_window)))
         .agg(F.count("*").alias("transaction_count"), F.max(finite("amount")).alias("max_amount"))
         .where(F.col("transaction_count") > rules.velocity_threshold)
         .select(
             "user_id",
-            F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
+            moved("session_window.start", -lead).alias("session_start"),
+            moved("session_window.end", -lead).alias("session_end"),
             "transaction_count",
             "max_amount",
         )
@@ -123,7 +136,7 @@ def split_payments(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> Data
         .groupBy("user_id", "merchant_id", window_start(rules), "transaction_id")
         .agg(F.max(amount).alias("amount"))
         .groupBy(*purchase)
-        .agg(F.count("*").alias("payment_count"), F.sum(money("amount")).cast("double").alias("total_amount"))
+        .agg(F.count("*").alias("payment_count"), money_total(amount).alias("total_amount"))
         .where(F.col("total_amount") > rules.high_amount_threshold)
     )
 

@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
+from paysieve.functions.sums import AmountSums
 from paysieve.functions.times import END_OF_TIME
-from paysieve.functions.values import is_money, money, present
+from paysieve.functions.values import finite, is_oversized, money, present
 from paysieve.operators.decode import accepted_transactions, event_fields
 from paysieve.operators.geography import located
 from paysieve.operators.profiles import check_against_profiles
 from paysieve.operators.running import Ties, highest, total, with_running, with_totals
-from paysieve.operators.spikes import exceeds_mean, mean_of
+from paysieve.operators.skew import HotKeys
 from paysieve.schemas import POSITION
-from paysieve.session import cached
-from paysieve.sources.tables import Receipt, Table
+from paysieve.session import cached, materialize
+from paysieve.sources.tables import ParquetTable, Receipt, Table
 from paysieve.streaming.runner import StreamRun
 
+# Up to this many users of a micro-batch, and then their profiles, are broadcast, so that nothing large is shuffled.
+MAX_BROADCAST_USERS = 1_000_000
+
 
 def start_profile_checks(
     messages: DataFrame,
@@ -34,13 +38,18 @@ def start_profile_checks(
     table: Table,
     run: StreamRun,
     rules: RuleConfig = DEFAULT_RULES,
+    max_broadcast: int = MAX_BROADCAST_USERS,
 ) -> StreamingQuery:
-    """Check each accepted message against the profile store, read afresh for every micro-batch."""
+    """Check each accepted message against the profile store, read afresh and cut to the users of each micro-batch."""
     identity = [*POSITION, "transaction_id", "user_id"]
 
     def store(batch: DataFrame, receipt: Receipt) -> None:
         with cached(batch):
-            table.append(check_against_profiles(batch, read_profiles(), rules).drop("amount", "country"), receipt)
+            users, profiles, hot = materialize(batch.select("user_id").distinct()), read_profiles(), None
+            if users.count() <= max_broadcast:
+                profiles = F.broadcast(profiles.join(F.broadcast(users), "user_id", "left_semi"))
+                hot = HotKeys(["user_id"])
+            table.append(check_against_profiles(batch, profiles, rules, hot).drop("amount", "country"), receipt)
 
     transactions = accepted_transactions(messages, event_fields("user_id", "amount", "country"))
     return run.each_batch(transactions.select(*identity, "amount", "country"), store)
@@ -72,25 +81,30 @@ def start_running_average_alerts(
     The stream must deliver rows in that order, and rows of the same instant together.
     """
     columns = ["transaction_id", "user_id", "received_at", "amount"]
+    amount, count = F.col("amount"), F.col("prior_count")
+    # The rare amounts that are too large for the state's decimal are kept beside it.
+    oversized = ParquetTable(events.sparkSession, f"{run.checkpoint}/oversized_amounts")
 
     def store(batch: DataFrame, receipt: Receipt) -> None:
-        # The state already includes this batch. Going back in time from it and taking out each
-        # payment on the way leaves exactly the history of that payment.
-        backwards = -F.coalesce(F.unix_micros("received_at"), F.lit(END_OF_TIME))
-        folds = {
-            "prior_count": total(F.coalesce("total_count", F.lit(-1))),
-            "prior_sum": total(F.coalesce("total_sum", -money("amount"))),
-        }
-        count, amount_sum = F.col("prior_count"), F.col("prior_sum")
         with cached(batch):
-            batch.count()
-            spikes = with_running(batch, ["user_id"], backwards, folds, Ties.INCLUDE).where(
-                exceeds_mean(money("amount"), amount_sum, count, rules)
+            if (new := batch.where(is_oversized(amount))).count():
+                oversized.append(new.select("user_id", "amount"), receipt)
+            line, sums = batch.withColumn("change", -amount), AmountSums()
+            if oversized.exists():
+                sums = AmountSums.for_amounts_in(oversized.read())
+                line = line.unionByName(oversized.read().toDF("user_id", "change"), allowMissingColumns=True)
+            # The state already includes this batch. Going back in time from it and taking out each
+            # payment on the way leaves exactly the history of that payment.
+            changes = sums.parts(F.col("change"))
+            changes["_sum"] = F.coalesce("total_sum", changes["_sum"])
+            changes["prior_count"] = F.coalesce("total_count", F.when(present("amount"), -1))
+            backwards = -F.coalesce(F.unix_micros("received_at"), F.lit(END_OF_TIME))
+            folds = {name: total(change) for name, change in changes.items()}
+            spikes = with_running(line, ["user_id"], backwards, folds, Ties.INCLUDE).where(
+                sums.is_exceeded(amount, rules.amount_spike_multiplier, count)
             )
-            table.append(spikes.select(*columns, count, mean_of(amount_sum, count).alias("prior_avg")), receipt)
+            table.append(spikes.select(*columns, count, sums.mean(count).alias("prior_avg")), receipt)
 
-    counted = events.where(present("user_id") & is_money("amount")).select(*columns)
-    totals = counted.groupBy("user_id").agg(
-        F.count("*").alias("total_count"), F.sum(money("amount")).alias("total_sum")
-    )
+    counted = events.where(present("user_id") & finite(amount).isNotNull()).select(*columns)
+    totals = counted.groupBy("user_id").agg(F.count("*").alias("total_count"), F.sum(money(amount)).alias("total_sum"))
     return run.each_batch(counted.unionByName(totals, allowMissingColumns=True), store, mode="update")
