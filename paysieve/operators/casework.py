@@ -5,6 +5,7 @@ Only rows with a user and an event time take part; repeated rows alert again.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,18 +27,16 @@ _CHANNEL = ["user_id", "rule_name"]
 def alert_cases(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, gap: timedelta = HOUR) -> DataFrame:
     """Bundle a user's alerts into one case while neighbours in time are at most ``gap`` apart.
 
-    A velocity alert counts at its window's end. All alerts of one window share a case, so only one
-    summary per window is put in order: the calendar bounds a user's rows, whatever their traffic.
+    A velocity alert counts at its window's end. Alerts within ``gap`` share a case, so only summaries
+    of such spans are put in order: the calendar bounds a user's rows, whatever their traffic.
     """
-    if gap < rules.velocity_window:
-        raise ValueError("the gap between cases must be at least one velocity window")
-    velocity_time = F.when(F.col(VELOCITY_RULE) > 0, shifted("window_start", rules.velocity_window))
-    in_order = Window.partitionBy("user_id").orderBy("window_start")
+    if gap <= timedelta(0):
+        raise ValueError("the gap between cases must be positive")
+    in_order = Window.partitionBy("user_id").orderBy("first", "last")
+    reach = F.max(shifted("last", gap)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        alerts_per_window(events, rules)
-        .withColumn("first", F.least("first_flagged", velocity_time))
-        .withColumn("last", F.greatest("last_flagged", velocity_time))
-        .withColumn("opens_case", F.col("first") > F.lag(shifted("last", gap)).over(in_order))
+        _alert_summaries(events, rules, gap)
+        .withColumn("opens_case", F.col("first") > reach)
         .withColumn("case_number", F.count_if("opens_case").over(in_order))
         .groupBy("user_id", "case_number")
         .agg(
@@ -51,6 +50,19 @@ def alert_cases(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, gap: timed
     )
 
 
+def _alert_summaries(events: DataFrame, rules: RuleConfig, gap: timedelta) -> DataFrame:
+    """Alert counts of spans no longer than ``gap``, with the times of their ``first`` and ``last`` alert."""
+    summaries = alerts_per_window(events, rules)
+    if gap < rules.velocity_window:
+        windows = summaries.select("user_id", "window_start", VELOCITY_RULE).where(F.col(VELOCITY_RULE) > 0)
+        rows = alerts_per_window(events, replace(rules, velocity_window=gap)).drop(VELOCITY_RULE)
+        summaries = rows.where(present("first_flagged")).unionByName(windows, True).fillna(0, list(SEVERITIES))
+    velocity_time = F.when(F.col(VELOCITY_RULE) > 0, shifted("window_start", rules.velocity_window))
+    return summaries.withColumns(
+        {"first": F.least("first_flagged", velocity_time), "last": F.greatest("last_flagged", velocity_time)}
+    )
+
+
 def top_alerted_users(events: DataFrame, rules: RuleConfig = DEFAULT_RULES, per_day: int = 10) -> DataFrame:
     """Each UTC day's users with the most alerts; ties go to more severe alerts, then the user id."""
     ranking = Window.partitionBy("alert_date").orderBy(F.desc("alert_count"), F.desc("high_count"), "user_id")

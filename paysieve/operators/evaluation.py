@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.times import floor_time, micros
 from paysieve.functions.values import finite, is_true, present
-from paysieve.operators.rules import ROW_RULES, is_flagged
+from paysieve.operators.rules import AMOUNT_SPIKE, GEO_ANOMALY, HIGH_AMOUNT, ROW_RULES, is_flagged
 from paysieve.operators.running import Ties, highest, total, with_running
 from paysieve.operators.velocity import VELOCITY_RULE, window_start
 from paysieve.session import materialize
 
 ANY_RULE = "any_rule"
 
-# Keeps the counters of one scan within what Spark compiles into a single function.
-_SETTINGS_PER_SCAN = 16
-_BACKTEST_SCHEMA = "setting_id long, rule_name string, alert_count long, fraud_count long"
+# A backtest takes this many different values of a parameter, at most, into one scan of the history.
+VALUES_PER_SCAN = 4096
 
 
 def rule_overlap(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -142,74 +141,83 @@ def lateness_tradeoff(
     return windows.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
-def candidate_rules(settings: DataFrame) -> Iterator[tuple[int, RuleConfig]]:
-    """Read a table of candidate settings. Nulls, and windows under a minute, take the default."""
-    for row in settings.toLocalIterator():
-        values = row.asDict()
-        setting_id, minutes = values.pop("setting_id"), values.pop("velocity_window_minutes")
-        if minutes is not None and minutes >= 1:
-            values["velocity_window"] = f"{minutes} minutes"
-        if values["geo_risk_countries"] is not None:
-            values["geo_risk_countries"] = [code for code in values["geo_risk_countries"] if code is not None]
-        yield setting_id, RuleConfig.from_mapping(values)
+def backtest(events: DataFrame, settings: DataFrame, values_per_scan: int = VALUES_PER_SCAN) -> DataFrame:
+    """Alerts, and alerts on fraud, per candidate of ``settings`` and rule.
 
+    Nulls, and windows under a minute, take the default. History is scanned once per rule and reduced
+    to counts for the different values of that rule's parameter. The settings are joined to these counts.
+    """
+    defaults, minutes = DEFAULT_RULES, F.col("velocity_window_minutes")
+    countries = F.coalesce("geo_risk_countries", F.lit(list(defaults.geo_risk_countries)))
+    amount, is_fraud = F.col("amount"), is_true(F.col("is_fraud"))
 
-def backtest(events: DataFrame, candidates: Mapping[int, RuleConfig]) -> DataFrame:
-    """Alerts, and alerts on fraud, per candidate and rule.
+    def candidates(value: Column, threshold: Column = F.lit(0)) -> DataFrame:
+        return settings.select("setting_id", value.alias("value"), threshold.alias("threshold"))
 
-    The candidates run through the very expressions of the live rules, as counters side by side in
-    shared scans, so the history is neither joined to them nor read once for each.
-    """
-    pending, reports = iter(candidates.items()), []
-    while group := dict(islice(pending, _SETTINGS_PER_SCAN)):
-        reports += [_backtest_row_rules(events, group), _backtest_velocity(events, group)]
-    if not reports:
-        return events.sparkSession.createDataFrame([], _BACKTEST_SCHEMA)
-    return reduce(DataFrame.unionByName, reports)
+    def setting(name: str) -> Column:
+        return F.coalesce(name, F.lit(getattr(defaults, name)))
+
+    def in_blocks(wanted: DataFrame, alerts: Callable[[list], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        values, blocks = (value for (value,) in wanted.select("value").distinct().toLocalIterator()), []
+        while block := list(islice(values, values_per_scan)):
+            blocks.append(block)
+        return wanted, reduce(DataFrame.union, map(alerts, blocks or [[1]]))
 
+    def exceeding(limit: Callable[[Column], Column]) -> Callable[[list], DataFrame]:
+        return lambda values: events.select(
+            F.explode(F.filter(F.lit(values), lambda value: amount > limit(value))), F.lit(1), is_fraud
+        )
 
-def _backtest_row_rules(events: DataFrame, candidates: Mapping[int, RuleConfig]) -> DataFrame:
-    alerts = {
-        (setting_id, rule.name): rule.test(rules) for setting_id, rules in candidates.items() for rule in ROW_RULES
+    window_minutes = F.when(minutes >= 1, minutes).otherwise(defaults.velocity_window // timedelta(minutes=1))
+    trials = {
+        HIGH_AMOUNT.name: in_blocks(candidates(setting("high_amount_threshold")), exceeding(lambda value: value)),
+        AMOUNT_SPIKE.name: in_blocks(
+            candidates(setting("amount_spike_multiplier")), exceeding(lambda value: F.col("user_avg_amount") * value)
+        ),
+        GEO_ANOMALY.name: (
+            candidates(F.explode_outer(F.array_distinct(countries))),
+            events.select("country", F.lit(1), is_fraud),
+        ),
+        VELOCITY_RULE: in_blocks(candidates(window_minutes, setting("velocity_threshold")), partial(_windows, events)),
     }
-    return _tally(events, alerts)
+    return reduce(DataFrame.union, (_outcomes(rule_name, *trial) for rule_name, trial in trials.items()))
 
 
-def _backtest_velocity(events: DataFrame, candidates: Mapping[int, RuleConfig]) -> DataFrame:
-    """Count per user and tick, the longest span that divides all window lengths, and add up the ticks.
+def _windows(events: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """For every user and window of each length: that length, its rows, and whether one is fraud.
 
-    The calendar bounds a user's ticks, so they can be brought together before they are repeated for
-    each window length, and the repeats are never shuffled.
+    Rows are counted per tick, the longest span that divides all lengths. The calendar bounds a user's
+    ticks, so they can be brought together before they are repeated for each length, and the repeats
+    are never shuffled.
     """
-    widths = sorted({rules.velocity_window for rules in candidates.values()})
-    tick = timedelta(microseconds=math.gcd(*map(micros, widths)))
-    starts = F.array(*(floor_time("tick", width) for width in widths))
     any_fraud = F.bool_or("is_fraud").alias("is_fraud")
-    windows = (
+    tick = F.unix_micros(floor_time("event_time", timedelta(minutes=math.gcd(*minutes))))
+    width = F.col("minutes").cast("long") * micros(timedelta(minutes=1))
+    return (
         events.where(present("event_time"))
-        .groupBy("user_id", floor_time("event_time", tick).alias("tick"))
+        .groupBy("user_id", tick.alias("tick"))
         .agg(F.count("*").alias("rows"), any_fraud)
         .repartition("user_id")
-        .select("*", F.posexplode(starts).alias("width", "start"))
-        .groupBy("user_id", "width", "start")
+        .withColumn("minutes", F.explode(F.lit(list(minutes))))
+        .groupBy("user_id", "minutes", F.col("tick") - F.pmod("tick", width))
         .agg(F.sum("rows").alias("rows"), any_fraud)
-        .where(F.col("rows") > min(rules.velocity_threshold for rules in candidates.values()))
+        .select("minutes", "rows", "is_fraud")
     )
 
-    def is_alert(rules: RuleConfig) -> Column:
-        return (F.col("width") == widths.index(rules.velocity_window)) & (F.col("rows") > rules.velocity_threshold)
-
-    return _tally(windows, {(setting_id, VELOCITY_RULE): is_alert(rules) for setting_id, rules in candidates.items()})
 
-
-def _tally(rows: DataFrame, alerts: Mapping[tuple[int, str], Column]) -> DataFrame:
-    is_fraud = is_true(F.col("is_fraud"))
-    outcomes = [
-        F.struct(F.lit(setting_id).cast("long"), F.lit(rule_name), F.count_if(raised), F.count_if(raised & is_fraud))
-        for (setting_id, rule_name), raised in alerts.items()
-    ]
-    report = F.array(*outcomes).cast(f"array<struct<{_BACKTEST_SCHEMA}>>")
-    return rows.agg(report.alias("outcomes")).select(F.inline("outcomes"))
+def _outcomes(rule_name: str, candidates: DataFrame, cases: DataFrame) -> DataFrame:
+    """Count for each candidate the cases with its ``value`` whose number of rows is above its ``threshold``."""
+    counts = (
+        cases.toDF("counted_value", "rows", "is_fraud")
+        .groupBy("counted_value", "rows")
+        .agg(F.count("*").alias("alerts"), F.count_if("is_fraud").alias("frauds"))
+    )
+    raised = (F.col("value") == F.col("counted_value")) & (F.col("rows") > F.col("threshold"))
+    return (
+        candidates.join(counts, raised, "left")
+        .groupBy("setting_id", F.lit(rule_name).alias("rule_name"))
+        .agg(_sum_or_zero(F.col("alerts")).alias("alert_count"), _sum_or_zero(F.col("frauds")).alias("fraud_count"))
+    )
 
 
 def _sum_or_zero(value: Column) -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
-from paysieve.operators import evaluation, labels
+from paysieve.operators import evaluation, labels, mining
 from paysieve.plans import sql_parts as sql
+from paysieve.plans.learning import HOLDOUT_START
 from paysieve.sources.datasets import EVENTS, FRAUD_REPORTS, RULE_SETTINGS
 
 
@@ -45,8 +48,7 @@ GROUP BY rule_name"""
 
 def backtest_rule_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume and hits over all history under every candidate rule configuration."""
-    candidates = dict(evaluation.candidate_rules(RULE_SETTINGS.read(spark, data_dir)))
-    return evaluation.backtest(EVENTS.read(spark, data_dir), candidates)
+    return evaluation.backtest(EVENTS.read(spark, data_dir), RULE_SETTINGS.read(spark, data_dir))
 
 
 BACKTEST_SQL = """
@@ -115,3 +117,34 @@ FROM (
         list(r.is_fraud ORDER BY reported_at, report_id) AS verdicts
     FROM txn_events JOIN fraud_reports r USING (transaction_id) WHERE r.is_fraud IS NOT NULL GROUP BY transaction_id)
 GROUP BY ALL"""
+
+
+def mine_rule_candidates(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, holdout_start: datetime = HOLDOUT_START
+) -> DataFrame:
+    """The simplest combinations of traits that mark fraud which the row rules miss, tried on later payments."""
+    return mining.rule_candidates(EVENTS.read(spark, data_dir), holdout_start, rules)
+
+
+RULE_CANDIDATES_SQL = f"""
+WITH taken AS (
+    SELECT *, list_min([band FOR band IN [10, 50, 100, 250, 500, 1000] IF band >= amount]) AS band,
+        received_at < TIMESTAMPTZ '2025-03-24 00:00:00+00' AS earlier
+    FROM txn_events WHERE is_fraud IS NOT NULL AND NOT {sql.FLAGGED}),
+masked AS (
+    SELECT if(used & 1 > 0, merchant_category, NULL) AS merchant_category,
+        if(used & 2 > 0, merchant_id, NULL) AS merchant_id, if(used & 4 > 0, country, NULL) AS country,
+        if(used & 8 > 0, band, NULL) AS amount_band, used, earlier, is_fraud
+    FROM (SELECT *, unnest(range(1, 16)) AS used FROM taken)),
+qualified AS (
+    SELECT merchant_category, merchant_id, country, amount_band, used,
+        count(*) FILTER (earlier) AS match_count, count(*) FILTER (earlier AND is_fraud) AS fraud_count,
+        count(*) FILTER (NOT earlier) AS later_match_count,
+        count(*) FILTER (NOT earlier AND is_fraud) AS later_fraud_count
+    FROM masked WHERE bit_count(used) = list_count([merchant_category, merchant_id, country, amount_band::VARCHAR])
+    GROUP BY ALL HAVING fraud_count >= 3 AND fraud_count * 4 >= match_count
+        AND fraud_count * 200 >= (SELECT count(*) FROM taken WHERE earlier AND is_fraud))
+SELECT * EXCLUDE (used) FROM qualified q WHERE NOT EXISTS (
+    FROM qualified p WHERE p.used <> q.used AND p.used & q.used = p.used
+        AND coalesce(p.merchant_category = q.merchant_category, true) AND coalesce(p.merchant_id = q.merchant_id, true)
+        AND coalesce(p.country = q.country, true) AND coalesce(p.amount_band = q.amount_band, true))"""

@@ -10,7 +10,7 @@ from paysieve.operators.casework import notifications
 from paysieve.operators.geography import flag_watchlisted
 from paysieve.operators.networks import connected_components
 from paysieve.operators.spikes import spike_free_averages, with_prior_average
-from paysieve.sources.datasets import EVENTS, WATCHLIST
+from paysieve.sources.datasets import EVENTS, RULE_SETTINGS, WATCHLIST
 from tests.support import at, event, frame, rows_of
 
 
@@ -47,9 +47,12 @@ def test_a_watchlist_too_long_to_broadcast_gives_the_same_flags(spark, awkward_d
     assert rows_of(flag_watchlisted(events, watchlist, max_broadcast=0)) == rows_of(flag_watchlisted(events, watchlist))
 
 
-def test_a_backtest_takes_more_candidates_than_one_scan_does(spark):
-    candidates = {threshold: RuleConfig(high_amount_threshold=threshold) for threshold in range(20)}
-    report = evaluation.backtest(frame(spark, [event(amount=float(amount)) for amount in range(21)]), candidates)
+@pytest.mark.parametrize("values_per_scan", [16, evaluation.VALUES_PER_SCAN])
+def test_a_backtest_takes_any_number_of_candidates(spark, values_per_scan):
+    candidates = range(20)
+    settings = [{"setting_id": threshold, "high_amount_threshold": float(threshold)} for threshold in candidates]
+    events = frame(spark, [event(amount=float(amount)) for amount in range(21)])
+    report = evaluation.backtest(events, frame(spark, settings, RULE_SETTINGS.schema), values_per_scan)
     counts = rows_of(report, "rule_name", "setting_id", "alert_count")
     assert len(counts) == 4 * len(candidates)
     assert [row for row in counts if row[2]] == [

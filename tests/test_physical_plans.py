@@ -41,6 +41,10 @@ def test_a_filter_on_decoded_fields_does_not_parse_the_payload_again(plan_of):
     assert plan_of(ingest.dead_letter_reasons).count("from_json(StructField(transaction_id") == 1
 
 
+def test_a_backtest_scans_history_and_settings_once_per_rule(plan_of):
+    assert steps(plan_of(tuning.backtest_rule_settings), "Scan parquet") == 8
+
+
 def test_a_daily_ranking_is_cut_before_it_is_shuffled(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(reporting.top_alerted_users_daily))
 
