@@ -13,26 +13,29 @@ from typing import Any
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.config import RuleConfig, parse_duration
 from paysieve.functions.times import dates_between
-from paysieve.maintenance.outputs import OUTPUT_NAMES, TRANSACTIONS, backfill, repair_late_windows
+from paysieve.maintenance.erasure import deleted_users, erase_users
+from paysieve.maintenance.outputs import DEAD_LETTERS, OUTPUT_NAMES, TRANSACTIONS, backfill, repair_late_windows
 from paysieve.maintenance.transactions import compact, merge_verdicts, rescore_dates
 from paysieve.plans import consumer, detection, ingest, learning, networks, profiles, reporting, streams, tables, tuning
-from paysieve.schemas import EVENT, FRAUD_REPORT
+from paysieve.schemas import EVENT, FRAUD_REPORT, PROFILE_CHANGE
 from paysieve.session import build_session
 from paysieve.sources.files import stream_pattern
-from paysieve.sources.tables import ParquetTable
+from paysieve.sources.tables import TABLE_FORMATS, ParquetTable
 from paysieve.sources.topics import ArchiveTopic
 from paysieve.streaming.consumer import Consumer, ConsumerConfig
-from paysieve.streaming.monitor import consumer_status, recent_batches
+from paysieve.streaming.monitor import ConsumerMonitor
 from paysieve.streaming.runner import StreamRun
-from paysieve.streaming.sender import send_events, start_sending
+from paysieve.streaming.sender import RETRIES, send_events, start_sending
 
 logger = logging.getLogger("paysieve")
 
 _QUERY_MODULES = (consumer, detection, ingest, profiles, streams, tables, reporting, tuning, networks, learning)
+_QUERY_OPTIONS = ("work_dir", "lateness", "salts", "buckets")
 _STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
 
@@ -58,16 +61,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _consume(arguments: Namespace) -> None:
     """Turn the topic's messages into flagged transactions, alerts and dead letters."""
     job = Consumer(*_open(arguments))
-    query = job.start()
-    reported_at = datetime.now(timezone.utc)
+    query = job.start(monitored=bool(arguments.status_every))
+    monitor, reported_at = ConsumerMonitor(job, query), datetime.now(timezone.utc)
 
     def report_when_due() -> None:
         nonlocal reported_at
-        now = datetime.now(timezone.utc)
-        if arguments.status_every and now - reported_at >= arguments.status_every and recent_batches(query):
-            for output in consumer_status(job, query, [now.date()]).toJSON().collect():
-                logger.info("status of today's rows: %s", output)
-            reported_at = now
+        monitor.poll()
+        if arguments.status_every and datetime.now(timezone.utc) - reported_at >= arguments.status_every:
+            reported_at = datetime.now(timezone.utc)
+            for (output,) in monitor.status().select(F.to_json(F.struct("*"))).collect():
+                logger.info("status: %s", output)
 
     _supervise(query, report_when_due)
 
@@ -75,15 +78,17 @@ def _consume(arguments: Namespace) -> None:
 def _send(arguments: Namespace) -> None:
     """Publish stored events to the topic that the consumer reads."""
     spark, config = _open(arguments)
+    quarantine = arguments.quarantine and TABLE_FORMATS[config.outputs.table_format](spark, arguments.quarantine)
     if not arguments.checkpoint:
-        send_events(config.source, spark.read.schema(EVENT).parquet(arguments.events))
+        send_events(config.source, spark.read.schema(EVENT).parquet(arguments.events), quarantine, arguments.retries)
         return
     events = spark.readStream.schema(EVENT).parquet(stream_pattern(arguments.events))
-    _supervise(start_sending(config.source, events, StreamRun(arguments.checkpoint, config.run.trigger)))
+    run = StreamRun(arguments.checkpoint, config.run.trigger)
+    _supervise(start_sending(config.source, events, run, quarantine, arguments.retries))
 
 
 def _backfill(arguments: Namespace) -> None:
-    """Replace all four outputs by what an archive of messages gives."""
+    """Rebuild all four outputs for the period that an archive of messages covers."""
     spark, config = _open(arguments)
     backfill(config.outputs, ArchiveTopic(arguments.archive).read(spark))
 
@@ -108,15 +113,24 @@ def _relabel(arguments: Namespace) -> None:
     merge_verdicts(config.outputs.table(spark, TRANSACTIONS), reports)
 
 
+def _erase(arguments: Namespace) -> None:
+    """Delete the transactions and alerts of users whose profile was deleted."""
+    spark, config = _open(arguments)
+    users = deleted_users(spark.read.schema(PROFILE_CHANGE).parquet(arguments.changes))
+    for name in sorted(config.outputs.paths.keys() - {DEAD_LETTERS}):
+        erased = erase_users(config.outputs.table(spark, name), users).agg(F.sum("erased_count")).first()[0]
+        logger.info("erased %d rows from %s", erased or 0, name)
+
+
 def _compact(arguments: Namespace) -> None:
-    """Merge the small files of the Parquet outputs, and list the folders that no longer count."""
+    """Merge the small files of the Parquet outputs, and list the folders that interrupted jobs left."""
     spark, config = _open(arguments)
     for name in config.outputs.paths:
         table = config.outputs.table(spark, name)
         if not isinstance(table, ParquetTable):
             raise SystemExit("Delta tables are compacted with Delta's own OPTIMIZE")
         compact(table)
-        for folder in table.unreferenced_folders():
+        for folder in table.leftovers():
             print(folder)
 
 
@@ -131,7 +145,7 @@ def _query(arguments: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     query, settings = ready_made_queries()[arguments.name], _settings(arguments)
     offered = {"rules": RuleConfig.from_mapping(settings["rules"])} if settings.get("rules") else {}
-    offered["work_dir"] = arguments.work_dir
+    offered |= {name: value for name in _QUERY_OPTIONS if (value := getattr(arguments, name)) is not None}
     options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(build_session(settings.get("spark")), arguments.data_dir, **options)
     if arguments.output:
@@ -152,7 +166,10 @@ def _supervise(query: StreamingQuery, every_second: Callable[[], None] = lambda:
     usual = {number: signal.signal(number, lambda number, _: received.append(number)) for number in _STOP_SIGNALS}
     try:
         while not received and not query.awaitTermination(1):
-            every_second()
+            try:
+                every_second()
+            except Exception:
+                logger.exception("could not report on the stream, which goes on")
     finally:
         for number, handler in usual.items():
             signal.signal(number, handler)
@@ -166,9 +183,9 @@ def _settings(arguments: Namespace) -> dict[str, Any]:
 def _open(arguments: Namespace) -> tuple[SparkSession, ConsumerConfig]:
     """Check the whole configuration before paying for a session."""
     settings = _settings(arguments)
-    spark_conf = settings.pop("spark", None)
+    spark_conf = settings.pop("spark", None) or {}
     config = ConsumerConfig.from_mapping(settings)
-    return build_session(spark_conf), config
+    return build_session({**TABLE_FORMATS[config.outputs.table_format].session_settings, **spark_conf}), config
 
 
 def _summary(function: Callable) -> str:
@@ -198,11 +215,14 @@ def _parser() -> ArgumentParser:
     send = command("send", _send)
     send.add_argument("events", help="Parquet file or folder of events")
     send.add_argument("--checkpoint", help="follow the folder on the configured trigger, keeping progress here")
+    send.add_argument("--quarantine", help="table for the events that are invalid or that the topic does not take")
+    send.add_argument("--retries", type=int, default=RETRIES, help="how often a failed send is tried again")
     command("backfill", _backfill).add_argument("archive", help="Parquet file or folder of raw messages")
     rescore = with_dates(command("rescore", _rescore))
     rescore.add_argument("--rule-version", type=int, required=True, help="noted on every rescored row")
     with_dates(command("repair", _repair))
     command("relabel", _relabel).add_argument("reports", help="Parquet file or folder of fraud reports")
+    command("erase", _erase).add_argument("changes", help="Parquet file or folder of profile changes")
     command("compact", _compact)
     export = command("export", _export)
     export.add_argument("name", choices=OUTPUT_NAMES)
@@ -212,6 +232,9 @@ def _parser() -> ArgumentParser:
     query.add_argument("data_dir", help="folder with one <table>.parquet for each input table")
     query.add_argument("--config", help="YAML file; its sections 'rules' and 'spark' apply")
     query.add_argument("--work-dir", help="where the query keeps its tables and checkpoint between runs")
+    query.add_argument("--lateness", type=parse_duration, help="how long a stream join waits for late rows")
+    query.add_argument("--salts", type=int, help="over how many tasks a stream join spreads one key")
+    query.add_argument("--buckets", type=int, help="into how many folders a keyed table is split")
     query.add_argument("--output", help="write the whole result to this new Parquet folder instead of a preview")
     command("queries", _queries, needs_config=False)
     return parser

@@ -21,7 +21,10 @@ def with_window_date(windows: DataFrame) -> DataFrame:
 
 
 def merge_alerts(table: Table, events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> None:
-    """Keep one alert per row rule and transaction id, however often its rows are loaded."""
+    """Keep one alert per row rule and transaction id, however often its rows are loaded.
+
+    Partition the table by ``rule_name`` and bucket it by ``transaction_id``.
+    """
 
     def combine(alerts: DataFrame) -> DataFrame:
         return (
@@ -38,7 +41,7 @@ def merge_alerts(table: Table, events: DataFrame, rules: RuleConfig = DEFAULT_RU
     sightings = rule_matches(events, rules).select(
         "rule_name", "transaction_id", received.alias("first_received_at"), received.alias("last_received_at")
     )
-    upsert(table, sightings, combine)
+    upsert(table, combine(sightings), ["rule_name", "transaction_id"], combine)
 
 
 def store_on_time_windows(table: Table, events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> None:
@@ -57,6 +60,7 @@ def repair_windows(table: Table, events: DataFrame, rules: RuleConfig = DEFAULT_
     Recounted windows gain ``on_time_count`` and ``repair``, which tells whether repairs have
     ``inserted`` or ``updated`` them or left them ``unchanged``. No count is ever lowered.
     """
+    keys = ["user_id", "window_start", "window_end"]
 
     def combine(windows: DataFrame) -> DataFrame:
         count, earlier_repair = F.max("transaction_count"), F.max("repair")
@@ -66,10 +70,10 @@ def repair_windows(table: Table, events: DataFrame, rules: RuleConfig = DEFAULT_
             .when((count > stored_count) | (earlier_repair == "updated"), "updated")
             .when(F.max("on_time_count").isNotNull(), "unchanged")
         )
-        merged = windows.groupBy("user_id", "window_start", "window_end").agg(
+        merged = windows.groupBy(*keys).agg(
             count.alias("transaction_count"), F.max("on_time_count").alias("on_time_count"), repair.alias("repair")
         )
         return with_window_date(merged)
 
     recount = with_window_date(recount_windows(events, rules))
-    upsert(table, recount.withColumns({"_new": F.lit(True), "repair": F.lit(None).cast("string")}), combine)
+    upsert(table, recount.withColumns({"_new": F.lit(True), "repair": F.lit(None).cast("string")}), keys, combine)

@@ -1,67 +1,94 @@
-"""The two ways in which new rows are merged into a table. Both read only the partitions they touch."""
+"""The ways in which new rows are merged into a table. They cost what changes, not what is stored."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.values import is_true
 from paysieve.session import materialize
 from paysieve.sources.tables import Receipt, Table, sized_for
 
 # Up to this many incoming keys are broadcast, as 8-byte hashes, to spare the stored rows a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 
-
-def touched_partitions(table: Table, rows: DataFrame) -> list[Any] | None:
-    """The partitions of ``table`` that the rows belong to; ``None`` if it has no partitions."""
-    if not table.partition_by:
-        return None
-    return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
+ROW_HASH = "row_hash"
 
 
 def upsert(
-    table: Table, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame], receipt: Receipt | None = None
+    table: Table,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    receipt: Receipt | None = None,
 ) -> None:
-    """Store ``combine(stored and incoming rows)``, which reduces the rows of each key to one.
+    """For the keys of ``incoming``, which has one row for each, store ``combine(stored and incoming rows)``.
 
-    All rows of a key must belong to one partition. A ``combine`` that adds up needs a ``receipt``
-    to be safe against repeats.
+    Only folders in which a stored row changes are rewritten, and new keys are appended to the others.
+    All rows of a key must belong to one folder. A ``combine`` that adds up needs a ``receipt`` to be
+    safe against repeats, and then rewrites the folders of new keys too, so that all happens in one step.
     """
-    if table.has(receipt):
-        return
     if not table.exists():
-        table.append(sized_for(table, combine(incoming)), receipt)
-        return
-    if table.partition_by:
-        incoming = materialize(incoming)
+        table.append(combine(incoming).where(F.lit(False)))
+    table.recover()
+    incoming = materialize(incoming)
+    parts = table.parts_of(incoming)
+    known = materialize(_with_keys(_narrowed(table.read(parts), incoming, keys), incoming, keys, "left_semi"))
+    merged = materialize(combine(known.unionByName(incoming, allowMissingColumns=True)))
+    if not receipt and set(merged.columns) == set(known.columns):
+        parts = table.parts_of(_with_keys(known, merged, known.columns, "left_anti"))
+    is_rewritten = is_true(F.expr(table.predicate(parts)))
 
-    def merge(stored: DataFrame) -> DataFrame:
-        return sized_for(table, combine(stored.unionByName(incoming, allowMissingColumns=True)))
+    def replace_changed(stored: DataFrame) -> DataFrame:
+        changed = table.placed(merged).where(is_rewritten)
+        return sized_for(table, _with_keys(stored, changed, keys, "left_anti").unionByName(changed, True))
 
-    table.rewrite(merge, touched_partitions(table, incoming), receipt)
+    if parts:
+        table.rewrite(replace_changed, parts, receipt)
+    if not receipt:
+        table.append(sized_for(table, _with_keys(table.placed(merged).where(~is_rewritten), known, keys, "left_anti")))
 
 
-def insert_new(
-    table: Table,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    receipt: Receipt | None = None,
-    max_broadcast: int = MAX_BROADCAST_KEYS,
-) -> None:
+def insert_new(table: Table, incoming: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS) -> None:
     """Append those of ``incoming``, which has one row per key, whose key is not stored yet.
 
-    Null equals null. No stored file is rewritten.
+    Null equals null. No stored file is rewritten, and a repeat adds nothing.
     """
-    if table.has(receipt):
-        return
     if table.exists():
+        table.recover()
         incoming = materialize(incoming)
-        stored = table.read(touched_partitions(table, incoming)).select(F.struct(*keys).alias("_stored_key"))
-        if incoming.count() <= max_broadcast:
-            hashes = incoming.select(F.xxhash64(F.struct(*keys)).alias("_hash"))
-            stored = stored.join(F.broadcast(hashes), F.xxhash64("_stored_key") == F.col("_hash"), "left_semi")
-        incoming = incoming.join(stored, F.struct(*keys) == F.col("_stored_key"), "left_anti")
-    table.append(sized_for(table, incoming), receipt)
+        stored = _narrowed(table.read(table.parts_of(incoming)), incoming, keys, max_broadcast)
+        incoming = _with_keys(incoming, stored, keys, "left_anti")
+    table.append(sized_for(table, incoming))
+
+
+def insert_distinct(table: Table, rows: DataFrame) -> None:
+    """Append each row that the table does not have yet once, with its hash as ``row_hash``.
+
+    Only that one stored column is probed. Whole rows are compared just in the folders with a hit.
+    """
+    incoming = rows.distinct().withColumn(ROW_HASH, F.xxhash64(*rows.columns))
+    if table.exists():
+        table.recover()
+        incoming = materialize(incoming)
+        stored = _narrowed(table.read(table.parts_of(incoming)), incoming, [ROW_HASH])
+        if hit := table.parts_of(_with_keys(stored, incoming, [ROW_HASH], "left_semi")):
+            incoming = _with_keys(incoming, _narrowed(table.read(hit), incoming, [ROW_HASH]), rows.columns, "left_anti")
+    table.append(sized_for(table, incoming))
+
+
+def _narrowed(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The stored rows without most of those that no incoming row matches, if that takes no shuffle."""
+    if incoming.count() > max_broadcast:
+        return stored
+    hashes = incoming.select(F.xxhash64(*keys).alias("_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def _with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    return rows.join(others.select(F.struct(*keys).alias("_key")), F.struct(*keys) == F.col("_key"), how)

@@ -15,16 +15,18 @@ from pyspark.sql.types import StructType
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.times import utc_date
+from paysieve.functions.values import is_true
 from paysieve.maintenance.alerts import WINDOW_DATE, repair_windows, with_window_date
 from paysieve.maintenance.merge import insert_new
 from paysieve.maintenance.transactions import EVENT_DATE, with_event_date
 from paysieve.operators.alerts import row_alerts, window_alerts
 from paysieve.operators.dead_letters import dead_letters
-from paysieve.operators.decode import decode_messages, event_fields
+from paysieve.operators.decode import decode_messages
 from paysieve.operators.rules import flag_transactions
 from paysieve.operators.velocity import velocity_windows
 from paysieve.schemas import EVENT, POSITION
-from paysieve.sources.tables import TABLE_FORMATS, Table, sized_for
+from paysieve.sources.tables import TABLE_FORMATS, Part, Table, require_ready, sized_for
+from paysieve.sources.workspace import Workspace
 
 TRANSACTIONS = "transactions"
 VELOCITY_ALERTS = "velocity_alerts"
@@ -96,23 +98,40 @@ class Outputs:
 
 
 def backfill(outputs: Outputs, messages: DataFrame) -> None:
-    """Replace all four outputs by what these messages give. No row is late and no window left open.
+    """Rebuild all four outputs for the period in which these messages arrived. No row is late and no window left open.
 
-    Payloads are decoded in full only once: the alert tables are derived from the few columns that
-    they need of the transactions just written.
+    What arrived before or after stays, and dates without any of these messages are not touched.
+    Payloads are decoded once and never shuffled. Alerts are derived from the stored transactions.
     """
     if missing := DATE_COLUMNS.keys() - outputs.paths.keys():
         raise ValueError(f"a backfill also needs paths for {sorted(missing)}")
-
-    def replace(name: str, rows: DataFrame) -> DataFrame:
-        table = outputs.table(messages.sparkSession, name)
-        table.overwrite(sized_for(table, rows))
-        return table.read()
-
-    transactions = replace(TRANSACTIONS, outputs.transactions(decode_messages(messages, outputs.fields())))
-    windows = replace(VELOCITY_ALERTS, with_window_date(velocity_windows(transactions, outputs.rules)))
-    replace(UNIFIED_ALERTS, outputs.unified_alerts(transactions, windows))
-    replace(DEAD_LETTERS, outputs.dead_letters(decode_messages(messages, event_fields())))
+    spark = messages.sparkSession
+    tables = {name: outputs.table(spark, name) for name in OUTPUT_NAMES}
+    require_ready(*tables.values())
+    decoded = decode_messages(messages, outputs.fields()).drop("msg_key", "msg_value")
+    path = Workspace(spark).path("decoded")
+    decoded.write.parquet(path, partitionBy="accepted")
+    decoded = spark.read.schema(decoded.schema).parquet(path)
+    first, last = decoded.agg(F.unix_micros(F.min("broker_time")), F.unix_micros(F.max("broker_time"))).first()
+
+    def replace(name: str, rows: DataFrame, dates: list[Part], arrival: str | None = None) -> DataFrame:
+        def with_other_periods(stored: DataFrame) -> DataFrame:
+            is_outside = is_true(~F.unix_micros(arrival).between(first, last)) if arrival else F.lit(False)
+            return rows.unionByName(stored.where(is_outside), allowMissingColumns=True)
+
+        if tables[name].exists():
+            tables[name].rewrite(with_other_periods, dates)
+        else:
+            tables[name].append(rows)
+        return tables[name].read(dates)
+
+    accepted, letters = outputs.transactions(decoded), outputs.dead_letters(decoded)
+    dates = tables[TRANSACTIONS].parts_of(accepted)
+    transactions = replace(TRANSACTIONS, accepted, dates, "received_at")
+    windows = with_window_date(velocity_windows(transactions, outputs.rules))
+    windows = replace(VELOCITY_ALERTS, sized_for(tables[VELOCITY_ALERTS], windows), dates)
+    replace(UNIFIED_ALERTS, sized_for(tables[UNIFIED_ALERTS], outputs.unified_alerts(transactions, windows)), dates)
+    replace(DEAD_LETTERS, letters, tables[DEAD_LETTERS].parts_of(letters), "broker_time")
 
 
 def repair_late_windows(spark: SparkSession, outputs: Outputs, dates: Collection[date]) -> None:

@@ -1,4 +1,4 @@
-"""Keeping the profile store and the table of user averages current."""
+"""Keeping the profile store and the table of user averages current. Bucket both by ``user_id``."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from paysieve.functions.values import finite, present
 from paysieve.maintenance.merge import upsert
 from paysieve.operators.profiles import as_changes, latest_changes
-from paysieve.sources.tables import Receipt, Table
+from paysieve.sources.tables import Receipt, Table, sized_for
 
 
 def load_profiles(store: Table, profiles: DataFrame) -> None:
     """Start the store afresh from a snapshot."""
-    store.overwrite(as_changes(profiles))
+    store.overwrite(sized_for(store, as_changes(profiles)))
 
 
 def apply_changes(store: Table, changes: DataFrame) -> None:
@@ -21,7 +21,7 @@ def apply_changes(store: Table, changes: DataFrame) -> None:
 
     Deletes stay behind as markers, so that an older change cannot bring a profile back.
     """
-    upsert(store, changes, latest_changes)
+    upsert(store, latest_changes(changes), ["user_id"], latest_changes)
 
 
 def current_profiles(store: Table) -> DataFrame:
@@ -47,4 +47,4 @@ def add_load(averages: Table, events: DataFrame, load: int) -> None:
         F.col("amount").alias("amount_sum"),
         F.lit(load).alias("last_load"),
     )
-    upsert(averages, amounts, combine, Receipt(f"load-{load}"))
+    upsert(averages, combine(amounts), ["user_id"], combine, Receipt(f"load-{load}"))

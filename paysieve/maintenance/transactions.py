@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.times import dates_between, utc_date
-from paysieve.maintenance.merge import touched_partitions
 from paysieve.operators.labels import latest_verdicts, relabel
 from paysieve.operators.publishing import split_valid
 from paysieve.operators.rules import flag_transactions
 from paysieve.operators.skew import find_hot_keys
 from paysieve.session import materialize
-from paysieve.sources.tables import ParquetTable, Table, sized_for
+from paysieve.sources.tables import ParquetTable, Part, Table, sized_for
 
 EVENT_DATE = "event_date"
 TARGET_FILE_BYTES = 128 << 20
@@ -35,7 +34,7 @@ def store_events(table: Table, events: DataFrame) -> None:
 def store_validated(valid_table: Table, quarantine: Table, events: DataFrame) -> None:
     """Replace one table by the events that fit the event model, and the other by the rest."""
     valid, invalid = split_valid(events)
-    valid_table.overwrite(sized_for(valid_table, valid))
+    valid_table.overwrite(valid)
     quarantine.overwrite(sized_for(quarantine, invalid))
 
 
@@ -53,49 +52,40 @@ def rescore_dates(table: Table, first: date, last: date, rules: RuleConfig, rule
 
 def merge_verdicts(table: Table, reports: DataFrame) -> None:
     """Write the latest verdicts into the labels, rewriting only partitions in which one changes."""
+    table.recover()
     verdicts = materialize(latest_verdicts(reports))
     hot = find_hot_keys(table.read(), ["transaction_id"])
-    partitions = touched_partitions(table, relabel(table.read(), verdicts, hot).where("relabelled"))
-    if partitions != []:
+    partitions = table.parts_of(relabel(table.read(), verdicts, hot).where("relabelled"))
+    if partitions:
         table.rewrite(lambda stored: sized_for(table, relabel(stored, verdicts, hot).drop("relabelled")), partitions)
 
 
 def file_counts(table: ParquetTable) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` per partition."""
-    partition = [table.partition_by] if table.partition_by else []
-    return table.files().groupBy(*partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    """The number of data ``files`` and their ``bytes`` per folder."""
+    return table.files().groupBy(*table.layout).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the partitions that have more files than their size calls for.
+    """Rewrite the folders that have more files than their size calls for."""
+    table.recover()
+    wanted, names = F.ceil(F.col("bytes") / target_bytes), (F.col(name).cast("string") for name in table.layout)
+    # One row per folder, so the calendar bounds what is collected.
+    fragmented = file_counts(table).where(F.col("files") > wanted).select(wanted, *names).collect()
+    if files := {tuple(part): count for count, *part in fragmented}:
+        table.rewrite(lambda stored: _into_files(table.placed(stored), table.layout, files), list(files))
 
-    The new files replace the old ones in one step, and rows appended meanwhile are kept.
-    """
-    wanted = F.ceil(F.col("bytes") / target_bytes).alias("wanted")
-    # One row per partition, so the calendar bounds what is collected.
-    fragmented = file_counts(table).select("*", wanted).where(F.col("files") > F.col("wanted")).collect()
-    if not fragmented:
-        return
-    files = [partition["wanted"] for partition in fragmented]
-    if not table.partition_by:
-        table.rewrite(lambda stored: stored.repartition(files[0]))
-        return
-    partitions = [partition[table.partition_by] for partition in fragmented]
-    table.rewrite(lambda stored: _into_files(stored, table.partition_by, partitions, files), partitions)
-
-
-def _into_files(rows: DataFrame, column: str, partitions: list, files: list[int]) -> DataFrame:
-    """Give each partition a run of tasks of its own, one for each of its files.
+
+def _into_files(rows: DataFrame, layout: list[str], files: dict[Part, int]) -> DataFrame:
+    """Give each folder a run of tasks of its own, one for each of its files.
 
     Hashing the origin of a row along with its content deals out copies as well, and gives the same
     result when a task is retried.
     """
-    index = F.array_position(F.lit(partitions), F.col(column)) - 1
-    if None in partitions:
-        index = F.coalesce(index, F.lit(partitions.index(None)))
-    first_tasks = F.lit([0, *accumulate(files)])
-    task = first_tasks[index] + F.pmod(F.hash(*rows.columns, "_origin"), F.lit(files)[index])
-    return rows.withColumn("_origin", F.spark_partition_id()).repartitionById(sum(files), task).drop("_origin")
+    folder = F.concat_ws("/", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in layout))
+    index = F.array_position(F.lit(["/".join(value or "" for value in part) for part in files]), folder) - 1
+    first_tasks, counts = F.lit([0, *accumulate(files.values())]), F.lit(list(files.values()))
+    task = first_tasks[index] + F.pmod(F.hash(*rows.columns, "_origin"), counts[index])
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionById(sum(files.values()), task).drop("_origin")
 
 
 def _scored(events: DataFrame, rules: RuleConfig, rule_version: int) -> DataFrame:

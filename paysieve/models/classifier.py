@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -21,6 +21,7 @@ from paysieve.functions.values import present
 from paysieve.models.traits import TRAIT_FIELDS, tokens_sql
 from paysieve.operators.labels import with_verdict
 from paysieve.operators.rules import is_flagged
+from paysieve.sources.workspace import Workspace
 
 _FEATURES = (
     ("amount",),
@@ -35,10 +36,8 @@ _FEATURES = (
     ("whole_amount", "amount"),
 )
 
-# The model grows with the history that can support it, up to a size that is cheap to send to every task.
-_ROWS_PER_WEIGHT = 16
-_LEAST_WEIGHTS = 1 << 12
-_MOST_WEIGHTS = 1 << 19
+# Features are hashed to this many weights. Choose more for histories with millions of merchants.
+WEIGHTS = 1 << 17
 
 # Strength of the ridge penalty, in rows: it steadies rare traits and fades as history grows.
 _PRIOR_ROWS = 5.0
@@ -54,11 +53,12 @@ class FraudModel:
     stages: PipelineModel
 
     @classmethod
-    def fit(cls, events: DataFrame, label: str = "is_fraud", iterations: int = 20) -> FraudModel:
+    def fit(
+        cls, events: DataFrame, label: str = "is_fraud", iterations: int = 20, weights: int = WEIGHTS
+    ) -> FraudModel:
         """Learn from the rows whose boolean ``label`` is set. Without both classes the score is constant."""
         labelled = events.where(present(label)).select(*TRAIT_FIELDS, F.col(label).cast("double").alias("_label"))
         rows, frauds = labelled.agg(F.count("*"), F.count_if(F.col("_label") == 1)).first()
-        weights = min(max(rows // _ROWS_PER_WEIGHT, _LEAST_WEIGHTS), _MOST_WEIGHTS)
         tokenizer = SQLTransformer(statement=f"SELECT *, {tokens_sql(_FEATURES)} AS _tokens FROM __THIS__")
         hasher = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=weights)
         if 0 < frauds < rows:
@@ -81,11 +81,11 @@ class FraudModel:
             regParam=_PRIOR_ROWS / max(rows, 1),
             standardization=False,
         )
-        fitted = regression.fit(hasher.transform(kinds))
-        # The training summary refers to the session, and would be shipped to every scoring task. In
-        # Spark 4.1 that fails once the session has used an Observation, as the sender does.
-        fitted._java_obj.setSummary(events.sparkSession._jvm.scala.Option.empty())
-        return cls(PipelineModel([tokenizer, hasher, fitted]))
+        # A saved model has no training summary. That refers to the session, and would be shipped to every
+        # scoring task, which in Spark 4.1 fails once the session has used an Observation, as the sender does.
+        path = Workspace(events.sparkSession).path("regression")
+        regression.fit(hasher.transform(kinds)).save(path)
+        return cls(PipelineModel([tokenizer, hasher, LogisticRegressionModel.load(path)]))
 
     @classmethod
     def load(cls, path: str) -> FraudModel:

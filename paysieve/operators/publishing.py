@@ -15,11 +15,15 @@ def is_valid() -> Column:
     return present(*REQUIRED_FIELDS)
 
 
+def missing_fields() -> Column:
+    """The required fields that are null, as a comma-separated list."""
+    return F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS))
+
+
 def split_valid(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid rows unchanged, and the others with ``missing_fields``, a comma-separated list."""
-    missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS))
+    """The valid rows unchanged, and the others with their ``missing_fields``."""
     valid = is_valid()
-    return events.where(valid), events.where(~valid).withColumn("missing_fields", missing)
+    return events.where(valid), events.where(~valid).withColumn("missing_fields", missing_fields())
 
 
 def with_defaults(events: DataFrame) -> DataFrame:

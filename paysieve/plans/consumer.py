@@ -181,8 +181,8 @@ def publish_consume_round_trip(
 ) -> DataFrame:
     """Export all stored payments as JSON lines and consume those; every field comes back the same."""
     workspace = Workspace(spark, work_dir)
-    topic = JsonLinesTopic(workspace.path("lines"))
-    topic.publish(encode_messages(on_idle_cores(EVENTS.read(spark, data_dir))))
+    lines = encode_messages(on_idle_cores(EVENTS.read(spark, data_dir)))
+    topic = JsonLinesTopic(workspace.made_once("lines", lambda path: JsonLinesTopic(path).publish(lines)))
     return _consume(workspace, topic, rules, TRANSACTIONS)[TRANSACTIONS].select(*EVENT_FIELDS, *FLAG_COLUMNS)
 
 

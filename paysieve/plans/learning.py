@@ -42,10 +42,13 @@ def train_fraud_classifier(
 
 
 def score_messages_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train on all labelled history, save the model, and score the topic's messages with it."""
+    """Train on all labelled history, save the model, and score the topic's messages with it.
+
+    A restart goes on with the saved model, so all scores of one table are comparable.
+    """
     workspace = Workspace(spark, work_dir)
-    model_path, scores = workspace.new_path("model"), workspace.table("scores")
-    FraudModel.fit(EVENTS.read(spark, data_dir)).save(model_path)
+    model_path = workspace.made_once("model", lambda path: FraudModel.fit(EVENTS.read(spark, data_dir)).save(path))
+    scores = workspace.table("scores")
     messages = archived_topic(data_dir).stream(spark)
     await_streams(start_scoring(messages, model_path, scores, StreamRun(workspace.checkpoint)))
     return scores.read()

@@ -10,6 +10,7 @@ from paysieve.operators import profiles, spikes
 from paysieve.operators.rules import is_spike
 from paysieve.plans import sql_parts as sql
 from paysieve.sources.datasets import EVENTS, PROFILE_CHANGES, PROFILES
+from paysieve.sources.tables import DEFAULT_BUCKETS
 from paysieve.sources.workspace import Workspace
 
 
@@ -31,9 +32,11 @@ SELECT user_id, count(*) AS txn_count, avg(amount) FILTER (isfinite(amount)) AS
 FROM (SELECT *, {sql.known_country()} AS place FROM txn_events WHERE user_id IS NOT NULL) GROUP BY ALL"""
 
 
-def merge_profile_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def merge_profile_updates(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Apply the feed of inserts, updates and deletes to the profile store."""
-    store = Workspace(spark, work_dir).table("profile_store")
+    store = Workspace(spark, work_dir).table("profile_store", bucket_by=["user_id"], buckets=buckets)
     load_profiles(store, PROFILES.read(spark, data_dir))
     apply_changes(store, PROFILE_CHANGES.read(spark, data_dir))
     return current_profiles(store)

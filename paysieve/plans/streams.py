@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
+from paysieve.maintenance.merge import ROW_HASH
 from paysieve.maintenance.transactions import EVENT_DATE
 from paysieve.plans import sql_parts as sql
 from paysieve.sources.datasets import EVENTS, FRAUD_REPORTS, PROFILES, archived_topic
@@ -34,7 +35,7 @@ def _run_to_end(
 def dedupe_transactions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store each event once, dropping the copies that sender retries cause."""
     start = partial(merging.start_deduplication, EVENTS.stream(spark, data_dir))
-    return _run_to_end(Workspace(spark, work_dir), "distinct_events", start, EVENT_DATE)
+    return _run_to_end(Workspace(spark, work_dir), "distinct_events", start, EVENT_DATE).drop(ROW_HASH)
 
 
 DISTINCT_EVENTS_SQL = f"SELECT DISTINCT {sql.EVENT_FIELDS} FROM txn_events"
@@ -91,11 +92,16 @@ FROM numbered GROUP BY user_id, run HAVING transaction_count > 5 AND session_end
 
 
 def geo_then_high_amount_stream(
-    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rules: RuleConfig = DEFAULT_RULES,
+    work_dir: str | None = None,
+    lateness: timedelta = correlation.LATENESS,
+    salts: int = correlation.SALTS,
 ) -> DataFrame:
     """Escalate when a payment from a high-risk country is followed by a high amount within an hour."""
-    pairs = correlation.escalations(EVENTS.stream(spark, data_dir), rules)
-    return _run_to_end(Workspace(spark, work_dir), "escalations", lambda table, run: run.append_to(table, pairs))
+    pairs = correlation.escalations(EVENTS.stream(spark, data_dir), rules, lateness=lateness, salts=salts)
+    return _run_to_end(Workspace(spark, work_dir), "escalations", lambda table, run: run.write_to(table, pairs))
 
 
 ESCALATIONS_SQL = f"""
@@ -107,11 +113,17 @@ WHERE geo.transaction_id <> high.transaction_id
 
 
 def confirmed_alerts_stream(
-    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rules: RuleConfig = DEFAULT_RULES,
+    work_dir: str | None = None,
+    lateness: timedelta = correlation.LATENESS,
+    salts: int = correlation.SALTS,
 ) -> DataFrame:
     """The row alerts that a fraud report confirms within a week."""
-    pairs = correlation.confirmed_alerts(EVENTS.stream(spark, data_dir), FRAUD_REPORTS.stream(spark, data_dir), rules)
-    return _run_to_end(Workspace(spark, work_dir), "confirmed_alerts", lambda table, run: run.append_to(table, pairs))
+    events, reports = EVENTS.stream(spark, data_dir), FRAUD_REPORTS.stream(spark, data_dir)
+    pairs = correlation.confirmed_alerts(events, reports, rules, lateness=lateness, salts=salts)
+    return _run_to_end(Workspace(spark, work_dir), "confirmed_alerts", lambda table, run: run.write_to(table, pairs))
 
 
 CONFIRMED_ALERTS_SQL = f"""
@@ -138,7 +150,7 @@ FROM accepted LEFT JOIN user_profiles USING (user_id)"""
 
 def home_country_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn each user's home from their first message, and alert on payments from elsewhere."""
-    start = partial(user_checks.start_home_country_alerts, archived_topic(data_dir).stream(spark))
+    start = partial(user_checks.start_home_country_alerts, archived_topic(data_dir).stream(spark, at_once=True))
     return _run_to_end(Workspace(spark, work_dir), "away_alerts", start)
 
 

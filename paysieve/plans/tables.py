@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
-from paysieve.maintenance.alerts import WINDOW_DATE, repair_windows, store_on_time_windows
+from paysieve.maintenance.alerts import WINDOW_DATE, repair_windows, store_on_time_windows, with_window_date
+from paysieve.maintenance.erasure import deleted_users, erase_users
+from paysieve.maintenance.outputs import TRANSACTIONS, UNIFIED_ALERTS, VELOCITY_ALERTS, Outputs
 from paysieve.maintenance.transactions import EVENT_DATE, merge_verdicts, rescore_dates, store_events, store_flagged
 from paysieve.operators.labels import with_report_columns
 from paysieve.operators.rules import FLAG_COLUMNS
+from paysieve.operators.velocity import velocity_windows
 from paysieve.plans import sql_parts as sql
-from paysieve.sources.datasets import EVENTS, FRAUD_REPORTS
+from paysieve.sources.datasets import EVENTS, FRAUD_REPORTS, PROFILE_CHANGES
+from paysieve.sources.tables import sized_for
 from paysieve.sources.workspace import Workspace
 
 STRICTER_RULES = RuleConfig(high_amount_threshold=750.0, amount_spike_multiplier=2.5)
@@ -101,3 +106,42 @@ SELECT user_id, count(*) AS transaction_count, window_start, window_start + INTE
         ELSE 'updated' END AS repair
 FROM (SELECT *, {sql.WINDOW_START} AS window_start FROM txn_events WHERE event_time IS NOT NULL)
 GROUP BY user_id, window_start HAVING transaction_count > 5"""
+
+
+def erase_deleted_users(
+    spark: SparkSession, data_dir: str, rules: RuleConfig = DEFAULT_RULES, work_dir: str | None = None
+) -> DataFrame:
+    """Store history and its alerts, erase the users whose profile was deleted, and count what went and what stays."""
+    names = TRANSACTIONS, VELOCITY_ALERTS, UNIFIED_ALERTS
+    outputs = Outputs.under(Workspace(spark, work_dir).root, names, rules=rules)
+    transactions, windows, alerts = tables = [outputs.table(spark, name) for name in outputs.paths]
+    store_events(transactions, EVENTS.read(spark, data_dir))
+    windows.overwrite(sized_for(windows, with_window_date(velocity_windows(transactions.read(), rules))))
+    alerts.overwrite(sized_for(alerts, outputs.unified_alerts(transactions.read(), windows.read())))
+
+    users, tallies = deleted_users(PROFILE_CHANGES.read(spark, data_dir)), []
+    for name, table in zip(outputs.paths, tables):
+        tallies.append(erase_users(table, users).select(F.lit(name), table.partition_by, "erased_count", F.lit(0)))
+        tallies.append(table.read().select(F.lit(name), table.partition_by, F.lit(0), F.lit(1)))
+    return (
+        reduce(DataFrame.union, tallies)
+        .toDF("table_name", EVENT_DATE, "erased", "kept")
+        .groupBy("table_name", EVENT_DATE)
+        .agg(F.sum("erased").alias("erased_count"), F.sum("kept").alias("kept_count"))
+    )
+
+
+ERASED_ROWS_SQL = f"""
+WITH deleted AS (
+    FROM profile_updates
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, change_id DESC) = 1 AND is_deleted),
+windows AS {sql.velocity_windows("txn_events")}
+SELECT table_name, {sql.utc_date("moment")} AS event_date, count(is_deleted) AS erased_count,
+    count(*) - count(is_deleted) AS kept_count
+FROM (
+    SELECT 'transactions' AS table_name, user_id, event_time AS moment FROM txn_events
+    UNION ALL SELECT 'velocity_alerts', user_id, window_start FROM windows
+    UNION ALL SELECT 'unified_alerts', user_id, window_start FROM windows
+    UNION ALL SELECT 'unified_alerts', user_id, event_time FROM {sql.rule_matches("txn_events")}
+) LEFT JOIN deleted USING (user_id)
+GROUP BY ALL"""

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.session import is_local
-
 # A task's worth of rows is dealt out to at most this many tasks, so that none ends up with crumbs.
 _MAX_FAN_OUT = 8
 
@@ -29,7 +29,7 @@ def on_idle_cores(rows: DataFrame, splits: int | None = None) -> DataFrame:
 
 
 class Folder:
-    """A folder addressed through the session's Hadoop configuration. It never deletes anything."""
+    """A folder addressed through the session's Hadoop configuration. PySpark has no other way to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -37,21 +37,38 @@ class Folder:
         self._files = self._new_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._spark = spark
 
-    @property
-    def is_on_this_machine(self) -> bool:
-        """Whether the folder is on the disk of a local session."""
-        return is_local(self._spark) and self._files.getUri().getScheme() == "file"
+    def subfolder(self, name: str) -> Folder:
+        """The folder of that name within this one."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    @contextmanager
+    def scratch(self, prefix: str, kept_once: str) -> Iterator[Folder]:
+        """A subfolder under a new name, which is removed after the block.
+
+        If the block fails after it has put the file ``kept_once`` there, the subfolder stays.
+        """
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        scratch, succeeded = self.subfolder(name), False
+        try:
+            yield scratch
+            succeeded = True
+        finally:
+            if succeeded or not scratch.exists(kept_once):
+                # That file goes first, so that a half-removed folder never looks complete.
+                self._files.delete(scratch._child(kept_once), False)
+                self._files.delete(self._child(name), True)
 
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
-        """Last path segments of everything that matches a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+        """The paths within the folder of everything that matches a glob pattern, sorted."""
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in self._glob(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
+        """The last segment of the last of ``names(pattern)``, without fetching the others."""
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
@@ -63,14 +80,19 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole under a new name. False if that name is taken."""
-        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Set the content of a small UTF-8 file. A failure may leave it incomplete."""
+        stream = self._files.create(self._child(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a small file appear whole under a new name. False if that name is taken."""
+        draft_name = f"{name}.draft-{uuid.uuid4().hex}"
+        self.write_text(draft_name, text)
+        draft, target = self._child(draft_name), self._child(name)
         if not self._files.exists(target) and self._files.rename(draft, target):
             return True
         if not self._files.exists(target):

@@ -1,27 +1,33 @@
-"""Stored tables whose writes are all-or-nothing and can be repeated safely.
-
-Overwriting a Parquet folder in place loses rows if the job dies halfway, and appending to one
-doubles rows when a batch is replayed. Jobs therefore write through :class:`Table`, which is backed
-either by Delta Lake or, on a cluster without it, by Parquet folders and a small version file.
-"""
+"""Stored tables whose writes can be interrupted and repeated: Delta tables, or plain Parquet folders."""
 
 from __future__ import annotations
 
 import json
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any, ClassVar, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysieve.sources.files import Folder
 
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 16
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Columns of a Parquet table that its readers do not get: the append behind a row, and whether it has moved since.
+_RECEIPT, _REWRITTEN = "_receipt", "_rewritten"
+
+# The values, as text, that the rows of one folder have in the table's partition column and bucket.
+Part = tuple[str | None, ...]
+# Values of the partition column, or parts. None stands for the whole table.
+Partitions = Collection[Any] | None
+Change = Callable[[DataFrame], DataFrame]
 
 
 class SchemaConflict(ValueError):
@@ -29,204 +35,283 @@ class SchemaConflict(ValueError):
 
 
 class WriteConflict(RuntimeError):
-    """Another job replaced the rows that this one was rewriting. Running it again is safe."""
+    """Another job changed the rows that this one was rewriting. Running it again is safe."""
 
 
 class Receipt(NamedTuple):
-    """Names a write. A table ignores a write unless its number exceeds that writer's last one."""
+    """Names a write, so that a table can tell when it comes a second time."""
 
     writer: str
     number: int = 0
 
 
 class Table(ABC):
-    """A table at ``path``, optionally partitioned by one column.
+    """A table at ``path``, partitioned by a column, by a hash of the keys in ``bucket_by``, or by both.
 
-    Where a method takes ``partitions``, they are values of that column; ``None`` means all.
+    Buckets keep a merge from rewriting rows that have nothing to do with it. Choose their number for
+    the size that the table will reach.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    # What the session must have been started with.
+    session_settings: ClassVar[Mapping[str, str]] = {}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.partition_by = partition_by
+        self.partition_by, self.bucket_by, self.buckets = partition_by, list(bucket_by), buckets if bucket_by else 1
 
     @abstractmethod
     def exists(self) -> bool:
         """Whether anything, even zero rows, has been written yet."""
 
     @abstractmethod
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows."""
 
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """The appended rows as a stream. Rewrites do not show in it, so let it catch up before one."""
+
     @abstractmethod
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Add rows. New columns widen the schema; a changed column type is refused."""
+        """Add rows, once per receipt. New columns widen the schema; a changed column type is refused."""
 
     @abstractmethod
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and the schema."""
 
     @abstractmethod
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Collection[Any] | None = None,
-        receipt: Receipt | None = None,
-    ) -> None:
-        """Replace the rows of some partitions by ``change(those rows)``; others are not read."""
+    def rewrite(self, change: Change, partitions: Partitions = None, receipt: Receipt | None = None) -> None:
+        """Replace the rows of some partitions by ``change(those rows)``, once per receipt; others are not read."""
 
-    def has(self, receipt: Receipt | None) -> bool:
-        """Whether the write is known to be stored already, so that preparing it can be skipped."""
-        return False
+    def recover(self) -> None:
+        """Finish what an interrupted writer left. A job calls this before it reads in order to write."""
 
-    def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+    def missing_settings(self) -> list[str]:
+        """What the session lacks to use this table."""
+        wanted = self.session_settings.items()
+        return [f"{name}={value}" for name, value in wanted if value not in (self.spark.conf.get(name, None) or "")]
 
+    @property
+    def layout(self) -> list[str]:
+        """The columns that name a row's folder. There always is one, so that no write replaces the table's root."""
+        if not self.partition_by:
+            return [BUCKET]
+        return [self.partition_by, BUCKET] if self.bucket_by else [self.partition_by]
 
-@dataclass(frozen=True)
-class _Version:
-    """What a Parquet table holds at one moment."""
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with all columns of the layout."""
+        bucket = F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets)) if self.bucket_by else F.lit(0)
+        return rows.withColumn(BUCKET, bucket) if BUCKET in self.layout else rows
 
-    number: int = 0
-    schema: StructType = field(default_factory=StructType)
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    receipts: dict[str, int] = field(default_factory=dict)
+    def parts_of(self, rows: DataFrame) -> list[Part]:
+        """The folders that the rows belong in. As text, they can hold dates that Python's cannot."""
+        names = self.placed(rows).select(*self.layout).distinct()
+        return list(map(tuple, names.select(*(F.col(name).cast("string") for name in self.layout)).collect()))
+
+    def predicate(self, partitions: Collection[Any]) -> str:
+        """SQL condition that selects exactly these partitions."""
 
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+        def one_of(parts: Collection[Part], columns: Sequence[str]) -> str:
+            name, tests = f"`{columns[0]}`", []
+            if whole := sorted(_sql_text(part[0]) for part in parts if len(part) == 1 and part[0] is not None):
+                tests.append(f"{name} IN ({', '.join(whole)})")
+            if (None,) in parts:
+                tests.append(f"{name} IS NULL")
+            for value in sorted({part[0] for part in parts if len(part) > 1}, key=str):
+                within = one_of([part[1:] for part in parts if part[0] == value], columns[1:])
+                tests.append(f"{name} <=> {_sql_text(value)} AND ({within})")
+            return " OR ".join(tests) or "false"
 
-    @classmethod
-    def from_json(cls, text: str) -> _Version:
-        content = json.loads(text)
-        return cls(**{**content, "schema": StructType.fromJson(content["schema"])})
+        return one_of(_as_parts(partitions), self.layout)
 
 
 class ParquetTable(Table):
-    """Each write goes to a new folder, and counts once ``_versions/<n>.json`` lists that folder.
+    """Partitioned Parquet, written by Spark's own writers, in which any reader finds exactly the current rows.
 
-    Nothing is ever deleted, so a reader keeps a consistent view during a rewrite. Several writers
-    need a file system whose rename refuses to overwrite, such as HDFS; elsewhere use one at a time.
+    A rewrite first writes its result to a hidden staging folder, and then overwrites the partitions
+    from there. If it dies in between, the next writer finishes it. The table takes one writer at a
+    time; a rewrite that notices another gives way.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
-        super().__init__(spark, path, partition_by)
-        self._data = Folder(spark, f"{self.path}/data")
-        self._versions = Folder(spark, f"{self.path}/_versions")
-        self._version = _Version()
-        if self.exists():
-            if partition_by not in (None, self._version.partition_by):
-                raise SchemaConflict(f"{self.path} is not partitioned by {partition_by}")
-            self.partition_by = self._version.partition_by
+    def __init__(self, *args: Any, **settings: Any) -> None:
+        super().__init__(*args, **settings)
+        self._folder = Folder(self.spark, self.path)
+        self._last_appended: Receipt | None = None
+        if note := self._note():
+            asked = [self.partition_by, self.bucket_by, self.buckets]
+            if asked not in ([None, [], 1], note["layout"]):
+                raise SchemaConflict(f"{self.path} is not partitioned by {self.layout}")
+            self.partition_by, self.bucket_by, self.buckets = note["layout"]
 
     def exists(self) -> bool:
-        return self._latest().number > 0
+        return self._note() is not None
 
-    def has(self, receipt: Receipt | None) -> bool:
-        return receipt is not None and self._latest().receipts.get(receipt.writer, -1) >= receipt.number
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        return self._scan(self._folder, partitions).drop(BUCKET, _RECEIPT, _REWRITTEN)
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        return self._scan(self._folders(partitions))
+    def stream(self) -> DataFrame:
+        columns = [column for column in self._schema() if column.name not in (*self.layout, _RECEIPT, _REWRITTEN)]
+        reader = self.spark.readStream.schema(StructType(columns).add(_REWRITTEN, "boolean"))
+        return reader.parquet(self.path, recursiveFileLookup=True).where(F.col(_REWRITTEN).isNull()).drop(_REWRITTEN)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        if not self.has(receipt):
-            self._write(rows, replaced=set(), receipt=receipt)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        written = self._write_folders(rows)
-        while True:
-            base = self._latest()
-            if self._publish(_Version(base.number + 1, rows.schema, self.partition_by, written, base.receipts)):
+        self.recover()
+        previous, self._last_appended = self._last_appended, None
+        if receipt:
+            stamp = f"{receipt.writer}/{receipt.number}"
+            # An append right after the writer's previous one cannot be a replay, and needs no look at the table.
+            may_be_replay = previous != (receipt.writer, receipt.number - 1) and self.exists()
+            if may_be_replay and self._settle_earlier_attempt(F.col(_RECEIPT).eqNullSafe(stamp), rows):
                 return
+            rows = rows.withColumn(_RECEIPT, F.lit(stamp))
+        rows = self.placed(rows)
+        self._declare(_widen(self._schema(), rows.schema) if self.exists() else rows.schema)
+        self._write(rows, "append")
+        self._last_appended = receipt
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Collection[Any] | None = None,
-        receipt: Receipt | None = None,
-    ) -> None:
-        if not self.has(receipt):
-            folders = self._folders(partitions)
-            self._write(change(self._scan(folders)), replaced=set(folders), receipt=receipt)
+    def overwrite(self, rows: DataFrame) -> None:
+        if self.exists():
+            self._replace(lambda stored: rows, None, None, StructType())
+        else:
+            self.append(rows)
+
+    def rewrite(self, change: Change, partitions: Partitions = None, receipt: Receipt | None = None) -> None:
+        self.recover()
+        ledger = receipt and f"_rewrites/{receipt.writer}"
+        if not (ledger and self._folder.exists(ledger) and int(self._folder.read_text(ledger)) >= receipt.number):
+            self._replace(change, partitions, receipt, self._schema())
+
+    def recover(self) -> None:
+        for staged in map(self._folder.subfolder, self._folder.names("_staged-*")):
+            if staged.exists("_plan.json") and not staged.exists("_finished"):
+                self._swap_in(staged)
+                staged.create_text("_finished", "")
+        if self._folder.exists("_temporary") and self.exists():
+            # Spark's next append would adopt the files of a killed one. Better now, before receipts are looked up.
+            self._write(self._no_rows(self._schema()), "append")
 
     def files(self) -> DataFrame:
-        """One row per current data file: ``path``, ``length`` and the partition column."""
-        folders = self._folders(None)
+        """One row per data file: ``path``, ``length`` and the columns of the layout."""
         schema = StructType.fromDDL("path string, modificationTime timestamp, length long, content binary")
-        if self.partition_by:
-            schema.add(self._version.schema[self.partition_by])
-        return self._scan(folders, schema, "binaryFile").drop("modificationTime", "content")
-
-    def unreferenced_folders(self) -> list[str]:
-        """Folders of replaced, failed or still running writes, for a retention policy to expire."""
-        stored = [leaf for write in self._data.names("write=*") for leaf in self._leaves(write)]
-        current = set(self._latest().folders)
-        return [f"{self._data.path}/{leaf}" for leaf in stored if leaf not in current]
-
-    def _latest(self) -> _Version:
-        if self._version.number == 0 or self._versions.exists(_version_file(self._version.number + 1)):
-            newest = self._versions.last_name("*.json")
-            if newest:
-                self._version = _Version.from_json(self._versions.read_text(newest))
-        return self._version
-
-    def _folders(self, partitions: Collection[Any] | None) -> list[str]:
-        if not self.exists():
+        schema = StructType([*schema, *(self._schema()[name] for name in self.layout)])
+        return self._scan(self._folder, None, schema, "binaryFile").drop("modificationTime", "content")
+
+    def leftovers(self) -> list[str]:
+        """Staging folders of interrupted jobs. Once the table is recovered, they only hold needless copies."""
+        return [f"{self.path}/{name}" for name in self._folder.names("{_staged-*,.spark-staging-*}")]
+
+    def _settle_earlier_attempt(self, is_its_row: Column, rows: DataFrame) -> bool:
+        """Whether an earlier attempt has stored all of the rows. If it has stored only some, they are taken out."""
+        if _RECEIPT not in self._schema().names:
+            return False
+        earlier = self._scan(self._folder, None).where(is_its_row)
+        stored = earlier.count()
+        if stored and stored != rows.count():
+            self.rewrite(lambda current: current.where(~is_its_row), self.parts_of(earlier))
+            return False
+        return stored > 0
+
+    def _replace(self, change: Change, partitions: Partitions, receipt: Receipt | None, kept: StructType) -> None:
+        self.recover()
+        stored = self._scan(self._folder, partitions)
+        rows = self.placed(change(stored.drop(BUCKET, _REWRITTEN))).withColumn(_REWRITTEN, F.lit(True))
+        plan = {
+            "schema": _widen(kept, rows.schema).jsonValue(),
+            "replaces": self._folders(self._folder, partitions),
+            "receipt": receipt,
+        }
+        with self._folder.scratch("_staged", kept_once="_plan.json") as staged:
+            rows.write.parquet(staged.path, partitionBy=self.layout)
+            if set(stored.inputFiles()) != set(self._scan(self._folder, partitions).inputFiles()):
+                raise WriteConflict(f"{self.path} was changed by another job meanwhile")
+            staged.create_text("_plan.json", json.dumps(plan))
+            self._swap_in(staged)
+
+    def _swap_in(self, staged: Folder) -> None:
+        plan = json.loads(staged.read_text("_plan.json"))
+        schema = StructType.fromJson(plan["schema"])
+        self._declare(schema)
+        self._write(self._scan(staged, None), "overwrite")
+        for emptied in set(plan["replaces"]).difference(self._folders(staged, None)):
+            self._no_rows(schema).drop(*self.layout).write.parquet(f"{self.path}/{emptied}", mode="overwrite")
+        if plan["receipt"]:
+            writer, number = plan["receipt"]
+            self._folder.write_text(f"_rewrites/{writer}", str(number))
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self.layout)
+
+    def _note(self) -> dict[str, Any] | None:
+        """The columns and layout, noted beside the data so that opening the table need not read every file's footer."""
+        newest = self._folder.last_name("_schema/*.json")
+        return json.loads(self._folder.read_text(f"_schema/{newest}")) if newest else None
+
+    def _schema(self) -> StructType:
+        if not (note := self._note()):
             raise FileNotFoundError(f"no table at {self.path}")
-        if partitions is None:
-            return self._version.folders
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions")
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self._version.folders if unquote(folder.rpartition("=")[2]) in wanted]
-
-    def _scan(self, folders: list[str], schema: StructType | None = None, file_format: str = "parquet") -> DataFrame:
-        schema = schema or self._version.schema
+        return StructType.fromJson(note["schema"])
+
+    def _declare(self, schema: StructType) -> None:
+        note = self._note()
+        if not note and self._folder.last_name("[^_.]*"):
+            raise FileExistsError(f"{self.path} holds files that are not a table of paysieve")
+        if not note or StructType.fromJson(note["schema"]).simpleString() != schema.simpleString():
+            number = note["number"] + 1 if note else 1
+            layout = [self.partition_by, self.bucket_by, self.buckets]
+            content = {"number": number, "schema": schema.jsonValue(), "layout": layout}
+            self._folder.create_text(f"_schema/{number:06d}.json", json.dumps(content))
+
+    def _folders(self, root: Folder, partitions: Partitions) -> list[str]:
+        def is_wanted(folder: str) -> bool:
+            values = (unquote(level.partition("=")[2]) for level in folder.split("/"))
+            part = tuple(None if value == _NULL_PARTITION else value for value in values)
+            return part in wanted or part[:1] in wanted
+
+        wanted = _as_parts(partitions or ())
+        folders = root.names("/".join(f"{name}=*" for name in self.layout))
+        return folders if partitions is None else list(filter(is_wanted, folders))
+
+    def _scan(
+        self, root: Folder, partitions: Partitions, schema: StructType | None = None, source: str = "parquet"
+    ) -> DataFrame:
+        """Only the folders of the partitions are listed, which on a large table takes longer than reading them."""
+        schema = schema or self._schema()
+        folders = [f"{root.path}/{folder}" for folder in self._folders(root, partitions)]
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
-        reader = self.spark.read.format(file_format).schema(schema).option("basePath", self._data.path)
-        return reader.load([f"{self._data.path}/{folder}" for folder in folders]).select(*schema.names)
-
-    def _write(self, rows: DataFrame, replaced: set[str], receipt: Receipt | None) -> None:
-        _widen(self._latest().schema, rows.schema)
-        written = self._write_folders(rows)
-        while not self.has(receipt):
-            base = self._latest()
-            if not replaced.issubset(base.folders):
-                raise WriteConflict(f"{self.path} was rewritten by another job meanwhile")
-            folders = [folder for folder in base.folders if folder not in replaced] + written
-            receipts = {**base.receipts, receipt.writer: receipt.number} if receipt else base.receipts
-            schema = _widen(base.schema, rows.schema)
-            if self._publish(_Version(base.number + 1, schema, self.partition_by, folders, receipts)):
-                return
-
-    def _write_folders(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
-        self._partitioned(rows).parquet(f"{self._data.path}/{write}")
-        return self._leaves(write)
+            return self._no_rows(schema)
+        return self.spark.read.load(folders, source, schema, basePath=root.path).selectExpr(*map(_quoted, schema.names))
 
-    def _leaves(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        return [f"{write}/{name}" for name in self._data.names(f"{write}/{self.partition_by}=*")]
-
-    def _publish(self, version: _Version) -> bool:
-        published = self._versions.create_text(_version_file(version.number), version.to_json())
-        if published:
-            self._version = version
-        return published
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return self.spark.range(0).select(*nulls).where(F.lit(False))
 
 
 class DeltaTable(Table):
-    """A Delta Lake table. The session needs the Delta package, extension and catalog."""
+    """A Delta Lake table, which takes several writers at once. The session needs the Delta package."""
+
+    session_settings: ClassVar[Mapping[str, str]] = {
+        "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+    }
 
     def exists(self) -> bool:
         return Folder(self.spark, self.path).last_name("_delta_log/*.json") is not None
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         rows = self.spark.read.format("delta").load(self.path)
-        return rows if partitions is None else rows.where(self.predicate(partitions))
+        return (rows if partitions is None else rows.where(self.predicate(partitions))).drop(BUCKET)
+
+    def stream(self) -> DataFrame:
+        appends = self.spark.readStream.format("delta").option("skipChangeCommits", True)
+        return appends.load(self.path).drop(*self.layout)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         self._writer(rows, receipt).save(self.path, mode="append", mergeSchema=True)
@@ -234,44 +319,51 @@ class DeltaTable(Table):
     def overwrite(self, rows: DataFrame) -> None:
         self._writer(rows, None).save(self.path, mode="overwrite", overwriteSchema=True)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Collection[Any] | None = None,
-        receipt: Receipt | None = None,
-    ) -> None:
+    def rewrite(self, change: Change, partitions: Partitions = None, receipt: Receipt | None = None) -> None:
         scope = {} if partitions is None else {"replaceWhere": self.predicate(partitions)}
         changed = change(self.read(partitions))
         self._writer(changed, receipt).save(self.path, mode="overwrite", mergeSchema=True, **scope)
 
-    def predicate(self, partitions: Collection[Any]) -> str:
-        """SQL condition that selects exactly these partitions."""
-        listed = ", ".join(sorted(_sql_text(value) for value in partitions if value is not None))
-        tests = [f"`{self.partition_by}` IN ({listed})"] if listed else []
-        if None in partitions:
-            tests.append(f"`{self.partition_by}` IS NULL")
-        return " OR ".join(tests) or "false"
+    def missing_settings(self) -> list[str]:
+        try:
+            self.read()
+        except (Py4JJavaError, PySparkException) as error:
+            if "DATA_SOURCE_NOT_FOUND" in str(error):
+                return ["the package io.delta:delta-spark for this version of Spark", *super().missing_settings()]
+        return super().missing_settings()
 
     def _writer(self, rows: DataFrame, receipt: Receipt | None) -> DataFrameWriter:
-        writer = self._partitioned(rows).format("delta")
+        writer = self.placed(rows).write.partitionBy(*self.layout).format("delta")
         return writer.options(txnAppId=receipt.writer, txnVersion=receipt.number) if receipt else writer
 
 
 TABLE_FORMATS: dict[str, type[Table]] = {"parquet": ParquetTable, "delta": DeltaTable}
 
 
+def require_ready(*tables: Table) -> None:
+    """Refuse to start on tables for which the session lacks something, naming all of it."""
+    if missing := dict.fromkeys(setting for table in tables for setting in table.missing_settings()):
+        raise RuntimeError(f"the table format needs {'; '.join(missing)}")
+
+
 def sized_for(table: Table, rows: DataFrame) -> DataFrame:
     """Arrange rows into files of a good size: small partitions get one task, large ones many."""
-    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
+    if not table.partition_by and not table.bucket_by:
+        return rows.hint("rebalance")
+    return table.placed(rows).hint("rebalance", *table.layout)
+
+
+def _as_parts(partitions: Collection[Any]) -> set[Part]:
+    parts = (partition if isinstance(partition, tuple) else (partition,) for partition in partitions)
+    return {tuple(None if value is None else str(value) for value in part) for part in parts}
 
 
-def _sql_text(value: Any) -> str:
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _version_file(number: int) -> str:
-    return f"{number:012d}.json"
+def _sql_text(value: str | None) -> str:
+    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _widen(stored: StructType, incoming: StructType) -> StructType:

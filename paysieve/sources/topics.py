@@ -28,6 +28,9 @@ _ROWS_PER_TASK = 1 << 33
 _KAFKA_READ_OPTIONS = {"failOnDataLoss": "false", "maxRecordsPerPartition": "500000"}
 _KAFKA_WRITE_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 
+# The size of a micro-batch of files, unless the topic's options set one.
+_FILE_BATCH_BYTES = 64 << 30
+
 
 class Topic(ABC):
     """A log of keyed messages."""
@@ -40,8 +43,12 @@ class Topic(ABC):
         """All retained messages as a batch."""
 
     @abstractmethod
-    def stream(self, spark: SparkSession, start_position: str = EARLIEST) -> DataFrame:
-        """The messages as a stream. Messages that expired before they were read are passed over."""
+    def stream(self, spark: SparkSession, start_position: str = EARLIEST, at_once: bool = False) -> DataFrame:
+        """The messages as a stream. Messages that expired before they were read are passed over.
+
+        Files have no order, so cutting a backlog of them into micro-batches can make rows late. A
+        reader to which that matters asks for all that has arrived ``at_once``.
+        """
 
     @abstractmethod
     def publish(self, messages: DataFrame) -> None:
@@ -62,7 +69,7 @@ class KafkaTopic(Topic):
         options = self._options({"subscribe": self.topic, **_KAFKA_READ_OPTIONS})
         return self._as_messages(spark.read.format("kafka").options(**options).load())
 
-    def stream(self, spark: SparkSession, start_position: str = EARLIEST) -> DataFrame:
+    def stream(self, spark: SparkSession, start_position: str = EARLIEST, at_once: bool = False) -> DataFrame:
         options = self._options({"subscribe": self.topic, "startingOffsets": start_position, **_KAFKA_READ_OPTIONS})
         return self._as_messages(spark.readStream.format("kafka").options(**options).load())
 
@@ -95,8 +102,10 @@ class _FileTopic(Topic):
     def read(self, spark: SparkSession) -> DataFrame:
         return on_idle_cores(self._load(spark.read.options(**self.options), self.path))
 
-    def stream(self, spark: SparkSession, start_position: str = EARLIEST) -> DataFrame:
+    def stream(self, spark: SparkSession, start_position: str = EARLIEST, at_once: bool = False) -> DataFrame:
         reader = spark.readStream.option("ignoreMissingFiles", True).options(**self.options)
+        if not at_once and not any(name.lower().endswith("pertrigger") for name in self.options):
+            reader = reader.option("maxBytesPerTrigger", _FILE_BATCH_BYTES)
         return on_idle_cores(self._load(reader, stream_pattern(self.path)), self._splits(spark))
 
     def _splits(self, spark: SparkSession) -> int:

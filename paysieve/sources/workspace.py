@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from paysieve.session import shared_folder
-from paysieve.sources.tables import ParquetTable
+from paysieve.sources.files import Folder
+from paysieve.sources.tables import DEFAULT_BUCKETS, ParquetTable
 
 
 class Workspace:
@@ -29,6 +31,17 @@ class Workspace:
         """A path inside the workspace that no earlier run has used."""
         return self.path(f"{name}-{uuid.uuid4().hex}")
 
-    def table(self, name: str, partition_by: str | None = None) -> ParquetTable:
+    def made_once(self, name: str, make: Callable[[str], None]) -> str:
+        """The path of what ``make(path)`` has written, in this run or in the first one in which it succeeded."""
+        root, note = Folder(self.spark, self.root), f"{name}.done"
+        if not root.exists(note):
+            path = self.new_path(name)
+            make(path)
+            root.create_text(note, path.rpartition("/")[2])
+        return self.path(root.read_text(note))
+
+    def table(
+        self, name: str, partition_by: str | None = None, bucket_by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
+    ) -> ParquetTable:
         """A table inside the workspace."""
-        return ParquetTable(self.spark, self.path(name), partition_by)
+        return ParquetTable(self.spark, self.path(name), partition_by, bucket_by, buckets)

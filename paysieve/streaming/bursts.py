@@ -21,7 +21,7 @@ def start_velocity_alerts(
     events: DataFrame, table: Table, run: StreamRun, rules: RuleConfig = DEFAULT_RULES, slide: timedelta | None = None
 ) -> StreamingQuery:
     """Append each closed window over the threshold once; with ``slide``, windows overlap."""
-    return run.append_to(table, velocity_windows(events, rules, slide))
+    return run.write_to(table, velocity_windows(events, rules, slide))
 
 
 def start_burst_sessions(
@@ -29,4 +29,4 @@ def start_burst_sessions(
 ) -> StreamingQuery:
     """Append each unbroken run over the threshold once, after it has ended."""
     with scoped_conf(events.sparkSession, _MERGE_SESSIONS_BEFORE_SHUFFLE):
-        return run.append_to(table, burst_sessions(events, rules))
+        return run.write_to(table, burst_sessions(events, rules))

@@ -1,8 +1,8 @@
 """The consumer: raw messages in; flagged transactions, both alert tables and dead letters out.
 
 All outputs are fed by one streaming query. So there is one position on the topic and one copy of
-the velocity state, and an output that fails ends the whole job with its error. Each table notes the
-last micro-batch that it has stored, so after a restart each takes up where it stopped.
+the velocity state, and an output that fails ends the whole job with its error. Each table knows the
+micro-batches that it has stored, so after a restart each takes up where it stopped.
 
 The row rules judge a message however late it is; only the velocity rule ignores late ones.
 """
@@ -14,38 +14,35 @@ import operator
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from functools import partial, reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.config import RuleConfig, parse_duration
+from paysieve.functions.times import shifted
 from paysieve.maintenance.alerts import with_window_date
-from paysieve.maintenance.outputs import (
-    DATE_COLUMNS,
-    DEAD_LETTERS,
-    TRANSACTIONS,
-    UNIFIED_ALERTS,
-    VELOCITY_ALERTS,
-    Outputs,
-)
+from paysieve.maintenance.outputs import DEAD_LETTERS, TRANSACTIONS, UNIFIED_ALERTS, VELOCITY_ALERTS, Outputs
 from paysieve.operators.decode import accepted_transactions, decode_messages, event_fields
-from paysieve.operators.rules import is_flagged
-from paysieve.operators.velocity import velocity_windows
+from paysieve.operators.rules import ROW_RULES
+from paysieve.operators.velocity import VELOCITY_COLUMNS, velocity_windows
 from paysieve.session import cached
 from paysieve.sources.files import Folder
-from paysieve.sources.tables import Receipt
+from paysieve.sources.tables import Receipt, require_ready, sized_for
 from paysieve.sources.topics import EARLIEST, LATEST, Topic, topic_from_mapping
-from paysieve.streaming.runner import ROWS_PER_FILE, StreamRun, await_streams, in_few_files
+from paysieve.streaming.runner import StreamRun, await_streams
 
 logger = logging.getLogger(__name__)
 
-# Name under which each micro-batch reports its newest message in the query's progress.
+# Names under which each micro-batch reports its newest message, and its outputs' rows, in the query's progress.
 ARRIVALS = "arrivals"
+FINDINGS = "findings"
 
+_ALERT_FIELDS = ("user_id", "amount", "country", "event_time", "user_avg_amount")
 _AVAILABLE_NOW = "available_now"
 
 # File in the checkpoint that marks the start position as taken, even if no message has come yet.
@@ -62,7 +59,11 @@ class ConsumerConfig:
     # Applies to the first start only; saved progress always goes before it.
     start_position: str = LATEST
     # Also gets the dead letters. Unlike a table, a topic may get one twice after a failure.
+    # Both then have the same key, which is the message's partition and offset.
     dead_letter_topic: Topic | None = None
+    # If set, the velocity rule ignores events dated further than this after their arrival. Otherwise
+    # one message from the far future closes all windows until then.
+    max_clock_lead: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.start_position not in (EARLIEST, LATEST):
@@ -76,6 +77,8 @@ class ConsumerConfig:
         rest = dict(settings)
         trigger = rest.pop("trigger", "0 seconds")
         dead_letter_topic = rest.pop("dead_letter_topic", None)
+        if "max_clock_lead" in rest:
+            rest["max_clock_lead"] = parse_duration(rest["max_clock_lead"])
         return cls(
             source=topic_from_mapping(rest.pop("source")),
             outputs=Outputs(**rest.pop("outputs"), rules=RuleConfig.from_mapping(rest.pop("rules", None) or {})),
@@ -92,25 +95,37 @@ class Consumer:
         self.spark = spark
         self.config = config
         self.tables = {name: config.outputs.table(spark, name) for name in config.outputs.paths}
-        self._has_stored = False
         accepted, closed = F.col("accepted"), F.col("closed_window").isNotNull()
-        feeds = {
-            TRANSACTIONS: accepted,
-            VELOCITY_ALERTS: closed,
-            UNIFIED_ALERTS: closed | (accepted & is_flagged(config.outputs.rules)),
-            DEAD_LETTERS: ~accepted,
+        broken_rules = sum(rule.matches(config.outputs.rules).cast("int") for rule in ROW_RULES)
+        yields = {
+            TRANSACTIONS: accepted.cast("int"),
+            VELOCITY_ALERTS: closed.cast("int"),
+            UNIFIED_ALERTS: F.when(closed, 1).when(accepted, broken_rules),
+            DEAD_LETTERS: (~accepted).cast("int"),
         }
         names = {*self.tables, DEAD_LETTERS} if config.dead_letter_topic else set(self.tables)
-        # For each output in use, which findings give it rows.
-        self._feeds = {name: test for name, test in feeds.items() if name in names}
+        # For each output in use, how many rows a finding gives it.
+        self._yields = {name: rows for name, rows in yields.items() if name in names}
+        self._has_windows = not names.isdisjoint([VELOCITY_ALERTS, UNIFIED_ALERTS])
 
-    def start(self) -> StreamingQuery:
-        """Start consuming in the background."""
+    @property
+    def output_names(self) -> list[str]:
+        """The outputs that go to a table or a topic."""
+        return list(self._yields)
+
+    def start(self, monitored: bool = False) -> StreamingQuery:
+        """Start consuming in the background. A ``monitored`` run also gathers what a monitor reports."""
         config = self.config
-        messages = config.source.stream(self.spark, config.start_position)
+        require_ready(*self.tables.values())
+        at_once = self._has_windows and config.run.trigger is None
+        messages = config.source.stream(self.spark, config.start_position, at_once)
         if not config.source.can_seek:
             self._take_start_position(messages)
-        return config.run.each_batch(self._findings(messages), self._store)
+        if not monitored:
+            return config.run.each_batch(self._findings(messages), self._store)
+        findings = self._findings(messages, messages.observe(ARRIVALS, F.max(_arrival()).alias("newest")))
+        metrics = [metric for name, rows in self._yields.items() for metric in _metrics(name, rows)]
+        return config.run.each_batch(findings.observe(FINDINGS, *metrics), self._store)
 
     def run(self) -> None:
         """Consume until the stream ends, raising the error of any output that fails."""
@@ -127,47 +142,58 @@ class Consumer:
             await_streams(replace(config.run, trigger=None).each_batch(nothing, self._store))
         checkpoint.create_text(_STARTED, config.start_position)
 
-    def _findings(self, messages: DataFrame) -> DataFrame:
-        """One stream of those decoded messages and closed velocity windows that some output needs."""
-        outputs, parts = self.config.outputs, []
-        if self._feeds.keys() - {VELOCITY_ALERTS}:
-            observed = messages.observe(ARRIVALS, F.unix_micros(F.max("broker_time")).alias("newest"))
-            parts.append(decode_messages(observed, outputs.fields()).drop("msg_key", "msg_value"))
-        if self._feeds.keys() & {VELOCITY_ALERTS, UNIFIED_ALERTS}:
-            timed = accepted_transactions(messages, event_fields("user_id", "event_time"))
-            parts.append(velocity_windows(timed, outputs.rules).select(F.struct("*").alias("closed_window")))
+    def _findings(self, messages: DataFrame, observed: DataFrame | None = None) -> DataFrame:
+        """One stream of those decoded messages and closed velocity windows that some output needs.
+
+        One of its two branches reads the ``observed`` form of the messages.
+        """
+        first, parts = messages if observed is None else observed, []
+        if self._yields.keys() - {VELOCITY_ALERTS}:
+            parts.append(self._decoded(first))
+        if self._has_windows:
+            parts.append(self._closed_windows(messages if parts else first))
         findings = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        return findings.where(reduce(operator.or_, self._feeds.values()))
+        return findings.where(reduce(operator.or_, (rows > 0 for rows in self._yields.values())))
+
+    def _decoded(self, messages: DataFrame) -> DataFrame:
+        """The messages with only the fields, and the raw text, that the outputs need."""
+        outputs, stores_all = self.config.outputs, TRANSACTIONS in self._yields
+        needed = event_fields(*_ALERT_FIELDS) if UNIFIED_ALERTS in self._yields else event_fields()
+        decoded = decode_messages(messages, outputs.fields() if stores_all else needed).drop("msg_key", "msg_value")
+        if stores_all and outputs.keep_raw:
+            return decoded
+        return decoded.withColumn("raw_value", F.when(~F.col("accepted"), F.col("raw_value")))
+
+    def _closed_windows(self, messages: DataFrame) -> DataFrame:
+        """Each window with the ``broker_time`` of its first message."""
+        timed = accepted_transactions(messages, event_fields("user_id", "event_time"))
+        if self.config.max_clock_lead is not None:
+            timed = timed.where(F.col("event_time") <= shifted("broker_time", self.config.max_clock_lead))
+        windows = velocity_windows(timed, self.config.outputs.rules, broker_time=F.min("broker_time"))
+        return windows.select(F.struct(*VELOCITY_COLUMNS).alias("closed_window"), "broker_time")
 
     def _store(self, findings: DataFrame, receipt: Receipt) -> None:
-        """Write the outputs side by side, so that the small ones do not wait for the large one."""
-        with cached(findings), ThreadPoolExecutor(len(self._feeds)) as threads:
-            tallies = [F.count_if(test).alias(name) for name, test in self._feeds.items()]
-            counts = findings.agg(*tallies).first().asDict()
-            store_output = inheritable_thread_target(self.spark)(self._store_output)
-            # The first batch of a run is stored even if empty, to give readers the current schema.
-            writes = [
-                threads.submit(store_output, name, findings, count, receipt)
-                for name, count in counts.items()
-                if count or not self._has_stored
-            ]
-            for write in writes:
-                write.result()
-        self._has_stored = True
-        logger.info("stored micro-batch %d: %s", receipt.number, counts)
-
-    def _store_output(self, name: str, findings: DataFrame, count: int, receipt: Receipt) -> None:
-        table, topic = self.tables.get(name), self.config.dead_letter_topic
-        if table and table.has(receipt):
-            return
-        rows = self._rows_of(name, findings)
-        # Nearly every message is a transaction, so a large batch of them is written where it was read.
-        if name != TRANSACTIONS or count <= ROWS_PER_FILE:
-            rows = in_few_files(rows, count, DATE_COLUMNS[name])
-        if name == DEAD_LETTERS and topic:
-            topic.publish(rows.select(F.lit(None).cast("string").alias("msg_key"), F.col("value").alias("msg_value")))
-        if table:
-            table.append(rows, receipt)
+        """Several outputs share one decoding, and are written side by side. A single one needs no cache."""
+        writes = [partial(self._append, name, findings, receipt) for name in self.tables]
+        if self.config.dead_letter_topic:
+            writes.append(partial(self._publish_letters, findings))
+        if len(writes) == 1:
+            writes[0]()
+        else:
+            with cached(findings), ThreadPoolExecutor(len(writes)) as threads:
+                findings.count()
+                run = inheritable_thread_target(self.spark)(lambda write: write())
+                for started in [threads.submit(run, write) for write in writes]:
+                    started.result()
+        logger.info("stored micro-batch %d", receipt.number)
+
+    def _append(self, name: str, findings: DataFrame, receipt: Receipt) -> None:
+        self.tables[name].append(sized_for(self.tables[name], self._rows_of(name, findings)), receipt)
+
+    def _publish_letters(self, findings: DataFrame) -> None:
+        key = F.concat("topic_partition", F.lit(":"), "msg_offset").alias("msg_key")
+        letters = self._rows_of(DEAD_LETTERS, findings).select(key, F.col("value").alias("msg_value"))
+        self.config.dead_letter_topic.publish(letters.hint("rebalance"))
 
     def _rows_of(self, name: str, findings: DataFrame) -> DataFrame:
         outputs = self.config.outputs
@@ -179,3 +205,20 @@ class Consumer:
         if name == VELOCITY_ALERTS:
             return with_window_date(windows)
         return outputs.unified_alerts(findings.where("accepted"), windows)
+
+
+def _arrival() -> Column:
+    return F.col("broker_time").cast("double")
+
+
+def _metrics(output: str, rows: Column) -> list[Column]:
+    """An output's rows in a micro-batch, and when their messages arrived; one in twenty is older than ``old``."""
+    arrival = F.when(rows > 0, _arrival())
+    metrics = {
+        "rows": F.sum(rows),
+        "newest": F.max(arrival),
+        "median": F.percentile_approx(arrival, 0.5, 100),
+        "old": F.percentile_approx(arrival, 0.05, 100),
+        "oldest": F.min(arrival),
+    }
+    return [metric.alias(f"{output}_{name}") for name, metric in metrics.items()]

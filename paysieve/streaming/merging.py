@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.config import DEFAULT_RULES, RuleConfig
 from paysieve.functions.times import utc_date
-from paysieve.maintenance.merge import insert_new, upsert
+from paysieve.maintenance.merge import insert_distinct, upsert
 from paysieve.maintenance.transactions import with_event_date
 from paysieve.operators.dashboard import hourly_alert_counts
 from paysieve.schemas import EVENT_FIELDS
@@ -22,11 +22,11 @@ def start_deduplication(events: DataFrame, table: Table, run: StreamRun) -> Stre
     """Append each distinct event once, however long after the first its copies arrive.
 
     Copies share their event date, so with a table partitioned by it a micro-batch is compared only
-    with the dates that it holds.
+    with the row hashes of the dates that it holds.
     """
 
     def store(batch: DataFrame, receipt: Receipt) -> None:
-        insert_new(table, with_event_date(batch.distinct()), EVENT_FIELDS, receipt)
+        insert_distinct(table, with_event_date(batch))
 
     return run.each_batch(events.select(*EVENT_FIELDS), store)
 
@@ -43,6 +43,6 @@ def start_hourly_alert_counts(
 
     def store(batch: DataFrame, receipt: Receipt) -> None:
         counts = hourly_alert_counts(batch, rules).withColumn(MONTH_START, F.trunc(utc_date("hour_start"), "month"))
-        upsert(table, counts, combine, receipt)
+        upsert(table, counts, ["hour_start", "rule_name"], combine, receipt)
 
     return run.each_batch(events.select("event_time", "amount", "country", "user_avg_amount"), store)

@@ -1,111 +1,114 @@
-"""The health of a running consumer: how far it lags, what it holds and how long alerts take."""
+"""The health of a running consumer: how far it lags, what it holds and how long alerts take.
+
+Everything comes from what the micro-batches report as they pass, so a report reads no table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-from functools import reduce
+import json
+import time
+from collections import Counter
+from datetime import datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
-
-from paysieve.config import RuleConfig
-from paysieve.functions.times import seconds_between, shifted
-from paysieve.functions.values import present
-from paysieve.maintenance.outputs import DEAD_LETTERS, OUTPUT_NAMES, TRANSACTIONS, UNIFIED_ALERTS, VELOCITY_ALERTS
-from paysieve.operators.alerts import row_alerts, window_alerts
-from paysieve.operators.dead_letters import open_envelope
-from paysieve.operators.velocity import VELOCITY_RULE, window_start
-from paysieve.streaming.consumer import ARRIVALS, Consumer
-
-
-def alert_delays(transactions: DataFrame, alerts: DataFrame, rules: RuleConfig) -> DataFrame:
-    """Per alert id: its ``rows``, when its first message ``arrived_at``, and when it was ``raised_at``.
-
-    Alert ids are stable, so the transactions tell which alert each of them stands behind.
-    """
-    windows = (
-        transactions.where(present("event_time"))
-        .groupBy("user_id", window_start(rules))
-        .agg(F.count("*").alias("rows"), F.min("received_at").alias("received_at"))
-        .where(F.col("rows") > rules.velocity_threshold)
-        .withColumn("window_end", shifted("window_start", rules.velocity_window))
-    )
-    arrival = F.col("received_at")
-    causes = row_alerts(transactions, rules, arrival).unionByName(window_alerts(windows, arrival))
-    return (
-        alerts.unionByName(causes.withColumnRenamed("triggered_at", "arrived_at"), allowMissingColumns=True)
-        .groupBy("alert_id", "rule_name")
-        .agg(
-            F.count("triggered_at").alias("rows"),
-            F.min("arrived_at").alias("arrived_at"),
-            F.min("triggered_at").alias("raised_at"),
-        )
-        .where(F.col("rows") > 0)
-    )
-
-
-def consumer_status(consumer: Consumer, query: StreamingQuery, dates: Collection[date] | None = None) -> DataFrame:
-    """One row per output that has rows, from the query's recent progress and the stored ``dates``.
-
-    ``consumer_lag_seconds`` is the age of the newest consumed message, and ``output_lag_seconds``
-    that of the newest one with a row in the output. Windows that end after ``watermark`` are still
-    open and make up the state. Latencies run from the arrival of the first message behind an alert
-    or dead letter to the start of its write, which ends at most ``batch_seconds`` or so later.
-    """
-    if missing := set(OUTPUT_NAMES) - consumer.tables.keys():
-        raise ValueError(f"the monitor also needs the outputs {sorted(missing)}")
-    stored = {name: table.read(dates) for name, table in consumer.tables.items()}
-    delays = alert_delays(stored[TRANSACTIONS], stored[UNIFIED_ALERTS], consumer.config.outputs.rules)
-    is_window = F.col("rule_name") == VELOCITY_RULE
-    alert_outputs = F.when(is_window, F.lit([UNIFIED_ALERTS, VELOCITY_ALERTS])).otherwise(F.lit([UNIFIED_ALERTS]))
-    timings = [
-        delays.select(F.explode(alert_outputs).alias("output_name"), "rows", "arrived_at", "raised_at"),
-        stored[TRANSACTIONS].select(F.lit(TRANSACTIONS), F.lit(1), "received_at", F.lit(None)),
-        stored[DEAD_LETTERS].select(F.lit(DEAD_LETTERS), F.lit(1), "broker_time", open_envelope("value")["failed_at"]),
-    ]
-    latency = seconds_between("arrived_at", "raised_at")
-    return (
-        reduce(DataFrame.union, timings)
-        .groupBy("output_name")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            seconds_between(F.max("arrived_at"), F.current_timestamp()).alias("output_lag_seconds"),
-            F.percentile_approx(latency, 0.5).alias("latency_p50_seconds"),
-            F.percentile_approx(latency, 0.95).alias("latency_p95_seconds"),
-            F.max(latency).alias("latency_max_seconds"),
-        )
-        .withColumns(_progress_columns(query))
-    )
-
-
-def recent_batches(query: StreamingQuery) -> list[StreamingQueryProgress]:
-    """The progress of the micro-batches that the query has run lately, without its idle reports."""
-    return [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
-
-
-def _progress_columns(query: StreamingQuery) -> dict[str, Column]:
-    batches = recent_batches(query)
-    if not batches:
-        raise ValueError("the consumer has not finished a micro-batch lately")
-    last = batches[-1]
-    arrivals = [batch.observedMetrics[ARRIVALS]["newest"] for batch in batches if ARRIVALS in batch.observedMetrics]
-    newest = F.timestamp_micros(F.lit(max(filter(None, arrivals), default=None)).cast("long"))
-    late_windows = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
-    stateful = F.col("output_name").isin(VELOCITY_ALERTS, UNIFIED_ALERTS)
-
-    def of_state(amount: int) -> Column:
-        return F.when(stateful, amount).otherwise(0).cast("long")
-
-    return {
-        "is_active": F.lit(query.isActive),
-        "batch_id": F.lit(last.batchId).cast("long"),
-        "batch_seconds": F.lit(sum(batch.durationMs["triggerExecution"] for batch in batches) / len(batches) / 1000),
-        "consumer_lag_seconds": seconds_between(newest, F.current_timestamp()),
-        "watermark": F.when(stateful, F.lit(last.eventTime.get("watermark")).cast("timestamp")),
-        "state_rows": of_state(sum(state.numRowsTotal for state in last.stateOperators)),
-        "state_bytes": of_state(sum(state.memoryUsedBytes for state in last.stateOperators)),
-        "late_windows": of_state(late_windows),
-    }
+from pyspark.sql.types import StructType
+
+from paysieve.functions.times import moved, watermark_lead
+from paysieve.maintenance.outputs import UNIFIED_ALERTS, VELOCITY_ALERTS
+from paysieve.streaming.consumer import ARRIVALS, FINDINGS, Consumer
+from paysieve.streaming.runner import ProgressLog
+
+_STATUS = """output_name string, row_count long, output_lag_seconds double, latency_p50_seconds double,
+    latency_p95_seconds double, latency_max_seconds double, is_active boolean, batch_id long, batch_seconds double,
+    backlog_messages long, consumer_lag_seconds double, watermark timestamp, state_rows long, state_bytes long,
+    late_windows long"""
+# Each latency, and the arrival among a micro-batch's metrics from which it runs.
+_LATENCIES = {"latency_p50_seconds": "median", "latency_p95_seconds": "old", "latency_max_seconds": "oldest"}
+
+
+class ConsumerMonitor:
+    """Follows one run of a consumer. Spark keeps only its last reports, so call :meth:`poll` every few batches."""
+
+    def __init__(self, consumer: Consumer, query: StreamingQuery) -> None:
+        self._consumer, self._query, self._log = consumer, query, ProgressLog(query)
+        self._last: StreamingQueryProgress | None = None
+        self._row_counts: Counter[str] = Counter()
+        # In seconds since the epoch: when the newest message arrived, and the newest behind each output's rows.
+        self._newest: dict[str, float] = {}
+        self._latencies: dict[str, list[float]] = {}
+
+    def poll(self) -> None:
+        """Take in the micro-batches that have ended since the last call."""
+        for batch in self._log.fresh():
+            self._last = batch
+            ended = datetime.fromisoformat(batch.timestamp.replace("Z", "+00:00")).timestamp() + _seconds(batch)
+            self._note_arrival(ARRIVALS, batch.observedMetrics.get(ARRIVALS, Row(newest=None))["newest"])
+            findings = batch.observedMetrics.get(FINDINGS)
+            for name in self._consumer.output_names if findings else ():
+                self._row_counts[name] += findings[f"{name}_rows"] or 0
+                self._note_arrival(name, findings[f"{name}_newest"])
+                if findings[f"{name}_newest"] is not None:
+                    self._latencies[name] = [ended - findings[f"{name}_{rank}"] for rank in _LATENCIES.values()]
+
+    def status(self) -> DataFrame:
+        """One row per configured output, also one that has no rows yet, with totals since the start of the run.
+
+        ``consumer_lag_seconds`` is 0 while nothing waits on the topic, and otherwise the age of the
+        newest consumed message; Kafka also tells ``backlog_messages``. ``output_lag_seconds`` adds how
+        much older the newest message with a row in the output is. Windows that end after ``watermark``
+        are still open and make up the state. Latencies run from the arrival of a row's first message to
+        the end of its micro-batch, and are those of the last one that had rows for the output.
+        """
+        self.poll()
+        schema = StructType.fromDDL(_STATUS)
+        reports = map(self._report, self._consumer.output_names)
+        rows = [F.struct(*(F.lit(row.get(c.name)).cast(c.dataType).alias(c.name) for c in schema)) for row in reports]
+        lead = watermark_lead(self._consumer.config.outputs.rules.velocity_window)
+        status = self._consumer.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        return status.withColumn("watermark", moved("watermark", -lead))
+
+    def _note_arrival(self, name: str, newest: float | None) -> None:
+        if newest is not None:
+            self._newest[name] = max(newest, self._newest.get(name, newest))
+
+    def _report(self, name: str) -> dict[str, Any]:
+        report = {"output_name": name, "row_count": self._row_counts[name], "is_active": self._query.isActive}
+        report |= zip(_LATENCIES, self._latencies.get(name, ()))
+        if not (last := self._last):
+            return report
+        backlog, newest = backlog_of(last), self._newest.get(ARRIVALS)
+        is_behind = self._query.status["isDataAvailable"] if backlog is None else backlog > 0
+        lag = time.time() - newest if is_behind and newest is not None else 0.0
+        states = last.stateOperators if name in (VELOCITY_ALERTS, UNIFIED_ALERTS) else []
+        return report | {
+            "batch_id": last.batchId,
+            "batch_seconds": _seconds(last),
+            "backlog_messages": backlog,
+            "consumer_lag_seconds": lag,
+            "output_lag_seconds": lag + newest - self._newest[name] if newest and name in self._newest else None,
+            "watermark": last.eventTime.get("watermark") if states and last.batchId else None,
+            "state_rows": sum(state.numRowsTotal for state in states),
+            "state_bytes": sum(state.memoryUsedBytes for state in states),
+            "late_windows": self._log.late_rows if states else 0,
+        }
+
+
+def backlog_of(batch: StreamingQueryProgress) -> int | None:
+    """How many messages the topic held beyond this micro-batch, if its offsets tell."""
+    for source in json.loads(batch.json)["sources"]:
+        latest, consumed = source.get("latestOffset"), source.get("endOffset")
+        if isinstance(latest, dict) and all(isinstance(offsets, dict) for offsets in latest.values()):
+            return sum(
+                max(0, offset - consumed.get(topic, {}).get(partition, 0))
+                for topic, offsets in latest.items()
+                for partition, offset in offsets.items()
+            )
+    return None
+
+
+def _seconds(batch: StreamingQueryProgress) -> float:
+    return batch.durationMs["triggerExecution"] / 1000

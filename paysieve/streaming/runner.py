@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import json
-import math
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from paysieve.functions.times import interval_text
-from paysieve.session import cached, scoped_conf
+from paysieve.session import scoped_conf
 from paysieve.sources.files import Folder
-from paysieve.sources.tables import Receipt, Table
+from paysieve.sources.tables import Receipt, Table, require_ready, sized_for
 
-ROWS_PER_FILE = 500_000
-_WRITERS_OF_SMALL_BATCH = 8
+logger = logging.getLogger(__name__)
+
+# How a stream writes to a table: it adds each micro-batch, or replaces the table by its whole result.
+APPEND = "append"
+REPLACE = "complete"
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _POLL_SECONDS = 1
-_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+_POLLS_PER_REPORT = 10
 
 StoreBatch = Callable[[DataFrame, Receipt], None]
 
@@ -36,7 +43,7 @@ class StreamRun:
     checkpoint: str
     trigger: timedelta | None = None
 
-    def each_batch(self, rows: DataFrame, store: StoreBatch, mode: str = "append") -> StreamingQuery:
+    def each_batch(self, rows: DataFrame, store: StoreBatch, mode: str = APPEND) -> StreamingQuery:
         """Start calling ``store`` with each micro-batch and the receipt under which to write it.
 
         After a failure the last micro-batch comes again with the same receipt. If the stream is
@@ -44,35 +51,55 @@ class StreamRun:
         """
         spark = rows.sparkSession
         checkpoint = Folder(spark, self.checkpoint)
+        # A stateful stream turns adaptive execution off, but the writes behind it need that to size their tasks.
+        as_in_batch_jobs = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
         def with_receipt(batch: DataFrame, batch_id: int) -> None:
             # Batch ids begin anew with a new checkpoint, and so does the stream id kept in it.
-            store(batch, Receipt(json.loads(checkpoint.read_text("metadata"))["id"], batch_id))
+            receipt = Receipt(json.loads(checkpoint.read_text("metadata"))["id"], batch_id)
+            with scoped_conf(batch.sparkSession, as_in_batch_jobs):
+                store(batch, receipt)
 
         timing = {"availableNow": True} if self.trigger is None else {"processingTime": interval_text(self.trigger)}
         writer = rows.writeStream.foreachBatch(with_receipt).outputMode(mode).trigger(**timing)
-        with scoped_conf(spark, _stream_settings(spark, checkpoint)):
-            return writer.option("checkpointLocation", checkpoint.path).start()
+        return writer.option("checkpointLocation", checkpoint.path).start()
+
+    def write_to(self, table: Table, rows: DataFrame, mode: str = APPEND) -> StreamingQuery:
+        """Start writing a stream to a table, in the mode ``APPEND`` or ``REPLACE``."""
+        if mode not in (APPEND, REPLACE):
+            raise ValueError(f"mode must be {APPEND!r} or {REPLACE!r}")
+        require_ready(table)
+
+        def store(batch: DataFrame, receipt: Receipt) -> None:
+            if mode == APPEND:
+                table.append(sized_for(table, batch), receipt)
+            else:
+                table.overwrite(sized_for(table, batch))
+
+        return self.each_batch(rows, store, mode)
 
-    def append_to(self, table: Table, rows: DataFrame) -> StreamingQuery:
-        """Start appending the findings of a stateful stream to a table."""
 
-        def append(batch: DataFrame, receipt: Receipt) -> None:
-            with cached(batch):
-                count = batch.count()
-                if count or not table.exists():
-                    table.append(in_few_files(batch, count, table.partition_by), receipt)
+class ProgressLog:
+    """Hands out each micro-batch's report once, and counts the rows that came too late for the stream's state."""
 
-        return self.each_batch(rows, append)
+    def __init__(self, query: StreamingQuery) -> None:
+        self.late_rows = 0
+        self._query, self._last_batch = query, -1
 
+    def fresh(self) -> list[StreamingQueryProgress]:
+        """The reports since the last call."""
+        batches = [batch for batch in recent_batches(self._query) if batch.batchId > self._last_batch]
+        for batch in batches:
+            self._last_batch = batch.batchId
+            if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                self.late_rows += late
+                logger.warning("micro-batch %d ignored %d rows or windows that came too late", batch.batchId, late)
+        return batches
 
-def in_few_files(rows: DataFrame, count: int, partition_by: str | None = None) -> DataFrame:
-    """Gather about ``count`` rows that are scattered thinly, so that not every task writes a tiny file."""
-    if not count:
-        return rows.where("false")
-    if partition_by and count <= ROWS_PER_FILE:
-        return rows.repartition(_WRITERS_OF_SMALL_BATCH, partition_by)
-    return rows.repartition(math.ceil(count / ROWS_PER_FILE))
+
+def recent_batches(query: StreamingQuery) -> list[StreamingQueryProgress]:
+    """The progress of the micro-batches that the query has run lately, without its idle reports."""
+    return [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
 
 
 @contextmanager
@@ -84,27 +111,19 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def await_streams(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+def await_streams(*queries: StreamingQuery) -> int:
+    """Wait until all streams have ended, and return how many rows they ignored as too late, which is also logged.
+
+    If one fails, stop the others and raise its error.
+    """
+    logs, active = list(map(ProgressLog, queries)), list(queries)
     try:
-        active = list(queries)
-        while active:
+        for polls in count(1):
             active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
+            for log in logs if not active or polls % _POLLS_PER_REPORT == 0 else ():
+                log.fresh()
+            if not active:
+                return sum(log.late_rows for log in logs)
     finally:
         for query in queries:
             query.stop()
-
-
-def _stream_settings(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
-    """Defaults for a stream, for whatever the session has not set itself."""
-    # A cached micro-batch lives for seconds, too short to repay compressing it.
-    defaults = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-    if checkpoint.is_on_this_machine:
-        # On a local disk the usual file manager starts several processes for each state file, Hadoop
-        # keeps checksums already, and more state partitions than cores only mean more files.
-        defaults |= {
-            "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_FILE_MANAGER,
-            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        }
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -3,36 +3,88 @@
 from __future__ import annotations
 
 import logging
+import time
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paysieve.operators.publishing import encode_messages, is_valid, with_defaults
+from paysieve.operators.publishing import encode_messages, is_valid, missing_fields, with_defaults
+from paysieve.sources.tables import Receipt, Table, sized_for
 from paysieve.sources.topics import Topic
 from paysieve.streaming.runner import StreamRun
 
 logger = logging.getLogger(__name__)
 
+# The ``outcome`` of a row in the quarantine.
+INVALID = "invalid"
+SEND_FAILED = "send_failed"
+
+RETRIES = 3
+_FIRST_PAUSE_SECONDS = 0.1
+_SEND_ERRORS = (OSError, Py4JJavaError, PySparkException)
+_MAX_ERROR_CHARS = 500
+
 
 class SendReport(NamedTuple):
-    """How many events were published, and how many were held back as invalid."""
+    """How many events were published, how many were invalid, and how many the topic did not take."""
 
     sent: int
     refused: int
+    failed: int = 0
 
 
-def send_events(topic: Topic, events: DataFrame) -> SendReport:
-    """Publish the events that fit the event model, keyed by user, counting them on the way."""
-    valid, counts = is_valid(), Observation()
-    observed = events.observe(counts, F.count_if(valid).alias("sent"), F.count_if(~valid).alias("refused"))
-    topic.publish(encode_messages(with_defaults(observed.where(valid))))
-    report = SendReport(**counts.get)
-    logger.log(logging.WARNING if report.refused else logging.INFO, "sent %d events, refused %d", *report)
+def send_events(
+    topic: Topic,
+    events: DataFrame,
+    quarantine: Table | None = None,
+    retries: int = RETRIES,
+    receipt: Receipt | None = None,
+) -> SendReport:
+    """Publish the events that fit the event model, keyed by user, counting them on the way.
+
+    A send that fails is tried ``retries`` more times, after growing pauses. Every row that is not
+    sent goes to the ``quarantine`` whole, with its ``outcome`` and ``error``. Without a quarantine, a
+    send that keeps failing raises its error. A broker may have taken some rows of a failed attempt.
+    """
+    for attempt in range(retries + 1):
+        try:
+            report, failure = _publish(topic, events), None
+            break
+        except _SEND_ERRORS as error:
+            failure = f"{type(error).__name__}: {error}"[:_MAX_ERROR_CHARS]
+            logger.warning("attempt %d to send failed: %s", attempt + 1, failure)
+            if attempt < retries:
+                time.sleep(_FIRST_PAUSE_SECONDS * 2**attempt)
+            elif not quarantine:
+                raise
+    else:
+        report = SendReport(0, *events.agg(F.count_if(~is_valid()), F.count_if(is_valid())).first())
+    if quarantine:
+        unsent = (events if failure else events.where(~is_valid())).withColumns(
+            {
+                "outcome": F.when(is_valid(), SEND_FAILED).otherwise(INVALID),
+                "error": F.when(is_valid(), failure).otherwise(F.concat(F.lit("missing "), missing_fields())),
+            }
+        )
+        quarantine.append(sized_for(quarantine, unsent), receipt)
+    level = logging.WARNING if report.refused or report.failed else logging.INFO
+    logger.log(level, "sent %d events, refused %d, failed to send %d", *report)
     return report
 
 
-def start_sending(topic: Topic, events: DataFrame, run: StreamRun) -> StreamingQuery:
+def start_sending(
+    topic: Topic, events: DataFrame, run: StreamRun, quarantine: Table | None = None, retries: int = RETRIES
+) -> StreamingQuery:
     """Publish a stream of events. After a failure, those of the last micro-batch may be sent again."""
-    return run.each_batch(events, lambda batch, receipt: send_events(topic, batch))
+    return run.each_batch(events, lambda batch, receipt: send_events(topic, batch, quarantine, retries, receipt))
+
+
+def _publish(topic: Topic, events: DataFrame) -> SendReport:
+    valid, counts = is_valid(), Observation()
+    observed = events.observe(counts, F.count_if(valid).alias("sent"), F.count_if(~valid).alias("refused"))
+    topic.publish(encode_messages(with_defaults(observed.where(valid))))
+    return SendReport(**counts.get)

@@ -9,9 +9,11 @@ import pytest
 
 from paysieve.operators.skew import HOT_KEY_ROWS
 from paysieve.session import build_session, scoped_conf
-from paysieve.sources.files import Folder
+from paysieve.sources.tables import ParquetTable
 from tests.awkward import write_awkward_tables
 
+_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -24,6 +26,9 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            # On a local disk, the usual file manager starts several processes for each state file.
+            "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_FILE_MANAGER,
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         }
     )
     yield session
@@ -31,18 +36,25 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_dir(data_root):
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def large_dir(data_root):
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")
@@ -61,18 +73,19 @@ def eager_salting(spark):
 
 @pytest.fixture
 def failing_commit(monkeypatch):
-    """Gives a context in which one table writes its data files, but fails before they count."""
-    create_text = Folder.create_text
+    """Gives a context in which a write to one table gets half of its rows in place, and then fails."""
+    write = ParquetTable._write
 
     @contextmanager
     def of_table(path):
-        def create_or_fail(folder, name, text):
-            if folder.path.startswith(f"{path}/"):
-                raise OSError("disk full")
-            return create_text(folder, name, text)
+        def write_or_fail(table, rows, mode):
+            if table.path != path:
+                return write(table, rows, mode)
+            write(table, rows.limit(rows.count() // 2), mode)
+            raise OSError("disk full")
 
         with monkeypatch.context() as patch:
-            patch.setattr(Folder, "create_text", create_or_fail)
+            patch.setattr(ParquetTable, "_write", write_or_fail)
             yield
 
     return of_table

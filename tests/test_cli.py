@@ -1,5 +1,7 @@
 """The command line, from a configuration file to stored tables."""
 
+from types import SimpleNamespace
+
 import pytest
 import yaml
 
@@ -32,7 +34,7 @@ def run(*arguments):
     cli.main([str(argument) for argument in arguments])
 
 
-def test_the_life_of_a_deployment(spark, tmp_path, configure, capsys):
+def test_the_life_of_a_deployment(spark, tmp_path, configure):
     def stored(name):
         return ParquetTable(spark, tmp_path / name).read()
 
@@ -51,7 +53,7 @@ def test_the_life_of_a_deployment(spark, tmp_path, configure, capsys):
 
     run("compact", config)
     assert len(stored(TRANSACTIONS).inputFiles()) == 2
-    assert str(tmp_path / TRANSACTIONS) in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / TRANSACTIONS)).count() == 6
 
     report = {"report_id": 1, "transaction_id": "b", "is_fraud": True, "reported_at": at(days=2)}
     run("relabel", config, drop_file(tmp_path / "reports", [report], schemas.FRAUD_REPORT))
@@ -65,10 +67,22 @@ def test_the_life_of_a_deployment(spark, tmp_path, configure, capsys):
     assert (stored(TRANSACTIONS).count(), stored(VELOCITY_ALERTS).count()) == (6, 1)
     assert column_of(stored(UNIFIED_ALERTS), "rule_name") == ["high_amount"] * 6 + ["velocity_fraud"]
 
+    delete = {"change_id": 1, "user_id": "ann", "is_deleted": True, "changed_at": at()}
+    run("erase", config, drop_file(tmp_path / "changes", [delete], schemas.PROFILE_CHANGE))
+    assert [column_of(stored(name), "user_id") for name in (TRANSACTIONS, VELOCITY_ALERTS)] == [["bob"] * 2, []]
+
 
-def test_sending_a_file_publishes_its_valid_events(spark, tmp_path, configure):
-    run("send", configure(), drop_file(tmp_path / "events", [event(), event(amount=None)], schemas.EVENT))
+def test_sending_a_file_publishes_its_valid_events_and_quarantines_the_others(spark, tmp_path, configure):
+    events = drop_file(tmp_path / "events", [event(), event(amount=None)], schemas.EVENT)
+    run("send", configure(), events, "--quarantine", tmp_path / "unsent")
     assert column_of(spark.read.parquet(str(tmp_path / "topic")), "msg_key") == [b"ann"]
+    assert rows_of(spark.read.parquet(str(tmp_path / "unsent")), "outcome", "error") == [("invalid", "missing amount")]
+
+
+def test_a_failing_report_does_not_end_the_stream():
+    has_ended = iter([False, False, True])
+    cli._supervise(SimpleNamespace(awaitTermination=lambda _: next(has_ended), stop=lambda: None), lambda: 1 / 0)
+    assert not list(has_ended)
 
 
 def test_a_query_takes_its_rules_from_the_configuration(spark, tmp_path, configure):

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from paysieve.schemas import MESSAGE
 from paysieve.session import shared_folder
-from paysieve.sources.tables import DeltaTable, Receipt
+from paysieve.sources.tables import DeltaTable, Receipt, require_ready
 from paysieve.sources.topics import LATEST, KafkaTopic
 from tests.support import column_of
 
@@ -58,6 +58,11 @@ def test_delta_rewrites_are_confined_to_their_partitions(spark, asked):
     assert (asked["mode"], asked["replaceWhere"]) == ("overwrite", "`day` IN ('2025-03-03') OR `day` IS NULL")
 
 
+def test_what_a_session_lacks_for_delta_is_named_before_the_start(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="delta-spark.*spark.sql.extensions=.*spark.sql.catalog.spark_catalog="):
+        require_ready(DeltaTable(spark, tmp_path))
+
+
 def test_partition_values_are_quoted(spark):
     names = spark.sql(r"VALUES ('it\'s'), ('a\\'), ('other') AS names(name)")
     chosen = names.where(DeltaTable(spark, "table", "name").predicate(["it's", "a\\"]))

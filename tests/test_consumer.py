@@ -3,9 +3,11 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from paysieve.maintenance.outputs import (
     DEAD_LETTERS,
@@ -14,14 +16,18 @@ from paysieve.maintenance.outputs import (
     UNIFIED_ALERTS,
     VELOCITY_ALERTS,
     Outputs,
+    backfill,
 )
 from paysieve.operators.audit import field_census
+from paysieve.plans.consumer import publish_consume_round_trip
 from paysieve.schemas import MESSAGE
+from paysieve.session import scoped_conf
+from paysieve.sources.datasets import EVENTS
 from paysieve.sources.topics import EARLIEST, LATEST, ArchiveTopic
 from paysieve.streaming.consumer import Consumer, ConsumerConfig
-from paysieve.streaming.monitor import consumer_status
+from paysieve.streaming.monitor import ConsumerMonitor, backlog_of
 from paysieve.streaming.runner import StreamRun, running
-from tests.support import at, column_of, drop_file, messages, payload, rows_of
+from tests.support import at, column_of, drop_file, event, messages, payload, rows_of
 
 
 class Deployment:
@@ -122,17 +128,87 @@ def test_no_payload_stops_the_stream_or_the_census(spark, tmp_path):
     assert ("transaction_id", len(readable)) in census
 
 
+def monitored_delivery(job, *payloads):
+    """Deliver to an endless consumer, and give the monitor's report by output once it is idle."""
+    endless = replace(job.config.run, trigger=timedelta(milliseconds=100))
+    consumer = Consumer(job.spark, replace(job.config, run=endless))
+    with running(consumer.start(monitored=True)) as query:
+        monitor = ConsumerMonitor(consumer, query)
+        assert set(column_of(monitor.status(), "row_count")) == {0}
+        job.deliver(*payloads)
+        query.processAllAvailable()
+        return {row["output_name"]: row for row in monitor.status().toArrow().to_pylist()}
+
+
 def test_an_endless_consumer_feeds_a_dead_letter_topic_and_can_be_monitored(spark, tmp_path):
     letters = ArchiveTopic(str(tmp_path / "letters"))
-    job = Deployment(spark, tmp_path, dead_letter_topic=letters)
-    consumer = Consumer(spark, replace(job.config, run=replace(job.config.run, trigger=timedelta(milliseconds=100))))
-    with running(consumer.start()) as query:
-        job.deliver(*[payload()] * 6, payload(country="IR", event_time=at(15)), "garbage")
-        query.processAllAvailable()
-        status = {row["output_name"]: row for row in consumer_status(consumer, query).toArrow().to_pylist()}
+    job = Deployment(spark, tmp_path, (TRANSACTIONS, VELOCITY_ALERTS, UNIFIED_ALERTS), dead_letter_topic=letters)
+    status = monitored_delivery(job, *[payload()] * 6, payload(country="IR", event_time=at(15)), "garbage")
     assert [json.loads(value)["raw_message"] for value in column_of(letters.read(spark), "msg_value")] == ["garbage"]
-    assert {name: row["row_count"] for name, row in status.items()} == job.row_counts()
+    assert {name: row["row_count"] for name, row in status.items()} == {**job.row_counts(), DEAD_LETTERS: 1}
     windows = status[VELOCITY_ALERTS]
     assert (windows["is_active"], windows["watermark"], windows["state_rows"]) == (True, at(5), 1)
-    assert windows["output_lag_seconds"] - windows["consumer_lag_seconds"] == pytest.approx(7)
-    assert 0 < windows["latency_p50_seconds"] <= windows["output_lag_seconds"]
+    assert (windows["consumer_lag_seconds"], windows["output_lag_seconds"]) == (0, pytest.approx(7))
+    assert 0 < windows["latency_p50_seconds"] <= windows["latency_max_seconds"]
+
+
+def test_the_monitor_lists_an_output_without_rows(spark, tmp_path):
+    status = monitored_delivery(Deployment(spark, tmp_path, (TRANSACTIONS, DEAD_LETTERS)), payload())
+    lags = {name: (row["row_count"], row["output_lag_seconds"]) for name, row in status.items()}
+    assert lags == {TRANSACTIONS: (1, 0), DEAD_LETTERS: (0, None)}
+
+
+def test_the_backlog_comes_from_the_offsets_of_the_source():
+    def progress(end, latest):
+        return SimpleNamespace(json=json.dumps({"sources": [{"endOffset": end, "latestOffset": latest}]}))
+
+    assert backlog_of(progress({"topic": {"0": 5, "1": 9}}, {"topic": {"0": 8, "1": 9, "2": 4}})) == 7
+    assert backlog_of(progress({"logOffset": 0}, None)) is None
+
+
+def test_a_dead_letter_that_is_published_again_has_the_same_key(spark, tmp_path, failing_commit):
+    letters = ArchiveTopic(str(tmp_path / "letters"))
+    job = Deployment(spark, tmp_path, (TRANSACTIONS,), dead_letter_topic=letters)
+    job.deliver(payload(), "garbage")
+    with failing_commit(job.config.outputs.paths[TRANSACTIONS]), pytest.raises(StreamingQueryException):
+        job.consume()
+    job.consume()
+    assert column_of(letters.read(spark), "msg_key") == [b"0:1"] * 2
+
+
+def test_a_large_batch_of_one_date_is_written_by_several_tasks_and_not_cached(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("a single output needs no cache"))
+    job = Deployment(spark, tmp_path, (TRANSACTIONS,))
+    job.deliver(*(payload(transaction_id=str(number)) for number in range(4000)))
+    with scoped_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        job.consume()
+    assert job.read(TRANSACTIONS).count() == 4000
+    assert len(job.read(TRANSACTIONS).inputFiles()) > 1
+
+
+def test_a_bound_on_the_clock_keeps_a_far_future_message_from_closing_all_windows(spark, tmp_path):
+    job = Deployment(spark, tmp_path, (VELOCITY_ALERTS,), max_clock_lead=timedelta(hours=1))
+    job.deliver(payload(event_time=at(days=10**6)))
+    job.consume()
+    job.deliver(*[payload()] * 7, payload(event_time=at(15)))
+    job.consume()
+    assert column_of(job.read(VELOCITY_ALERTS), "transaction_count") == [7]
+
+
+def test_a_backfill_reads_the_archive_once_and_keeps_what_arrived_at_other_times(spark, tmp_path):
+    outputs, reads = Outputs.under(str(tmp_path / "outputs")), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, "binary").asNondeterministic()
+    earlier = messages([payload(event_time=at(days=-1)), *[payload()] * 3, "garbage"])
+    later = messages([*[payload()] * 3, "more garbage"], first_offset=10)
+    for number, archive in enumerate([earlier, later, later]):
+        topic = ArchiveTopic(str(drop_file(tmp_path / str(number), archive, MESSAGE)))
+        backfill(outputs, topic.read(spark).withColumn("msg_value", counted("msg_value")))
+    counts = {name: spark.read.parquet(path).count() for name, path in outputs.paths.items()}
+    assert counts == {TRANSACTIONS: 7, VELOCITY_ALERTS: 1, UNIFIED_ALERTS: 1, DEAD_LETTERS: 2}
+    assert reads.value == len(earlier) + 2 * len(later)
+
+
+def test_a_second_round_trip_adds_no_rows(spark, tmp_path):
+    drop_file(EVENTS.path(tmp_path), [event()] * 3, EVENTS.schema)
+    runs = (publish_consume_round_trip(spark, tmp_path, work_dir=tmp_path / "work") for _ in range(2))
+    assert [rows.count() for rows in runs] == [3, 3]

@@ -36,8 +36,10 @@ def test_the_classifier_ranks_later_fraud_high_and_reports_so(spark, medium_dir,
     assert Workspace(spark, str(tmp_path)).table("quality").read().first()["roc_auc"] == pytest.approx(area, abs=0.001)
 
 
-def test_a_saved_model_scores_the_stream(spark, medium_dir):
-    scored = learning.score_messages_stream(spark, medium_dir).toArrow()
+def test_a_saved_model_scores_the_stream_and_is_kept_on_a_restart(spark, medium_dir, tmp_path, monkeypatch):
+    learning.score_messages_stream(spark, medium_dir, str(tmp_path))
+    monkeypatch.setattr(FraudModel, "fit", lambda *_: pytest.fail("the model was trained again"))
+    scored = learning.score_messages_stream(spark, medium_dir, str(tmp_path)).toArrow()
     assert_covers(scored, f"{sql.WITH_MESSAGES} SELECT topic_partition, msg_offset, is_fraud FROM accepted", medium_dir)
     assert roc_auc(scored, "fraud_score", "is_fraud") >= 0.85
 

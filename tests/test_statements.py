@@ -57,6 +57,7 @@ STATEMENTS = {
     tables.rescore_date_range: tables.RESCORED_FLAGS_SQL,
     tables.merge_fraud_reports: tables.RELABELLED_EVENTS_SQL,
     tables.repair_velocity_alerts: tables.REPAIRED_WINDOWS_SQL,
+    tables.erase_deleted_users: tables.ERASED_ROWS_SQL,
     reporting.alert_cases: reporting.ALERT_CASES_SQL,
     reporting.alert_cooldown: reporting.NOTIFICATIONS_SQL,
     reporting.top_alerted_users_daily: reporting.TOP_ALERTED_USERS_SQL,
@@ -70,6 +71,7 @@ STATEMENTS = {
     tuning.amount_threshold_curve: tuning.THRESHOLD_CURVE_SQL,
     tuning.lateness_tradeoff: tuning.LATENESS_TRADEOFF_SQL,
     tuning.verdict_delays: tuning.VERDICT_DELAYS_SQL,
+    tuning.mine_rule_candidates: tuning.RULE_CANDIDATES_SQL,
     networks.fraud_rings: networks.FRAUD_RINGS_SQL,
     networks.risk_propagation: networks.PROPAGATED_RISK_SQL,
 }

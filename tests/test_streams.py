@@ -1,21 +1,35 @@
 """The detectors beside the consumer. Each is stopped and restarted between deliveries."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from paysieve import schemas
+from paysieve.maintenance.transactions import EVENT_DATE, compact, with_event_date
+from paysieve.operators.rules import flag_transactions
 from paysieve.operators.velocity import velocity_windows
 from paysieve.plans import streams
 from paysieve.session import scoped_conf
 from paysieve.sources.datasets import EVENTS, FRAUD_REPORTS, MESSAGES, PROFILES
 from paysieve.sources.workspace import Workspace
 from paysieve.streaming import correlation
-from paysieve.streaming.monitor import recent_batches
-from paysieve.streaming.runner import StreamRun, await_streams
-from tests.support import assert_matches_sql, at, column_of, drop_file, event, messages, payload, rows_of, run_sql
+from paysieve.streaming.overview import start_weekly_pattern
+from paysieve.streaming.runner import StreamRun, await_streams, recent_batches
+from tests.support import (
+    assert_matches_sql,
+    at,
+    column_of,
+    drop_file,
+    event,
+    frame,
+    messages,
+    payload,
+    rows_of,
+    run_sql,
+)
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -37,7 +51,7 @@ def drain(work_dir, findings):
     """Run a stateful stream over what is new. Gives all that it has stored, and its rows of state."""
     workspace = Workspace(findings.sparkSession, work_dir)
     table = workspace.table("findings")
-    query = StreamRun(workspace.checkpoint).append_to(table, findings)
+    query = StreamRun(workspace.checkpoint).write_to(table, findings)
     await_streams(query)
     return table.read(), sum(state.numRowsTotal for state in recent_batches(query)[-1].stateOperators)
 
@@ -147,3 +161,43 @@ def test_one_failing_stream_stops_those_awaited_with_it(spark, inbox, work_dir):
     with pytest.raises(StreamingQueryException, match="disk full"):
         await_streams(healthy, StreamRun(f"{work_dir}/failing").each_batch(events, fail))
     assert not healthy.isActive
+
+
+def test_a_row_with_an_unset_clock_is_joined(spark, inbox):
+    soon = EPOCH + timedelta(minutes=1)
+    high = event(transaction_id="u", amount=1e4, event_time=soon)
+    deliver(inbox, EVENTS, [event(country="NG", event_time=EPOCH), high])
+    deliver(inbox, FRAUD_REPORTS, [{"report_id": 1, "transaction_id": "t", "is_fraud": True, "reported_at": EPOCH}])
+    assert rows_of(streams.geo_then_high_amount_stream(spark, inbox, salts=2)) == [("ann", "t", EPOCH, "u", soon)]
+    confirmed = streams.confirmed_alerts_stream(spark, inbox, salts=1)
+    assert rows_of(confirmed) == [("geo_anomaly", "t", "ann", EPOCH, 1, EPOCH)]
+
+
+def test_a_burst_before_1970_is_not_late(spark, inbox):
+    start = EPOCH - timedelta(days=9)
+    deliver(inbox, EVENTS, [*[event(event_time=start)] * 6, event()])
+    sessions = streams.burst_sessions_stream(spark, inbox)
+    assert rows_of(sessions) == [("ann", start, start + timedelta(minutes=5), 6, 50.0)]
+    starts = column_of(streams.velocity_sliding_stream(spark, inbox), "window_start")
+    assert starts == [start + timedelta(minutes=minutes) for minutes in range(-4, 1)]
+
+
+def test_rows_beyond_the_lateness_of_a_join_are_counted(spark, inbox, work_dir):
+    workspace, ignored = Workspace(spark, work_dir), []
+    deliver(inbox, FRAUD_REPORTS, [{"report_id": 1, "transaction_id": "t", "is_fraud": True, "reported_at": at(120)}])
+    for minute in (120, 0):
+        deliver(inbox, EVENTS, [event(country="NG", event_time=at(minute))])
+        events, reports = EVENTS.stream(spark, inbox), FRAUD_REPORTS.stream(spark, inbox)
+        pairs = correlation.confirmed_alerts(events, reports, lateness=timedelta(hours=1))
+        ignored.append(await_streams(StreamRun(workspace.checkpoint).write_to(workspace.table("pairs"), pairs)))
+    assert ignored == [0, 1]
+
+
+def test_the_overview_counts_a_transaction_once_across_restarts_and_compaction(spark, work_dir):
+    workspace = Workspace(spark, work_dir)
+    transactions, overview = workspace.table("transactions", EVENT_DATE), workspace.table("overview")
+    for delivery in ([event(), event(country="NG")], [event(), event(), event(event_time=None)]):
+        transactions.append(with_event_date(flag_transactions(frame(spark, delivery))))
+        await_streams(start_weekly_pattern(transactions, overview, StreamRun(workspace.checkpoint)))
+        compact(transactions)
+    assert rows_of(overview.read()) == [(None, None, 1, 0, 0.0), (1, 10, 4, 1, 0.25)]

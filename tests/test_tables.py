@@ -1,6 +1,7 @@
-"""Stored tables, and the jobs that change them: each is all-or-nothing and safe to repeat."""
+"""Stored tables, and the jobs that change them: each is safe to interrupt and to repeat."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paysieve import RuleConfig, schemas
 from paysieve.maintenance import alerts, profiles, transactions
-from paysieve.maintenance.merge import insert_new
+from paysieve.maintenance.erasure import erase_users
+from paysieve.maintenance.merge import insert_distinct, insert_new
 from paysieve.maintenance.replay import replay_letters
 from paysieve.maintenance.transactions import EVENT_DATE, with_event_date
 from paysieve.sources.datasets import DEAD_LETTER_LOG
@@ -43,12 +45,40 @@ def files(table, partitions=None):
     return sorted(table.read(partitions).inputFiles())
 
 
+def plain_rows(table, *columns):
+    """What a reader finds who knows nothing of paysieve."""
+    return rows_of(table.spark.read.parquet(table.path), *(columns or table.read().columns))
+
+
 def test_a_write_with_a_known_receipt_is_ignored_also_after_reopening(spark, table, events):
     table.append(events, Receipt("stream", 4))
     reopened = ParquetTable(spark, table.path)
     reopened.append(events, Receipt("stream", 4))
     reopened.append(events, Receipt("another stream", 0))
-    assert table.read().count() == 6
+    assert plain_rows(table) == rows_of(table.read()) == rows_of(events.union(events))
+
+
+def test_an_append_that_died_halfway_is_stored_once_by_its_replay(table, events, failing_commit):
+    table.append(events, Receipt("stream", 0))
+    with failing_commit(table.path), pytest.raises(OSError):
+        table.append(events, Receipt("stream", 1))
+    table.append(events, Receipt("stream", 1))
+    assert plain_rows(table) == rows_of(events.union(events))
+
+
+def test_the_files_of_a_killed_append_do_not_count_twice(table, events):
+    table.append(events, Receipt("stream", 0))
+    # Made up for the test: what is left when a task has finished but its job is killed before the commit.
+    orphans = f"{table.path}/_temporary/0/task_20250303100000_0001_m_000000"
+    events.withColumn("_receipt", F.lit("stream/1")).write.parquet(orphans, partitionBy=EVENT_DATE)
+    ParquetTable(table.spark, table.path).append(events, Receipt("stream", 1))
+    assert plain_rows(table) == rows_of(events.union(events))
+
+
+def test_a_folder_with_other_files_is_not_taken_over(table, events):
+    events.write.parquet(table.path, partitionBy=EVENT_DATE)
+    with pytest.raises(FileExistsError):
+        table.overwrite(events)
 
 
 def test_one_date_is_read_without_touching_the_others(table, events):
@@ -75,27 +105,38 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(table, events):
     assert rows_of(table.read()) == rows_of(events)
 
 
-def test_a_rewrite_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(spark, table, events):
+def test_a_rewrite_yields_to_an_append_or_rewrite_made_meanwhile(spark, table, events):
     other_job = ParquetTable(spark, table.path, EVENT_DATE)
     table.append(events)
-    table.rewrite(lambda stored: other_job.append(events) or stored)
+    with pytest.raises(WriteConflict):
+        table.rewrite(lambda stored: other_job.append(events) or stored)
     assert table.read().count() == 6
     with pytest.raises(WriteConflict):
-        table.rewrite(lambda stored: other_job.overwrite(events) or stored)
-    assert table.read().count() == 3
+        table.rewrite(lambda stored: other_job.overwrite(events) or events.limit(1))
+    assert (table.read().count(), table.leftovers()) == (3, [])
 
 
 def test_compaction_survives_an_interruption_and_changes_no_row(table, events, failing_commit):
-    for _ in range(3):
-        table.append(events)
+    for number in range(3):
+        table.append(events, Receipt("stream", number))
     before = rows_of(table.read())
     with failing_commit(table.path), pytest.raises(OSError):
         transactions.compact(table)
-    assert len(files(table)) == 9
     transactions.compact(table)
+    table.append(events, Receipt("stream", 2))
     assert rows_of(transactions.file_counts(table), EVENT_DATE, "files") == [(None, 1), (MONDAY, 1), (TUESDAY, 1)]
-    assert rows_of(table.read()) == before
-    assert len(table.unreferenced_folders()) == 12
+    assert plain_rows(table) == rows_of(table.read()) == before
+    assert len(table.leftovers()) == 1
+
+
+def test_a_date_beyond_the_year_9999_is_compacted_and_merged_into(spark, table):
+    far = spark.sql("SELECT 't' AS transaction_id, TIMESTAMP '9999-12-31T23:59:59-05:00' AS event_time")
+    far = with_event_date(far)
+    for _ in range(2):
+        table.append(far)
+    transactions.compact(table)
+    insert_new(table, far, ["transaction_id"])
+    assert (len(files(table)), table.read().count()) == (1, 2)
 
 
 @pytest.mark.parametrize("time", [at(), None], ids=["dated", "undated"])
@@ -112,7 +153,7 @@ def test_rescoring_replaces_only_its_dates(table, events):
     others = files(table, [MONDAY, None])
     for _ in range(2):
         transactions.rescore_dates(table, TUESDAY, TUESDAY, RuleConfig(high_amount_threshold=750), rule_version=2)
-    stored = rows_of(table.read(), "transaction_id", "fraud_flag", "rule_version")
+    stored = plain_rows(table, "transaction_id", "fraud_flag", "rule_version")
     assert stored == [("monday", False, 1), ("tuesday", True, 2), ("undated", False, 1)]
     assert files(table, [MONDAY, None]) == others
 
@@ -179,7 +220,7 @@ def test_repairing_windows_twice_gives_what_once_does(spark, workspace):
 def test_only_unknown_keys_are_inserted(spark, workspace, max_broadcast):
     table = workspace.table("users")
     for users in ([None, "ann"], [None, "ann", "bob"]):
-        insert_new(table, frame(spark, [event(user_id=user) for user in users]), ["user_id"], None, max_broadcast)
+        insert_new(table, frame(spark, [event(user_id=user) for user in users]), ["user_id"], max_broadcast)
     assert column_of(table.read(), "user_id") == [None, "ann", "bob"]
 
 
@@ -194,3 +235,45 @@ def test_a_second_replay_of_dead_letters_adds_nothing(spark, workspace, awkward_
     assert replay() == (sources, hopeless)
     assert sources and hopeless and set(sources).isdisjoint(dict(hopeless))
     assert set(hopeless) < set(rows_of(DEAD_LETTER_LOG.read(spark, awkward_dir)))
+
+
+def test_a_merge_leaves_the_files_of_other_keys_alone(spark, workspace):
+    def merge(*events):
+        before = set(files(table)) if table.exists() else set()
+        alerts.merge_alerts(table, frame(spark, events))
+        return len(before - set(files(table))), len(set(files(table)) - before)
+
+    table = workspace.table("alerts", "rule_name", ["transaction_id"], buckets=4)
+    assert merge(*(event(transaction_id=str(number), country="KP") for number in range(40))) == (0, 4)
+    assert merge(event(transaction_id="7", country="KP")) == (0, 0)
+    assert merge(event(transaction_id="7", country="KP", received_at=at(1))) == (1, 1)
+    assert merge(event(transaction_id="new", country="KP")) == (0, 1)
+    assert len(plain_rows(table)) == 41
+
+
+def test_new_events_are_told_from_copies_by_one_stored_column(spark, table, events):
+    insert_distinct(table, events)
+    insert_distinct(table, events.union(events))
+    assert table.read().count() == 3
+    # Made up for the test: a file in which reading the city fails, because its type is wrong.
+    trap = spark.createDataFrame(table.read([MONDAY]).withColumn("city", F.lit(1.5)).toArrow())
+    trap.write.parquet(table.path, "append", EVENT_DATE)
+    insert_distinct(table, events.withColumn("amount", F.lit(1.0)))
+    assert table.read().count() == 7
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_erasure_leaves_no_trace_and_survives_an_interruption(spark, table, failing_commit, max_broadcast):
+    days = {0: ["gone", "ann", "bob", None], 1: ["gone"], 2: ["GONE"]}
+    rows = [event(user_id=user, event_time=at(days=day)) for day, users in days.items() for user in users]
+    table.append(with_event_date(frame(spark, rows)))
+    users, untouched = spark.sql("VALUES ('gone'), (NULL) AS users(user_id)"), files(table, [date(2025, 3, 5)])
+    with failing_commit(table.path), pytest.raises(OSError):
+        erase_users(table, users, max_broadcast)
+    erase_users(table, users, max_broadcast)
+    erased_once = files(table)
+    assert set(column_of(erase_users(table, users, max_broadcast), "erased_count")) == {0}
+    assert plain_rows(table, "user_id") == [(None,), ("GONE",), ("ann",), ("bob",)]
+    assert files(table) == erased_once and set(untouched) < set(erased_once)
+    every_file = spark.read.parquet(*map(str, Path(table.path).rglob("*.parquet")), recursiveFileLookup=True)
+    assert "gone" not in column_of(every_file, "user_id")
