@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paysieve.llm.tasks import decoded, map_columns, numbered, slices
 from paysieve.llm.words import Words, WordSplitter
