@@ -37,6 +37,11 @@ class Folder:
         self._files = self._new_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._spark = spark
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the scheme and host that the session would assume."""
+        return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def subfolder(self, name: str) -> Folder:
         """The folder of that name within this one."""
         return Folder(self._spark, f"{self.path}/{name}")
