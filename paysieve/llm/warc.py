@@ -28,6 +28,7 @@ from paysieve.llm import warc_records
 from paysieve.llm.documents import for_joining
 from paysieve.llm.tasks import map_columns, slices
 from paysieve.session import materialize
+from paysieve.sources.files import Folder
 
 MANIFEST = "file string, shard int, part int, records long, bytes long, sha256 string"
 
@@ -58,6 +59,7 @@ def write_archive(
     single record does. A folder that already has a manifest is refused.
     """
     spark = pages.sparkSession
+    uri = Folder(spark, folder).uri
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")).cast("binary")
     records = pages.select(
@@ -79,7 +81,7 @@ def write_archive(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         members = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["member"].to_pylist()))
         for (shard, part), rolled in groupby(_rolled(members, file_bytes), key=itemgetter(0)):
-            yield [[value] for value in _write_file(folder, shard, part, map(itemgetter(1), rolled))]
+            yield [[value] for value in _write_file(uri, shard, part, map(itemgetter(1), rolled))]
 
     linked = records.join(for_joining(_originals(index, min_revisit_bytes)), "digest", "left").select("*", _sort_key())
     in_order = (
@@ -98,10 +100,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A row of ``warc_records.FIELDS`` per record. Fails if a record is damaged, or a listed file cut short."""
+    uri = Folder(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            files, root = _open(folder)
+            files, root = _open(uri)
             found = 0
             with files.open_input_stream(f"{root}/{entry['file']}", compression=None) as raw, gzip.open(raw) as stream:
                 for _, records in groupby(warc_records.parse(stream), key=lambda _: stream.tell() // _READ_BATCH_BYTES):
@@ -153,9 +156,9 @@ def _rolled(members: Iterable[tuple[int, bytes]], file_bytes: int) -> Iterator[t
             yield (shard, part), member
 
 
-def _write_file(folder: str, shard: int, part: int, members: Iterable[bytes]) -> tuple:
+def _write_file(uri: str, shard: int, part: int, members: Iterable[bytes]) -> tuple:
     """Write one file, and return its row of the manifest."""
-    files, root = _open(folder)
+    files, root = _open(uri)
     draft = f"{root}/_{uuid.uuid4().hex}.open"
     digest, records, size = hashlib.sha256(), 0, 0
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
@@ -168,8 +171,8 @@ def _write_file(folder: str, shard: int, part: int, members: Iterable[bytes]) ->
     return name, shard, part, records, size, digest.hexdigest()
 
 
-def _open(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder.rstrip("/").replace("s3a://", "s3://", 1))
+def _open(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def _manifest_path(folder: str) -> str:
