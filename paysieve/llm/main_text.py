@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import regex
 from pyspark.sql import DataFrame
@@ -31,6 +32,9 @@ _FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav ob
 _ENDED_BY_SIBLING = frozenset("a dd dt li p td th tr".split())
 _FRAME = frozenset("body html main".split())
 
+# A line with this share of its text in links is part of a menu, unless it is a paragraph of an article.
+_MENU_LINK_SHARE = 0.7
+
 # Words in a class, id or role that announce page furniture, and attributes that hide an element.
 _FURNITURE_HINT = regex.compile(
     r"""(?ix) \b (?:class|id|role) \s*=\s* (?: "[^"]*? | '[^']*? | [\w-]*? ) (?<![a-z]|(?:category|has|no|tag|with)-)
@@ -40,6 +44,7 @@ _FURNITURE_HINT = regex.compile(
         ) (?![a-z])
       | \s hidden (?: \s*= | \s*/?$ | \s+[\w-]+= ) | display \s*:\s* none"""
 )
+_HEADER_HINT = regex.compile(r"""(?i)\b(?:class|id)\s*=\s*["']?(?:(?:main|page|site)[_-]?)?header\b""")
 _ARTICLE_HINT = regex.compile(r"""(?i)\b(?:role\s*=\s*["']?(?:main|article)\b|itemprop\s*=\s*["']?articleBody\b)""")
 
 _MARKUP = regex.compile(
@@ -63,56 +68,67 @@ class _Element:
     standing: int = 0
     # The number of lines before it.
     first_line: int = 0
+    # The number of the tag that opened the nearest container.
+    container: int = -1
     holds_blocks: bool = False
 
 
+class _Line(NamedTuple):
+    text: str = ""
+    standing: int = 0
+    container: int = -1
+
+
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120, min_share: float = 0.5) -> DataFrame:
     """Add ``text``, in place of any column of that name: the article in each whole ``html``.
 
     A stretch runs between two dives of the sum over ``window`` lines. It counts if the sum surges to
     ``surge`` characters in it and it has ``min_share`` of the text of the heaviest stretch, which
-    always counts. If the page marks an article or main part, only the stretches there compete.
+    always counts. So does a stretch in which that one's container goes on after an inset. If the page
+    marks an article or main part, only the stretches there compete.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by newlines. Broken markup is read as far as it goes. A page that is null or has no main
     text gives the empty string. Every row comes out once, with its other columns unchanged.
     """
-    extract = per_text(lambda: partial(main_text, window=window, surge=surge, min_share=min_share), "string")
-    return pages.withColumn("text", extract("html"))
+    extract = partial(main_text, window=window, surge=surge, min_share=min_share)
+    return pages.withColumn("text", per_text(lambda: extract, "string")("html"))
 
 
 def main_text(page: str, window: int = 3, surge: int = 120, min_share: float = 0.5) -> str:
     """The main text of one page; see :func:`extract_main_text`."""
     lines = _lines(page, gap=window)
-    totals = [0, *accumulate(map(len, lines))]
+    totals = [0, *accumulate(len(line.text) for line in lines)]
     sums = [totals[end] - totals[max(0, end - window)] for end in range(1, len(totals))]
     stretches = []
     for is_text, run in groupby(zip(sums, lines), key=lambda point: point[0] > 0):
         if is_text:
-            heights, texts = zip(*run)
-            stretches.append((max(heights), "\n".join(filter(None, texts))))
-    heaviest = max((text for _, text in stretches), key=len, default="")
+            heights, own = zip(*((height, line) for height, line in run if line.text))
+            stretches.append(("\n".join(line.text for line in own), {line.container for line in own}, max(heights)))
+    heaviest, its_containers, _ = max(stretches, key=lambda stretch: len(stretch[0]), default=("", set(), 0))
     return "\n".join(
-        text for peak, text in stretches if text is heaviest or peak >= surge and len(text) >= min_share * len(heaviest)
+        text
+        for text, containers, peak in stretches
+        if containers & its_containers or (peak >= surge and len(text) >= min_share * len(heaviest))
     )
 
 
-def _lines(page: str, gap: int) -> list[str]:
+def _lines(page: str, gap: int) -> list[_Line]:
     """The page's lines of text, with ``gap`` empty lines at the edges of each container outside an article."""
-    lines: list[tuple[int, str]] = []
-    gaps, headlines = set(), []
+    lines, gaps, headlines = [], set(), []
     stack, depths = [_Element()], Counter()
-    words, only_links = [], True
+    # The pieces of text in the current line, each with whether it lies in a link.
+    pieces: list[tuple[str, bool]] = []
 
     def end_line() -> None:
-        nonlocal words, only_links
-        line, inner = " ".join("".join(words).split()), stack[-1]
-        is_menu = only_links and not depths["h1"] and (depths["li"] or inner.standing < 2)
-        if line and not is_menu:
+        text, inner = " ".join("".join(piece for piece, _ in pieces).split()), stack[-1]
+        linked = sum(sum(map(str.isalnum, piece)) for piece, in_link in pieces if in_link)
+        is_menu = linked and linked >= _MENU_LINK_SHARE * sum(map(str.isalnum, text))
+        if text and (depths["h1"] or not is_menu or (inner.standing == 2 and not depths["li"])):
             if depths["h1"]:
                 headlines.append(len(lines))
-            lines.append((inner.standing, line))
-        words, only_links = [], True
+            lines.append(_Line(text, inner.standing, inner.container))
+        pieces.clear()
 
     def close(name: str) -> None:
         while depths[name]:
@@ -123,27 +139,26 @@ def _lines(page: str, gap: int) -> list[str]:
             if element.name == name:
                 return
 
-    for text, closing, name, attributes in _tokens(page):
+    for number, (text, closing, name, attributes) in enumerate(_tokens(page)):
         if text and not stack[-1].is_furniture:
-            words.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
-            only_links = only_links and (stack[-1].in_link or not words[-1].strip(" \t\r\n\xa0|·•/>»-"))
-        if name in _BLOCKS and words:
+            pieces.append((html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)), stack[-1].in_link))
+        if name in _BLOCKS and pieces:
             end_line()
-        if closing or name in _ENDED_BY_SIBLING and stack[-1].name == name:
+        if closing or (name in _ENDED_BY_SIBLING and stack[-1].name == name):
             close(name)
         if not closing and name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             if name in _BLOCKS:
                 close("p")
-            stack.append(_open(name, attributes, stack[-1], len(lines)))
+            stack.append(_open(name, attributes, stack[-1], len(lines), number))
             depths[name] += 1
 
     # A headline belongs to whatever follows it, however the two are wrapped.
     gaps.difference_update(number + 1 for number in headlines)
-    best = max((standing for standing, _ in lines), default=0)
+    best = max((line.standing for line in lines), default=0)
     return [
-        text
-        for number, (standing, line) in enumerate(lines)
-        for text in [""] * (gap * (number in gaps)) + [line if standing == best else ""]
+        spaced
+        for number, line in enumerate(lines)
+        for spaced in [_Line()] * (gap * (number in gaps)) + [line if line.standing == best else _Line()]
     ]
 
 
@@ -160,14 +175,15 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
     yield "".join(pending) + page[at:], "/", "html", ""
 
 
-def _open(name: str, attributes: str, parent: _Element, line: int) -> _Element:
-    is_main = name == "main" or attributes and _ARTICLE_HINT.search(attributes)
+def _open(name: str, attributes: str, parent: _Element, line: int, tag_number: int) -> _Element:
+    is_main = name == "main" or bool(_ARTICLE_HINT.search(attributes))
     is_furniture = (
         (parent.is_furniture and not is_main)
         or name in _FURNITURE
-        or (name == "header" and not parent.standing)
+        or (not parent.standing and (name == "header" or bool(_HEADER_HINT.search(attributes))))
         or bool(attributes and name not in _FRAME and _FURNITURE_HINT.search(attributes))
     )
     parent.holds_blocks |= name in _BLOCKS and not is_furniture
     standing = max(parent.standing, 2 if name == "article" else 1 if is_main else 0)
-    return _Element(name, is_furniture, parent.in_link or name == "a", standing, line)
+    container = tag_number if name in _LAYOUT else parent.container
+    return _Element(name, is_furniture, parent.in_link or name == "a", standing, line, container)
