@@ -69,7 +69,7 @@ class ConsumerMonitor:
         rows = [F.struct(*(F.lit(row.get(c.name)).cast(c.dataType).alias(c.name) for c in schema)) for row in reports]
         lead = watermark_lead(self._consumer.config.outputs.rules.velocity_window)
         status = self._consumer.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
-        return status.withColumn("watermark", moved("watermark", -lead))
+        return status.withColumn("watermark", F.when(F.unix_micros("watermark") > 0, moved("watermark", -lead)))
 
     def _note_arrival(self, name: str, newest: float | None) -> None:
         if newest is not None:
@@ -90,7 +90,7 @@ class ConsumerMonitor:
             "backlog_messages": backlog,
             "consumer_lag_seconds": lag,
             "output_lag_seconds": lag + newest - self._newest[name] if newest and name in self._newest else None,
-            "watermark": last.eventTime.get("watermark") if states and last.batchId else None,
+            "watermark": last.eventTime.get("watermark") if states else None,
             "state_rows": sum(state.numRowsTotal for state in states),
             "state_bytes": sum(state.memoryUsedBytes for state in states),
             "late_windows": self._log.late_rows if states else 0,
