@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import string
+import struct
 from collections.abc import Iterable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,18 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_CHARS = 1 << 24
-_WORDS_PER_CALL = 1024
 
 # What a byte of UTF-8 says about its character. White space beyond ASCII begins with C2 or E1 to E3.
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 _STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
+# A byte-level vocabulary spells the bytes that are no visible Latin-1 character as the characters from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
+# The tokenizer would not split such a word any further, so it can go straight to the merges.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it only once for each different word.
@@ -36,7 +42,7 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
+        splitter, self._merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
         self._by_word = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
@@ -77,10 +83,12 @@ class Encoder:
         known = self._known
         new = [word for word in words if word not in known]
         self._known_chars += sum(map(len, new))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            asked = new[first : first + _WORDS_PER_CALL]
-            answer = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(answer.ids, ID_TYPE).tobytes()
-            offsets = (np.searchsorted(answer.word_ids, np.arange(len(asked) + 1)) * ID_TYPE.itemsize).tolist()
-            known.update(zip(asked, (ids[start:end] for start, end in pairwise(offsets))))
+        known.update(zip(new, map(self._ask, new)))
         return [known[word] for word in words]
+
+    def _ask(self, word: str) -> bytes:
+        if self._by_word and _PLAIN_WORD.fullmatch(word):
+            ids = [token.id for token in self._merge(word.encode().decode("latin-1").translate(_SPELLING))]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)

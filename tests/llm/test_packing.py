@@ -48,6 +48,8 @@ def test_remembering_words_does_not_change_the_ids(name):
         assert list(map(ids_in, encoder.encode(texts))) == list(map(encode, texts))
 
     agree()
+    latin = [f"a{character} {character}b" for character in map(chr, range(0x180))]
+    assert list(map(ids_in, encoder.encode(latin))) == list(map(encode, latin))
 
 
 def test_the_shortest_piece_gives_way_to_two_that_fit_better():
@@ -86,7 +88,7 @@ def test_documents_come_back_from_the_sequences(spark):
 
 
 def test_seats_do_not_depend_on_partitioning(spark):
-    pieces = table(spark, [(number, 3 if number % 2 else number % 9 + 1) for number in range(500)], "id long, length int")
+    pieces = table(spark, [(row, 3 if row % 2 else row % 9 + 1) for row in range(500)], "id long, length int")
     assert rows_of(pack(pieces, 10)) == rows_of(pack(pieces.repartition(3), 10))
 
 
