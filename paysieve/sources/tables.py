@@ -230,6 +230,8 @@ class ParquetTable(Table):
         }
         with self._folder.scratch("_staged", kept_once="_plan.json") as staged:
             rows.write.parquet(staged.path, partitionBy=self.layout)
+            if self._folders(staged, None) != self._folders(staged, partitions):
+                raise ValueError("a rewrite must keep its rows within its own partitions")
             if set(stored.inputFiles()) != set(self._scan(self._folder, partitions).inputFiles()):
                 raise WriteConflict(f"{self.path} was changed by another job meanwhile")
             staged.create_text("_plan.json", json.dumps(plan))

@@ -105,6 +105,13 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(table, events):
     assert rows_of(table.read()) == rows_of(events)
 
 
+def test_a_rewrite_cannot_overwrite_a_partition_that_it_has_not_read(table, events):
+    table.append(events)
+    with pytest.raises(ValueError, match="its own partitions"):
+        table.rewrite(lambda stored: stored.withColumn(EVENT_DATE, F.lit(TUESDAY)), [MONDAY])
+    assert plain_rows(table) == rows_of(events)
+
+
 def test_a_rewrite_yields_to_an_append_or_rewrite_made_meanwhile(spark, table, events):
     other_job = ParquetTable(spark, table.path, EVENT_DATE)
     table.append(events)
