@@ -85,11 +85,12 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120, min_s
     A stretch runs between two dives of the sum over ``window`` lines. It counts if the sum surges to
     ``surge`` characters in it and it has ``min_share`` of the text of the heaviest stretch, which
     always counts. So does a stretch in which that one's container goes on after an inset. If the page
-    marks an article or main part, only the stretches there compete.
+    marks an article or main part, only the stretches there compete, unless its headline lies outside.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by newlines. Broken markup is read as far as it goes. A page that is null or has no main
-    text gives the empty string. Every row comes out once, with its other columns unchanged.
+    text gives the empty string. Of equally heavy stretches the first is the heaviest. Every row comes
+    out once, repeated or not, with its other columns unchanged, so an empty table stays empty.
     """
     extract = partial(main_text, window=window, surge=surge, min_share=min_share)
     return pages.withColumn("text", per_text(lambda: extract, "string")("html"))
@@ -154,11 +155,11 @@ def _lines(page: str, gap: int) -> list[_Line]:
 
     # A headline belongs to whatever follows it, however the two are wrapped.
     gaps.difference_update(number + 1 for number in headlines)
-    best = max((line.standing for line in lines), default=0)
+    least = max((lines[number].standing for number in headlines or range(len(lines))), default=0)
     return [
         spaced
         for number, line in enumerate(lines)
-        for spaced in [_Line()] * (gap * (number in gaps)) + [line if line.standing == best else _Line()]
+        for spaced in [_Line()] * (gap * (number in gaps)) + [line if line.standing >= least else _Line()]
     ]
 
 

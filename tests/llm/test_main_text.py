@@ -24,6 +24,7 @@ LAYOUTS = {
     "advert within": f"<div>{BODY.replace('<p>End', f'<div class=ad><p>{OTHER}</p></div><p>End')}</div>",
     "unmarked inset": f"<div>{BODY.replace('<p>End', f'<div><p>{OTHER}</p></div><p>End')}</div>",
     "site name": f'<div id="header"><h1>Site</h1></div><div>{BODY}<p>See <a>this story</a>, <a>that one</a></div>',
+    "teaser as article": f"<main>{BODY}</main><section><article><p>{OTHER}</p></article></section>",
     "headline apart": f"<div>{BODY.replace('</h1>', '</h1></div><div>')}</div>",
     "two columns": f"<div>{BODY.replace('</p><p>', '</p></div><div><p>', 1)}</div><div><p>{OTHER}</p></div>",
     "furniture within": f"<article>{BODY}<form>Write</form>{MENU}<section id='comments'>{FIRST}</section></article>",
