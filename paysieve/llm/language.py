@@ -76,7 +76,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     - ``rejected``: whether the margin is below ``min_margin``.
 
     A text that is null or has no letter is ``und`` and rejected, with score and margin 0. So is every
-    text if there are no dictionaries. Every row comes out once, repeated or not.
+    text if there are no dictionaries. Every row comes out once, repeated or not, with its other
+    columns unchanged, so an empty table stays empty.
     """
     return docs.withColumn("language", _verdict(docs, dictionaries, min_margin))
 

@@ -22,6 +22,7 @@ from paysieve.llm.tasks import decoded, map_columns, per_text
 from paysieve.session import materialize
 
 _MAX_ATTEMPTS = 40
+_MENTIONS = "array<struct<start: long, end: long, kind: string, value: string>>"
 _SPANS = "array<struct<start: long, end: long, kind: string>>"
 
 
@@ -30,8 +31,8 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
 
     Names, e-mail and IP addresses, phone, card, account and social security numbers and access tokens
     are replaced. All else stays as it is: a null text stays null, with no spans. Every row comes out
-    once, with its other columns, though one called ``surrogates`` is replaced. The same corpus and
-    secret give the same result.
+    once, repeated or without an id, with its other columns, though one called ``surrogates`` is
+    replaced. An empty table stays empty. The same corpus and secret give the same result.
     """
     mentions = materialize(_mentions(docs))
     edits = (
@@ -66,7 +67,7 @@ def assign_surrogates(mentions: DataFrame, secret: bytes) -> DataFrame:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    find = per_text(lambda: find_mentions, "array<struct<start: long, end: long, kind: string, value: string>>")
+    find = per_text(lambda: find_mentions, _MENTIONS)
     return docs.select("doc_id", text_hash(), F.inline(find("text")))
 
 

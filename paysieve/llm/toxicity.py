@@ -132,7 +132,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: ``doc_id``, the probability ``score``, and all significant ``passages`` of its whole text.
 
     Only ``text`` decides. A null or empty text has no passages and gets the score of any text without
-    evidence. Repeated rows and null ids are scored like any other, and nothing is shuffled.
+    evidence. Repeated rows and null ids are scored like any other, further columns are ignored, and an
+    empty table gives no rows. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.lexicon.log_odds, model.lexicon.background))
     chance, max_p_value, calibration = model.chance, model.max_p_value, model.calibration
