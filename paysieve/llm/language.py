@@ -89,7 +89,7 @@ def drop_unidentified(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
 
 def _verdict(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
-    return per_text(lambda: _classifier(shared.value, min_margin), _VERDICT)("text")
+    return per_text(docs.sparkSession, lambda: _classifier(shared.value, min_margin), _VERDICT)("text")
 
 
 def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callable[[str], tuple]:

@@ -93,7 +93,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120, min_s
     out once, repeated or not, with its other columns unchanged, so an empty table stays empty.
     """
     extract = partial(main_text, window=window, surge=surge, min_share=min_share)
-    return pages.withColumn("text", per_text(lambda: extract, "string")("html"))
+    return pages.withColumn("text", per_text(pages.sparkSession, lambda: extract, "string")("html"))
 
 
 def main_text(page: str, window: int = 3, surge: int = 120, min_share: float = 0.5) -> str:

@@ -64,7 +64,7 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     The last is the smallest id that a chain of links reaches, each between fingerprints that differ
     in at most ``max_distance`` bits. The texts are read once and never shuffled.
     """
-    simhash = per_text(lambda: partial(fingerprint, shingle_words=shingle_words), "long")
+    simhash = per_text(docs.sparkSession, lambda: partial(fingerprint, shingle_words=shingle_words), "long")
     printed = materialize(docs.select("doc_id", text_hash(), simhash("text").alias("fingerprint")))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id")))
     components = connected_components(close_links(distinct, max_distance)).toDF("fingerprint", "component")

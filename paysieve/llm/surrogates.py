@@ -67,7 +67,7 @@ def assign_surrogates(mentions: DataFrame, secret: bytes) -> DataFrame:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    find = per_text(lambda: find_mentions, _MENTIONS)
+    find = per_text(docs.sparkSession, lambda: find_mentions, _MENTIONS)
     return docs.select("doc_id", text_hash(), F.inline(find("text")))
 
 

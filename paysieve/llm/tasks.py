@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -9,14 +11,15 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
 # Counted for every row besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def decoded(texts: pa.Array) -> Iterator[str]:
@@ -24,8 +27,9 @@ def decoded(texts: pa.Array) -> Iterator[str]:
     return ((value.as_py() or b"").decode(errors="replace") for value in texts.cast(pa.large_binary()))
 
 
-def per_text(prepare: Callable[[], Callable[[str], Any]], returns: str) -> Callable[[Column | str], Column]:
+def per_text(spark: SparkSession, prepare: Callable[[], Callable[[str], Any]], returns: str) -> Callable[[str], Column]:
     """A column function that applies ``prepare()``, called once per task, to each :func:`decoded` text."""
+    _prefer_small_batches(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -34,6 +38,7 @@ def per_text(prepare: Callable[[], Callable[[str], Any]], returns: str) -> Calla
         for texts in batches:
             function = function or prepare()
             yield pa.array(map(function, decoded(texts)), arrow_type, size=len(texts))
+        _release_memory()
 
     return F.arrow_udf(apply, spark_type)
 
@@ -42,17 +47,19 @@ def map_columns(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence[Any]]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns as lists, NumPy arrays or Arrow arrays."""
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about two megabytes in ``column``, or one longer value."""
+    """The same rows in batches with about a megabyte in ``column``, or one longer value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
         firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_BYTES, prepend=-1))
@@ -64,3 +71,16 @@ def numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For groups of these sizes laid end to end: each member's group, and its number within the group."""
     groups = np.repeat(np.arange(len(counts)), counts)
     return groups, np.arange(len(groups)) - (np.cumsum(counts) - counts)[groups]
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size: a batch is held several times outside the heap, and texts fill it."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _SLICE_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and each allocator would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
