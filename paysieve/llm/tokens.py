@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 600_000
+_MAX_REMEMBERED_WORDS = 400_000
 _MAX_REMEMBERED_CHARS = 1 << 24
 
 # What a byte of UTF-8 says about its character. White space beyond ASCII begins with C2 or E1 to E3.
@@ -42,6 +43,9 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, BPE):
+            # Its own cache of words outlives it, so a worker would grow by one with every task.
+            tokenizer.model._resize_cache(0)
         splitter, self._merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
         self._by_word = (
             isinstance(splitter, ByteLevel)
