@@ -30,6 +30,8 @@ _PIECE_BYTES = 1024
 _SHORT_BYTES = 400
 _THOROUGH = {"level": 12}
 _FAST = {"level": 3, "min_match": 4}
+# Zstandard stores a few words as they are, whatever the dictionary. With a tail that is sure to shrink, it compresses.
+_TAIL = bytes(16)
 
 _NOISE = (string.punctuation + string.digits).encode()
 _NOISE_TO_SPACES = bytes.maketrans(_NOISE, b" " * len(_NOISE))
@@ -99,7 +101,7 @@ def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callabl
     def classify(text: str) -> tuple[str, float, float, bool]:
         if not dictionaries or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0, True
-        plain = _plain(text)
+        plain = _plain(text) + _TAIL
         pieces = [plain[at : at + _PIECE_BYTES] for at in range(0, len(plain), _PIECE_BYTES)]
         compressors = thorough if len(plain) < _SHORT_BYTES else fast
         ranking = sorted((sum(map(len, map(compress, pieces))), lang) for lang, compress in compressors.items())

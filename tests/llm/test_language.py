@@ -26,6 +26,12 @@ def test_unseen_texts_are_recognised_through_capitals_and_noise(spark, dictionar
     assert all(0.5 < row.language.score <= 1 for row in verdicts)
 
 
+def test_texts_of_three_words_are_recognised(spark, dictionaries):
+    texts = [(prose(seed, 3, letters), lang) for lang, letters in LETTERS.items() for seed in range(500, 600)]
+    verdicts = identify_languages(table(spark, texts, LABELLED), dictionaries)
+    assert verdicts.where("language.lang = lang AND NOT language.rejected").count() > 0.9 * len(texts)
+
+
 def test_a_narrow_margin_is_rejected_and_a_tie_goes_to_the_first_name(spark, dictionaries):
     twins = {"y": dictionaries["aa"], "x": dictionaries["aa"]}
     assert tuple(identify_languages(table(spark, [(1, prose(700))]), twins).first().language) == ("x", 0.5, 0.0, True)
