@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import regex
 
@@ -26,10 +27,16 @@ _TITLES = {
     "male_name": "herr monsieur mr señor sr господин".split(),
     "given_name": "dr prof".split(),
 }
+# What people say before their own name.
+_INTRODUCTIONS = (
+    "ich heiße", "je m'appelle", "je m’appelle", "me llamo", "mein name ist", "mi nombre es", "mon nom est",
+    "my name is", "меня зовут",
+)
 _KIND_OF_NAME = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 _KIND_AFTER_TITLE = {title: kind for kind, titles in _TITLES.items() for title in titles}
 _NAME_CUES = frozenset(map(str.capitalize, [*_KIND_OF_NAME, *_KIND_AFTER_TITLE]))
 
+_INTRODUCTION = regex.compile(rf"(?i)\b(?:{'|'.join(_INTRODUCTIONS)})")
 _CAPITALISED = regex.compile(r"\p{Lu}(?<!\w.)\p{L}*+(?:['’-]\p{Lu}\p{L}*+)*+")
 _FURTHER_NAMES = regex.compile(r"(?:\ \p{Lu}\.)?(?:\ ((?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}*+(?:-\p{Lu}\p{L}*+)*+)){1,3}")
 
@@ -73,20 +80,44 @@ def _identifiers(text: str) -> Iterator[tuple[int, int, str, str]]:
 
 
 def _names(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """A title or a known given name introduces a person. Each of that person's names then counts wherever it stands."""
+    """Once a person has been introduced, each of their names counts wherever it stands."""
+    kinds = {}
+    for name, kind in chain(_names_after_cues(text), _names_after_phrases(text)):
+        kinds.setdefault(name, kind)
+    for match in _CAPITALISED.finditer(text) if kinds else ():
+        if (word := match[0].lower()) in kinds:
+            yield *match.span(), kinds[word], word
+
+
+def _names_after_cues(text: str) -> Iterator[tuple[str, str]]:
+    """The names, with their kinds, of those whom a title or a known given name introduces."""
     if _NAME_CUES.isdisjoint(_CAPITALISED.findall(text)):
         return
-    kinds = {}
     for cue in _CAPITALISED.finditer(text):
         word = cue[0].lower()
         is_title = word in _KIND_AFTER_TITLE
         after = cue.end() + (is_title and text.startswith(".", cue.end()))
-        further = cue[0] in _NAME_CUES and _FURTHER_NAMES.match(text, after)
-        if further:
-            names = [name for name in map(str.lower, [word, *further.captures(1)]) if name not in _KIND_AFTER_TITLE]
+        if cue[0] in _NAME_CUES and (further := _FURTHER_NAMES.match(text, after)):
             usual = _KIND_AFTER_TITLE[word] if is_title else _KIND_OF_NAME[word]
-            for name in names:
-                kinds.setdefault(name, "surname" if name == names[-1] else _KIND_OF_NAME.get(name, usual))
-    for match in _CAPITALISED.finditer(text):
-        if (word := match[0].lower()) in kinds:
-            yield *match.span(), kinds[word], word
+            yield from _full_name([word, *further.captures(1)], usual)
+
+
+def _names_after_phrases(text: str) -> Iterator[tuple[str, str]]:
+    """The same for those who introduce themselves. Here a name that stands alone is a given name."""
+    lowered = text.lower()
+    if not any(phrase in lowered for phrase in _INTRODUCTIONS):
+        return
+    for phrase in _INTRODUCTION.finditer(text):
+        further = _FURTHER_NAMES.match(text, phrase.end())
+        words = [word.lower() for word in further.captures(1)] if further else []
+        if len(words) == 1 and words[0] not in _KIND_AFTER_TITLE:
+            yield words[0], _KIND_OF_NAME.get(words[0], "given_name")
+        else:
+            yield from _full_name(words, "given_name")
+
+
+def _full_name(words: list[str], usual: str) -> Iterator[tuple[str, str]]:
+    """Given names and then a surname. A given name that is not known is of the ``usual`` kind."""
+    names = [name for name in map(str.lower, words) if name not in _KIND_AFTER_TITLE]
+    for name in names:
+        yield name, "surname" if name == names[-1] else _KIND_OF_NAME.get(name, usual)

@@ -68,7 +68,9 @@ def spell(kind: str, surrogate: str, mention: str) -> str:
 
 def _name(dice: Random, kind: str, value: str, attempt: int) -> str:
     """At first a common given name; otherwise an invented one, which grows with the attempts."""
-    script = _script(value[0]) if _script(value[0]) in _SOUNDS else "LATIN"
+    script = _script(value[0])
+    if script not in _SOUNDS:
+        return _scramble(dice, value + value[-1] * (attempt // 2))
     if kind in GIVEN_NAMES and attempt < 2:
         return dice.choice([name for name in GIVEN_NAMES[kind] if _script(name[0]) == script])
     consonants, vowels = _SOUNDS[script]
@@ -94,7 +96,10 @@ def _lookalikes(character: str, is_hex: bool) -> str:
         letters = "abcdef" if is_hex else vowels if character.lower() in vowels else consonants
         return letters.upper() if character.isupper() else letters
     block = map(chr, range(ord(character) & ~0x7F, (ord(character) | 0x7F) + 1))
-    return "".join(other for other in block if unicodedata.category(other) == unicodedata.category(character))
+    looks = _script(character), unicodedata.category(character)
+    alike = (other for other in block if (_script(other), unicodedata.category(other)) == looks)
+    # A ligature would become two letters as a capital.
+    return "".join(other for other in alike if len(other.upper()) == 1) or character
 
 
 def _script(character: str) -> str:

@@ -66,6 +66,28 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert not re.search(r"\b(Anna|Weber|Quill|Klaus|Ольга|Иван|Иванова|Петров)\b", f"{first} {second} {third}")
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("My name is Zorba Quill. Ask Quill.", [("given_name", "zorba"), ("surname", "quill"), ("surname", "quill")]),
+        ("Bonjour, je m’appelle Claire.", [("female_name", "claire")]),
+        ("my name is Dr. Quill", [("surname", "quill")]),
+        ("My name is not known. The enemy name is Gloom.", []),
+    ],
+)
+def test_people_who_introduce_themselves_are_found(text, expected):
+    assert [mention[2:] for mention in find_mentions(text)] == expected
+
+
+def test_a_name_in_a_rare_script_stays_in_it():
+    text = "Dr. Արամ Պետրոսյան"
+    mentions = find_mentions(text)
+    assert len(mentions) == 2
+    for start, end, kind, value in mentions:
+        surrogate = spell(kind, draw(SECRET, kind, value, 0), text[start:end])
+        assert surrogate != text[start:end] and shape(surrogate) == shape(text[start:end])
+
+
 def test_spellings_of_one_entity_agree_across_documents(spark):
     texts = ["4111-1111-1111-1111, A@B.example, +1 (202) 555-0143", "😀 4111111111111111, a@b.example, 202.555.0143"]
     replaced = replace_personal_data(table(spark, enumerate(texts)), SECRET).collect()
