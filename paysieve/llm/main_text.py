@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby
@@ -31,9 +31,14 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li p td th tr".split())
 _FRAME = frozenset("body html main".split())
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 
 # A line with this share of its text in links is part of a menu, unless it is a paragraph of an article.
 _MENU_LINK_SHARE = 0.7
+# The name and date above a reader's comment are no longer than this.
+_SIGNATURE_CHARS = 50
+# An article may have this many lines before its body begins.
+_OPENING_LINES = 3
 
 # Words in a class, id or role that announce page furniture, and attributes that hide an element.
 _FURNITURE_HINT = regex.compile(
@@ -46,6 +51,11 @@ _FURNITURE_HINT = regex.compile(
 )
 _HEADER_HINT = regex.compile(r"""(?i)\b(?:class|id)\s*=\s*["']?(?:(?:main|page|site)[_-]?)?header\b""")
 _ARTICLE_HINT = regex.compile(r"""(?i)\b(?:role\s*=\s*["']?(?:main|article)\b|itemprop\s*=\s*["']?articleBody\b)""")
+# Headings above readers' comments. The bare word counts only where it opens an element, as it may be a topic too.
+_COMMENTS = "(?:comentarios?|commentaires?|comments?|kommentare?|replies|responses)"
+_COMMENTS_HEADING = regex.compile(
+    rf"(?i)(?:(?:\d+|readers?['’]?) {_COMMENTS}|{_COMMENTS} ?\(\d+\)|leave a (?:comment|reply)|(?P<bare>{_COMMENTS})):?"
+)
 
 _MARKUP = regex.compile(
     r"""(?isx) <!--.*?(?:-->|\Z)
@@ -66,17 +76,49 @@ class _Element:
     in_link: bool = False
     # 2 within an article, 1 within the page's main part, else 0.
     standing: int = 0
-    # The number of lines before it.
-    first_line: int = 0
-    # The number of the tag that opened the nearest container.
+    # The level of the heading that it is or lies in, or 0.
+    heading: int = 0
+    # The numbers of its own tag and of the one that opened the nearest container.
+    number: int = -1
     container: int = -1
+    # The number of lines before it, and of characters outside links, those of furniture included.
+    first_line: int = 0
+    first_char: int = 0
     holds_blocks: bool = False
+    # Whether a heading has announced that the rest of it is readers' comments.
+    has_ended: bool = False
+
+    @property
+    def hides_text(self) -> bool:
+        return self.is_furniture or self.has_ended
 
 
 class _Line(NamedTuple):
     text: str = ""
     standing: int = 0
     container: int = -1
+    heading: int = 0
+
+
+class _Stretch:
+    """The lines between two dives of the distribution, and the ``peak`` that it reaches there."""
+
+    def __init__(self, lines: Sequence[_Line], peak: int) -> None:
+        self.lines, self.peak = lines, peak
+        self.text = "\n".join(line.text for line in lines)
+        self.containers = {line.container for line in lines}
+        self.headline = next((line for line in lines if line.heading == 1), None)
+
+    def opens_article(self, surge: int) -> bool:
+        """Whether it has a headline with running text in the same article or container, unlike a site's name."""
+        if not self.headline:
+            return False
+        own = (line for line in self.lines if line.standing == 2 or line.container == self.headline.container)
+        return sum(len(line.text) for line in own) >= surge
+
+    def is_signed(self) -> bool:
+        """Whether it begins as a reader's comment does, with a short line that is no heading."""
+        return len(self.lines) > 1 and len(self.lines[0].text) <= _SIGNATURE_CHARS and not self.lines[0].heading
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120, min_share: float = 0.5) -> DataFrame:
@@ -86,6 +128,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120, min_s
     ``surge`` characters in it and it has ``min_share`` of the text of the heaviest stretch, which
     always counts. So does a stretch in which that one's container goes on after an inset. If the page
     marks an article or main part, only the stretches there compete, unless its headline lies outside.
+    A stretch that surges under the headline always counts too; what precedes it, and readers'
+    comments after it, then do not compete however long they are.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by newlines. Broken markup is read as far as it goes. A page that is null or has no main
@@ -98,70 +142,148 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120, min_s
 
 def main_text(page: str, window: int = 3, surge: int = 120, min_share: float = 0.5) -> str:
     """The main text of one page; see :func:`extract_main_text`."""
-    lines = _lines(page, gap=window)
+    stripped = _StrippedPage(page)
+    if wrappers := stripped.wrappers():
+        stripped = _StrippedPage(page, wrappers)
+    stretches, containers = list(_stretches(stripped.spaced_lines(gap=window), window)), set()
+    if not stretches:
+        return ""
+    if lead := next((stretch for stretch in stretches if stretch.opens_article(surge)), None):
+        stretches = [lead, *_without_comments(lead, stretches[stretches.index(lead) + 1 :])]
+        containers |= lead.containers
+    heaviest = max(stretches, key=lambda stretch: len(stretch.text))
+    containers |= heaviest.containers
+    least_chars = min_share * len(heaviest.text)
+    return "\n".join(
+        stretch.text
+        for stretch in stretches
+        if stretch.containers & containers or (stretch.peak >= surge and len(stretch.text) >= least_chars)
+    )
+
+
+def _stretches(lines: Sequence[_Line], window: int) -> Iterator[_Stretch]:
     totals = [0, *accumulate(len(line.text) for line in lines)]
     sums = [totals[end] - totals[max(0, end - window)] for end in range(1, len(totals))]
-    stretches = []
     for is_text, run in groupby(zip(sums, lines), key=lambda point: point[0] > 0):
         if is_text:
             heights, own = zip(*((height, line) for height, line in run if line.text))
-            stretches.append(("\n".join(line.text for line in own), {line.container for line in own}, max(heights)))
-    heaviest, its_containers, _ = max(stretches, key=lambda stretch: len(stretch[0]), default=("", set(), 0))
-    return "\n".join(
-        text
-        for text, containers, peak in stretches
-        if containers & its_containers or (peak >= surge and len(text) >= min_share * len(heaviest))
-    )
+            yield _Stretch(own, max(heights))
 
 
-def _lines(page: str, gap: int) -> list[_Line]:
-    """The page's lines of text, with ``gap`` empty lines at the edges of each container outside an article."""
-    lines, gaps, headlines = [], set(), []
-    stack, depths = [_Element()], Counter()
-    # The pieces of text in the current line, each with whether it lies in a link.
-    pieces: list[tuple[str, bool]] = []
+def _without_comments(lead: _Stretch, later: list[_Stretch]) -> list[_Stretch]:
+    """Comments are further articles without a headline, or a series of signed stretches in other containers."""
+    if lead.headline.standing == 2:
+        return [stretch for stretch in later if stretch.headline]
+    others = [stretch for stretch in later if stretch.containers & lead.containers or not stretch.is_signed()]
+    return others if len(later) - len(others) > 1 else later
 
-    def end_line() -> None:
-        text, inner = " ".join("".join(piece for piece, _ in pieces).split()), stack[-1]
+
+class _StrippedPage:
+    """A page's lines of text without its furniture. The tags numbered in ``wrappers`` open no furniture."""
+
+    def __init__(self, page: str, wrappers: Container[int] = ()) -> None:
+        self._lines: list[_Line] = []
+        # The numbers of the lines that follow an edge of a container outside an article.
+        self._edges: set[int] = set()
+        self._stack, self._depths = [_Element()], Counter()
+        # The pieces of text in the current line, each with whether it lies in a link.
+        self._pieces: list[tuple[str, bool]] = []
+        self._chars, self._last_headline = 0, -1
+        # For each piece of furniture with a headline in it, the number of its characters.
+        self._around_headlines: dict[int, int] = {}
+        for number, (text, closing, name, attributes) in enumerate(_tokens(page)):
+            if text:
+                self._add_text(text)
+            if name in _BLOCKS and self._pieces:
+                self._end_line()
+            if closing or (name in _ENDED_BY_SIBLING and self._stack[-1].name == name):
+                self._close(name)
+            if not closing and name not in _VOID and not (name == "svg" and attributes.endswith("/")):
+                self._open(name, attributes, number, number in wrappers)
+        while len(self._stack) > 1:
+            self._close(self._stack[-1].name)
+
+    def wrappers(self) -> set[int]:
+        """The tags that look like furniture, but hold a headline and most of the page's text."""
+        return {number for number, chars in self._around_headlines.items() if chars * 2 > self._chars}
+
+    def spaced_lines(self, gap: int) -> list[_Line]:
+        """The lines, with ``gap`` empty ones at each edge. Those of lower standing than the headline are blanked."""
+        lines = self._lines
+        headlines = [number for number, line in enumerate(lines) if line.heading == 1]
+        # A headline belongs to whatever follows it, however the two are wrapped.
+        edges = self._edges.difference(number + 1 for number in headlines)
+        least = max((lines[number].standing for number in headlines or range(len(lines))), default=0)
+        return [
+            spaced
+            for number, line in enumerate(lines)
+            for spaced in [_Line()] * (gap * (number in edges)) + [line if line.standing >= least else _Line()]
+        ]
+
+    def _add_text(self, text: str) -> None:
+        inner = self._stack[-1]
+        self._chars += 0 if inner.in_link else len(text.strip())
+        if not inner.hides_text:
+            self._pieces.append((html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)), inner.in_link))
+
+    def _end_line(self) -> None:
+        pieces, self._pieces, inner = self._pieces, [], self._stack[-1]
+        text = " ".join("".join(piece for piece, _ in pieces).split())
+        if _HEADINGS.get(inner.name, 0) > 1 and (announced := _COMMENTS_HEADING.fullmatch(text)):
+            parent = self._stack[-2]
+            if not announced["bare"] or parent.first_line == len(self._lines):
+                parent.has_ended = True
+                return
         linked = sum(sum(map(str.isalnum, piece)) for piece, in_link in pieces if in_link)
         is_menu = linked and linked >= _MENU_LINK_SHARE * sum(map(str.isalnum, text))
-        if text and (depths["h1"] or not is_menu or (inner.standing == 2 and not depths["li"])):
-            if depths["h1"]:
-                headlines.append(len(lines))
-            lines.append(_Line(text, inner.standing, inner.container))
-        pieces.clear()
-
-    def close(name: str) -> None:
-        while depths[name]:
-            element = stack.pop()
-            depths[element.name] -= 1
-            if element.name in _LAYOUT and element.holds_blocks and not element.is_furniture and stack[-1].standing < 2:
-                gaps.update((element.first_line, len(lines)))
+        if text and (inner.heading == 1 or not is_menu or (inner.standing == 2 and not self._depths["li"])):
+            self._lines.append(_Line(text, inner.standing, inner.container, inner.heading))
+
+    def _open(self, name: str, attributes: str, number: int, is_wrapper: bool) -> None:
+        if name in _BLOCKS:
+            self._close("p")
+        if name == "h1":
+            self._last_headline = number
+        parent, is_main = self._stack[-1], name == "main" or bool(_ARTICLE_HINT.search(attributes))
+        is_furniture = not is_wrapper and (
+            (parent.hides_text and not is_main)
+            or name in _FURNITURE
+            or (not parent.standing and (name == "header" or bool(_HEADER_HINT.search(attributes))))
+            or bool(attributes and name not in _FRAME and _FURNITURE_HINT.search(attributes))
+            or (name == "article" and parent.standing == 2 and not is_main and self._follows_running_text())
+        )
+        parent.holds_blocks |= name in _BLOCKS and not is_furniture
+        element = _Element(
+            name,
+            is_furniture,
+            in_link=parent.in_link or name == "a",
+            standing=max(parent.standing, 2 if name == "article" else 1 if is_main else 0),
+            heading=_HEADINGS.get(name, parent.heading),
+            number=number,
+            container=number if name in _LAYOUT else parent.container,
+            first_line=len(self._lines),
+            first_char=self._chars,
+        )
+        self._stack.append(element)
+        self._depths[name] += 1
+
+    def _follows_running_text(self) -> bool:
+        """Whether the article is past its headline, byline and lead. An article within it then comments on it."""
+        latest = self._lines[-_OPENING_LINES - 1 :]
+        return len(latest) > _OPENING_LINES and all(line.standing == 2 for line in latest)
+
+    def _close(self, name: str) -> None:
+        while self._depths[name]:
+            element = self._stack.pop()
+            self._depths[element.name] -= 1
+            if element.is_furniture:
+                if element.number < self._last_headline:
+                    self._around_headlines[element.number] = self._chars - element.first_char
+            elif element.name in _LAYOUT and element.holds_blocks and self._stack[-1].standing < 2:
+                self._edges.update((element.first_line, len(self._lines)))
             if element.name == name:
                 return
 
-    for number, (text, closing, name, attributes) in enumerate(_tokens(page)):
-        if text and not stack[-1].is_furniture:
-            pieces.append((html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)), stack[-1].in_link))
-        if name in _BLOCKS and pieces:
-            end_line()
-        if closing or (name in _ENDED_BY_SIBLING and stack[-1].name == name):
-            close(name)
-        if not closing and name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-            if name in _BLOCKS:
-                close("p")
-            stack.append(_open(name, attributes, stack[-1], len(lines), number))
-            depths[name] += 1
-
-    # A headline belongs to whatever follows it, however the two are wrapped.
-    gaps.difference_update(number + 1 for number in headlines)
-    least = max((lines[number].standing for number in headlines or range(len(lines))), default=0)
-    return [
-        spaced
-        for number, line in enumerate(lines)
-        for spaced in [_Line()] * (gap * (number in gaps)) + [line if line.standing >= least else _Line()]
-    ]
-
 
 def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
     """Each piece of text with the tag after it: its slash if it closes, its name and its attributes."""
@@ -174,17 +296,3 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
             yield "".join(pending), closing, name.lower(), attributes
             pending = []
     yield "".join(pending) + page[at:], "/", "html", ""
-
-
-def _open(name: str, attributes: str, parent: _Element, line: int, tag_number: int) -> _Element:
-    is_main = name == "main" or bool(_ARTICLE_HINT.search(attributes))
-    is_furniture = (
-        (parent.is_furniture and not is_main)
-        or name in _FURNITURE
-        or (not parent.standing and (name == "header" or bool(_HEADER_HINT.search(attributes))))
-        or bool(attributes and name not in _FRAME and _FURNITURE_HINT.search(attributes))
-    )
-    parent.holds_blocks |= name in _BLOCKS and not is_furniture
-    standing = max(parent.standing, 2 if name == "article" else 1 if is_main else 0)
-    container = tag_number if name in _LAYOUT else parent.container
-    return _Element(name, is_furniture, parent.in_link or name == "a", standing, line, container)

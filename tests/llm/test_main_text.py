@@ -14,6 +14,7 @@ FIRST, SECOND, OTHER = prose(1, 50), prose(2, 50), prose(3, 15)
 MENU = "<ul>" + '<li><a href="/x">Somewhere else</a></li>' * 30 + "</ul>"
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 TEXT = f"Title\n{FIRST}\n{SECOND}\nEnd."
+REMARKS = "".join(f"<div><p>reader{number}, 3 May</p><p>{prose(10 + number, 300)}</p></div>" for number in range(3))
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><article>{BODY}</article><aside>{FIRST * 9}</aside><footer>f</footer>",
@@ -32,6 +33,14 @@ LAYOUTS = {
     "wrapper named after its sidebar": f'<body class="menu-open"><div class="has-sidebar"><div>{BODY}</div></div>',
     "unclosed tags": f"<html><head><title>{OTHER}</title><body><nav><a>x</nav><article>{BODY.replace('</p>', '<b>')}",
     "code": f'<script>s = "</p>{FIRST}"</script><style>p {{}}</style><!-- <p>{FIRST} --><div title="a>b">{BODY}</div>',
+    "long notice first": f"<div><p>{prose(4, 80)}</p></div><div>{BODY}</div>",
+    "signed comments that outweigh it": f"<div>{BODY}</div><div>{REMARKS}</div>",
+    "comments as inner articles": f"<article>{BODY}<section>{REMARKS.replace('div', 'article')}</section></article>",
+    "comments as further articles": f"<article>{BODY}</article><article><p>{FIRST * 9}</p></article>",
+    "comments under their heading": f"<div>{BODY}</div><div><h2>Comments</h2><p>{FIRST * 9}</p></div>",
+    "counted comments": f"<div>{BODY}<h3>2 Comments</h3><p>{FIRST}</p></div><div><p>{OTHER}</p></div>",
+    "wrapper named like furniture": f'<div class="sidebar-left"><div class=sidebar>{FIRST}</div><div>{BODY}</div></div>',
+    "form around an unmarked page": f"<form>{MENU}<div>{BODY}</div><button>Send</button></form>",
     "hidden": f'<div>{BODY}<p hidden>{OTHER}</p><p style="display: none">{OTHER}</p></div>',
 }
 
@@ -41,6 +50,17 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+def test_sections_after_a_long_lead_belong_to_the_article():
+    sections = f"<div><h2>One</h2><p>{FIRST}</p></div><div><h2>Two</h2><p>{SECOND}</p><h3>Comments</h3><p>End.</div>"
+    page = f"<div><h1>Title</h1><p>{FIRST}</p></div>{sections}"
+    assert main_text(page).split("\n") == ["Title", FIRST, "One", FIRST, "Two", SECOND, "Comments", "End."]
+
+
+def test_a_site_name_is_no_headline():
+    for site in ("<div><h1>Site</h1><p>All the news</p></div>", "<div class=banner><h1>Site</h1></div>"):
+        assert main_text(f"{site}<div>{BODY.replace('h1', 'h2')}</div>") == TEXT
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = "<p> a &amp;lt; b&#33;\n\t<i>caf</i>&eacute; <a href=x>link</a> 1 < 2 &lt;p&gt;<br>next&nbsp; line </p>"
     assert main_text(page) == "a &lt; b! café link 1 < 2 <p>\nnext line"
@@ -57,7 +77,7 @@ def test_no_markup_raises_an_error(parts):
     assert main_text("".join(parts)) == main_text("".join(parts)).strip()
 
 
-@pytest.mark.parametrize("unit", ["<div>", '<a b="', "<!--", "<script>", "</x>", "<p class="])
+@pytest.mark.parametrize("unit", ["<div>", '<a b="', "<!--", "<script>", "</x>", "<p class=", "<form><h1>a"])
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     main_text(unit * 50_000)
