@@ -13,7 +13,7 @@ rows exactly one stays. An empty table gives an empty result.
 from __future__ import annotations
 
 import math
-import string
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -72,7 +72,10 @@ def misra_gries(keys: DataFrame, total: int, counters: int) -> DataFrame:
 
 
 def _digest() -> Column:
-    folded = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    # ``lower`` is several times as fast as ``translate``, but beyond ASCII it would change more than A to Z.
+    is_ascii = F.length(text) == F.octet_length(text)
+    folded = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
     return F.unhex(F.sha2(folded, 256)).alias("digest")
 
 

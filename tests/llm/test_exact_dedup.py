@@ -36,6 +36,12 @@ def test_the_rows_that_stay_keep_all_their_columns(spark):
     assert rows_of(kept) == rows_of(with_clashes(table(spark, [rows[0] for rows in brute_force().values()])))
 
 
+def test_only_a_to_z_change_their_case(spark):
+    texts = [f"Iz{chr(point)}" for point in [*range(0x250), 0x3A3, 0x212A]]
+    expected = [(number, hashlib.sha256(text.encode().lower()).digest()) for number, text in enumerate(texts)]
+    assert rows_of(mark_exact_copies(table(spark, enumerate(texts))), "doc_id", "digest") == expected
+
+
 def test_a_merged_summary_keeps_the_misra_gries_guarantee(spark):
     dice, counters = Random(2), 7
     keys = [int(dice.paretovariate(0.6)) for _ in range(5000)]
