@@ -117,8 +117,7 @@ class Consumer:
         """Start consuming in the background. A ``monitored`` run also gathers what a monitor reports."""
         config = self.config
         require_ready(*self.tables.values())
-        at_once = self._has_windows and config.run.trigger is None
-        messages = config.source.stream(self.spark, config.start_position, at_once)
+        messages = config.source.stream(self.spark, config.start_position, at_once=self._has_windows)
         if not config.source.can_seek:
             self._take_start_position(messages)
         if not monitored:

@@ -22,6 +22,7 @@ from paysieve.operators.audit import field_census
 from paysieve.plans.consumer import publish_consume_round_trip
 from paysieve.schemas import MESSAGE
 from paysieve.session import scoped_conf
+from paysieve.sources import topics
 from paysieve.sources.datasets import EVENTS
 from paysieve.sources.topics import EARLIEST, LATEST, ArchiveTopic
 from paysieve.streaming.consumer import Consumer, ConsumerConfig
@@ -67,6 +68,20 @@ def test_open_windows_survive_a_restart_and_closed_ones_ignore_late_rows(spark,
     assert job.row_counts() == {TRANSACTIONS: 22, VELOCITY_ALERTS: 2, UNIFIED_ALERTS: 9, DEAD_LETTERS: 1}
 
 
+@pytest.mark.parametrize("trigger", [timedelta(0), timedelta(milliseconds=100)], ids=["continuous", "timed"])
+def test_an_endless_consumer_counts_every_window_of_an_unordered_backlog(spark, tmp_path, monkeypatch, trigger):
+    monkeypatch.setattr(topics, "_FILE_BATCH_BYTES", 1)
+    job = Deployment(spark, tmp_path, (VELOCITY_ALERTS,))
+    job.deliver(payload(event_time=at(days=6)))
+    for minute in (40, 20, 0):
+        job.deliver(*[payload(event_time=at(minute))] * 6)
+    endless = replace(job.config, run=replace(job.config.run, trigger=trigger))
+    with running(Consumer(spark, endless).start()) as query:
+        query.processAllAvailable()
+    windows = rows_of(job.read(VELOCITY_ALERTS), "window_start", "transaction_count")
+    assert windows == [(at(0), 6), (at(20), 6), (at(40), 6)]
+
+
 @pytest.mark.parametrize("failing", [TRANSACTIONS, VELOCITY_ALERTS])
 def test_a_failing_output_ends_the_job_and_a_restart_stores_everything_once(spark, tmp_path, failing_commit, failing):
     job = Deployment(spark, tmp_path)
