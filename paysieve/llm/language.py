@@ -26,10 +26,8 @@ MAX_LANGUAGES = 256
 _EXCERPT_CHARS = 256
 # A long text would learn from itself and drown the dictionary, so it is compressed piece by piece.
 _PIECE_BYTES = 1024
-# In a short text every byte counts, and a thorough search for matches costs little.
-_SHORT_BYTES = 400
-_THOROUGH = {"level": 12}
-_FAST = {"level": 3, "min_match": 4}
+# The fast levels overlook matches in the dictionary, which blurs the difference between languages.
+_LEVEL = 12
 # Zstandard stores a few words as they are, whatever the dictionary. With a tail that is sure to shrink, it compresses.
 _TAIL = bytes(16)
 
@@ -95,15 +93,13 @@ def _verdict(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: flo
 
 
 def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callable[[str], tuple]:
-    fast = {lang: _compressor(content, **_FAST) for lang, content in dictionaries.items()}
-    thorough = {lang: _compressor(content, **_THOROUGH) for lang, content in dictionaries.items()}
+    compressors = {lang: _compressor(content) for lang, content in dictionaries.items()}
 
     def classify(text: str) -> tuple[str, float, float, bool]:
         if not dictionaries or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0, True
         plain = _plain(text) + _TAIL
         pieces = [plain[at : at + _PIECE_BYTES] for at in range(0, len(plain), _PIECE_BYTES)]
-        compressors = thorough if len(plain) < _SHORT_BYTES else fast
         ranking = sorted((sum(map(len, map(compress, pieces))), lang) for lang, compress in compressors.items())
         least, lang = ranking[0]
         margin = 1 - least / ranking[1][0] if len(ranking) > 1 else 1.0
@@ -114,9 +110,9 @@ def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callabl
     return classify
 
 
-def _compressor(content: bytes, level: int, **tuning: int) -> Callable[[bytes], bytes]:
+def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        level, source_size=_PIECE_BYTES, dict_size=len(content), **tuning
+        _LEVEL, source_size=_PIECE_BYTES, dict_size=len(content)
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)

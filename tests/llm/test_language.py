@@ -1,6 +1,7 @@
 """Language identification on invented languages."""
 
 import pytest
+import zstandard
 
 from paysieve.llm import language
 from paysieve.llm.language import drop_unidentified, identify_languages, learn_dictionaries
@@ -32,6 +33,23 @@ def test_texts_of_three_words_are_recognised(spark, dictionaries):
     assert verdicts.where("language.lang = lang AND NOT language.rejected").count() > 0.9 * len(texts)
 
 
+@pytest.mark.parametrize("words", [20, 150, 1000])
+def test_short_and_long_texts_are_compressed_equally_thoroughly(spark, dictionaries, words):
+    text = prose(800, words)
+    plain = f" {text} ".encode() + bytes(16)
+
+    def size_with(content):
+        parameters = zstandard.ZstdCompressionParameters.from_level(12, source_size=1024, dict_size=len(content))
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+        return sum(len(compressor.compress(plain[at : at + 1024])) for at in range(0, len(plain), 1024))
+
+    least, runner_up, _ = sorted(map(size_with, dictionaries.values()))
+    verdict = identify_languages(table(spark, [(1, text)]), dictionaries).first().language
+    assert (verdict.lang, verdict.margin) == ("aa", 1 - least / runner_up)
+
+
 def test_a_narrow_margin_is_rejected_and_a_tie_goes_to_the_first_name(spark, dictionaries):
     twins = {"y": dictionaries["aa"], "x": dictionaries["aa"]}
     assert tuple(identify_languages(table(spark, [(1, prose(700))]), twins).first().language) == ("x", 0.5, 0.0, True)
