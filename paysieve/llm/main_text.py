@@ -98,6 +98,7 @@ class _Line(NamedTuple):
     standing: int = 0
     container: int = -1
     heading: int = 0
+    number: int = -1
 
 
 class _Stretch:
@@ -116,6 +117,11 @@ class _Stretch:
         own = (line for line in self.lines if line.standing == 2 or line.container == self.headline.container)
         return sum(len(line.text) for line in own) >= surge
 
+    def is_section(self, anchor: _Stretch, scope: range) -> bool:
+        """Whether it lies in the anchor's scope. Ahead of the anchor, it needs a heading or a marked part too."""
+        first = self.lines[0]
+        return first.number in scope and bool(first.number > anchor.lines[0].number or first.heading or first.standing)
+
     def is_signed(self) -> bool:
         """Whether it begins as a reader's comment does, with a short line that is no heading."""
         return len(self.lines) > 1 and len(self.lines[0].text) <= _SIGNATURE_CHARS and not self.lines[0].heading
@@ -124,12 +130,16 @@ class _Stretch:
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120, min_share: float = 0.5) -> DataFrame:
     """Add ``text``, in place of any column of that name: the article in each whole ``html``.
 
-    A stretch runs between two dives of the sum over ``window`` lines. It counts if the sum surges to
-    ``surge`` characters in it and it has ``min_share`` of the text of the heaviest stretch, which
-    always counts. So does a stretch in which that one's container goes on after an inset. If the page
-    marks an article or main part, only the stretches there compete, unless its headline lies outside.
-    A stretch that surges under the headline always counts too; what precedes it, and readers'
-    comments after it, then do not compete however long they are.
+    A stretch runs between two dives of the sum over ``window`` lines, and surges if that sum reaches
+    ``surge`` characters. The heaviest stretch always counts. So does a stretch in which that one's
+    container goes on after an inset. If the page marks an article or main part, only the stretches
+    there compete, unless its headline lies outside. The lead, a stretch that surges under the headline,
+    always counts too; what precedes it, and readers' comments after it, then do not compete however
+    long they are.
+
+    A surging stretch that shares the main part or the parent of the lead, or without a lead that of the
+    heaviest stretch, is a section and counts whatever its length. Elsewhere on the page it needs
+    ``min_share`` of the heaviest one's text.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by newlines. Broken markup is read as far as it goes. A page that is null or has no main
@@ -154,10 +164,13 @@ def main_text(page: str, window: int = 3, surge: int = 120, min_share: float = 0
     heaviest = max(stretches, key=lambda stretch: len(stretch.text))
     containers |= heaviest.containers
     least_chars = min_share * len(heaviest.text)
+    anchor = lead or heaviest
+    scope = stripped.scope_of(anchor)
     return "\n".join(
         stretch.text
         for stretch in stretches
-        if stretch.containers & containers or (stretch.peak >= surge and len(stretch.text) >= least_chars)
+        if stretch.containers & containers
+        or (stretch.peak >= surge and (stretch.is_section(anchor, scope) or len(stretch.text) >= least_chars))
     )
 
 
@@ -185,6 +198,8 @@ class _StrippedPage:
         self._lines: list[_Line] = []
         # The numbers of the lines that follow an edge of a container outside an article.
         self._edges: set[int] = set()
+        # The tag's number and the lines of each article or main part (True) and each element outside, inner ones first.
+        self._spans: list[tuple[int, range, bool]] = []
         self._stack, self._depths = [_Element()], Counter()
         # The pieces of text in the current line, each with whether it lies in a link.
         self._pieces: list[tuple[str, bool]] = []
@@ -207,6 +222,15 @@ class _StrippedPage:
         """The tags that look like furniture, but hold a headline and most of the page's text."""
         return {number for number, chars in self._around_headlines.items() if chars * 2 > self._chars}
 
+    def scope_of(self, stretch: _Stretch) -> range:
+        """The lines of the stretch's article or main part, or else of its containers' parent, past mere wrappers."""
+        first, last, outermost = stretch.lines[0].number, stretch.lines[-1].number, min(stretch.containers)
+        for number, span, is_marked in self._spans:
+            is_parent = number < outermost and first in span and len(span) > last - first + 1
+            if last in span and (is_marked or is_parent):
+                return span
+        return range(len(self._lines))
+
     def spaced_lines(self, gap: int) -> list[_Line]:
         """The lines, with ``gap`` empty ones at each edge. Those of lower standing than the headline are blanked."""
         lines = self._lines
@@ -237,7 +261,7 @@ class _StrippedPage:
         linked = sum(sum(map(str.isalnum, piece)) for piece, in_link in pieces if in_link)
         is_menu = linked and linked >= _MENU_LINK_SHARE * sum(map(str.isalnum, text))
         if text and (inner.heading == 1 or not is_menu or (inner.standing == 2 and not self._depths["li"])):
-            self._lines.append(_Line(text, inner.standing, inner.container, inner.heading))
+            self._lines.append(_Line(text, inner.standing, inner.container, inner.heading, len(self._lines)))
 
     def _open(self, name: str, attributes: str, number: int, is_wrapper: bool) -> None:
         if name in _BLOCKS:
@@ -281,6 +305,9 @@ class _StrippedPage:
                     self._around_headlines[element.number] = self._chars - element.first_char
             elif element.name in _LAYOUT and element.holds_blocks and self._stack[-1].standing < 2:
                 self._edges.update((element.first_line, len(self._lines)))
+            is_marked = element.standing > self._stack[-1].standing
+            if is_marked or (element.holds_blocks and not element.standing):
+                self._spans.append((element.number, range(element.first_line, len(self._lines)), is_marked))
             if element.name == name:
                 return
 

@@ -56,6 +56,30 @@ def test_sections_after_a_long_lead_belong_to_the_article():
     assert main_text(page).split("\n") == ["Title", FIRST, "One", FIRST, "Two", SECOND, "Comments", "End."]
 
 
+SECTIONED = {
+    "main part": "<main><div>{}</div><div>{}</div><div>{}</div></main><div><p>{outside}</p></div>",
+    "nested in the main part": "<main><div><div>{}</div><div>{}</div></div><div>{}</div></main>",
+    "common parent": "<div><div>{}</div><div>{}</div><div>{}</div></div><div><p>{outside}</p></div>",
+    "wrapped": "<div>" + "<section><div>{}</div></section>" * 3 + "</div><div><p>{outside}</p></div>",
+    "body": "<body><div><p>{outside}</p></div><div>{}</div><div>{}</div><div>{}</div></body>",
+}
+
+
+@pytest.mark.parametrize("layout", SECTIONED)
+@pytest.mark.parametrize("title", ["h1", "h2"])
+@pytest.mark.parametrize("lengths", [(600, 200, 40), (40, 600, 200)], ids=["longest first", "longest second"])
+def test_sections_of_unequal_length_are_all_kept(layout, title, lengths):
+    texts = [prose(words, words) for words in lengths]
+    sections = [f"<{tag}>Heading</{tag}><p>{text}</p>" for tag, text in zip((title, "h2", "h2"), texts)]
+    page = SECTIONED[layout].format(*sections, outside=FIRST)
+    assert main_text(page) == "\n".join(f"Heading\n{text}" for text in texts)
+
+
+def test_a_teaser_after_the_main_part_is_no_section():
+    page = f"<main><h1>Title</h1><p>{prose(5, 600)}</p></main><article><p>{FIRST}</p></article>"
+    assert main_text(page) == f"Title\n{prose(5, 600)}"
+
+
 def test_a_site_name_is_no_headline():
     for site in ("<div><h1>Site</h1><p>All the news</p></div>", "<div class=banner><h1>Site</h1></div>"):
         assert main_text(f"{site}<div>{BODY.replace('h1', 'h2')}</div>") == TEXT
