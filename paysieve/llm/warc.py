@@ -16,8 +16,9 @@ import math
 import uuid
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -35,7 +36,6 @@ MANIFEST = "file string, shard int, part int, records long, bytes long, sha256 s
 # Bounds the sample of keys that is collected to choose the ranges; beyond it, shards grow.
 _MAX_SHARDS = 1 << 14
 _SAMPLES_PER_SHARD = 16
-_SORTED_URL_BYTES = 200
 _READ_BATCH_BYTES = 1 << 22
 
 
@@ -120,10 +120,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sort_key() -> Column:
-    """Bytes that sort like the beginning of the URL, and then like the page id."""
+    """Bytes that sort like the URL, and then like the page id."""
     ordered_id = F.unhex(F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0"))
-    url_start = F.substring("url", 1, _SORTED_URL_BYTES)
-    return F.concat(url_start, F.lit(b"\0"), F.coalesce(ordered_id, F.lit(b""))).alias("key")
+    return F.concat("url", F.lit(b"\0"), F.coalesce(ordered_id, F.lit(b""))).alias("key")
 
 
 def _originals(index: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -136,13 +135,18 @@ def _originals(index: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _range_bounds(index: DataFrame, shard_bytes: int) -> list[bytes]:
-    """The keys at which shards begin. Records are sampled by size and hash, so partitioning has no say."""
+    """The keys at which shards begin. Records are sampled by size and hash, so partitioning has no say.
+
+    URLs can be long, so the sample is fetched piece by piece, and a bound keeps only as many bytes as
+    tell it from the sampled key before it.
+    """
     weight = F.col("length") + warc_records.HEADER_BYTES
     total = index.agg(F.sum(weight)).first()[0] or 0
     bytes_per_sample = math.ceil(max(shard_bytes, total / _MAX_SHARDS) / _SAMPLES_PER_SHARD)
     sampled = index.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(bytes_per_sample)) < weight)
-    keys = sorted(bytes(key) for (key,) in sampled.select(_sort_key()).distinct().collect())
-    return keys[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]
+    keys = (bytes(key) for (key,) in sampled.select(_sort_key()).distinct().orderBy("key").toLocalIterator())
+    neighbours = islice(pairwise(keys), _SAMPLES_PER_SHARD - 1, None, _SAMPLES_PER_SHARD)
+    return [key[: len(commonprefix([before, key])) + 1] for before, key in neighbours]
 
 
 def _rolled(members: Iterable[tuple[int, bytes]], file_bytes: int) -> Iterator[tuple[tuple[int, int], bytes]]:

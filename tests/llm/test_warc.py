@@ -48,6 +48,15 @@ def test_files_are_sorted_rolled_and_listed_in_the_manifest(spark, archive):
     assert re.findall(r"\r\nWARC-Target-URI: (.*)\r\n", text) == sorted(url for _, url, _ in PAGES)
 
 
+def test_urls_with_a_long_common_beginning_are_sorted_and_spread_over_shards(spark, tmp_path):
+    pages = [(page, f"http://site.example/{'a' * 3000}/{page * 7 % 240}", prose(page)) for page in range(240)]
+    manifest = write_archive(table(spark, pages, COLUMNS), str(tmp_path), **SMALL)
+    text = gzip.decompress(b"".join(files_in(tmp_path).values())).decode()
+    endings = re.findall(r"\r\nWARC-Target-URI: .*/(\d+)\r\n", text)
+    assert endings == sorted(map(str, range(240)))
+    assert all(records < len(pages) / 2 for _, records in rows_of(manifest.groupBy("shard").sum("records")))
+
+
 def test_another_partitioning_and_join_give_the_same_bytes(spark, archive, tmp_path):
     with scoped_conf(spark, {BROADCAST_BYTES: "0", "spark.sql.shuffle.partitions": "3"}):
         write_archive(table(spark, PAGES[::-1], COLUMNS).repartition(5), tmp_path.as_uri(), **SMALL)
