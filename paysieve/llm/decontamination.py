@@ -1,10 +1,10 @@
 """Finding benchmark items in a corpus, verbatim or paraphrased, by latent semantic retrieval.
 
 All texts are cut into overlapping passages and weighted by TF-IDF, counted over the whole corpus. A
-randomised SVD gives a latent space, in which every passage of every document is held against every
-passage of the benchmark by cosine. Around each candidate, a longest common subsequence and a look
-for the item's answer or a long quotation decide. Items of a few words are looked for verbatim
-instead, at every word of every document. The documents are read, but never shuffled.
+randomised SVD of all these passages gives a latent space, in which every passage of every document
+is held against every passage of the benchmark by cosine. Around each candidate, a longest common
+subsequence and a look for the item's answer or a long quotation decide. Items of a few words are
+looked for verbatim instead, at every word of every document. The documents are read, but never shuffled.
 """
 
 from __future__ import annotations
@@ -44,11 +44,9 @@ class LeakSettings:
 
     # The number of latent dimensions.
     rank: int = 128
-    # Bounds the sample that the space is fitted on: one passage each of so many documents, and the benchmark.
-    fitted_documents: int = 10_000
     # A benchmark of more bytes is searched block by block, so what is collected and broadcast stays bounded.
     block_bytes: int = 256 << 10
-    # So many blocks share one pass over the corpus. A task holds all of their latent spaces at once.
+    # So many blocks share one sketch and one search of the corpus. A task holds all of their latent spaces at once.
     blocks_per_pass: int = 8
     # A candidate reaches this part of the cosine that a verbatim copy would.
     min_cosine: float = 0.2
@@ -81,11 +79,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     items = materialize(items.toDF("item_id", "text", "answer").distinct())
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(), "text")
     idf = latent.inverse_frequencies(texts.select("text").union(items.select("text")))
-    sample = _sampled_passages(texts, settings.fitted_documents)
     blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / settings.block_bytes))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     parts, step = [items.where(block == number) for number in range(blocks)], settings.blocks_per_pass
-    passes = (_search(texts, parts[at : at + step], sample, idf, settings) for at in range(0, blocks, step))
+    passes = (_search(texts, parts[at : at + step], idf, settings) for at in range(0, blocks, step))
     return reduce(DataFrame.union, passes)
 
 
@@ -114,11 +111,11 @@ def overlap(target: np.ndarray, region: np.ndarray, idf: np.ndarray) -> tuple[fl
     subsequence, and that of its IDF weight found there. Frequent words alone therefore prove nothing.
     """
     width = min(len(region), len(target) * 3 // 2 + 2)
-    is_shared = np.isin(region, target)
+    is_shared = _among(region, target)
     totals = np.concatenate([[0], np.cumsum(is_shared * idf[latent.terms_of(region)], dtype=np.float64)])
     first = int(np.argmax(totals[width:] - totals[:-width]))
     window, weights = region[first : first + width], idf[latent.terms_of(target)]
-    shares = common_subsequence(target, window) / len(target), weights[np.isin(target, window)].sum() / weights.sum()
+    shares = common_subsequence(target, window) / len(target), weights[_among(target, window)].sum() / weights.sum()
     shared = first + np.flatnonzero(is_shared[first : first + width])
     return float(min(shares)), shared.min(initial=first + width - 1), shared.max(initial=first)
 
@@ -131,6 +128,12 @@ def quoted_words(target: np.ndarray, region: np.ndarray, run: int) -> np.ndarray
     return np.flatnonzero(begins.any(axis=0))
 
 
+def _among(words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """``np.isin`` without its set-up, which outweighs the work on a few dozen words."""
+    others = np.sort(others)
+    return others.take(others.searchsorted(words), mode="clip") == words
+
+
 def _run_keys(hashes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
     """For each length from 1 to ``longest``, a hash of every run of so many words."""
     keys = np.zeros(len(hashes) + 1, np.int64)
@@ -261,28 +264,29 @@ class _Index:
         return words.starts[low + start], words.ends[low + last], share, answer_found
 
 
-def _sampled_passages(texts: DataFrame, documents: int) -> DataFrame:
-    lot = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(max(1, texts.count())))
-    return materialize(latent.passage_table(texts.where(lot < documents), one_per_text=True).distinct())
+def _vocabulary(passages: DataFrame, idf: np.ndarray) -> np.ndarray:
+    own_terms = passages.select(F.explode("terms")).distinct().toArrow()[0].to_numpy()
+    return np.unique(np.concatenate([own_terms, np.argsort(idf, kind="stable")[:_CORPUS_TERMS], [PADDING]]))
 
 
-def _fit_space(items: DataFrame, sample: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary and the singular vectors. The sample as a whole weighs as much as the items."""
-    own = materialize(latent.passage_table(items))
-    own_terms = own.select(F.explode("terms")).distinct().toArrow()[0].to_numpy()
-    vocabulary = np.unique(np.concatenate([own_terms, np.argsort(idf, kind="stable")[:_CORPUS_TERMS], [PADDING]]))
-    own_count, sampled = own.count(), sample.count()
-    weight = math.sqrt(own_count / max(own_count, sampled, 1))
-    matrix = own.withColumn("weight", F.lit(1.0)).union(sample.withColumn("weight", F.lit(weight)))
-    spread = matrix.repartition((own_count + sampled) // _PASSAGES_PER_TASK + 2)
-    return vocabulary, latent.randomised_svd(materialize(spread), vocabulary, idf, rank)
+def _fit_spaces(
+    texts: DataFrame, blocks: Sequence[DataFrame], idf: np.ndarray, rank: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each block's vocabulary and singular vectors. The corpus as a whole weighs as much as the block's items."""
+    tables = [materialize(latent.passage_table(items)) for items in blocks]
+    vocabularies = [_vocabulary(own, idf) for own in tables]
+    corpus = latent.sketch(texts, reduce(np.union1d, vocabularies), idf, rank)
+    for own, vocabulary in zip(tables, vocabularies):
+        own_count = own.count()
+        weight = math.sqrt(own_count / max(own_count, corpus.passages, 1))
+        spread = materialize(own.withColumn("weight", F.lit(1.0)).repartition(own_count // _PASSAGES_PER_TASK + 2))
+        yield vocabulary, latent.randomised_svd(spread, vocabulary, idf, rank, weight * corpus.rows_for(vocabulary))
 
 
-def _search(
-    texts: DataFrame, blocks: Sequence[DataFrame], sample: DataFrame, idf: np.ndarray, settings: LeakSettings
-) -> DataFrame:
-    """The leaks of some blocks of the benchmark, for which the texts are read and cut into passages once."""
-    models = [(items.toArrow(), idf, *_fit_space(items, sample, idf, settings.rank)) for items in blocks]
+def _search(texts: DataFrame, blocks: Sequence[DataFrame], idf: np.ndarray, settings: LeakSettings) -> DataFrame:
+    """The leaks of some blocks of the benchmark, for which the texts are read once to fit and once to search."""
+    spaces = _fit_spaces(texts, blocks, idf, settings.rank)
+    models = [(items.toArrow(), idf, *space) for items, space in zip(blocks, spaces)]
     shared = texts.sparkSession.sparkContext.broadcast(models)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -24,6 +24,9 @@ PADDING = TERMS
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
 _PROJECTED_AT_ONCE = 32
+_SKETCHED_AT_ONCE = 16384
+_ADDED_AT_ONCE = 512
+_COLUMNS = "column int, values binary"
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,19 @@ class Passages:
         return cls(terms, texts, firsts)
 
 
+@dataclass(frozen=True)
+class Sketch:
+    """The matrix ``A`` of a corpus's unit TF-IDF vectors in low rank: ``factor @ factor.T`` stands for ``A.T @ A``."""
+
+    vocabulary: np.ndarray
+    factor: np.ndarray
+    passages: int
+
+    def rows_for(self, terms: np.ndarray) -> np.ndarray:
+        """The factor for a part of the vocabulary."""
+        return self.factor[np.searchsorted(self.vocabulary, terms)]
+
+
 def terms_of(hashes: np.ndarray) -> np.ndarray:
     """The terms of hashed words."""
     return (hashes & (TERMS - 1)).astype(np.int32)
@@ -92,15 +108,13 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return idf.astype(np.float32)
 
 
-def passage_table(texts: DataFrame, one_per_text: bool = False) -> DataFrame:
-    """The column ``terms`` for all passages of the texts, or only for the middle one of each."""
+def passage_table(texts: DataFrame) -> DataFrame:
+    """The column ``terms`` for all passages of the texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         splitter = WordSplitter()
         for batch in slices(batches):
-            passages = Passages.of(splitter.split(decoded(batch["text"])))
-            _, firsts, counts = np.unique(passages.texts, return_index=True, return_counts=True)
-            yield [list(passages.terms[firsts + counts // 2] if one_per_text else passages.terms)]
+            yield [list(Passages.of(splitter.split(decoded(batch["text"]))).terms)]
 
     return map_columns(texts.select("text"), cut, "terms array<int>")
 
@@ -112,18 +126,53 @@ def vocabulary_rows(vocabulary: np.ndarray) -> np.ndarray:
     return rows
 
 
-def randomised_svd(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int) -> np.ndarray:
+def sketch(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int) -> Sketch:
+    """Factorise the matrix of all passages of all texts, which are read once and neither stored nor shuffled.
+
+    Every task adds up ``A.T @ A @ probes`` for its own passages, with the same random probes. The factor
+    follows from the total by the Nyström method; see Tropp, Yurtsever, Udell and Cevher, "Fixed-Rank
+    Approximation of a Positive-Semidefinite Matrix from Streaming Data" (2017).
+    """
+    shape = len(vocabulary), min(rank + _OVERSAMPLING, len(vocabulary))
+    probes, _ = np.linalg.qr(np.random.default_rng(1).standard_normal(shape, np.float32))
+    factors = vocabulary_rows(vocabulary), idf, probes * idf[vocabulary, None]
+    shared = texts.sparkSession.sparkContext.broadcast(factors)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        splitter, sums = WordSplitter(), np.zeros(shape)
+        for batch in slices(batches):
+            _add_passages(sums, splitter.split(decoded(batch["text"])), *shared.value)
+        if sums.any():
+            yield np.arange(shape[1]), [column.tobytes() for column in sums.T.astype(np.float32)]
+
+    total = _summed_columns(map_columns(texts.select("text"), multiply, _COLUMNS), shape)
+    shared.unpersist()
+    image = total.astype(np.float64) * idf[vocabulary, None]
+    core = probes.T @ image
+    strengths, rotation = np.linalg.eigh((core + core.T) / 2)
+    # Only rounding keeps the core from being symmetric, so a direction that is weaker than that is noise.
+    real = strengths > max(np.linalg.norm(core - core.T), strengths[-1] * np.finfo(np.float32).eps)
+    factor = image @ (rotation[:, real] / np.sqrt(strengths[real]))
+    return Sketch(vocabulary, factor.astype(np.float32), int(total[-1, 0]))
+
+
+def randomised_svd(
+    passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int, sketched: np.ndarray | None = None
+) -> np.ndarray:
     """The leading right singular vectors, as at most ``rank`` columns with a row per term of ``vocabulary``.
 
     The matrix has a row for each of the stored ``passages``: the unit TF-IDF vector of its ``terms``
     times its ``weight``. It stays distributed; only products with a thin matrix come back. This is
     the subspace iteration of Halko, Martinsson and Tropp, "Finding Structure with Randomness" (2011).
+    The factor of a :class:`Sketch`, given as ``sketched``, adds the rows that it stands for.
     """
     shape = len(vocabulary), min(rank + _OVERSAMPLING, len(vocabulary))
     image = np.random.default_rng(0).standard_normal(shape, np.float32)
     for _ in range(_POWER_ITERATIONS + 1):
         basis, _ = np.linalg.qr(image)
         image = _gram_product(passages, vocabulary, idf, basis)
+        if sketched is not None:
+            image += sketched @ (sketched.T @ basis)
     _, rotation = np.linalg.eigh(basis.T @ image)
     return basis @ rotation[:, ::-1][:, :rank]
 
@@ -142,18 +191,64 @@ def _gram_product(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray,
             sums = (np.bincount(rows.ravel(), image.repeat(PASSAGE_WORDS), len(table)) for image in images)
             yield np.arange(len(images)), [column.astype(np.float32).tobytes() for column in sums]
 
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part, np.float32) for part in sorted(parts["values"].to_pylist()))
-        return pa.table({"column": parts["column"][:1], "values": [total.tobytes()]}, parts.schema)
-
-    schema = "column int, values binary"
-    product = np.zeros_like(basis)
-    for column, values in map_columns(passages, multiply, schema).groupBy("column").applyInArrow(add, schema).collect():
-        product[:, column] = np.frombuffer(values, np.float32)
+    product = _summed_columns(map_columns(passages, multiply, _COLUMNS), basis.shape)
     shared.unpersist()
     return product * idf[vocabulary, None]
 
 
+def _summed_columns(parts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the tasks' matrices. However many there are, a column's parts are held a batch at a time."""
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = (np.frombuffer(part, np.float32) for batch in batches for part in batch["values"].to_pylist())
+        column = sum(values, np.zeros(shape[0])).astype(np.float32)
+        yield pa.record_batch({"column": pa.array(key), "values": [column.tobytes()]})
+
+    total = np.zeros(shape, np.float32)
+    for column, values in parts.groupBy("column").applyInArrow(add, _COLUMNS).collect():
+        total[:, column] = np.frombuffer(values, np.float32)
+    return total
+
+
+def _add_passages(sums: np.ndarray, words: Words, row_of: np.ndarray, idf: np.ndarray, table: np.ndarray) -> None:
+    """Add each passage's image under ``table``, over its squared norm, to the ``sums`` of its words.
+
+    The words are cut into stretches wherever a passage begins or ends, so that overlapping passages
+    share the work on them. The padding's row counts the passages.
+    """
+    passages, rows = Passages.of(words), row_of.take(terms_of(words.hashes))
+    ends = np.minimum(passages.firsts + PASSAGE_WORDS, words.bounds[passages.texts + 1])
+    for at in range(0, len(ends), _SKETCHED_AT_ONCE):
+        some = slice(at, at + _SKETCHED_AT_ONCE)
+        cuts, places = np.unique(np.concatenate([passages.firsts[some], ends[some]]), return_inverse=True)
+        low, high = places.reshape(2, -1)
+        owners, numbers = numbered(high - low)
+        owned = low[owners] + numbers
+        known = np.flatnonzero(rows[cuts[0] : cuts[-1]] != len(table) - 1)
+        terms, stretches = rows[cuts[0] :].take(known), np.arange(len(cuts) - 1).repeat(np.diff(cuts)).take(known)
+        images = _summed_rows(_summed_rows(table, terms, stretches, len(cuts)), owned, owners, len(low))
+        images /= norms(passages.terms[some], idf)[:, None] ** 2
+        sums += _summed_rows(_summed_rows(images, owners, owned, len(cuts)), stretches, terms, len(table))
+    sums[-1] += len(ends)
+
+
+def _summed_rows(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """The sum of these ``rows`` of the table for each of ``count`` groups. Groups of one size are summed together."""
+    rows = np.sort(groups.astype(np.int64) << 32 | rows) & 0xFFFFFFFF
+    sizes = np.bincount(groups)
+    starts, sums = np.cumsum(sizes) - sizes, np.zeros((count, table.shape[1]), table.dtype)
+    for size in np.unique(sizes[(sizes > 0) & (sizes <= _ADDED_AT_ONCE)]).tolist():
+        alike, step = np.flatnonzero(sizes == size), _ADDED_AT_ONCE // size
+        picks = rows.take(starts[alike] + np.arange(size)[:, None])
+        for at in range(0, len(alike), step):
+            sums[alike[at : at + step]] = table.take(picks[:, at : at + step], axis=0).sum(axis=0)
+    for group in np.flatnonzero(sizes > _ADDED_AT_ONCE):
+        picks = rows[starts[group] :][: sizes[group]]
+        for at in range(0, len(picks), _ADDED_AT_ONCE):
+            sums[group] += table.take(picks[at : at + _ADDED_AT_ONCE], axis=0).sum(axis=0)
+    return sums
+
+
 def _is_new(terms: np.ndarray) -> np.ndarray:
     """Whether each of a passage's sorted terms differs from the one before."""
     return np.diff(terms, axis=1, prepend=np.int32(-1)) != 0

@@ -166,6 +166,51 @@ def test_the_randomised_svd_captures_nearly_what_the_exact_one_does(spark):
     assert np.linalg.norm(matrix @ space) > 0.95 * np.linalg.norm(np.linalg.svd(matrix, compute_uv=False)[:20])
 
 
+def unit_vectors(texts, vocabulary, idf):
+    terms = latent.Passages.of(WordSplitter().split(texts)).terms
+    return (terms[:, :, None] == vocabulary).sum(axis=1) * idf[vocabulary] / latent.norms(terms, idf)[:, None]
+
+
+@pytest.fixture
+def length_in_space(spark, monkeypatch):
+    """Gives the lengths that some texts' unit vectors keep in the space which a search of the documents fits."""
+    fit, fitted = latent.randomised_svd, []
+
+    def record(passages, vocabulary, idf, *rest):
+        fitted[:] = vocabulary, idf, fit(passages, vocabulary, idf, *rest)
+        return fitted[-1]
+
+    def measure(documents, texts):
+        find_leaks(table(spark, enumerate(documents)), table(spark, ITEMS[:8], ITEM_COLUMNS))
+        vocabulary, idf, space = fitted
+        return np.linalg.norm(unit_vectors(texts, vocabulary, idf) @ space, axis=1)
+
+    monkeypatch.setattr(latent, "randomised_svd", record)
+    return measure
+
+
+def test_every_passage_of_a_document_shapes_the_latent_space(length_in_space):
+    documents = [prose(seed, 150, "chjqvwxz") for seed in range(6)]
+    assert length_in_space(documents, documents) == pytest.approx(1, abs=0.01)
+
+
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(length_in_space):
+    singles = [prose(seed, 20, "chjqvwxz") for seed in range(20)]
+    copies = [prose(seed, 10) for seed in range(50)] * 600
+    assert length_in_space(copies + singles, singles) == pytest.approx(1, abs=0.01)
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_sketch_as_wide_as_its_vocabulary_is_exact(spark, partitions):
+    texts = [text or "" for _, text in ODD_DOCUMENTS] + [prose(words, words) for words in range(70)]
+    docs = table(spark, enumerate(texts)).repartition(partitions)
+    idf = latent.inverse_frequencies(docs)
+    vocabulary = np.unique(np.argsort(idf)[[*range(10), *range(10, 2000, 100)]])
+    matrix, sketch = unit_vectors(texts, vocabulary, idf), latent.sketch(docs, vocabulary, idf, rank=30)
+    assert sketch.passages == len(matrix)
+    assert sketch.factor @ sketch.factor.T == pytest.approx(matrix.T @ matrix, abs=1e-3)
+
+
 @given(st.lists(st.integers(0, 3)), st.lists(st.integers(0, 3)))
 def test_the_common_subsequence_is_the_longest(one, other):
     lengths = np.zeros((len(one) + 1, len(other) + 1), int)
