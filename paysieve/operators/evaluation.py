@@ -23,6 +23,8 @@ ANY_RULE = "any_rule"
 
 # A backtest takes this many different values of a parameter, at most, into one scan of the history.
 VALUES_PER_SCAN = 4096
+# A task holds the velocity windows that it counts in memory, so it is dealt about this many at most.
+_WINDOWS_PER_TASK = 500_000
 
 
 def rule_overlap(events: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -188,8 +190,11 @@ def _windows(events: DataFrame, minutes: Sequence[int]) -> DataFrame:
 
     Rows are counted per tick, the longest span that divides all lengths. The calendar bounds a user's
     ticks, so they can be brought together before they are repeated for each length, and the repeats
-    are never shuffled.
+    are never shuffled. Spark would size the tasks by the shuffled bytes, which hide those repeats, so
+    their number follows from the number of rows and lengths instead.
     """
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(events.count() * len(minutes) / _WINDOWS_PER_TASK))
     any_fraud = F.bool_or("is_fraud").alias("is_fraud")
     tick = F.unix_micros(floor_time("event_time", timedelta(minutes=math.gcd(*minutes))))
     width = F.col("minutes").cast("long") * micros(timedelta(minutes=1))
@@ -197,7 +202,7 @@ def _windows(events: DataFrame, minutes: Sequence[int]) -> DataFrame:
         events.where(present("event_time"))
         .groupBy("user_id", tick.alias("tick"))
         .agg(F.count("*").alias("rows"), any_fraud)
-        .repartition("user_id")
+        .repartition(tasks, "user_id")
         .withColumn("minutes", F.explode(F.lit(list(minutes))))
         .groupBy("user_id", "minutes", F.col("tick") - F.pmod("tick", width))
         .agg(F.sum("rows").alias("rows"), any_fraud)

@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysieve import RuleConfig
 from paysieve.operators import evaluation
@@ -59,3 +60,17 @@ def test_a_backtest_takes_any_number_of_candidates(spark, values_per_scan):
         *(("high_amount", threshold, 20 - threshold) for threshold in candidates),
         *(("velocity_fraud", threshold, 1) for threshold in candidates),
     ]
+
+
+@pytest.mark.parametrize("rows, minutes", [(20_000, [1, 5]), (80_000, [1, 5]), (20_000, [1, 2, 3, 5, 7, 10, 15, 60])])
+def test_a_backtest_task_holds_no_more_windows_as_history_and_lengths_grow(spark, monkeypatch, rows, minutes):
+    monkeypatch.setattr(evaluation, "_WINDOWS_PER_TASK", 4000, raising=False)
+    hourly = spark.range(rows).select(
+        F.floor(F.col("id") / 4).cast("string").alias("user_id"),
+        F.timestamp_seconds(F.col("id") * 3600).alias("event_time"),
+        F.lit(False).alias("is_fraud"),
+    )
+    windows = evaluation._windows(hourly, minutes)
+    per_task = [count for _, count in windows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == rows * len(minutes)
+    assert max(per_task) < 6000
