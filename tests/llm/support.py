@@ -7,10 +7,13 @@ from functools import cache
 from itertools import accumulate
 from random import Random
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paysieve.llm import latent
+from paysieve.llm.words import WordSplitter
 from tests.support import frame
 
 # Names that the operators use for columns of their own, and one that needs quoting.
@@ -28,6 +31,12 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES if name not in rows.columns})
 
 
+def unit_vectors(texts: Iterable[str], vocabulary: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The unit TF-IDF vectors of all passages of the texts, with a column per term of ``vocabulary``."""
+    terms = latent.Passages.of(WordSplitter().split(texts)).terms
+    return (terms[:, :, None] == vocabulary).sum(axis=1) * idf[vocabulary] / latent.norms(terms, idf)[:, None]
+
+
 def prose(seed: int, words: int = 60, letters: str = "bdfgklmnprst") -> str:
     """Invented words, some far more frequent than others. Different ``letters`` make a different language."""
     vocabulary, weights = _vocabulary(letters)

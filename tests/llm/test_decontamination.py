@@ -21,7 +21,7 @@ from paysieve.llm.decontamination import (
     quoted_words,
 )
 from paysieve.llm.words import WordSplitter
-from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, prose, table, with_clashes
+from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, prose, table, unit_vectors, with_clashes
 from tests.support import rows_of
 
 ITEM_COLUMNS = "item_id long, text string, answer string"
@@ -166,11 +166,6 @@ def test_the_randomised_svd_captures_nearly_what_the_exact_one_does(spark):
     assert np.linalg.norm(matrix @ space) > 0.95 * np.linalg.norm(np.linalg.svd(matrix, compute_uv=False)[:20])
 
 
-def unit_vectors(texts, vocabulary, idf):
-    terms = latent.Passages.of(WordSplitter().split(texts)).terms
-    return (terms[:, :, None] == vocabulary).sum(axis=1) * idf[vocabulary] / latent.norms(terms, idf)[:, None]
-
-
 @pytest.fixture
 def length_in_space(spark, monkeypatch):
     """Gives the lengths that some texts' unit vectors keep in the space which a search of the documents fits."""

@@ -1,10 +1,12 @@
 """The whole pipeline, on a corpus in which each stage has something to remove."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from paysieve.llm import latent
 from paysieve.llm.datasets import BENCHMARK, DOCUMENTS
-from tests.llm.support import ODD_DOCUMENTS, prose, table, with_clashes
+from tests.llm.support import ODD_DOCUMENTS, prose, table, unit_vectors, with_clashes
 from tests.support import column_of, drop_file
 
 ITEM = prose(9000, 30)
@@ -40,6 +42,20 @@ def test_an_interrupted_run_resumes_after_its_last_finished_stage(spark, data_di
     assert column_of(corpus_pipeline.run(spark, data_dir, work_dir), "doc_id") == [1, 3, 5]
 
 
+def test_decontamination_learns_from_every_passage_that_reaches_it(spark, data_dir, monkeypatch):
+    texts, fit, lengths = [prose(seed, 150, "chjqvwxz") for seed in range(6)], latent.randomised_svd, []
+
+    def record(passages, vocabulary, idf, *rest):
+        space = fit(passages, vocabulary, idf, *rest)
+        lengths.extend(np.linalg.norm(unit_vectors(texts, vocabulary, idf) @ space, axis=1))
+        return space
+
+    monkeypatch.setattr(latent, "randomised_svd", record)
+    kept = corpus_pipeline.decontamination(spark, table(spark, enumerate([*texts, ITEM])), data_dir)
+    assert column_of(kept, "doc_id") == list(range(6))
+    assert lengths == pytest.approx([1] * 6 * 9, abs=0.01)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, data_dir):
     drop_file(DOCUMENTS.path(data_dir), [], DOCUMENTS.schema)
     assert column_of(corpus_pipeline.run(spark, data_dir), "sequence_id") == []
