@@ -1,5 +1,7 @@
 """Language identification on invented languages."""
 
+from collections import Counter
+
 import pytest
 import zstandard
 
@@ -71,6 +73,30 @@ def test_copies_and_partitioning_do_not_change_the_dictionaries(spark):
     assert all(len(content) <= 4096 for content in learned.values())
 
 
+def test_the_words_that_all_texts_together_use_most_fill_the_dictionary(spark, monkeypatch):
+    monkeypatch.setattr(language, "_COUNTED_AT_ONCE", 100)
+    texts = {lang: [prose(seed, 900, letters) for seed in range(200)] for lang, letters in LETTERS.items()}
+    rows = [(text, lang) for lang in texts for text in texts[lang]]
+    learned = learn_dictionaries(table(spark, rows, LABELLED).repartition(2), dictionary_bytes=4096)
+    for lang in LETTERS:
+        uses = Counter(" ".join(texts[lang]).encode().split())
+        _, *whole_words = learned[lang].split()
+        assert len(learned[lang]) == 4096 and len(set(whole_words)) == len(whole_words)
+        assert [uses[word] for word in whole_words] == sorted(uses.values())[-len(whole_words) :]
+
+
+def test_languages_without_spaces_are_learned_from_their_whole_texts(spark):
+    def unspaced(seeds, words):
+        rows = ((prose(seed, words, letters), lang) for lang, letters in LETTERS.items() for seed in seeds)
+        return [(text.replace(" ", ""), lang) for text, lang in rows]
+
+    examples = unspaced([0], 12_000)
+    learned = learn_dictionaries(table(spark, examples, LABELLED))
+    assert all(Counter(learned[lang].replace(b" ", b"")) == Counter(text.encode()) for text, lang in examples)
+    verdicts = identify_languages(table(spark, unspaced(range(500, 520), 40), LABELLED), learned)
+    assert verdicts.where("language.lang = lang AND NOT language.rejected").count() == 60
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     nothing = learn_dictionaries(table(spark, [], LABELLED))
     assert identify_languages(table(spark, [(1, "word")]), nothing).first().language.lang == "und"

@@ -1,5 +1,7 @@
 """The whole pipeline, on a corpus in which each stage has something to remove."""
 
+from zlib import crc32
+
 import numpy as np
 import pytest
 
@@ -42,6 +44,21 @@ def test_an_interrupted_run_resumes_after_its_last_finished_stage(spark, data_di
     assert column_of(corpus_pipeline.run(spark, data_dir, work_dir), "doc_id") == [1, 3, 5]
 
 
+def test_language_id_learns_from_every_word_of_every_document_that_is_not_held_out(spark, data_dir, monkeypatch):
+    rows = [(number, f"{prose(number)} {prose(number, 1, 'chjqvwxz')}", "aa") for number in range(2000)]
+    taught = {word for number, text, _ in rows if crc32(b"%d" % number) % 4 != 2 for word in text.encode().split()}
+    drop, learned = corpus_pipeline.drop_unidentified, {}
+
+    def record(docs, dictionaries):
+        learned.update(dictionaries)
+        return drop(docs, dictionaries)
+
+    monkeypatch.setattr(corpus_pipeline, "drop_unidentified", record)
+    kept = corpus_pipeline.language_id(spark, table(spark, rows, "doc_id long, text string, lang string"), data_dir)
+    assert kept.count() == len(rows)
+    assert set(learned["aa"].split()) == taught
+
+
 def test_decontamination_learns_from_every_passage_that_reaches_it(spark, data_dir, monkeypatch):
     texts, fit, lengths = [prose(seed, 150, "chjqvwxz") for seed in range(6)], latent.randomised_svd, []
 
